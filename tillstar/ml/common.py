@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.ml import Estimator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,17 @@ def before(timestamp: str, cutoff: date) -> Column:
     return day_of(timestamp) < F.lit(cutoff)
 
 
+def with_probability(classifier: Estimator, training: DataFrame, rows: DataFrame) -> DataFrame:
+    """Learn a ``label`` of 0 or 1, and give ``rows`` the ``probability`` of 1.
+
+    Unless both outcomes occur in training there is nothing to learn, and all rows get the same probability.
+    """
+    share = training.agg(F.avg("label")).first()[0]
+    if share in (None, 0, 1):
+        return rows.withColumn("probability", F.lit(0.5 if share is None else share))
+    return classifier.fit(training).transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
+
+
 def with_lane(rows: DataFrame, raw: RawTables) -> DataFrame:
     """Given ``seller_id`` and ``customer_state``, add ``seller_state`` and the ``reach`` of the shipment."""
     local = F.col("seller_state") == F.col("customer_state")

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import or_zero
 from tillstar.functions.times import days_between
 from tillstar.marts.grains import DELIVERED_AT, PROMISED_FOR, PURCHASED_AT, located_purchases
-from tillstar.ml.common import CUTOFF, HASHED_FEATURES, LANE_FEATURES, before, with_lane
+from tillstar.ml.common import CUTOFF, HASHED_FEATURES, LANE_FEATURES, before, with_lane, with_probability
 from tillstar.operators.joins import lookup
 from tillstar.session import checkpoint
 from tillstar.sources.declared import LINES, PRODUCTS
@@ -19,8 +21,6 @@ from tillstar.sources.raw import RawTables
 
 # A seller's own record weighs as much as the general expectation once it has this many orders.
 SELLER_PRIOR_ORDERS = 4
-# The logistic curve with this slope is closest to the normal distribution function.
-PROBIT_SLOPE = 1.702
 # Carriers charge bulky parcels as if this many cubic centimetres weighed a kilogram.
 CUBIC_CM_PER_KG = 6000
 
@@ -29,8 +29,8 @@ def late_delivery_risk(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF)
     """The ``risk``, as known at purchase, that a delivered order would miss its promised day, and the outcome.
 
     Few orders are late, but all tell how long delivery takes. So the job predicts the logarithm of the days
-    from lane, month, promise and the record of the first line's seller, and turns the room left until the
-    promised day into a probability.
+    from lane, month, promise and the record of the first line's seller, and learns what the room then left
+    until the promised day means for the risk.
     """
     raw = RawTables.open(spark, raw_dir)
     sellers = (
@@ -50,13 +50,20 @@ def late_delivery_risk(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF)
         F.when(before(PURCHASED_AT, cutoff), F.log1p(taken)).alias("label"),
         (days_between(PROMISED_FOR, DELIVERED_AT) > 0).alias("is_late"),
     )
-    expected, error = _regress(examples, [*LANE_FEATURES, "month", "deadline"])
-    lag = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + SELLER_PRIOR_ORDERS)
-    lags = expected.where(F.col("label").isNotNull()).groupBy("seller_id").agg(lag.alias("lag"))
-    room = (F.col("deadline") - F.col("prediction") - or_zero("lag")) / (error or 1.0)
-    return lookup(expected.where(F.col("label").isNull()), lags, "seller_id").select(
-        "order_id", "is_late", (1 / (1 + F.exp(PROBIT_SLOPE * room))).alias("risk")
+    expected = _regress(examples, [*LANE_FEATURES, "month", "deadline"])
+    past, excess = F.col("label").isNotNull(), F.col("label") - F.col("prediction")
+    records = expected.where(past).groupBy("seller_id").agg(F.sum(excess).alias("excess"), F.count("*").alias("orders"))
+    # A past order is left out of its own seller's record, so that it looks to the model as a new one will.
+    lag = (F.col("excess") - or_zero(excess)) / (F.col("orders") - past.cast("int") + SELLER_PRIOR_ORDERS)
+    room = F.col("deadline") - F.col("prediction") - or_zero(lag)
+    judged = checkpoint(
+        lookup(expected, records, "seller_id").select(
+            "order_id", "is_late", past.alias("past"), array_to_vector(F.array(room)).alias("features")
+        )
     )
+    training = judged.where("past").withColumn("label", F.col("is_late").cast("double"))
+    scored = with_probability(LogisticRegression(regParam=1e-4, tol=1e-4), training, judged.where(~F.col("past")))
+    return scored.select("order_id", "is_late", F.col("probability").alias("risk"))
 
 
 def freight_estimate(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -82,22 +89,22 @@ def freight_estimate(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF) -
         *[feature.alias(name) for name, feature in size_features.items()],
         F.when(before(PURCHASED_AT, cutoff), F.log("freight_value")).alias("label"),
     )
-    expected, _ = _regress(examples, [*LANE_FEATURES, *size_features])
+    expected = _regress(examples, [*LANE_FEATURES, *size_features])
     return expected.where(F.col("label").isNull()).select(
         *LINES.key, "freight_value", F.exp("prediction").alias("predicted_freight")
     )
 
 
-def _regress(examples: DataFrame, features: Sequence[str]) -> tuple[DataFrame, float]:
+def _regress(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fit a ridge regression to the rows with a ``label``, and give all rows a ``prediction``.
 
-    Predictions stay within the range of the labels. Also returns the root mean squared error of the fit.
+    Predictions stay within the range of the labels.
     """
     examples = checkpoint(examples)
     lowest, highest = examples.agg(or_zero(F.min("label")), or_zero(F.max("label"))).first()
     if lowest == highest:
-        return examples.withColumn("prediction", F.lit(lowest)), 0.0
+        return examples.withColumn("prediction", F.lit(lowest))
     hashed = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features").transform(examples)
     model = LinearRegression(solver="normal", regParam=0.001).fit(hashed.where(F.col("label").isNotNull()))
     within_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return model.transform(hashed).withColumn("prediction", within_range), model.summary.rootMeanSquaredError
+    return model.transform(hashed).withColumn("prediction", within_range)

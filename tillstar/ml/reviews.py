@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import score_is_low, score_on_scale
 from tillstar.functions.text import words
-from tillstar.ml.common import CUTOFF, SEED, before
+from tillstar.ml.common import CUTOFF, SEED, before, with_probability
 from tillstar.session import checkpoint, literal_rows, no_rows
 from tillstar.sources.declared import REVIEWS
 from tillstar.sources.raw import RawTables
@@ -33,14 +35,9 @@ def review_comment_sentiment(spark: SparkSession, raw_dir: str, cutoff: date = C
         .select(*REVIEWS.key, "words", score_is_low().alias("is_low"), before("review_creation_date", cutoff).alias("past"))
     )
     training = reviews.where(F.col("past") & (F.array_size("words") > 0)).withColumn("label", F.col("is_low").cast("double"))
-    scored, low_share = reviews.where(~F.col("past")), training.agg(F.avg("label")).first()[0]
-    if low_share in (None, 0, 1):
-        probability = F.lit(0.5 if low_share is None else low_share)
-    else:
-        vocabulary = CountVectorizer(inputCol="words", outputCol="features", binary=True).fit(training)
-        scored = NaiveBayes().fit(vocabulary.transform(training)).transform(vocabulary.transform(scored))
-        probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(*REVIEWS.key, "is_low", probability.alias("low_probability"))
+    classifier = Pipeline(stages=[CountVectorizer(inputCol="words", outputCol="features", binary=True), NaiveBayes()])
+    scored = with_probability(classifier, training, reviews.where(~F.col("past")))
+    return scored.select(*REVIEWS.key, "is_low", F.col("probability").alias("low_probability"))
 
 
 def review_comment_topics(spark: SparkSession, raw_dir: str, topics: int = 8, passes: int = 12) -> DataFrame:
@@ -55,9 +52,10 @@ def review_comment_topics(spark: SparkSession, raw_dir: str, topics: int = 8, pa
     documents = checkpoint(vocabulary.transform(reviews).drop("words"))
     model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=SEED).fit(documents)
 
-    # A telling word is both frequent in its topic and found mostly there. The matrix is words by topics.
+    # The model is a matrix of words by topics. A telling word is frequent in its topic, and more so than overall.
     weights = model.topicsMatrix().toArray()
-    telling = (-weights * weights / weights.sum(axis=1, keepdims=True)).argsort(axis=0)[:TERMS_PER_TOPIC]
+    in_topic, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
+    telling = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:TERMS_PER_TOPIC]
     terms = vocabulary.vocabulary
     described = [(topic, [terms[word] for word in telling[:, topic]]) for topic in range(topics)]
 

@@ -99,9 +99,20 @@ class Baskets:
         return items.join(scores, "node").select("item", "score")
 
     def _tiled_pairs(self, items: DataFrame, partners: DataFrame) -> DataFrame:
-        """Join on basket and tile. A tile holds about ``wide`` items and as many partners."""
-        bands = F.ceil(F.col("size") / self._wide)
-        own, every = F.pmod(F.xxhash64("item"), bands), F.explode(F.sequence(F.lit(0), bands - 1))
-        left = items.withColumn("row", own).withColumn("column", every).drop("size")
-        right = partners.withColumn("column", own).withColumn("row", every).drop("size")
-        return left.join(right.withColumnsRenamed({"item": "partner", "aside": "partner_aside"}), ["basket", "row", "column"])
+        """Join on basket and tile. A tile holds about ``wide`` items and as many partners.
+
+        Both sides are copied once per tile, which size estimates miss, so the join must not be broadcast.
+        """
+        grids = items.groupBy("basket").agg(F.ceil(F.count("*") / self._wide).alias("rows"))
+        bands = {"row": F.col("rows"), "column": F.ceil(F.col("size") / self._wide)}
+
+        def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+            return (
+                lookup(side, grids, "basket", "inner")
+                .withColumn(own, F.pmod(F.xxhash64("item"), bands[own]))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), bands[other] - 1)))
+                .drop("size", "rows")
+            )
+
+        right = tiled(partners, "column", "row").withColumnsRenamed({"item": "partner", "aside": "partner_aside"})
+        return tiled(items, "row", "column").join(right.hint("merge"), ["basket", "row", "column"])

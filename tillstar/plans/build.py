@@ -28,6 +28,10 @@ _LOAD_COLUMNS = "model string, export_date date, batch_rows long, rows_added lon
 class RunFailed(RuntimeError):
     """Tests failed or tables are missing. What the run wrote stays written."""
 
+    def __init__(self, problems: Sequence[str], report: DataFrame):
+        super().__init__("; ".join(problems))
+        self.report = report
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -36,18 +40,14 @@ class Outcome:
     report: DataFrame
     problems: Sequence[str]
 
-    def raise_if_failed(self) -> None:
-        if self.problems:
-            raise RunFailed("; ".join(self.problems))
-
     def conclude(self, strict: bool = False) -> DataFrame:
         """Log the verdict and return the report. With ``strict``, a failed run raises instead."""
-        if self.problems:
-            log.error("The run failed: %s", "; ".join(self.problems))
-        else:
+        if not self.problems:
             log.info("The run succeeded")
+            return self.report
+        log.error("The run failed: %s", "; ".join(self.problems))
         if strict:
-            self.raise_if_failed()
+            raise RunFailed(self.problems, self.report)
         return self.report
 
 

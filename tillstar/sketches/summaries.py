@@ -73,14 +73,13 @@ def approx_heavy_hitters(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.count("*").alias("rows"),
         *[F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in HEAVY_COLUMNS],
     )
-    merged = partial.agg(
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         *[F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in HEAVY_COLUMNS],
     )
     frequent = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most))
     return (
-        merged.where(F.col("total_rows") > 0)
-        .unpivot("total_rows", list(HEAVY_COLUMNS), "column_name", "sketch")
+        merged.unpivot("total_rows", list(HEAVY_COLUMNS), "column_name", "sketch")
         .select("column_name", frequent.alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= F.col("total_rows") * HEAVY_SHARE))
     )

@@ -125,7 +125,7 @@ def _products(raw: RawTables) -> DataFrame:
     measures = [name for name in PRODUCTS.values if name != category]
     return (
         raw[PRODUCTS]
-        .dropna(subset=category)
+        .where(F.col(category).isNotNull())
         .join(raw[TRANSLATIONS], category, "left")
         .select(
             surrogate_key("product_id", english, *measures).alias("product_sk"),
