@@ -24,7 +24,7 @@ LAST_TABLES = {
     "stream_fact_payments": "fact_order_payments",
     "stream_hourly_orders": "hourly_orders",
     "stream_lines_with_orders": "lines_with_orders",
-    "stream_order_state": "order_states",
+    "stream_order_state": "order_state_counts",
     "stream_purchase_sessions": "purchase_sessions",
     "stream_quality_monitor": "line_quality",
     "stream_review_score_windows": "review_score_windows",

@@ -7,9 +7,13 @@ from tillstar.functions.measures import or_zero, ratio, score_on_scale, total
 from tillstar.marts.grains import PURCHASED_AT, purchases, rating_totals
 from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.ordered import running_totals
+from tillstar.session import written
 from tillstar.sources.declared import LINES, ORDERS, REVIEWS
 from tillstar.sources.raw import RawTables
 
+# An order with at most this many ratings always has them copied to its sellers.
+FEW_RATINGS = 8
+
 
 def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per seller: sales, canceled orders, the share of lines handed to the carrier late, and the mean rating."""
@@ -45,28 +49,54 @@ def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
 def seller_rating_at_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The rating that each seller had at the moment of each of its orders, from the reviews answered before.
 
-    Purchases and reviews form one timeline per seller with a running total over it, so no purchase is
-    paired with earlier reviews, and a large seller's timeline is spread over many tasks.
+    Sales and ratings form timelines with a running total over each, so no sale is paired with earlier
+    reviews, and a large seller's timeline is spread over many tasks.
     """
     raw = RawTables.open(spark, raw_dir)
     sellers = raw.current(LINES, "seller_id").select("order_id", "seller_id").dropna().distinct()
-    ratings = (
+    sales = written(lookup(sellers, purchases(raw).withColumnRenamed(PURCHASED_AT, "at"), "order_id"))
+    ratings = written(
         raw.current(REVIEWS, "review_score", "review_answer_timestamp")
         .where(score_on_scale() & F.col("review_answer_timestamp").isNotNull())
         .groupBy("order_id", F.col("review_answer_timestamp").alias("at"))
         .agg(F.count("*").alias("ratings"), F.sum("review_score").alias("score"))
     )
-    events = union_all([purchases(raw).withColumnRenamed(PURCHASED_AT, "at"), ratings])
-    timelines = lookup(events, sellers, "order_id", "inner").withColumn("is_rating", F.col("ratings").isNotNull())
+    events = _timelines(sales, ratings).withColumn("is_rating", F.col("ratings").isNotNull())
     amounts = {"prior_reviews": or_zero("ratings"), "prior_score": or_zero("score")}
     return (
-        running_totals(timelines, ["seller_id"], ["at", "is_rating", "order_id"], amounts)
+        running_totals(events, ["timeline"], ["at", "is_rating", "order_id", "seller_id"], amounts)
         .where(~F.col("is_rating"))
-        .select(
-            "order_id",
-            "seller_id",
-            F.col("at").alias(PURCHASED_AT),
-            "prior_reviews",
-            ratio(F.col("prior_score"), F.col("prior_reviews")).alias("prior_mean_score"),
+        .groupBy("order_id", "seller_id", F.col("at").alias(PURCHASED_AT))
+        .agg(
+            F.sum("prior_reviews").alias("prior_reviews"),
+            ratio(F.sum("prior_score"), F.sum("prior_reviews")).alias("prior_mean_score"),
         )
     )
+
+
+def _timelines(sales: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Put every dated sale on exactly one ``timeline`` with each rating of its seller.
+
+    As a rule, an order's ratings are copied to the timelines of its sellers. For an order with many sellers
+    and many ratings that would list all pairs of them. So a seller with fewer sales than such an order has
+    ratings is its guest instead: the sales are copied to the order's own timeline. The shorter list travels.
+    """
+    crowded = ratings.groupBy("order_id").agg(F.count("*").alias("rated")).where(F.col("rated") > FEW_RATINGS)
+    volumes = sales.groupBy("seller_id").agg(F.count("at").alias("sold"))
+    guests = written(
+        lookup(lookup(sales, crowded, "order_id", "inner"), volumes, "seller_id")
+        .where(F.col("sold") < F.col("rated"))
+        .select("order_id", "seller_id")
+    )
+    of_seller, of_order = F.concat(F.lit("seller "), "seller_id"), F.concat(F.lit("order "), "order_id")
+    dated_sales = sales.dropna(subset="at")
+    recipients = lookup(sales.drop("at"), guests, ["order_id", "seller_id"], "left_anti")
+    hosts = guests.select("order_id").distinct()
+    return union_all(
+        [
+            dated_sales.withColumn("timeline", of_seller),
+            lookup(ratings, recipients, "order_id", "inner").withColumn("timeline", of_seller),
+            lookup(dated_sales, guests.select("seller_id", of_order.alias("timeline")), "seller_id", "inner"),
+            lookup(ratings, hosts, "order_id", "left_semi").withColumn("timeline", of_order),
+        ]
+    )

@@ -49,7 +49,9 @@ def review_comment_topics(spark: SparkSession, raw_dir: str, topics: int = 8, pa
     if reviews.isEmpty():
         return no_rows(spark, _TOPIC_COLUMNS)
     vocabulary = CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=TOPIC_VOCABULARY).fit(reviews)
-    documents = checkpoint(vocabulary.transform(reviews).drop("words"))
+    # Inference costs far more per byte than Spark assumes when it merges small partitions.
+    tasks = max(reviews.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    documents = checkpoint(vocabulary.transform(reviews).drop("words").repartition(tasks))
     model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=SEED).fit(documents)
 
     # The model is a matrix of words by topics. A telling word is frequent in its topic, and more so than overall.

@@ -91,9 +91,10 @@ class Baskets:
         even_score = 1 / max(items.count(), 1)
         scores = items.select("node", F.lit(even_score).alias("score"))
         for iteration in range(1, iterations + 1):
-            pooled = lookup(links, scores, "node").groupBy("hub").agg(F.sum(F.col("score") * F.col("share")).alias("pool"))
+            given = lookup(links, scores, "node", "inner")
+            pools = given.groupBy("hub").agg(F.sum(F.col("score") * F.col("share")).alias("pool"))
             score = (1 - damping) * even_score + damping * F.sum(F.col("pool") * F.col("weight"))
-            scores = lookup(links, pooled, "hub").groupBy("node").agg(score.alias("score"))
+            scores = lookup(links, pools, "hub", "inner").groupBy("node").agg(score.alias("score"))
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = written(scores)
         return items.join(scores, "node").select("item", "score")

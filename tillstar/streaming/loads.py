@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tillstar.ingest.validation import typed_records
 from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.versions import unseen_rows
-from tillstar.session import checkpoint, fresh_folder
+from tillstar.session import checkpoint, fresh_folder, no_rows
 from tillstar.sources.declared import EXPORT_DATE, LINES, ORDERS
 from tillstar.sources.landing import PACKED_NAME, PACKED_SCHEMA, PackedLanding
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema
 from tillstar.streaming.ledger import Ledger
-from tillstar.streaming.runner import CATCH_UP, Pace, has_batch, raw_stream, read_stream, run, run_into, stored_or_empty
+from tillstar.streaming.runner import CATCH_UP, Pace, has_batch, raw_stream, read_stream, run, run_into
 from tillstar.warehouse.models import FACT_ORDER_PAYMENTS
 
 LONGEST_WAIT_DAYS = 180
@@ -50,7 +50,7 @@ def stream_fact_payments(
         table.append(unseen.dropDuplicates([model.key]), batch_id=batch_id)
 
     run_into(table, payments, commit, pace)
-    return stored_or_empty(table, payments.schema)
+    return table.read() if table.exists else no_rows(spark, payments.schema)
 
 
 def stream_lines_with_orders(

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import pass_or_fail, score_is_low, score_on_scale
+from tillstar.functions.measures import pass_or_fail, ratio, score_is_low, score_on_scale
 from tillstar.operators.joins import union_all
 from tillstar.sources.declared import EXPORT_DATE, LINES, REVIEWS
 from tillstar.sources.tables import Schema
-from tillstar.streaming.runner import CATCH_UP, Pace, keep_current, raw_stream
+from tillstar.streaming.runner import CATCH_UP, Pace, keep_totals, raw_stream
+from tillstar.streaming.state import first_arrivals
 
 _NULL_COUNTS = {"null_product_rows": "product_id", "null_seller_rows": "seller_id", "null_price_rows": "price"}
+_ANSWERED_AT = "review_answer_timestamp"
 
 
 def stream_quality_monitor(
@@ -17,44 +19,46 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Keep a report per export of lines, failing those with repeated keys or a mostly null column; return it.
 
-    Every row is counted once as a row, and the first of each key once more as a key; the rest are repeats.
+    Every row is counted as a repeat, and the first arrival of each key takes one repeat back.
     """
     lines = raw_stream(spark, raw_dir, LINES, pace)
-    rows = lines.select(EXPORT_DATE, *[F.col(column).isNull().alias(name) for name, column in _NULL_COUNTS.items()])
-    keys = lines.select(EXPORT_DATE, *LINES.key).dropDuplicates().select(EXPORT_DATE, F.lit(True).alias("is_key"))
-    row_count = F.count("*") - F.count("is_key")
-    mostly_null = F.greatest(*_NULL_COUNTS) * 2 > F.col("row_count")
-    report = (
-        union_all([rows, keys])
-        .groupBy(EXPORT_DATE)
-        .agg(
-            row_count.alias("row_count"),
-            (row_count - F.count("is_key")).alias("repeated_rows"),
-            *[F.count_if(name).alias(name) for name in _NULL_COUNTS],
-        )
-        .withColumn("status", pass_or_fail((F.col("repeated_rows") > 0) | mostly_null))
+    rows = lines.select(
+        EXPORT_DATE,
+        F.lit(1).alias("row_count"),
+        F.lit(1).alias("repeated_rows"),
+        *[F.col(column).isNull().cast("int").alias(name) for name, column in _NULL_COUNTS.items()],
     )
-    return keep_current(Schema(spark, target_dir).table("line_quality"), report, pace)
+    keys = first_arrivals(lines.select(EXPORT_DATE, *LINES.key)).select(EXPORT_DATE, F.lit(-1).alias("repeated_rows"))
+
+    def with_status(report: DataFrame) -> DataFrame:
+        mostly_null = F.greatest(*_NULL_COUNTS) * 2 > F.col("row_count")
+        return report.withColumn("status", pass_or_fail((F.col("repeated_rows") > 0) | mostly_null))
+
+    table = Schema(spark, target_dir).table("line_quality")
+    return keep_totals(table, union_all([rows, keys]), pace, [EXPORT_DATE], finish=with_status)
 
 
 def stream_review_score_windows(
     spark: SparkSession, raw_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the ratings of every seven days from midnight current, and return them. Resent ratings count once."""
-    answered_at = "review_answer_timestamp"
-    windows = (
+    ratings = first_arrivals(
         raw_stream(spark, raw_dir, REVIEWS, pace)
-        .where(score_on_scale() & F.col(answered_at).isNotNull())
-        .select(*REVIEWS.key, "review_score", answered_at)
-        .dropDuplicates()
-        .groupBy(F.window(answered_at, "7 days", "1 day"))
-        .agg(
+        .where(score_on_scale() & F.col(_ANSWERED_AT).isNotNull())
+        .select(*REVIEWS.key, "review_score", _ANSWERED_AT)
+    )
+
+    def in_windows(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("window", F.window(_ANSWERED_AT, "7 days", "1 day")).select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
-            F.count("*").alias("rating_count"),
-            F.count_if(score_is_low()).alias("low_count"),
-            F.avg("review_score").alias("mean_score"),
+            F.lit(1).alias("rating_count"),
+            score_is_low().cast("int").alias("low_count"),
+            F.col("review_score").alias("score_total"),
         )
-        .drop("window")
-    )
-    return keep_current(Schema(spark, target_dir).table("review_score_windows"), windows, pace)
+
+    def with_mean(windows: DataFrame) -> DataFrame:
+        return windows.withColumn("mean_score", ratio(F.col("score_total"), F.col("rating_count")))
+
+    table = Schema(spark, target_dir).table("review_score_windows")
+    return keep_totals(table, ratings, pace, ["window_start", "window_end"], in_windows, with_mean).drop("score_total")

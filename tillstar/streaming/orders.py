@@ -7,35 +7,45 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.times import hour_of, month_of
 from tillstar.marts.grains import PURCHASED_AT
-from tillstar.operators.versions import latest
+from tillstar.operators.joins import lookup
 from tillstar.session import checkpoint
 from tillstar.sources.declared import CUSTOMERS, EXPORT_DATE, ORDERS
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema
-from tillstar.streaming.ledger import WEIGHT, Ledger, net
-from tillstar.streaming.runner import CATCH_UP, Pace, has_batch, keep_current, raw_stream, run_into, stored_or_empty
+from tillstar.streaming.ledger import Ledger
+from tillstar.streaming.runner import CATCH_UP, Pace, keep_totals, raw_stream, run_into
+from tillstar.streaming.state import first_arrivals, histories
 
 SESSION_GAP = timedelta(minutes=30)
-_STATE = "order_id string, export_date date, purchase_month date, order_status string"
-_STATE_COUNT = "purchase_month date, order_status string, order_count long"
 _SESSION = "customer_id string, session_start timestamp_ntz, last_purchase timestamp_ntz, purchase_count long"
 
 
 def stream_hourly_orders(
     spark: SparkSession, raw_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the number of distinct orders per purchase hour and customer state current, and return it."""
+    """Keep the number of distinct orders per purchase hour and customer state current, and return it.
+
+    States are looked up batch by batch, because a join inside a stateful stream cannot split a busy address.
+    """
     states = RawTables.open(spark, raw_dir).current(CUSTOMERS, "customer_state")
-    counts = (
+    orders = (
         raw_stream(spark, raw_dir, ORDERS, pace)
         .where(F.col(PURCHASED_AT).isNotNull())
-        .join(states, "customer_id", "left")
-        .select("order_id", hour_of(PURCHASED_AT).alias("hour_start"), F.upper("customer_state").alias("customer_state"))
-        .dropDuplicates()
-        .groupBy("hour_start", "customer_state")
-        .agg(F.count("*").alias("order_count"))
+        .select("order_id", hour_of(PURCHASED_AT).alias("hour_start"), "customer_id")
     )
-    return keep_current(Schema(spark, target_dir).table("hourly_orders"), counts, pace)
+
+    def uncounted_orders(batch: DataFrame) -> DataFrame:
+        return (
+            lookup(batch.select("order_id", "hour_start", F.inline("history")), states, "customer_id")
+            .groupBy("order_id", "hour_start", F.upper("customer_state").alias("customer_state"))
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+            .select("hour_start", "customer_state", F.lit(1).alias("order_count"))
+        )
+
+    table = Schema(spark, target_dir).table("hourly_orders")
+    addresses = histories(orders, ["order_id", "hour_start"])
+    return keep_totals(table, addresses, pace, ["hour_start", "customer_state"], uncounted_orders)
 
 
 def stream_order_state(
@@ -43,25 +53,22 @@ def stream_order_state(
 ) -> DataFrame:
     """Keep the number of orders per purchase month and current status up to date, and return it.
 
-    A newer export moves an order from one count to another. The counts are published before the states
-    from which the moves were derived, so a batch that stops between the two finds the same moves again.
+    Each order in a batch leaves the count of its latest export before the batch, and enters that of its
+    latest export now. For an older or repeated row the two cancel out.
     """
-    target = Schema(spark, target_dir)
-    states, counts = Ledger(target.table("order_states"), _STATE), target.table("order_state_counts")
-    updates = raw_stream(spark, raw_dir, ORDERS, pace).select(
-        "order_id", EXPORT_DATE, month_of(PURCHASED_AT).alias("purchase_month"), F.lower("order_status").alias("order_status")
-    )
+    group = {"purchase_month": month_of(PURCHASED_AT), "order_status": F.lower("order_status")}
+    states = raw_stream(spark, raw_dir, ORDERS, pace).withColumns(group).select("order_id", EXPORT_DATE, *group)
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        before = states.read(among=batch.select("order_id").distinct())
-        moves = checkpoint(states.changes(before, latest(batch.unionByName(before), ORDERS.key, EXPORT_DATE)))
-        if not has_batch(counts, batch_id):
-            entries = moves.select("purchase_month", "order_status", WEIGHT).union(stored_or_empty(counts, _STATE_COUNT))
-            counts.replace(net(entries).withColumnRenamed(WEIGHT, "order_count"), batch_id=batch_id)
-        states.commit(moves, batch_id)
+    def moves(batch: DataFrame) -> DataFrame:
+        left = F.array_max(F.filter("history", lambda state: ~state.is_new)).withField("order_count", F.lit(-1))
+        entered = F.array_max("history").withField("order_count", F.lit(1))
+        return batch.select(F.inline(F.array_compact(F.array(left, entered)))).select(*group, "order_count")
+
+    def occupied(counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("order_count") > 0)
 
-    run_into(states.table, updates, commit, pace)
-    return stored_or_empty(counts, _STATE_COUNT)
+    table = Schema(spark, target_dir).table("order_state_counts")
+    return keep_totals(table, histories(states, ORDERS.key), pace, list(group), moves, occupied)
 
 
 def stream_purchase_sessions(
@@ -73,14 +80,14 @@ def stream_purchase_sessions(
     only the sessions of addresses with new purchases, and withdraws those that a late purchase unites.
     """
     sessions = Ledger(Schema(spark, target_dir).table("purchase_sessions"), _SESSION)
-    orders = raw_stream(spark, raw_dir, ORDERS, pace)
+    purchases = raw_stream(spark, raw_dir, ORDERS, pace).select("customer_id", "order_id", PURCHASED_AT).dropna()
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         bursts = checkpoint(purchase_bursts(batch))
         before = sessions.read(among=bursts.select("customer_id").distinct())
         sessions.commit(sessions.changes(before, unite_sessions(bursts.unionByName(before))), batch_id)
 
-    run_into(sessions.table, orders.select("customer_id", "order_id", PURCHASED_AT).dropna().dropDuplicates(), commit, pace)
+    run_into(sessions.table, first_arrivals(purchases), commit, pace)
     return sessions.read()
 
 

@@ -4,14 +4,16 @@ Exports resend and correct rows after any length of time, so no stream sets a wa
 remembered lives in RocksDB or in stored tables, never only on an executor's heap.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillstar.functions.measures import or_zero
 from tillstar.session import no_rows
 from tillstar.sources.declared import Source
 from tillstar.sources.files import Folder
@@ -61,9 +63,7 @@ def run(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pace
     query.awaitTermination()
 
 
-def run_into(
-    table: Table, stream: DataFrame, commit: Callable[[DataFrame, int], None], pace: Pace, mode: str = "append"
-) -> None:
+def run_into(table: Table, stream: DataFrame, commit: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Run ``stream`` with ``commit(batch, batch_id)``, which must note the ``batch_id`` in ``table`` last.
 
     Spark repeats a batch if it stopped before its own record of it. One that the table already has is only
@@ -74,24 +74,40 @@ def run_into(
         if has_batch(table, batch_id):
             batch.write.format("noop").mode("append").save()
         else:
-            commit(batch, batch_id)
+            # A stateful stream's session has adaptive execution off. The union moves the batch to the caller's.
+            commit(no_rows(table.spark, batch.schema).union(batch), batch_id)
 
-    run(table.spark, stream.writeStream.outputMode(mode).foreachBatch(commit_once), f"{table.path}/_checkpoint", pace)
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)
+    run(table.spark, writer, f"{table.path}/_checkpoint", pace)
 
 
-def keep_current(table: Table, aggregate: DataFrame, pace: Pace) -> DataFrame:
-    """Replace ``table`` with the whole ``aggregate`` after each batch. For results bounded by the calendar."""
-    run_into(table, aggregate, lambda result, batch_id: table.replace(result, batch_id=batch_id), pace, "complete")
-    return stored_or_empty(table, aggregate.schema)
+def keep_totals(
+    table: Table,
+    stream: DataFrame,
+    pace: Pace,
+    group_by: Sequence[str],
+    increments: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+) -> DataFrame:
+    """Add each batch's ``increments`` to the sums per group in ``table``, and return the table at the end.
 
+    ``finish`` derives further columns from the sums. Every batch rewrites the table, so this is for groups
+    that the calendar bounds.
+    """
 
-def has_batch(table: Table, batch_id: int) -> bool:
-    return batch_id <= table.note.get("batch_id", -1)
+    def totals_with(batch: DataFrame) -> DataFrame:
+        entries = increments(batch)
+        if table.exists:
+            entries = entries.union(table.read().select(*entries.columns))
+        sums = [or_zero(F.sum(name)).alias(name) for name in entries.columns if name not in group_by]
+        return finish(entries.groupBy(*group_by).agg(*sums))
 
+    run_into(table, stream, lambda batch, batch_id: table.replace(totals_with(batch), batch_id=batch_id), pace)
+    return table.read() if table.exists else totals_with(no_rows(table.spark, stream.schema))
 
-def stored_or_empty(table: Table, schema: StructType | str) -> DataFrame:
-    """A stream that has seen no file yet has written no table."""
-    return table.read() if table.exists else no_rows(table.spark, schema)
+
+def has_batch(table: Table, batch_id: int) -> bool:
+    return batch_id <= table.note.get("batch_id", -1)
 
 
 @contextmanager
