@@ -49,7 +49,8 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[Seq
     """The same rows, repeats included; against an Arrow table, also the same column names and types."""
     table = actual.toArrow()
     if isinstance(expected, pa.Table):
-        assert list(zip(table.schema.names, table.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+        assert table.schema.names == expected.schema.names
+        assert table.schema.types == expected.schema.types
     found, wanted = rows_of(table), rows_of(expected)
     for row, other in zip(found, wanted):
         assert len(row) == len(other) and all(map(_equal, row, other)), f"found {row}, expected {other}"

@@ -22,7 +22,7 @@ SPELLINGS = [
 
 def test_spellings_merge_and_namesakes_stay_apart(spark, tmp_path):
     customers = [
-        {"customer_id": f"{number}-{copy}", "customer_city": city, "customer_state": state, "customer_zip_code_prefix": code}
+        dict(customer_id=f"{number}-{copy}", customer_city=city, customer_state=state, customer_zip_code_prefix=code)
         for number, (city, state, code, rows, *_) in enumerate(SPELLINGS)
         for copy in range(rows)
     ]

@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
@@ -105,7 +105,7 @@ def test_components_join_long_chains_and_hubs_across_partitions(spark):
     chance = random.Random(5)
     nodes = [f"n{number:04d}" for number in range(1500)]
     shuffled = chance.sample(nodes[300:700], 400)
-    edges = [*zip(nodes[:299], nodes[1:300]), *zip(shuffled, shuffled[1:]), *[(nodes[999], leaf) for leaf in nodes[700:1000]]]
+    edges = [*pairwise(nodes[:300]), *pairwise(shuffled), *[(nodes[999], leaf) for leaf in nodes[700:1000]]]
     edges += [(chance.choice(nodes[1000:]), chance.choice(nodes[1000:])) for _ in range(250)] * 2
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         links = literal_rows(spark, edges, "a string, b string").repartition(16)

@@ -3,11 +3,24 @@
 import random
 from datetime import datetime, timedelta
 
-from tests.support import assert_same, stated, write_raw
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same, settings, stated, write_raw
+from tillstar.jobs import jobs
 from tillstar.marts.sellers import seller_rating_at_purchase
+from tillstar.operators import skew
+from tillstar.operators.joins import left_join_with_copies
+from tillstar.operators.skew import hot_keys
 
 START = datetime(2023, 1, 1)
 EXPORT = {"export_date": "2024-01-01"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+}
 
 
 def order(name, minute: int | None) -> dict:
@@ -31,7 +44,9 @@ def test_seller_ratings_are_exact_whichever_side_travels(spark, tmp_path):
     shop = write_raw(
         tmp_path,
         orders=[order(name, None if name % 7 == 1 else chance.randrange(60)) for name in range(len(sizes) - 3)],
-        order_items=[row for name, (count, _) in enumerate(sizes) for row in lines(name, chance.choices(sellers, k=count))],
+        order_items=[
+            row for name, (count, _) in enumerate(sizes) for row in lines(name, chance.choices(sellers, k=count))
+        ],
         order_reviews=[
             review(name, number, chance.randrange(60), chance.randrange(7))
             for name, (_, count) in enumerate(sizes)
@@ -51,3 +66,25 @@ def test_an_order_with_many_sellers_and_many_reviews_costs_no_pairs(spark, tmp_p
     )
     figures = seller_rating_at_purchase(spark, shop).groupBy("prior_reviews", "prior_mean_score").count()
     assert_same(figures, [(size // 2, 4.0, size)])
+
+
+def test_copies_on_either_side_of_a_join_are_spread_over_tasks(spark):
+    def table(hot: int, value: str):
+        number = F.col("id")
+        key = F.when(number % 3 == 0, hot).when(number % 3 == 1, number)
+        return spark.range(0, 90_000, 1, 16).select(key.alias("k"), (key % 5).alias(value))
+
+    left, right = table(1, "a"), table(4, "b").where("k IS NULL OR k < 80000")
+    hot_left, hot_right = hot_keys(left, "k"), hot_keys(right, "k")
+    assert set(hot_right.values) == {(4,), (None,)}
+    with settings(spark, NO_BROADCAST | SMALL_TASKS):
+        joined = left_join_with_copies(left, right, ["k"], hot_left, hot_right)
+        assert_same(joined, left.join(right, "k", "left"))
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 15_000
+
+
+@pytest.mark.parametrize("name", ["warehouse_build_restart", "late_order_repair", "order_sample_with_children"])
+def test_salting_changes_no_result(spark, odd_shop, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_ROWS", 2)
+    with settings(spark, NO_BROADCAST):
+        assert_same(jobs()[name](spark, odd_shop), stated(name, odd_shop))

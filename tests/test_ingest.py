@@ -39,7 +39,8 @@ def test_raw_load_writes_every_record_with_declared_types(spark, landing, tmp_pa
     for _, name, _, records in source_files(files):
         file_counts[name] += 1
         row_counts[name] += len(records)
-    assert_same(report, [(name, name in LANDED_SOURCES, count, row_counts[name]) for name, count in file_counts.items()])
+    expected = [(name, name in LANDED_SOURCES, count, row_counts[name]) for name, count in file_counts.items()]
+    assert_same(report, expected)
     raw = RawTables.open(spark, str(tmp_path))
     for name, source in LANDED_SOURCES.items():
         assert raw[source].schema == source.schema
@@ -120,16 +121,16 @@ def test_a_crashed_load_resumes_without_losing_or_doubling_rows(spark, tmp_path,
     area = open_landing(spark, data_set("sf0.01"))
     crash(failing_table, skip=1)
     with pytest.raises(OSError):
-        ResumableLoad(area, target).run(portions=2)
+        ResumableLoad(area.shelved(2), target).run()
 
-    restarted = ResumableLoad(area, target)
+    restarted = ResumableLoad(area.shelved(1), target)
     recorded = restarted.committed_files().where("table_name = 'ORDER_ITEMS' AND rows_loaded > 0")
     visible = target.table("raw_order_items").read().groupBy(SOURCE_PATH).count()
     assert_same(visible, recorded.select("path", "rows_loaded"))
 
-    restarted.run(portions=1)
+    restarted.run()
     version = target.table("raw_order_items").version
-    ResumableLoad(area, target).run()
+    ResumableLoad(area.shelved(16), target).run()
     lines = target.table("raw_order_items")
     assert lines.version == version
     assert_same(lines.read().select(SOURCE_PATH, *LINES.schema.names), typed_table(files, "ORDER_ITEMS", LINES.schema))
@@ -144,7 +145,8 @@ def test_having_no_source_file_is_an_error(spark, tmp_path, write, job):
 
 def test_a_failed_load_replaces_no_table(spark, tmp_path):
     first = write_packed(tmp_path / "first", {"raw/orders.csv": "order_id\no1\n"})
-    second = write_packed(tmp_path / "second", {"raw/orders.csv": "order_id\no2\n", "raw/sellers.csv": "seller_id\ns\n"})
+    files = {"raw/orders.csv": "order_id\no2\n", "raw/sellers.csv": "seller_id\ns\n"}
+    second = write_packed(tmp_path / "second", files)
     raw_load(spark, first, str(tmp_path / "raw"))
     (tmp_path / "raw" / "raw_sellers").write_text("a file where the table's folder should be")
     with pytest.raises(Exception, match="raw_sellers"):

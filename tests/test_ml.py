@@ -14,6 +14,7 @@ from tillstar.ml.buyers import customer_segments, product_suggestions
 from tillstar.ml.catalogue import category_demand_forecast, missing_category_prediction
 from tillstar.ml.logistics import freight_estimate, late_delivery_risk
 from tillstar.ml.reviews import review_comment_sentiment, review_comment_topics
+from tillstar.session import count_while
 from tillstar.sql_text import definitions
 
 CUTOFF = datetime(2023, 10, 1)
@@ -57,6 +58,11 @@ def test_late_delivery_risk(spark, shop):
         assert abs(rows.risk.mean() - rows.is_late.mean()) < 0.04
 
 
+def test_risks_can_be_scored_in_a_session_that_has_counted_a_write(spark, odd_shop):
+    assert count_while(lambda rows: rows.collect(), spark.range(3))[1] == 3
+    assert len({row.risk for row in late_delivery_risk(spark, odd_shop).collect()}) > 1
+
+
 def test_freight_estimate(spark, shop):
     result = freight_estimate(spark, shop)
     charged = "FROM {purchased_lines} WHERE freight_value > 0 AND order_purchase_timestamp"
@@ -74,7 +80,8 @@ def test_returned_freight_does_not_influence_its_estimate(spark, odd_shop, tmp_p
     estimates = freight_estimate(spark, odd_shop).drop("freight_value")
     returned = [row.order_id for row in estimates.collect()]
     change = f"if(order_id IN {returned}, freight_value * 7, freight_value)::DECIMAL(18, 2) AS freight_value"
-    assert_same(freight_estimate(spark, altered(odd_shop, tmp_path, "raw_order_items", change)).drop("freight_value"), estimates)
+    dearer = altered(odd_shop, tmp_path, "raw_order_items", change)
+    assert_same(freight_estimate(spark, dearer).drop("freight_value"), estimates)
 
 
 def test_review_sentiment(spark, shop):
@@ -90,7 +97,8 @@ def test_review_sentiment(spark, shop):
 
 
 def test_sentiment_ignores_letter_case(spark, odd_shop, tmp_path):
-    shouted = altered(odd_shop, tmp_path, "raw_order_reviews", "upper(review_comment_message) AS review_comment_message")
+    change = "upper(review_comment_message) AS review_comment_message"
+    shouted = altered(odd_shop, tmp_path, "raw_order_reviews", change)
     assert_same(review_comment_sentiment(spark, shouted), review_comment_sentiment(spark, odd_shop))
 
 
@@ -131,7 +139,8 @@ def test_product_suggestions(spark, shop):
         suggested[buyer][product] = rank
     assert set(suggested) == {buyer for buyer, _, earlier in bought if earlier}
     for ranks in suggested.values():
-        assert sorted(ranks.values()) == list(range(1, min(10, len(popularity)) + 1)) and ranks.keys() <= popularity.keys()
+        assert sorted(ranks.values()) == list(range(1, min(10, len(popularity)) + 1))
+        assert ranks.keys() <= popularity.keys()
     if has_signal(shop):
         later = [(buyer, product) for buyer, product, earlier in bought if not earlier and buyer in suggested]
         bestsellers = sorted(popularity, key=lambda product: (-popularity[product], product))[:10]
@@ -165,7 +174,10 @@ def test_topics_cover_every_comment_with_words(spark, shop):
 
 def test_topics_recover_planted_themes(spark, tmp_path):
     # The comments are made up for this test.
-    themes = {1: "late courier lost waiting delay parcel tracking week", 5: "lovely fabric soft colour fits warm gift neat"}
+    themes = {
+        1: "late courier lost waiting delay parcel tracking week",
+        5: "lovely fabric soft colour fits warm gift neat",
+    }
     chance = np.random.default_rng(2)
     reviews = [
         {

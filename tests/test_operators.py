@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, settings
-from tillstar.operators.checks import CheckSuite, not_mostly_null, not_null, unique, unique_combination
+from tillstar.operators.checks import not_mostly_null, not_null, repeated_values, run_checks, unique, unique_combination
 from tillstar.operators.ordered import exact_quantiles, running_totals, with_predecessor
 from tillstar.operators.versions import upsert
 from tillstar.session import literal_rows
@@ -18,7 +18,8 @@ def skewed(spark):
     chance = random.Random(3)
     groups = ["hot"] * 30 + [None] * 10 + list("abcdefghijklmnopqrst")
     rows = [(chance.choice(groups), number, chance.randint(-5, 40)) for number in range(600)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}):
+    many_slices = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    with settings(spark, many_slices):
         yield literal_rows(spark, rows, "g string, n long, v long")
 
 
@@ -36,7 +37,7 @@ def test_predecessors_equal_a_plain_window(skewed, group_by):
 
 
 def test_exact_quantiles_equal_sorting_each_group(skewed):
-    values = {row.g: sorted(row.vs) for row in skewed.dropna().groupBy("g").agg(F.collect_list("v").alias("vs")).collect()}
+    values = dict(skewed.dropna().groupBy("g").agg(F.sort_array(F.collect_list("v"))).collect())
     expected = [(g, len(vs), vs[(len(vs) - 1) // 2], vs[(9 * len(vs) - 1) // 10]) for g, vs in values.items()]
     assert_same(exact_quantiles(skewed, "g", "v", {"median": Fraction(1, 2), "p90": Fraction(9, 10)}), expected)
 
@@ -54,9 +55,10 @@ def test_upsert_updates_also_to_null_and_refuses_a_key_twice(spark):
 def test_unique_ignores_nulls_while_combinations_equate_them(spark):
     rows = [(None, None), (None, None), ("", None), (None, ""), ("a:b", "c"), ("a", "b:c"), ("a", "")]
     checks = [unique("x"), not_null("x"), unique_combination("x", "y")]
-    suite = CheckSuite({"t": literal_rows(spark, rows, "x string, y string")}, {"t": checks})
-    assert_same(suite.results().select("test_name", "failures"), [("unique", 1), ("not_null", 3), ("unique_combination", 1)])
-    assert_same(suite.repeated_values(), [("t", "x", "a", 2)])
+    table = literal_rows(spark, rows, "x string, y string")
+    results = run_checks({"t": table}, {"t": checks}).select("test_name", "failures")
+    assert_same(results, [("unique", 1), ("not_null", 3), ("unique_combination", 1)])
+    assert_same(repeated_values(table, "x"), [("x", "a", 2)])
 
 
 def test_exactly_half_null_passes(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import data_set, settings
+from tests.support import assert_same, data_set, settings, write_loose
 from tillstar.jobs import jobs
 from tillstar.operators.joins import lookup
 from tillstar.operators.versions import unseen_rows
@@ -33,7 +33,7 @@ def plan_of(capsys):
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, plan_of):
-    rows = spark.range(0, 90_000, 1, 8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), F.md5(F.hex("id")))
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS k", "md5(hex(id))")
     dimension = spark.range(500).groupBy((F.col("id") % 400).alias("k")).count()
     small_skew = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -60,10 +60,20 @@ def test_uncategorised_products_are_dropped_in_the_scan(raw, plan_of):
 
 
 def test_loading_one_table_does_not_scan_the_files_of_others(spark, plan_of):
-    plan = plan_of(open_landing(spark, data_set("sf0.001")).by_table().records(["ORDERS"]))
+    plan = plan_of(open_landing(spark, data_set("sf0.001")).shelved().records(["ORDERS"]))
     assert re.search(r"PartitionFilters: .*ORDERS", plan)
 
 
+@pytest.mark.parametrize("comment, tasks", [('"a, ""b"""', range(8, 30)), ('"a\nb"', [1])])
+def test_a_large_file_is_split_unless_records_span_lines(spark, tmp_path, comment, tasks):
+    content = "review_id,review_comment_message\n" + "".join(f"{number},{comment}\n" for number in range(9000))
+    location = write_loose(tmp_path, {"raw/order_reviews.csv": content, "raw/other.csv": content * 5})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        records = open_landing(spark, location).records(["ORDER_REVIEWS"])
+        assert_same(records.select(F.col("fields")[0].cast("int")), zip(range(9000)))
+        assert records.rdd.getNumPartitions() in tasks
+
+
 @pytest.mark.parametrize(
     "name, unread",
     [

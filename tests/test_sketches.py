@@ -43,7 +43,8 @@ def test_price_quantiles_are_own_prices_near_their_position(spark, shop):
         assert (row.line_count, row.min_price, row.max_price) == (len(own), own[0], own[-1])
         assert row.p50 <= row.p90 <= row.p99
         for quantile, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            assert estimate in [p for at, p in enumerate(own, 1) if abs(at - quantile * len(own)) <= 0.01 * len(own) + 1]
+            position, leeway = quantile * len(own), 0.01 * len(own) + 1
+            assert estimate in [price for at, price in enumerate(own, 1) if abs(at - position) <= leeway]
 
 
 def test_heavy_hitters_miss_no_frequent_value_and_list_no_rare_one(spark, shop):

@@ -1,5 +1,6 @@
 """Streams give the result of their SQL statement whatever the order, batching and interruptions."""
 
+import os
 import random
 import shutil
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.plain_csv import ODD_FILES, PACKED_ONLY_FILES, landed_files, typed_table
-from tests.support import assert_same, data_set, packed_files, raw_rows, stated
+from tests.support import assert_same, data_set, packed_files, raw_rows, stated, write_loose
 from tillstar.jobs import jobs
 from tillstar.sources.declared import DATED_SOURCES, ORDERS
 from tillstar.sources.tables import Schema
@@ -74,6 +75,14 @@ def test_csv_files_are_ingested_once_across_restarts(spark, tmp_path):
     assert_same(orders, typed_table(files, "ORDERS", ORDERS.schema))
 
 
+def test_real_files_are_picked_up_however_old_their_date(spark, tmp_path):
+    overdue = {"raw/old/Orders.csv": 'ORDER_STATUS,order_id\r\n"two\r\nlines",o9\r\n'}
+    stream_csv_ingest(spark, write_loose(tmp_path / "inbox", ODD_FILES), str(tmp_path / "raw"))
+    os.utime(Path(write_loose(tmp_path / "inbox", overdue), *overdue), (10**9, 10**9))
+    orders = stream_csv_ingest(spark, str(tmp_path / "inbox"), str(tmp_path / "raw"))
+    assert_same(orders, typed_table(ODD_FILES | overdue, "ORDERS", ORDERS.schema))
+
+
 def test_a_late_purchase_unites_sessions_and_compaction_drops_the_withdrawn(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ledger, "BATCHES_PER_COMPACTION", 2)
     counts = []

@@ -14,6 +14,7 @@ from tillstar.jobs import jobs
 from tillstar.plans.build import RunFailed, load_history, verify_output_tables, warehouse_build
 from tillstar.plans.end_to_end import warehouse_end_to_end
 from tillstar.quality.gate import dq_audit_before_publish
+from tillstar.quality.reconciliation import warehouse_reconciliation
 from tillstar.sources.declared import SOURCES
 from tillstar.sources.landing import NoSourceFiles
 from tillstar.sources.tables import Schema
@@ -28,7 +29,8 @@ CLEAN_FILES = {f"raw/{source.name}.csv": f"{source.key[0]}\nid\n" for source in
 
 def shop_with_exports(folder: Path, exports: list[str]) -> str:
     kept = [*exports, None]
-    return write_raw(folder, **{name: [r for r in rows if r.get("export_date") in kept] for name, rows in odd_tables().items()})
+    tables = {name: [row for row in rows if row.get("export_date") in kept] for name, rows in odd_tables().items()}
+    return write_raw(folder, **tables)
 
 
 def as_one_export(folder: Path, files: dict[str, str]) -> str:
@@ -63,8 +65,10 @@ def test_loading_export_by_export_equals_loading_all_at_once(spark, tmp_path, na
     assert sorted(Path(target).rglob("*")) == files
 
 
-@pytest.mark.parametrize("name, table", [("orders_upsert", "current_orders"), ("daily_sales_refresh", "daily_seller_sales")])
-def test_a_failed_merge_changes_nothing_and_an_overdue_export_still_counts(spark, odd_shop, tmp_path, crash, name, table):
+@pytest.mark.parametrize(
+    "name, table", [("orders_upsert", "current_orders"), ("daily_sales_refresh", "daily_seller_sales")]
+)
+def test_a_failed_merge_changes_nothing_and_an_overdue_export_counts(spark, odd_shop, tmp_path, crash, name, table):
     target, gapped = str(tmp_path / "target"), shop_with_exports(tmp_path / "gapped", EXPORTS[1::2])
     jobs()[name](spark, gapped, target)
     crash(table)
@@ -106,6 +110,28 @@ def test_failing_tests_fail_a_strict_run_but_the_tables_stay(spark, odd_shop, tm
     assert target.table("test_results").read().count() == 5
 
 
+def test_a_full_refresh_forgets_withdrawn_exports_only_once_it_is_complete(spark, odd_shop, tmp_path, crash):
+    target, shorter = str(tmp_path / "target"), shop_with_exports(tmp_path / "shorter", EXPORTS[:2])
+    warehouse_build(spark, odd_shop, target, select="dim_orders")
+    crash("dim_orders")
+    with pytest.raises(OSError):
+        warehouse_build(spark, shorter, target, select="dim_orders", full_refresh=True)
+    assert_same(Schema(spark, target).table("dim_orders").read(), stated("dim_orders", odd_shop))
+    warehouse_build(spark, shorter, target, select="dim_orders", full_refresh=True)
+    assert_same(Schema(spark, target).table("dim_orders").read(), stated("dim_orders", shorter))
+
+
+def test_reconciling_a_stale_warehouse_shows_what_it_lacks(spark, tmp_path):
+    def payment(value, export):
+        return {"order_id": "o", "payment_sequential": 1, "payment_value": value, "export_date": export}
+
+    loaded, star = [payment(10, "2023-01-01")] * 2, str(tmp_path / "star")
+    warehouse_build(spark, write_raw(tmp_path / "1", order_payments=loaded), star, select="dim_orders,fact")
+    corrected = write_raw(tmp_path / "2", order_payments=[*loaded, payment(12, "2023-02-01")])
+    parts = warehouse_reconciliation(spark, corrected, star).where("row_count > 0").drop("model")
+    assert_same(parts, [("superseded", 1, 10), ("repeat", 1, 10), ("missing", 1, 12)])
+
+
 def test_verification_names_the_missing_tables(spark, empty_shop, tmp_path):
     for name in ("FACT_ORDER_ITEMS", "something_else"):
         Schema(spark, str(tmp_path)).store(name, spark.range(0))
@@ -140,7 +166,9 @@ def test_compaction_keeps_the_rows_and_the_old_table_until_it_is_done(spark, odd
 @pytest.mark.parametrize("shop", ["sample", "made up"])
 def test_only_batches_without_repeated_keys_are_published(spark, tmp_path, shop):
     exports = {"2023-01-01": "aa", "2023-02-01": "ab", "2023-03-01": "bbc", "2023-04-01": "ddec", "2023-05-01": "c"}
-    payments = [{"order_id": o, "payment_sequential": 1, "export_date": day} for day, orders in exports.items() for o in orders]
+    payments = [
+        {"order_id": order, "payment_sequential": 1, "export_date": day} for day in exports for order in exports[day]
+    ]
     folder = data_set("sf0.01") if shop == "sample" else write_raw(tmp_path / "raw", order_payments=payments)
 
     offered = stated("keyed_payments", folder).to_pylist()
@@ -189,5 +217,6 @@ def test_the_command_line_loads_successive_exports_and_reports_failure(spark, tm
     assert run("first", "o1,created\no2,created\n") == 0
     assert run("second", "o1,created\no2,shipped\no3,created\no3,created\n") == 1
     assert "fail|" in capsys.readouterr().out
-    assert_same(spark.sql("SELECT order_id, count(*) FROM nightly.dim_orders GROUP BY 1"), [("o1", 1), ("o2", 2), ("o3", 2)])
+    versions = spark.sql("SELECT order_id, count(*) FROM nightly.dim_orders GROUP BY 1")
+    assert_same(versions, [("o1", 1), ("o2", 2), ("o3", 2)])
     assert len(Schema(spark, str(tmp_path / "copy")).table_names()) == len(MODELS)

@@ -18,11 +18,15 @@ def surrogate_key(*columns: str) -> Column:
     return F.md5(F.concat_ws(SEPARATOR, *parts))
 
 
-def row_identity(*columns: str) -> Column:
-    """Text that is equal for two rows exactly when all the columns are, nulls equalling nulls."""
-    texts = [F.col(name).cast("string") for name in columns]
-    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string") for text in texts]
-    return F.concat_ws(":", *lengths, *texts)
+def fingerprint(*columns: str) -> Column:
+    """A 128-bit hash of the columns' values, as ``high`` and ``low``, to shuffle in place of wide rows.
+
+    It is as wide as a surrogate key, but has no separator to confuse. Among a trillion different rows, the
+    chance that any two share one is about one in 10**15.
+    """
+    # xxhash64 skips nulls, so it is also told which columns are null.
+    values = [*columns, *[F.isnull(name) for name in columns]]
+    return F.struct(*[F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])
 
 
 def in_hash_sample(column: str, sixteenths: int) -> Column:

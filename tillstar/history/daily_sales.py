@@ -9,11 +9,12 @@ from tillstar.functions.measures import total
 from tillstar.functions.times import day_of, month_of
 from tillstar.marts.grains import PURCHASED_AT, purchased_lines
 from tillstar.operators.joins import lookup, union_all
-from tillstar.session import checkpoint
-from tillstar.sources.declared import LINES, ORDERS
+from tillstar.session import checkpoint, written
+from tillstar.sources.declared import EXPORT_DATE, LINES, ORDERS, Source
 from tillstar.sources.raw import RawTables, catch_up_steps
 from tillstar.sources.tables import Batch, Schema, Table
 
+_INPUTS = {ORDERS: (PURCHASED_AT,), LINES: ("seller_id", "price", "freight_value")}
 _GROUP = ("purchase_date", "seller_id")
 _MEASURES = ("order_count", "line_count", "revenue", "freight")
 
@@ -42,7 +43,7 @@ def daily_sales_refresh(spark: SparkSession, raw_dir: str, target_dir: str | Non
 def daily_seller_sales(raw: RawTables) -> DataFrame:
     """Orders, lines, revenue and freight per purchase day and seller."""
     return (
-        purchased_lines(raw, "seller_id", "price", "freight_value")
+        purchased_lines(raw, *_INPUTS[LINES])
         .groupBy(day_of(PURCHASED_AT).alias("purchase_date"), "seller_id")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -59,8 +60,13 @@ def sales_changes(raw: RawTables, applied: Sequence[str], new: Sequence[str]) ->
     Every measure, the count of distinct orders included, is a sum over orders. So the change is the summary
     of the mentioned orders as they are now, minus their summary as they were.
     """
-    mentioned = union_all(raw.only(new)[source].select("order_id") for source in (ORDERS, LINES)).distinct()
-    affected = RawTables(lambda source: checkpoint(lookup(raw[source], mentioned, "order_id", "left_semi")))
+    mentioned = written(union_all(raw.only(new)[source].select("order_id") for source in _INPUTS).distinct())
+
+    def affected_rows(source: Source) -> DataFrame:
+        rows = raw[source].select(*source.key, *_INPUTS[source], EXPORT_DATE)
+        return written(lookup(rows, mentioned, "order_id", "left_semi"))
+
+    affected = RawTables(affected_rows)
     before = daily_seller_sales(affected.only(applied)).withColumns({name: -F.col(name) for name in _MEASURES})
     changes = _summed(daily_seller_sales(affected.only([*applied, *new])), before)
     return changes.where(F.greatest(*[F.col(name) != 0 for name in _MEASURES]))

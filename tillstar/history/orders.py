@@ -34,7 +34,8 @@ def orders_upsert(spark: SparkSession, raw_dir: str, target_dir: str | None = No
             )
         )
         merged = sorted([*merged, *exports])
-        table.replace(upsert(table.read(), updates, ORDERS.key, **when_matched) if table.exists else updates, exports=merged)
+        orders = upsert(table.read(), updates, ORDERS.key, **when_matched) if table.exists else updates
+        table.replace(orders, exports=merged)
     return table.read()
 
 
@@ -86,7 +87,8 @@ def order_status_as_of_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
     overdue_from = F.when(undelivered, F.date_add(day_of("order_estimated_delivery_date"), 1))
     states = (
         raw[ORDERS]
-        .select("order_id", EXPORT_DATE, F.lower("order_status").alias("order_status"), overdue_from.alias("overdue_from"))
+        .withColumns({"order_status": F.lower("order_status"), "overdue_from": overdue_from})
+        .select("order_id", EXPORT_DATE, "order_status", "overdue_from")
         .distinct()
         .withColumn("until", F.lead(EXPORT_DATE).over(Window.partitionBy("order_id").orderBy(EXPORT_DATE)))
     )

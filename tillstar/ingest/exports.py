@@ -2,11 +2,12 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.session import concurrently, literal_rows
+from tillstar.session import concurrently, count_while, literal_rows
 from tillstar.sources.connector import Sink
 from tillstar.sources.declared import EXPORT_DATE, REVIEWS, SOURCES, Source
 from tillstar.sources.landing import open_landing, typed_fields
@@ -24,7 +25,7 @@ def raw_export_archive(
     Orders, lines, payments and reviews are kept under ``export_date``, by default the day of the last
     upload; archiving a date again replaces it. The other four tables keep only their newest copy.
     """
-    landing, history = open_landing(spark, landing_dir).by_table(), Schema(spark, raw_dir)
+    landing, history = open_landing(spark, landing_dir).shelved(), Schema(spark, raw_dir)
     landing.require(source.landed_name for source in SOURCES)
     day = date.fromisoformat(export_date) if export_date else landing.files.agg(F.max("modified_at")).first()[0].date()
     export = day.isoformat()
@@ -54,11 +55,10 @@ def replay_exports(raw: RawTables, source: Source, sink: Sink) -> tuple[DataFram
 
     Returns the table as read back at the end, and the number of rows that each export left in it.
     """
-    exports = raw.export_dates(source)
-    stored = None if exports else sink.store(source.raw_name, raw[source].drop(EXPORT_DATE))
+    exports, overwrite = raw.export_dates(source), partial(sink.store, source.raw_name)
+    stored = None if exports else overwrite(raw[source].drop(EXPORT_DATE))
     row_counts = {}
     for export in exports:
-        stored = sink.store(source.raw_name, raw.only([export])[source].drop(EXPORT_DATE))
-        row_counts[export] = stored.count()
+        stored, row_counts[export] = count_while(overwrite, raw.only([export])[source].drop(EXPORT_DATE))
         log.info("Wrote %d rows of export %s to %s", row_counts[export], export, source.raw_name)
     return stored, row_counts

@@ -29,6 +29,8 @@ TYPES = {
     "string": StringType(),
 }
 _WIDEST_NUMBER = list(TYPES).index("double")
+# Spares most ids and names the trial of every type.
+_PLAINLY_TEXT = r"\A(?!(?i:true|false)\z)[-+\d .:]*+."
 
 
 def csv_inferred_types(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -67,11 +69,12 @@ def _values(landing: Landing, table_names: Collection[str] | None = None) -> Dat
     headers = landing.headers if table_names is None else landing.headers.where(F.col("table_name").isin(*table_names))
     text = F.get("fields", "position")
     fits = [F.when(parse_value(text, kind).isNotNull(), rank) for rank, kind in enumerate(TYPES.values())]
+    rank = F.when(text.rlike(_PLAINLY_TEXT), len(TYPES) - 1).otherwise(F.coalesce(*fits))
     return (
         landing.records(table_names)
         .unionByName(headers, allowMissingColumns=True)
         .select("path", "table_name", "fields", F.posexplode("header").alias("position", "column_name"))
-        .select("path", "table_name", "position", "column_name", F.coalesce(*fits).alias("rank"))
+        .select("path", "table_name", "position", "column_name", rank.alias("rank"))
     )
 
 

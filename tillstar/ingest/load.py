@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.ingest.inference import infer_schemas
-from tillstar.session import concurrently, literal_rows
+from tillstar.session import concurrently, count_while, literal_rows
 from tillstar.sources.declared import LANDED_SOURCES
 from tillstar.sources.landing import Landing, open_landing, typed_fields
 from tillstar.sources.tables import Batch, Schema
@@ -27,7 +27,7 @@ def raw_load(
     The eight known tables take their declared types unless ``infer_types`` is set. The types of any other
     table are inferred.
     """
-    return load_raw_tables(open_landing(spark, landing_dir).by_table(), Schema(spark, raw_dir), infer_types)
+    return load_raw_tables(open_landing(spark, landing_dir).shelved(), Schema(spark, raw_dir), infer_types)
 
 
 def load_raw_tables(landing: Landing, target: Schema, infer_types: bool = False) -> DataFrame:
@@ -38,8 +38,7 @@ def load_raw_tables(landing: Landing, target: Schema, infer_types: bool = False)
 
     def stage(name: str) -> tuple[Batch, int]:
         rows = traced_rows(landing.records([name]), schemas[name])
-        batch = tables[name].stage(rows.drop(SOURCE_PATH) if schemas[name].fields else rows)
-        return batch, tables[name].read_batch(batch).count()
+        return count_while(tables[name].stage, rows.drop(SOURCE_PATH) if schemas[name].fields else rows)
 
     report = []
     for name, (batch, row_count) in zip(tables, concurrently(target.spark, stage, tables)):

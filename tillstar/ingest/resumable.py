@@ -1,6 +1,8 @@
 """A raw load for exports so large that starting over after a failure would cost too much."""
 
 import uuid
+from collections import defaultdict
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,9 @@ from pyspark.sql.types import StructType
 from tillstar.functions.measures import or_zero
 from tillstar.ingest.load import SOURCE_PATH, raw_table_name, table_schemas, traced_rows
 from tillstar.operators.joins import union_all
-from tillstar.session import concurrently, literal_rows, written
+from tillstar.session import concurrently, literal_rows, no_rows, written
 from tillstar.sources.landing import Landing, open_landing
-from tillstar.sources.tables import Batch, Schema
+from tillstar.sources.tables import Batch, Schema, Table
 
 
 class ResumableLoad:
@@ -23,37 +25,52 @@ class ResumableLoad:
     """
 
     def __init__(self, landing: Landing, target: Schema):
+        """``landing`` must be shelved. A restart may deal the files into another number of portions."""
         self._landing, self._spark = landing, target.spark
         self._tables = {name: target.table(raw_table_name(name)) for name in landing.file_counts}
         self._record = target.table("loaded_files")
 
-    def run(self, portions: int = 16, stop_after: int | None = None) -> None:
+    def run(self, stop_after: int | None = None) -> None:
         """Load the files not committed yet; with ``stop_after``, no more than that many portions of them."""
         attempt = self._record.note.get("attempt", 0) + 1
-        files = self._landing.files.select("path", "table_name")
-        if self._record.exists:
-            files = files.join(self.committed_files(), "path", "left_anti")
-        pending = written(files.withColumn("portion", F.pmod(F.xxhash64("path"), F.lit(portions))))
-        work = sorted(pending.groupBy("portion").agg(F.collect_set("table_name")).collect())
-        schemas = table_schemas(self._landing, self._tables) if work else {}
-        for portion, table_names in work[:stop_after]:
-            files = pending.where(F.col("portion") == portion).drop("portion")
-            self._commit(files, {name: schemas[name] for name in table_names}, attempt)
+        files = self._landing.files.select("path", "table_name", "portion")
+        files = written(files.join(self.committed_files().select("path", "attempt"), "path", "left"))
+        pending = F.isnull("attempt")
+        work = defaultdict(dict)
+        shelves = files.groupBy("portion", "table_name").agg(F.bool_or(pending), F.bool_and(pending))
+        for portion, table_name, unfinished, untouched in shelves.collect():
+            if unfinished:
+                work[portion][table_name] = untouched
+        for portion in sorted(work)[:stop_after]:
+            own_files = files.where(pending & (F.col("portion") == portion))
+            batches = self._stage(self._landing.portion(portion), own_files, work[portion])
+            self._commit(batches, own_files, attempt)
 
     def committed_files(self) -> DataFrame:
         """``path``, ``table_name``, ``rows_loaded`` and the ``attempt`` that committed it, per loaded file."""
-        published = [(name, commit) for name, table in self._tables.items() for commit in table.note.get("commits", [])]
+        if not self._record.exists:
+            return no_rows(self._spark, "path string, table_name string, rows_loaded long, attempt int")
+        published = [(name, commit) for name, table in self._tables.items() for commit in _commits_of(table)]
         commits = literal_rows(self._spark, published, "table_name string, commit_id string")
         entries = self._record.read().join(commits, ["table_name", "commit_id"], "left_semi")
         return entries.select("path", "table_name", "rows_loaded", "attempt")
 
-    def _commit(self, files: DataFrame, schemas: dict[str, StructType], attempt: int) -> None:
-        commit_id = uuid.uuid4().hex
+    @cached_property
+    def _schemas(self) -> dict[str, StructType]:
+        return table_schemas(self._landing, self._tables)
+
+    def _stage(self, portion: Landing, files: DataFrame, untouched: dict[str, bool]) -> dict[str, Batch]:
+        """Write the rows of ``files``. Where a table has none of the portion yet, they need not be picked out."""
+        schemas = self._schemas
 
         def stage(name: str) -> Batch:
-            return self._tables[name].stage(traced_rows(self._landing.records([name], among=files), schemas[name]))
+            records = portion.records([name], among=None if untouched[name] else files)
+            return self._tables[name].stage(traced_rows(records, schemas[name]))
 
-        batches = dict(zip(schemas, concurrently(self._spark, stage, schemas)))
+        return dict(zip(untouched, concurrently(self._spark, stage, untouched)))
+
+    def _commit(self, batches: dict[str, Batch], files: DataFrame, attempt: int) -> None:
+        commit_id = uuid.uuid4().hex
         staged = union_all(self._tables[name].read_batch(batch).select(SOURCE_PATH) for name, batch in batches.items())
         counts = staged.groupBy(F.col(SOURCE_PATH).alias("path")).count()
         entries = files.join(counts, "path", "left").select(
@@ -66,13 +83,23 @@ class ResumableLoad:
         self._record.append(entries, attempt=attempt)
         for name, batch in batches.items():
             table = self._tables[name]
-            table.append(batch, commits=[*table.note.get("commits", []), commit_id])
+            table.append(batch, commits=[*_commits_of(table), commit_id])
+
+
+def raw_load_restart(
+    spark: SparkSession, landing_dir: str, raw_dir: str | None = None, portions: int = 2, rehearse: bool = True
+) -> DataFrame:
+    """Load the landed files that are not committed yet, portion by portion, and account for every file.
+
+    With ``rehearse`` the load stops halfway and starts anew from what it finds stored, as after a crash.
+    """
+    landing, target = open_landing(spark, landing_dir).shelved(portions), Schema(spark, raw_dir)
+    if rehearse:
+        ResumableLoad(landing, target).run(stop_after=portions // 2)
+    load = ResumableLoad(landing, target)
+    load.run()
+    return load.committed_files()
 
 
-def raw_load_restart(spark: SparkSession, landing_dir: str, raw_dir: str | None = None) -> DataFrame:
-    """Rehearse a restart: stop the load halfway, start it anew, and account for the rows of every file."""
-    landing, target = open_landing(spark, landing_dir).by_table(), Schema(spark, raw_dir)
-    ResumableLoad(landing, target).run(portions=2, stop_after=1)
-    restarted = ResumableLoad(landing, target)
-    restarted.run(portions=2)
-    return restarted.committed_files()
+def _commits_of(table: Table) -> list[str]:
+    return table.note.get("commits", [])

@@ -56,7 +56,10 @@ def order_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     reviews = (
         raw.current(REVIEWS, "review_score")
         .groupBy("order_id")
-        .agg(F.count("*").alias("review_count"), F.avg(F.when(score_on_scale(), F.col("review_score"))).alias("mean_score"))
+        .agg(
+            F.count("*").alias("review_count"),
+            F.avg(F.when(score_on_scale(), F.col("review_score"))).alias("mean_score"),
+        )
     )
     summary = raw.current(ORDERS, "order_status")
     for totals in (line_totals(raw), payment_totals(raw), reviews):
@@ -101,7 +104,11 @@ def monthly_category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
         category_totals(raw)
         .join(purchases(raw), "order_id")
         .groupBy(month_of(PURCHASED_AT).alias("purchase_month"), CATEGORY)
-        .agg(F.count("*").alias("order_count"), F.sum("line_count").alias("line_count"), total("revenue").alias("revenue"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("line_count").alias("line_count"),
+            total("revenue").alias("revenue"),
+        )
         .withColumn("month_share", ratio(revenue, F.sum(revenue).over(Window.partitionBy("purchase_month"))))
         .withColumn("growth", ratio(revenue - before, before))
     )

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.measures import or_zero
 from tillstar.marts.customers import buyer_figures
 from tillstar.marts.grains import BUYER, PURCHASED_AT, buyer_purchases
 from tillstar.ml.common import CUTOFF, SEED, before
@@ -57,14 +58,17 @@ def product_suggestions(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF
 
     buyers = owned.groupBy(BUYER).agg(F.count("*").alias("products_owned"))
     related = lookup(lookup(owned, buyers, BUYER), _companions(owned, top), "product_id", "inner")
+    mean_pull = F.col("pull") / F.col("products_owned")
     candidates = union_all(
         [
             buyers.select(BUYER, F.explode(F.lit(bestsellers).cast("array<string>")).alias("product_id")),
             owned.select(BUYER, "product_id", F.lit(REPURCHASE_BONUS).alias("bonus")),
-            related.select(BUYER, F.col("companion").alias("product_id"), (F.col("pull") / F.col("products_owned")).alias("pull")),
+            related.select(BUYER, F.col("companion").alias("product_id"), mean_pull.alias("pull")),
         ]
     )
-    evidence = candidates.fillna(0).groupBy(BUYER, "product_id").agg(*[F.sum(name).alias(name) for name in ("bonus", "pull")])
+    evidence = candidates.groupBy(BUYER, "product_id").agg(
+        or_zero(F.sum("bonus")).alias("bonus"), or_zero(F.sum("pull")).alias("pull")
+    )
     score = F.col("share") * (1 + F.col("bonus")) + COMPANION_WEIGHT * F.col("pull")
     rank = F.row_number().over(Window.partitionBy(BUYER).orderBy(score.desc(), "product_id"))
     return (
@@ -80,14 +84,15 @@ def _companions(owned: DataFrame, top: int) -> DataFrame:
     Only neighbours in a buyer's history are paired, so pairs grow no faster than purchases. A pair seen
     once is taken for chance.
     """
-    steps = owned.where(F.col("previous").isNotNull()).select("product_id", F.col("previous.product_id").alias("companion"))
+    steps = owned.select("product_id", F.col("previous.product_id").alias("companion")).dropna()
     pairs = steps.union(steps.select("companion", "product_id"))
     observations = pairs.groupBy("product_id").agg(F.count("*").alias("observations"))
+    commonest_first = Window.partitionBy("product_id").orderBy(F.desc("count"), "companion")
     best = (
         pairs.groupBy("product_id", "companion")
         .count()
         .where(F.col("count") > 1)
-        .withColumn("place", F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("count"), "companion")))
+        .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") <= top)
     )
     pull = (F.col("count") - 1) / (F.col("observations") + COMPANION_PRIOR)

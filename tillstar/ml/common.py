@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Estimator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +18,16 @@ HASHED_FEATURES = 1024
 
 
 def before(timestamp: str, cutoff: date) -> Column:
+    """Whether a row belongs to the past, from which a model may learn."""
     return day_of(timestamp) < F.lit(cutoff)
 
 
-def with_probability(classifier: Estimator, training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Learn a ``label`` of 0 or 1, and give ``rows`` the ``probability`` of 1.
-
-    Unless both outcomes occur in training there is nothing to learn, and all rows get the same probability.
-    """
+def foregone_probability(training: DataFrame) -> float | None:
+    """Unless a ``label`` of 0 and of 1 both occur there is nothing to learn; then the probability of 1 for all."""
     share = training.agg(F.avg("label")).first()[0]
-    if share in (None, 0, 1):
-        return rows.withColumn("probability", F.lit(0.5 if share is None else share))
-    return classifier.fit(training).transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    if share is None:
+        return 0.5
+    return share if share in (0, 1) else None
 
 
 def with_lane(rows: DataFrame, raw: RawTables) -> DataFrame:

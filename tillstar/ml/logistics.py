@@ -7,13 +7,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import or_zero
 from tillstar.functions.times import days_between
 from tillstar.marts.grains import DELIVERED_AT, PROMISED_FOR, PURCHASED_AT, located_purchases
-from tillstar.ml.common import CUTOFF, HASHED_FEATURES, LANE_FEATURES, before, with_lane, with_probability
+from tillstar.ml.common import CUTOFF, HASHED_FEATURES, LANE_FEATURES, before, foregone_probability, with_lane
 from tillstar.operators.joins import lookup
 from tillstar.session import checkpoint
 from tillstar.sources.declared import LINES, PRODUCTS
@@ -57,13 +57,10 @@ def late_delivery_risk(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF)
     lag = (F.col("excess") - or_zero(excess)) / (F.col("orders") - past.cast("int") + SELLER_PRIOR_ORDERS)
     room = F.col("deadline") - F.col("prediction") - or_zero(lag)
     judged = checkpoint(
-        lookup(expected, records, "seller_id").select(
-            "order_id", "is_late", past.alias("past"), array_to_vector(F.array(room)).alias("features")
-        )
+        lookup(expected, records, "seller_id").select("order_id", "is_late", past.alias("past"), room.alias("room"))
     )
-    training = judged.where("past").withColumn("label", F.col("is_late").cast("double"))
-    scored = with_probability(LogisticRegression(regParam=1e-4, tol=1e-4), training, judged.where(~F.col("past")))
-    return scored.select("order_id", "is_late", F.col("probability").alias("risk"))
+    risk = _risk_by_room(judged.where("past"))
+    return judged.where(~F.col("past")).select("order_id", "is_late", risk.alias("risk"))
 
 
 def freight_estimate(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -95,6 +92,21 @@ def freight_estimate(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF) -
     )
 
 
+def _risk_by_room(past: DataFrame) -> Column:
+    """The logistic curve from ``room`` to the share of late orders.
+
+    It is spelt out because the model's own ``transform`` fails in Spark 4.1 once the session has observed a write.
+    """
+    training = past.select(
+        array_to_vector(F.array("room")).alias("features"), F.col("is_late").cast("double").alias("label")
+    )
+    foregone = foregone_probability(training)
+    if foregone is not None:
+        return F.lit(foregone)
+    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(training)
+    return 1 / (1 + F.exp(-model.intercept - float(model.coefficients[0]) * F.col("room")))
+
+
 def _regress(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fit a ridge regression to the rows with a ``label``, and give all rows a ``prediction``.
 
@@ -104,7 +116,8 @@ def _regress(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     lowest, highest = examples.agg(or_zero(F.min("label")), or_zero(F.max("label"))).first()
     if lowest == highest:
         return examples.withColumn("prediction", F.lit(lowest))
-    hashed = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features").transform(examples)
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
+    hashed = hasher.transform(examples)
     model = LinearRegression(solver="normal", regParam=0.001).fit(hashed.where(F.col("label").isNotNull()))
     within_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return model.transform(hashed).withColumn("prediction", within_range)

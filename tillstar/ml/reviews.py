@@ -2,10 +2,8 @@
 
 from datetime import date
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import score_is_low, score_on_scale
 from tillstar.functions.text import words
-from tillstar.ml.common import CUTOFF, SEED, before, with_probability
-from tillstar.session import checkpoint, literal_rows, no_rows
+from tillstar.ml.common import CUTOFF, before, foregone_probability
+from tillstar.ml.mixture import TopicMixture
+from tillstar.session import checkpoint, literal_rows, no_rows, written
 from tillstar.sources.declared import REVIEWS
 from tillstar.sources.raw import RawTables
 
@@ -32,47 +31,45 @@ def review_comment_sentiment(spark: SparkSession, raw_dir: str, cutoff: date = C
     reviews = checkpoint(
         _comments(spark, raw_dir)
         .where(score_on_scale() & F.col("review_creation_date").isNotNull() & (F.col("review_comment_message") != ""))
-        .select(*REVIEWS.key, "words", score_is_low().alias("is_low"), before("review_creation_date", cutoff).alias("past"))
+        .withColumns({"is_low": score_is_low(), "past": before("review_creation_date", cutoff)})
+        .select(*REVIEWS.key, "words", "is_low", "past")
     )
-    training = reviews.where(F.col("past") & (F.array_size("words") > 0)).withColumn("label", F.col("is_low").cast("double"))
+    asked = reviews.where(~F.col("past"))
+    training = reviews.where(F.col("past") & (F.array_size("words") > 0))
+    training = training.withColumn("label", F.col("is_low").cast("double"))
+    foregone = foregone_probability(training)
+    if foregone is not None:
+        return asked.select(*REVIEWS.key, "is_low", F.lit(foregone).alias("low_probability"))
     classifier = Pipeline(stages=[CountVectorizer(inputCol="words", outputCol="features", binary=True), NaiveBayes()])
-    scored = with_probability(classifier, training, reviews.where(~F.col("past")))
-    return scored.select(*REVIEWS.key, "is_low", F.col("probability").alias("low_probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    scored = classifier.fit(training).transform(asked)
+    return scored.select(*REVIEWS.key, "is_low", probability.alias("low_probability"))
 
 
 def review_comment_topics(spark: SparkSession, raw_dir: str, topics: int = 8, passes: int = 12) -> DataFrame:
-    """Find recurring topics by latent Dirichlet allocation, and show which of them go with low scores.
+    """Find the recurring topics of review comments, and show which of them go with low scores.
 
-    One row per topic: its most telling words, the reviews mainly about it, and their ratings on the scale.
+    One row per topic: its most telling words, the reviews about it, and their ratings on the scale.
     """
-    reviews = checkpoint(_comments(spark, raw_dir).where(F.array_size("words") > 0).select("words", "review_score"))
+    reviews = written(
+        _comments(spark, raw_dir)
+        .where(F.array_size("words") > 0)
+        .select(F.array_distinct("words"), F.when(score_on_scale(), F.col("review_score")))
+        .toDF("words", "review_score")
+    )
     if reviews.isEmpty():
         return no_rows(spark, _TOPIC_COLUMNS)
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=TOPIC_VOCABULARY).fit(reviews)
-    # Inference costs far more per byte than Spark assumes when it merges small partitions.
-    tasks = max(reviews.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    documents = checkpoint(vocabulary.transform(reviews).drop("words").repartition(tasks))
-    model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=SEED).fit(documents)
-
-    # The model is a matrix of words by topics. A telling word is frequent in its topic, and more so than overall.
-    weights = model.topicsMatrix().toArray()
-    in_topic, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
-    telling = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:TERMS_PER_TOPIC]
-    terms = vocabulary.vocabulary
-    described = [(topic, [terms[word] for word in telling[:, topic]]) for topic in range(topics)]
-
-    mixture = vector_to_array(F.col("topicDistribution"))
+    model = TopicMixture.fit(reviews, topics, passes, TOPIC_VOCABULARY)
     figures = (
-        model.transform(documents)
-        .select(mixture.alias("mixture"), F.when(score_on_scale(), F.col("review_score")).alias("review_score"))
-        .groupBy((F.array_position("mixture", F.array_max("mixture")) - 1).cast("int").alias("topic"))
+        model.assign(reviews)
+        .groupBy("topic")
         .agg(
             F.count("*").alias("review_count"),
             F.avg("review_score").alias("mean_score"),
             F.avg(score_is_low().cast("int")).alias("low_share"),
         )
     )
-    named = literal_rows(spark, described, "topic int, top_terms array<string>")
+    named = literal_rows(spark, enumerate(model.telling_words(TERMS_PER_TOPIC)), "topic int, top_terms array<string>")
     return named.join(figures, "topic", "left").fillna({"review_count": 0})
 
 

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.keys import fingerprint
 from tillstar.operators.joins import lookup
 
 ROWS_PER_WORD = 4
@@ -33,8 +34,7 @@ def with_maybe_seen(rows: DataFrame, columns: Sequence[str], bloom: DataFrame, w
 
 
 def _located(rows: DataFrame, columns: Sequence[str], words: int) -> DataFrame:
-    # xxhash64 skips nulls, so it is also told which columns are null.
-    digest = F.xxhash64(*columns, *[F.col(name).isNull() for name in columns])
+    digest = fingerprint(*columns).high
     one = F.lit(1).cast("long")
     bits = [
         F.call_function("shiftleft", one, F.pmod(F.hash("digest", F.lit(seed)), F.lit(64))) for seed in range(_BITS_SET)

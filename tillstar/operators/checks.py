@@ -1,4 +1,4 @@
-"""Data tests: not null, unique, unique combination and not mostly null."""
+"""Data tests: not null, unique, unique combination, not mostly null and accepted values."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.keys import row_identity
+from tillstar.functions.keys import fingerprint
 from tillstar.functions.measures import or_zero, pass_or_fail, ratio
 from tillstar.operators.joins import union_all
 from tillstar.session import literal_rows
@@ -24,12 +24,13 @@ class Check:
         return "*" if self.kind == UNIQUE_COMBINATION else self.columns[0]
 
     def counted_value(self) -> Column:
-        """The text under which a row is counted; null if the row is of no concern to this check."""
+        """The fingerprint under which a row is counted; null if the row is of no concern to this check."""
+        value = fingerprint(*self.columns)
         if self.kind == NOT_NULL:
-            return F.when(F.col(self.column_name).isNull(), "")
+            return F.when(F.isnull(self.column_name), value)
         if self.kind == UNIQUE:
-            return F.col(self.column_name).cast("string")
-        return row_identity(*self.columns)
+            return F.when(F.isnotnull(self.column_name), value)
+        return value
 
 
 def not_null(column: str) -> Check:
@@ -47,47 +48,53 @@ def unique_combination(*columns: str) -> Check:
     return Check(UNIQUE_COMBINATION, columns)
 
 
-class CheckSuite:
-    """The checks of several tables, run together with one scan of each table and one large shuffle in all."""
-
-    def __init__(self, tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]):
-        declared, values = [], []
-        for model, rows in tables.items():
-            counted = rows.select(F.posexplode(F.array(*[check.counted_value() for check in checks[model]])))
-            values.append(counted.select(F.col("pos") + len(declared), "col").toDF("check_no", "key_value"))
-            declared += [(model, check.kind, check.column_name) for check in checks[model]]
-        self._counts = (
-            union_all(values).dropna().groupBy("check_no", "key_value").agg(F.count("*").alias("row_count"))
-        )
-        self._declared = literal_rows(
-            self._counts.sparkSession,
-            [(number, *check) for number, check in enumerate(declared)],
-            "check_no int, model string, test_name string, column_name string",
-        )
-
-    def results(self) -> DataFrame:
-        """One row per check: its ``failures`` and ``status``, and the rows and values that it counted."""
-        figures = self._counts.groupBy("check_no").agg(
-            F.sum("row_count").alias("counted_rows"),
+def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
+    """One row per check: its ``failures`` and ``status``, and the rows and distinct values that it counted.
+
+    All checks run together, with one scan of each table and one large shuffle in all.
+    """
+    declared, values = [], []
+    for model, rows in tables.items():
+        counted = rows.select(F.posexplode(F.array(*[check.counted_value() for check in checks[model]]))).dropna()
+        values.append(counted.select((F.col("pos") + len(declared)).alias("check_no"), "col.*"))
+        declared += [(model, check.kind, check.column_name) for check in checks[model]]
+    figures = (
+        union_all(values)
+        .groupBy("check_no", "high", "low")
+        .count()
+        .groupBy("check_no")
+        .agg(
+            F.sum("count").alias("counted_rows"),
             F.count("*").alias("counted_values"),
-            F.count_if(F.col("row_count") > 1).alias("repeated_values"),
-        )
-        failures = F.when(F.col("test_name") == NOT_NULL, F.col("counted_rows")).otherwise(F.col("repeated_values"))
-        return self._declared.join(figures, "check_no", "left").select(
-            "model",
-            "test_name",
-            "column_name",
-            or_zero(failures).alias("failures"),
-            pass_or_fail(failures > 0).alias("status"),
-            or_zero("counted_rows").alias("counted_rows"),
-            or_zero("counted_values").alias("counted_values"),
+            F.count_if(F.col("count") > 1).alias("repeated_values"),
         )
+    )
+    names = literal_rows(
+        figures.sparkSession,
+        [(number, *check) for number, check in enumerate(declared)],
+        "check_no int, model string, test_name string, column_name string",
+    )
+    failures = F.when(F.col("test_name") == NOT_NULL, F.col("counted_rows")).otherwise(F.col("repeated_values"))
+    return names.join(figures, "check_no", "left").select(
+        "model",
+        "test_name",
+        "column_name",
+        or_zero(failures).alias("failures"),
+        pass_or_fail(failures > 0).alias("status"),
+        or_zero("counted_rows").alias("counted_rows"),
+        or_zero("counted_values").alias("counted_values"),
+    )
 
-    def repeated_values(self) -> DataFrame:
-        """The values behind the failures of the ``unique`` checks, each with its ``row_count``."""
-        checks = self._declared.where(F.col("test_name") == UNIQUE)
-        repeated = self._counts.where(F.col("row_count") > 1)
-        return repeated.join(checks, "check_no").select("model", "column_name", "key_value", "row_count")
+
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values that fail the :func:`unique` check of a column, each with its ``row_count``."""
+    return (
+        rows.dropna(subset=column)
+        .groupBy(column)
+        .agg(F.count("*").alias("row_count"))
+        .where(F.col("row_count") > 1)
+        .select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("key_value"), "row_count")
+    )
 
 
 def not_mostly_null(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -103,3 +110,22 @@ def not_mostly_null(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
         .withColumn("null_share", ratio(F.col("null_count"), F.col("row_count")))
         .withColumn("status", pass_or_fail(F.col("null_share") > threshold))
     )
+
+
+def accepted_values(rows: DataFrame, domains: Mapping[str, str]) -> DataFrame:
+    """One row per column of ``domains``, counting the non-null values for which ``<column> <domain>`` is false.
+
+    The ``example`` is the smallest of them.
+    """
+
+    def figures(name: str) -> Column:
+        outsider = F.when(~F.expr(f"{name} {domains[name]}"), F.col(name))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("checked_rows"),
+            F.count(outsider).alias("failures"),
+            F.min(outsider).cast("string").alias("example"),
+        )
+
+    report = rows.agg(F.array(*map(figures, domains)).alias("columns")).select(F.inline("columns"))
+    return report.withColumn("status", pass_or_fail(F.col("failures") > 0))

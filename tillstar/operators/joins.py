@@ -6,22 +6,47 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from tillstar.operators.skew import NO_HOT_KEYS, HotKeys
 
+_SPREAD, _SHARE, _FOUND = "_spread", "_share", "_found"
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left", hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """Join many ``rows`` to a ``dimension`` so that a hot or null key in ``rows`` is split among tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle made for
     the join. A dimension that was just grouped by the key is already partitioned by it, so a plain join
-    would leave the hot key to one task. Joining on the key's hash as well gives the join its own shuffles.
-    Spark still broadcasts a dimension that it measures to be small.
+    would leave the hot key to one task. Joining on one more column gives the join its own shuffles: on the
+    key's hash, or on a salt if ``hot`` keys are known. Spark still broadcasts a side that it finds small.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, dimension))
-    joined = left.join(right, [_KEY_HASH, *keys], how)
-    added = [name for name in joined.columns if name not in left.columns]
-    return joined.select(*rows.columns, *added)
+    if hot:
+        left = rows.withColumn(_SPREAD, hot.salt(rows.sparkSession))
+        right = dimension.withColumn(_SPREAD, F.explode(hot.all_salts(rows.sparkSession)))
+    else:
+        left, right = (side.withColumn(_SPREAD, F.xxhash64(*keys)) for side in (rows, dimension))
+    joined = left.join(right, [_SPREAD, *keys], how)
+    own = rows.columns
+    return joined.select(*own, *[name for name in joined.columns if name not in (*own, _SPREAD)])
+
+
+def left_join_with_copies(
+    left: DataFrame, right: DataFrame, key: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
+    """A left join in which either side may hold a key very often.
+
+    A hot key's rows in ``right`` are dealt into shares, and its rows in ``left`` meet every share. Such a key
+    certainly has matches, so a row that meets an empty share is dropped instead of being padded with nulls.
+    """
+    dealt = hot_right.without_nulls()
+    if not dealt:
+        return lookup(left, right, key, hot=hot_left)
+    shares = right.withColumns({_SHARE: dealt.salt(right.sparkSession), _FOUND: F.lit(True)})
+    visitors = left.withColumn(_SHARE, F.explode(dealt.all_salts(right.sparkSession)))
+    joined = lookup(visitors, shares.hint("merge"), [*key, _SHARE], hot=hot_left)
+    return joined.where(F.col(_FOUND) | ~dealt.contain_row()).drop(_SHARE, _FOUND)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

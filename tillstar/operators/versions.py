@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
+from tillstar.operators.skew import NO_HOT_KEYS, HotKeys
 
+UNSEEN = "unseen"
 _BEFORE_ANY_DAY = -(2**31)
 
 
@@ -33,16 +35,18 @@ def with_previous_arrival(rows: DataFrame, key: Sequence[str], arrival: str) ->
     )
 
 
-def unseen_rows(rows: DataFrame, key: str, loaded: DataFrame | None = None, day: str | None = None) -> DataFrame:
-    """The rows, repeats included, whose non-null key is neither in ``loaded`` nor came on an earlier ``day``.
+def mark_unseen(
+    rows: DataFrame, key: str, loaded: DataFrame | None = None, day: str | None = None, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """Add ``unseen``: whether the row's non-null key is neither in ``loaded`` nor came on an earlier ``day``.
 
     This equals loading the days one by one, each with an anti-join against all before it, but takes one
     pass. Only the keys of ``loaded`` are read. They are shuffled once, after copies have collapsed, and
     only the keys that really came again are joined back to ``rows``.
     """
     if loaded is None and day is None:
-        return rows
-    arrival: Column = F.unix_date(day) if day else F.lit(0)
+        return rows.withColumn(UNSEEN, F.lit(True))
+    arrival = F.unix_date(day) if day else F.lit(0)
     sightings = rows.select(key, arrival.alias("arrival"))
     if loaded is not None:
         sightings = sightings.union(loaded.select(key, F.lit(_BEFORE_ANY_DAY)))
@@ -52,7 +56,13 @@ def unseen_rows(rows: DataFrame, key: str, loaded: DataFrame | None = None, day:
         .where(F.col("_first") < F.col("_last"))
         .drop("_last")
     )
-    return lookup(rows, resent, key).where(F.col("_first").isNull() | (arrival == F.col("_first"))).drop("_first")
+    unseen = arrival == F.coalesce("_first", arrival)
+    return lookup(rows, resent, key, hot=hot).withColumn(UNSEEN, unseen).drop("_first")
+
+
+def unseen_rows(rows: DataFrame, key: str, loaded: DataFrame | None, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """The rows, repeats included, whose key is not in ``loaded``: an anti-join that bears copies on both sides."""
+    return mark_unseen(rows, key, loaded, hot=hot).where(UNSEEN).drop(UNSEEN)
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str], **merged: Column) -> DataFrame:

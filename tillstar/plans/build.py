@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillstar.operators.checks import UNIQUE
-from tillstar.quality.star_schema import TEST_COLUMNS, declared_suite
+from tillstar.quality.star_schema import TEST_COLUMNS, run_declared_tests
 from tillstar.session import concurrently, literal_rows
 from tillstar.sources.declared import DATED_SOURCES
 from tillstar.sources.raw import RawTables
@@ -22,6 +22,7 @@ _BUILD_COLUMNS = (
     "model string, materialization string, row_count long, distinct_keys long, "
     "test_count long, failed_tests long, status string"
 )
+_VERIFY_COLUMNS = "table_name string, present boolean, row_count long"
 _LOAD_COLUMNS = "model string, export_date date, batch_rows long, rows_added long, rows_skipped long, table_rows long"
 
 
@@ -52,10 +53,19 @@ class Outcome:
 
 
 def warehouse_build(
-    spark: SparkSession, raw_dir: str, target_dir: str | None = None, select: str = "dim,fact", strict: bool = False
+    spark: SparkSession,
+    raw_dir: str,
+    target_dir: str | None = None,
+    select: str = "dim,fact",
+    full_refresh: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Build the selected models from the raw tables, test them, and report each table's size and verdict."""
-    return build_and_test(RawTables.open(spark, raw_dir), Schema(spark, target_dir), select_models(select)).conclude(strict)
+    """Build the selected models from the raw tables, test them, and report each table's size and verdict.
+
+    With ``full_refresh`` the incremental tables are loaded from scratch; with ``strict`` a failed test raises.
+    """
+    raw, target = RawTables.open(spark, raw_dir), Schema(spark, target_dir)
+    return build_and_test(raw, target, select_models(select), full_refresh).conclude(strict)
 
 
 def verify_output_tables(
@@ -78,16 +88,22 @@ def warehouse_build_restart(spark: SparkSession, raw_dir: str, target_dir: str |
     return load_history(target)
 
 
-def build(raw: RawTables, target: Schema, models: Sequence[Model] = MODELS) -> list[Table]:
+def build(raw: RawTables, target: Schema, models: Sequence[Model] = MODELS, full_refresh: bool = False) -> list[Table]:
     """Models read only raw tables, never each other, so all are built side by side."""
-    return concurrently(target.spark, lambda model: materialize(model, raw, target), models)
+    return concurrently(target.spark, lambda model: materialize(model, raw, target, full_refresh), models)
 
 
-def build_and_test(raw: RawTables, target: Schema, models: Sequence[Model] = MODELS) -> Outcome:
+def build_and_test(
+    raw: RawTables, target: Schema, models: Sequence[Model] = MODELS, full_refresh: bool = False
+) -> Outcome:
     """Build the models and test the written tables. The table ``test_results`` keeps the result of each test."""
-    tables = {model: table.read() for model, table in zip(models, build(raw, target, models))}
-    results = declared_suite(tables).results().collect()
-    problems = [f"{r.model} has {r.failures} failures of {r.test_name}({r.column_name})" for r in results if r.failures]
+    tables = build(raw, target, models, full_refresh)
+    results = sorted(run_declared_tests({model: table.read() for model, table in zip(models, tables)}).collect())
+    problems = [
+        f"{result.model} has {result.failures} failures of {result.test_name}({result.column_name})"
+        for result in results
+        if result.failures
+    ]
     target.store("test_results", literal_rows(target.spark, results, TEST_COLUMNS).coalesce(1), failed=bool(problems))
     summaries = [_summary(model, [result for result in results if result.model == model.name]) for model in models]
     return Outcome(literal_rows(target.spark, summaries, _BUILD_COLUMNS), problems)
@@ -101,9 +117,7 @@ def verify(target: Schema) -> Outcome:
     def describe(name: str) -> tuple:
         return name, name in found, target.table(found[name]).read().count() if name in found else None
 
-    report = literal_rows(
-        target.spark, concurrently(target.spark, describe, expected), "table_name string, present boolean, row_count long"
-    )
+    report = literal_rows(target.spark, concurrently(target.spark, describe, expected), _VERIFY_COLUMNS)
     return Outcome(report, [f"{name} is missing" for name in expected if name not in found])
 
 

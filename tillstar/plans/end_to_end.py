@@ -28,7 +28,7 @@ def warehouse_end_to_end(
     The models can also be registered as views in a catalog ``database`` and copied to a ``sink``. Running
     again on the same files changes no table; running on the next export adds its new and changed rows.
     """
-    landing = open_landing(spark, landing_dir).by_table()
+    landing = open_landing(spark, landing_dir).shelved()
     landing.require(LANDED_SOURCES)
     warehouse_dir = warehouse_dir or fresh_folder(spark)
     raw, star = Schema(spark, f"{warehouse_dir}/raw"), Schema(spark, f"{warehouse_dir}/star")

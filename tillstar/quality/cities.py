@@ -24,9 +24,8 @@ def city_spelling_cleanup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     spellings = checkpoint(_spellings(RawTables.open(spark, raw_dir)))
     area_states = _commonest(spellings, ["area"], "clean_state").toDF("area", "area_state")
-    placed = checkpoint(
-        lookup(spellings, area_states, "area").withColumn("clean_state", F.coalesce("clean_state", "area_state", F.lit("")))
-    )
+    known_state = F.coalesce("clean_state", "area_state", F.lit(""))
+    placed = checkpoint(lookup(spellings, area_states, "area").withColumn("clean_state", known_state))
     named = lookup(placed, _typos(placed), ["clean_state", "name"]).withColumn("name", F.coalesce("meant", "name"))
     clean_names = _commonest(placed, ["clean_state", "name"], "tidy").withColumnRenamed("tidy", "clean_city")
     clean_state = F.nullif("clean_state", F.lit(""))
@@ -92,7 +91,8 @@ def _typos(spellings: DataFrame) -> DataFrame:
         .groupBy("clean_state", "name")
         .agg(F.max("winner")["name"].alias("meant"))
     )
-    return lookup(typos, typos.select("clean_state", F.col("name").alias("meant")), ["clean_state", "meant"], "left_anti")
+    mistyped = typos.select("clean_state", F.col("name").alias("meant"))
+    return lookup(typos, mistyped, ["clean_state", "meant"], "left_anti")
 
 
 def _commonest(spellings: DataFrame, group: list[str], value: str) -> DataFrame:

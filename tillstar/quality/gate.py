@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import or_zero
-from tillstar.operators.versions import unseen_rows
+from tillstar.operators.versions import UNSEEN
 from tillstar.session import literal_rows
 from tillstar.sources.declared import EXPORT_DATE
 from tillstar.sources.raw import RawTables
@@ -28,8 +28,10 @@ def publish_audited(model: Model, raw: RawTables, target: Schema) -> Table:
     """
     published, rejected = target.table(f"published_{model.name}"), target.table(f"rejected_{model.name}")
     audits = dict(published.note.get("audits", {}))
-    for export in raw.without(audits).export_dates(model.source):
-        batch = published.stage(unseen_rows(model.derive(raw.only([export])), model.key, published.read_if_exists()))
+    pending = raw.without(audits)
+    for export in pending.export_dates(model.source):
+        offered = model.offered(pending.only([export]), published.read_if_exists(), one_export=True)
+        batch = published.stage(offered.where(UNSEEN).drop(UNSEEN))
         candidates = published.read_batch(batch)
         verdict = (
             candidates.groupBy(model.key)

@@ -90,7 +90,7 @@ def profile(rows: DataFrame, group: str) -> DataFrame:
     slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(types.values()))}
 
     def cell(number: int, name: str) -> Column:
-        own = [(F.col(name) if kind == types[name] else F.lit(None).cast(kind)).alias(slot) for kind, slot in slots.items()]
+        own = [(F.col(name) if kind == types[name] else F.lit(None)).cast(kind).alias(slots[kind]) for kind in slots]
         return F.struct(F.lit(number).alias("column_no"), F.col(name).isNotNull().alias("filled"), *own)
 
     def as_text(value: Column) -> Column:

@@ -1,87 +1,82 @@
 """The declared tests of the star schema, and the rows behind their failures.
 
-These jobs derive the models from the raw tables without writing them, so they also show beforehand what a
-build would find.
+Given ``star_dir``, these jobs examine the tables stored there. Otherwise they derive the models from the raw
+tables without writing them, which shows beforehand what a build would find.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.checks import CheckSuite, unique
+from tillstar.operators.checks import repeated_values, run_checks
 from tillstar.operators.joins import union_all
+from tillstar.session import concurrently
 from tillstar.sources.declared import LINES
 from tillstar.sources.raw import RawTables
+from tillstar.sources.tables import Schema
 from tillstar.warehouse.models import DIM_CUSTOMER_ADDRESS, DIM_SELLER, FACT_ORDER_ITEMS, MODELS, Model
 
 TEST_COLUMNS = "model string, test_name string, column_name string, failures long, status string"
 
 
-def declared_suite(tables: Mapping[Model, DataFrame]) -> CheckSuite:
-    """All declared tests of the given models over the given rows."""
+def run_declared_tests(tables: Mapping[Model, DataFrame]) -> DataFrame:
+    """The results of all declared tests of the given models over the given rows."""
     checks = {model.name: model.checks(rows.columns) for model, rows in tables.items()}
-    return CheckSuite({model.name: rows for model, rows in tables.items()}, checks)
+    return run_checks({model.name: rows for model, rows in tables.items()}, checks)
 
 
-def dq_declared_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dq_declared_tests(spark: SparkSession, raw_dir: str, star_dir: str | None = None) -> DataFrame:
     """Run the 36 declared tests and count the failures of each."""
-    raw = RawTables.open(spark, raw_dir)
-    results = declared_suite({model: model.rows(raw) for model in MODELS}).results()
-    return results.drop("counted_rows", "counted_values")
+    return run_declared_tests(star_tables(spark, raw_dir, star_dir)).drop("counted_rows", "counted_values")
 
 
-def dq_not_null_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dq_not_null_failures(spark: SparkSession, raw_dir: str, star_dir: str | None = None) -> DataFrame:
     """List each row and required column that is null in it, with the row's key and its id in the shop."""
-    raw = RawTables.open(spark, raw_dir)
 
-    def failures(model: Model) -> DataFrame:
-        missing = [F.when(F.col(name).isNull(), name) for name in (model.key, *model.required)]
-        return (
-            model.rows(raw)
-            .where(F.coalesce(*missing).isNotNull())
-            .select(
-                F.lit(model.name).alias("model"),
-                F.explode(F.array_compact(F.array(*missing))).alias("column_name"),
-                F.col(model.key).alias("surrogate_key"),
-                F.col(model.source_id).alias("source_id"),
-            )
+    def failures(model: Model, rows: DataFrame) -> DataFrame:
+        missing = [F.when(F.isnull(name), name) for name in (model.key, *model.required)]
+        return rows.where(F.coalesce(*missing).isNotNull()).select(
+            F.lit(model.name).alias("model"),
+            F.explode(F.array_compact(F.array(*missing))).alias("column_name"),
+            F.col(model.key).alias("surrogate_key"),
+            F.col(model.source_id).alias("source_id"),
         )
 
-    return union_all(map(failures, MODELS))
+    return union_all(failures(model, rows) for model, rows in star_tables(spark, raw_dir, star_dir).items())
 
 
-def dq_unique_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dq_unique_failures(spark: SparkSession, raw_dir: str, star_dir: str | None = None) -> DataFrame:
     """List the keys and ids that occur more than once where they have to be unique."""
-    raw = RawTables.open(spark, raw_dir)
-    checks = {model.name: [unique(name) for name in (model.key, *model.unique)] for model in MODELS}
-    return CheckSuite({model.name: model.rows(raw) for model in MODELS}, checks).repeated_values()
+    return union_all(
+        repeated_values(rows, column).select(F.lit(model.name).alias("model"), "*")
+        for model, rows in star_tables(spark, raw_dir, star_dir).items()
+        for column in (model.key, *model.unique)
+    )
 
 
-def dq_unique_combination_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dq_unique_combination_failures(spark: SparkSession, raw_dir: str, star_dir: str | None = None) -> DataFrame:
     """List the lines that the line fact holds more than once.
 
     One distinct key means that an export repeated the row. Several keys, with rows that lack a customer,
     mean that the line was loaded both before and with its order, which ``late_order_repair`` mends.
     """
+    [lines] = star_tables(spark, raw_dir, star_dir, [FACT_ORDER_ITEMS]).values()
     return (
-        FACT_ORDER_ITEMS.rows(RawTables.open(spark, raw_dir))
-        .groupBy(*LINES.schema.names)
+        lines.groupBy(*LINES.schema.names)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(FACT_ORDER_ITEMS.key).alias("distinct_keys"),
-            F.count_if(F.col("customer_id").isNull()).alias("rows_without_customer"),
+            F.count_if(F.isnull("customer_id")).alias("rows_without_customer"),
         )
         .where(F.col("row_count") > 1)
     )
 
 
-def dq_surrogate_key_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dq_surrogate_key_collisions(spark: SparkSession, raw_dir: str, star_dir: str | None = None) -> DataFrame:
     """Find different addresses that share a surrogate key because a value contains the key's separator."""
-    raw = RawTables.open(spark, raw_dir)
 
-    def collisions(model: Model) -> DataFrame:
-        rows = model.rows(raw)
+    def collisions(model: Model, rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy(*rows.columns)
             .count()
@@ -90,4 +85,16 @@ def dq_surrogate_key_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:
             .where(F.col("variant_count") > 1)
         )
 
-    return union_all(map(collisions, (DIM_CUSTOMER_ADDRESS, DIM_SELLER)))
+    tables = star_tables(spark, raw_dir, star_dir, [DIM_CUSTOMER_ADDRESS, DIM_SELLER])
+    return union_all(collisions(model, rows) for model, rows in tables.items())
+
+
+def star_tables(
+    spark: SparkSession, raw_dir: str, star_dir: str | None, models: Sequence[Model] = MODELS
+) -> dict[Model, DataFrame]:
+    """The models' rows: as stored in ``star_dir``, or else as a build from the raw tables would leave them."""
+    if star_dir:
+        star = Schema(spark, star_dir)
+        return {model: star.table(model.name).read() for model in models}
+    raw = RawTables.open(spark, raw_dir)
+    return dict(zip(models, concurrently(spark, lambda model: model.rows(raw), models)))

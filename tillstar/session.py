@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -46,8 +47,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tillstar-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. All those of one application lie together, for easy expiry."""
+    return f"{shared_folder(spark)}/tillstar-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -64,6 +65,13 @@ def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def count_while(write: Callable[[DataFrame], Result], rows: DataFrame) -> tuple[Result, int]:
+    """The result of ``write(rows)`` and the number of rows written, which takes no second scan."""
+    observation = Observation()
+    result = write(rows.observe(observation, F.count(F.lit(1)).alias("rows")))
+    return result, observation.get["rows"]
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few known rows as a local relation, which unlike a Python list needs no Python worker to scan."""
     schema = StructType.fromDDL(columns)

@@ -6,21 +6,24 @@ It is either a folder of files or, where exports arrive as very many small objec
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
-from functools import cached_property
+from dataclasses import dataclass, field, replace
+from functools import cache, cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType, StructType
 
 from tillstar.functions.csv_text import first_record, header_names, parse_value, split_fields, split_records
 from tillstar.operators.joins import lookup, union_all
 from tillstar.session import written
-from tillstar.sources.declared import LANDED_SOURCES
 from tillstar.sources.files import Folder
 
 PACKED_NAME = "landing_files"
 PACKED_SCHEMA = "path string, modified_at timestamp_ntz, content string"
 SOURCE_PREFIX, SOURCE_SUFFIX = "raw/", ".csv"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 class NoSourceFiles(FileNotFoundError):
@@ -51,9 +54,13 @@ class Landing(ABC):
         ``table_names`` and the paths in ``among``, where given, select the files.
         """
 
-    def by_table(self) -> "Landing":
-        """The same files, arranged so that reading one table does not scan the others."""
-        return self
+    @abstractmethod
+    def shelved(self, portions: int = 1) -> "Landing":
+        """The same files dealt into portions, so that reading one table or portion does not scan the others."""
+
+    @abstractmethod
+    def portion(self, number: int) -> "Landing":
+        """One portion of a :meth:`shelved` landing area, whose ``files`` tell their ``portion``."""
 
     @cached_property
     def file_counts(self) -> dict[str, int]:
@@ -64,6 +71,7 @@ class Landing(ABC):
         return counts
 
     def require(self, table_names: Iterable[str]) -> None:
+        """Fail unless each of the tables has a source file."""
         missing = [name for name in table_names if name not in self.file_counts]
         if missing:
             raise NoSourceFiles(missing)
@@ -99,87 +107,122 @@ class PackedLanding(Landing):
             .select("path", "table_name", "header", split_fields(F.col("col")).alias("fields"))
         )
 
-    def by_table(self) -> "Landing":
+    def shelved(self, portions: int = 1) -> Landing:
         # The prefix keeps an empty table name from reading back as null.
-        shelved = self.files.withColumn("table_name", F.concat(F.lit("T"), "table_name"))
-        stored = written(shelved, partition_by=["table_name"])
+        shelves = {"portion": _portion_of(F.col("path"), portions), "table_name": F.concat(F.lit("T"), "table_name")}
+        stored = written(self.files.withColumns(shelves), partition_by=list(shelves))
         return PackedLanding(stored.withColumn("table_name", F.substr("table_name", F.lit(2))))
 
+    def portion(self, number: int) -> Landing:
+        return PackedLanding(self.files.where(F.col("portion") == number))
+
 
+@dataclass(frozen=True)
 class FolderLanding(Landing):
-    """Files of any size on a file system or object store, streamed through Spark's CSV reader.
+    """Files of any size on a file system or object store, read by Spark's CSV reader.
 
-    Spark lists neither zero-byte files nor names that start with ``_`` or ``.``, and in a file with CRLF
-    line ends it reads a quoted line break as LF.
+    Large files are split among tasks, except in a table that has line breaks inside quotes: there only the
+    start of a file is a safe place to begin. Spark lists neither zero-byte files nor names that start with
+    ``_`` or ``.``, and in a file with CRLF line ends it reads a quoted line break as LF.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        if not self._folder.holds(SOURCE_PREFIX):
-            raise NoSourceFiles()
+    spark: SparkSession
+    folder: Folder
+    portions: int = 1
+    only_portion: int | None = None
+    _scanning: Lock = field(default_factory=Lock, init=False)
 
     @cached_property
     def files(self) -> DataFrame:
-        modified_at = F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz")
-        listed = self._scan(self._spark.read.format("binaryFile")).select(
-            "address", modified_at.alias("modified_at"), F.col("length").alias("size_bytes"), "content"
-        )
-        return self._named(listed).drop("address")
+        return self._whole_files(self.spark.read)
+
+    def arriving_files(self, reader: DataStreamReader) -> DataFrame:
+        """:attr:`files` as a stream. Each file is one row, so it must fit into a task's memory."""
+        return self._whole_files(reader)
 
     @property
     def headers(self) -> DataFrame:
-        return self._headers.drop("address")
+        return self._outlines.select("path", "table_name", "header")
 
     def records(self, table_names: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
         fields = union_all(map(self._fields, self.file_counts if table_names is None else table_names))
-        headed = lookup(fields, _selected(self._headers, table_names, among), "address", "inner")
+        headed = lookup(fields, _selected(self._outlines, table_names, among), "address", "inner")
         return headed.select("path", "table_name", "header", "fields")
 
+    def shelved(self, portions: int = 1) -> Landing:
+        return replace(self, portions=portions)
+
+    def portion(self, number: int) -> Landing:
+        return replace(self, only_portion=number)
+
+    @property
+    def _outlines(self) -> DataFrame:
+        """Tables load in threads of their own, which share this one scan."""
+        with self._scanning:
+            return self._scanned_outlines
+
     @cached_property
-    def _headers(self) -> DataFrame:
-        lines = self._scan(self._spark.read.format("text")).where(F.col("_metadata.file_block_start") == 0)
-        first_lines = (
-            lines.where(~F.col("value").isin("", "\ufeff"))
-            .withColumn("line_no", F.monotonically_increasing_id())
+    def _scanned_outlines(self) -> DataFrame:
+        """Each file's ``header``, and whether it is ``multi_line``: whether any line leaves a quote open."""
+        line = F.col("value")
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        # With a set among its figures Spark aggregates by hashing; otherwise it would sort all lines.
+        quote_parities = F.collect_set(F.when(line.contains('"'), F.regexp_count(line, F.lit('"')) % 2))
+        outlines = (
+            self._scan(self.spark.read.format("text"))
+            .withColumn("position", F.when(~line.isin("", "\ufeff"), position))
             .groupBy("address")
-            .agg(F.min_by("value", "line_no").alias("line"))
+            .agg(F.min_by(line, "position").alias("line"), F.array_contains(quote_parities, 1).alias("multi_line"))
         )
         header = header_names(F.col("line")).alias("header")
-        return written(self._named(first_lines).select("address", "path", "table_name", header))
+        return written(self._named(outlines).select("address", "path", "table_name", header, "multi_line"))
 
     def _fields(self, table_name: str) -> DataFrame:
         """The reader cuts records of the table's usual width, and hands over the text of all others."""
-        slots = [f"field_{number}" for number in range(self._usual_width(table_name))]
+        layout = _selected(self._outlines, [table_name]).agg(F.mode(F.array_size("header")), F.bool_or("multi_line"))
+        width, multi_line = layout.first()
+        slots = [f"field_{number}" for number in range(width or 1)]
         reader = (
-            self._spark.read.format("csv")
+            self.spark.read.format("csv")
             .schema(", ".join(f"{name} string" for name in [*slots, "uneven"]))
-            .options(header=True, multiLine=True, quote='"', escape='"', columnNameOfCorruptRecord="uneven")
+            .options(header=True, multiLine=bool(multi_line), escape='"', columnNameOfCorruptRecord="uneven")
         )
         even = F.array(*[F.coalesce(slot, F.lit("")) for slot in slots])
         fields = F.when(F.col("uneven").isNull(), even).otherwise(split_fields(first_record(F.col("uneven"))))
-        own_file = _names(_decoded("_metadata.file_name"))["table_name"] == table_name
-        return self._scan(reader).where(own_file).select("address", fields.alias("fields"))
-
-    def _usual_width(self, table_name: str) -> int:
-        if table_name in LANDED_SOURCES:
-            return len(LANDED_SOURCES[table_name].schema)
-        return _selected(self.headers, [table_name]).agg(F.mode(F.array_size("header"))).first()[0] or 1
+        return _selected(self._scan(reader), [table_name]).select("address", fields.alias("fields"))
+
+    def _whole_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return self._scan(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)).select(
+            "path",
+            "file_name",
+            "table_name",
+            "portion",
+            F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz").alias("modified_at"),
+            F.col("length").alias("size_bytes"),
+            F.col("content").cast("string").alias("content"),
+        )
 
-    def _scan(self, reader: DataFrameReader) -> DataFrame:
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         listed = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{SOURCE_SUFFIX}")
-        return listed.load(f"{self._folder.path}/{SOURCE_PREFIX}").withColumn("address", F.col("_metadata.file_path"))
+        rows = listed.load(f"{self.folder.path}/{SOURCE_PREFIX}").withColumn("address", F.col("_metadata.file_path"))
+        named = self._named(rows)
+        return named if self.only_portion is None else named.where(F.col("portion") == self.only_portion)
 
-    def _named(self, files: DataFrame) -> DataFrame:
-        path = F.substr(_decoded("address"), F.lit(len(self._folder.address) + 2))
-        return files.withColumns({"path": path, **_names(path)})
+    def _named(self, rows: DataFrame) -> DataFrame:
+        """These columns derive from the file's ``address`` alone, so a filter on them skips whole files."""
+        decoded = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
+        path = F.substr(decoded, F.lit(len(self.folder.address) + 2))
+        return rows.withColumns({"path": path, **_names(path), "portion": _portion_of(path, self.portions)})
 
 
 def open_landing(spark: SparkSession, location: str) -> Landing:
+    """The packed landing area in ``location`` if there is one, else the files under ``raw/`` in it."""
     folder = Folder(spark, location)
     if folder.holds(f"{PACKED_NAME}.parquet"):
         return PackedLanding.of(spark.read.schema(PACKED_SCHEMA).parquet(f"{folder.path}/{PACKED_NAME}.parquet"))
-    return FolderLanding(spark, location)
+    if not folder.holds(SOURCE_PREFIX):
+        raise NoSourceFiles()
+    return FolderLanding(spark, folder)
 
 
 def field_text(name: str) -> Column:
@@ -189,7 +232,12 @@ def field_text(name: str) -> Column:
 
 def typed_fields(schema: StructType) -> list[Column]:
     """A record's values in the order and types of ``schema``. A bad value spoils no other."""
-    return [parse_value(field_text(field.name), field.dataType).alias(field.name) for field in schema]
+    return [_typed_field(column.name, column.dataType) for column in schema]
+
+
+@cache
+def _typed_field(name: str, data_type: DataType) -> Column:
+    return parse_value(field_text(name), data_type).alias(name)
 
 
 def _names(path: Column) -> dict[str, Column]:
@@ -197,8 +245,8 @@ def _names(path: Column) -> dict[str, Column]:
     return {"file_name": file_name, "table_name": F.upper(F.replace(file_name, F.lit(SOURCE_SUFFIX), F.lit("")))}
 
 
-def _decoded(uri: str) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _portion_of(path: Column, portions: int) -> Column:
+    return F.pmod(F.hash(path), F.lit(portions))
 
 
 def _selected(files: DataFrame, table_names: Collection[str] | None, among: DataFrame | None = None) -> DataFrame:

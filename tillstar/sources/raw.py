@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import union_all
+from tillstar.operators.skew import HotKeys, hot_keys
 from tillstar.operators.versions import latest
 from tillstar.sources.declared import EXPORT_DATE, Source
 from tillstar.sources.files import Folder
 from tillstar.sources.tables import Table
 
+EXPORTS_PER_STEP = 64
+
 
 class RawTables:
     """The raw tables as DataFrames. Exports are named by their date in ISO form."""
 
     def __init__(self, read: Callable[[Source], DataFrame]):
-        self._read = cache(read)
+        self._read, self._hot_orders = cache(read), cache(self._find_hot_orders)
 
     @classmethod
     def open(cls, spark: SparkSession, raw_dir: str) -> "RawTables":
@@ -47,12 +50,22 @@ class RawTables:
         dates = union_all(self[source].select(EXPORT_DATE) for source in sources).distinct()
         return sorted(row[EXPORT_DATE].isoformat() for row in dates.collect())
 
+    def hot_orders(self, source: Source) -> HotKeys:
+        """The orders that have very many rows in one export of a dated table."""
+        return self._hot_orders(source)
+
     def only(self, exports: Collection[str]) -> "RawTables":
         """The same tables with only these exports. The filter reaches the file scans."""
-        return self._where(_exported_on(exports))
+        narrowed = self._where(exported_on(exports))
+        narrowed._hot_orders = self._hot_orders
+        return narrowed
 
     def without(self, exports: Collection[str]) -> "RawTables":
-        return self._where(~_exported_on(exports))
+        """The same tables with all other exports."""
+        return self._where(~exported_on(exports))
+
+    def _find_hot_orders(self, source: Source) -> HotKeys:
+        return hot_keys(self[source], "order_id", within=export_column(self[source]))
 
     def _where(self, kept: Column) -> "RawTables":
         return RawTables(lambda source: self[source].where(kept) if source.dated else self[source])
@@ -61,12 +74,21 @@ class RawTables:
 def catch_up_steps(pending: Sequence[str], table: Table) -> list[list[str]]:
     """Group pending exports, oldest first, into the commits that bring ``table`` up to date.
 
-    A backlog of any length takes one pass. The newest export follows by itself, so that a fault in a fresh
+    A backlog is taken many exports at a time. The newest export follows by itself, so that a fault in a fresh
     delivery does not cost the backlog's work. A missing table gets one step even if there is no export.
     """
-    steps = [list(step) for step in (pending[:-1], pending[-1:]) if step]
-    return steps if steps or table.exists else [[]]
+    if not pending:
+        return [] if table.exists else [[]]
+    *backlog, newest = pending
+    starts = range(0, len(backlog), EXPORTS_PER_STEP)
+    return [*(backlog[start : start + EXPORTS_PER_STEP] for start in starts), [newest]]
 
 
-def _exported_on(exports: Iterable[str]) -> Column:
+def exported_on(exports: Iterable[str]) -> Column:
+    """Whether a row belongs to one of the exports."""
     return F.col(EXPORT_DATE).isin([F.lit(export).cast("date") for export in exports])
+
+
+def export_column(rows: DataFrame) -> list[str]:
+    """``export_date`` if the rows have it. Those of a single, freshly loaded export do not."""
+    return [EXPORT_DATE] if EXPORT_DATE in rows.columns else []

@@ -51,14 +51,15 @@ class Table:
         self.spark, self.storage = spark, storage
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self.version, self.content, self.note = 0, Batch((), StructType()), {}
+        self.version = 0
+        self.start_over()
         pointers = [name for name in self._folder.names(_POINTERS) if name.endswith(".json")]
         if pointers:
             self._adopt(self._folder.read_text(f"{_POINTERS}/{pointers[-1]}"))
 
-    @property
-    def exists(self) -> bool:
-        return self.version > 0
+    def start_over(self) -> None:
+        """Treat the table as missing. Other readers keep its rows until something is published."""
+        self.exists, self.content, self.note = False, Batch((), StructType()), {}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows; of a partitioned table optionally only those under the given values."""
@@ -124,7 +125,7 @@ class Table:
 
     def _adopt(self, pointer: str) -> None:
         state = json.loads(pointer)
-        self.version, self.note = state["version"], state["note"]
+        self.exists, self.version, self.note = True, state["version"], state["note"]
         self.content = Batch(tuple(state["folders"]), StructType.fromJson(state["schema"]))
 
 

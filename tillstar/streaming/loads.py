@@ -8,11 +8,10 @@ from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.versions import unseen_rows
 from tillstar.session import checkpoint, fresh_folder, no_rows
 from tillstar.sources.declared import EXPORT_DATE, LINES, ORDERS
-from tillstar.sources.landing import PACKED_NAME, PACKED_SCHEMA, PackedLanding
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema
 from tillstar.streaming.ledger import Ledger
-from tillstar.streaming.runner import CATCH_UP, Pace, has_batch, raw_stream, read_stream, run, run_into
+from tillstar.streaming.runner import CATCH_UP, Pace, has_batch, landing_stream, raw_stream, run, run_into
 from tillstar.warehouse.models import FACT_ORDER_PAYMENTS
 
 LONGEST_WAIT_DAYS = 180
@@ -27,8 +26,7 @@ def stream_csv_ingest(
     spark: SparkSession, landing_dir: str, raw_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append the typed rows of newly landed order files to ``landed_orders``, exactly once; return that table."""
-    objects = read_stream(spark, landing_dir, PACKED_NAME, PACKED_SCHEMA, pace)
-    orders = typed_records(PackedLanding.of(objects), ORDERS)
+    orders = typed_records(landing_stream(spark, landing_dir, pace), ORDERS)
     path = f"{raw_dir or fresh_folder(spark)}/landed_orders"
     run(spark, orders.writeStream.format("parquet").option("path", path), f"{path}/_checkpoint", pace)
     return spark.read.schema(orders.schema).parquet(path)
@@ -46,8 +44,8 @@ def stream_fact_payments(
     payments = model.derive(RawTables(lambda source: raw_stream(spark, raw_dir, source, pace))).drop(EXPORT_DATE)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        unseen = unseen_rows(batch, model.key, table.read_if_exists())
-        table.append(unseen.dropDuplicates([model.key]), batch_id=batch_id)
+        versions = batch.dropDuplicates([model.key])
+        table.append(unseen_rows(versions, model.key, table.read_if_exists()), batch_id=batch_id)
 
     run_into(table, payments, commit, pace)
     return table.read() if table.exists else no_rows(spark, payments.schema)
@@ -64,7 +62,10 @@ def stream_lines_with_orders(
     target = Schema(spark, target_dir)
     orders, matches = target.table("streamed_orders"), Ledger(target.table("lines_with_orders"), _MATCHED_LINE)
     arrivals = union_all(
-        [raw_stream(spark, raw_dir, LINES, pace).select(*_LINE), raw_stream(spark, raw_dir, ORDERS, pace).select(*_ORDER)]
+        [
+            raw_stream(spark, raw_dir, LINES, pace).select(*_LINE),
+            raw_stream(spark, raw_dir, ORDERS, pace).select(*_ORDER),
+        ]
     )
 
     def commit(batch: DataFrame, batch_id: int) -> None:

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillstar.functions.measures import or_zero
 from tillstar.session import no_rows
 from tillstar.sources.declared import Source
 from tillstar.sources.files import Folder
+from tillstar.sources.landing import PACKED_NAME, PACKED_SCHEMA, FolderLanding, Landing, PackedLanding, open_landing
 from tillstar.sources.tables import Table
 
 STATE_SETTINGS = {
@@ -26,6 +27,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark ignores a file that is dated a week before the newest one that it has seen.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -42,17 +45,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, schema: StructType | str, pace: Pace) -> DataFrame:
-    """The Parquet file or growing folder ``<name>.parquet`` as a stream."""
-    reader, path = spark.readStream.schema(schema), f"{folder}/{name}.parquet"
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # Spark streams a single file only if it is named by a pattern.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}" if Folder(spark, folder).is_file(f"{name}.parquet") else path)
+def raw_stream(spark: SparkSession, raw_dir: str, source: Source, pace: Pace) -> DataFrame:
+    """The Parquet file or growing folder ``raw_<name>.parquet`` as a stream."""
+    return _parquet_stream(spark, raw_dir, source.raw_name, source.raw_schema, pace)
 
 
-def raw_stream(spark: SparkSession, raw_dir: str, source: Source, pace: Pace) -> DataFrame:
-    return read_stream(spark, raw_dir, source.raw_name, source.raw_schema, pace)
+def landing_stream(spark: SparkSession, landing_dir: str, pace: Pace) -> Landing:
+    """A landing area, packed or not, whose files and records are streams."""
+    landing = open_landing(spark, landing_dir)
+    if isinstance(landing, FolderLanding):
+        return PackedLanding(landing.arriving_files(_reader(spark, pace)))
+    return PackedLanding.of(_parquet_stream(spark, landing_dir, PACKED_NAME, PACKED_SCHEMA, pace))
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> None:
@@ -107,9 +110,22 @@ def keep_totals(
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether the table has published this batch of its stream already."""
     return batch_id <= table.note.get("batch_id", -1)
 
 
+def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
+
+
+def _parquet_stream(spark: SparkSession, folder: str, name: str, schema: StructType | str, pace: Pace) -> DataFrame:
+    entry = f"{name}.parquet"
+    # Spark streams a single file only if it is named by a pattern.
+    pattern = f"{{{entry}}}" if Folder(spark, folder).is_file(entry) else entry
+    return _reader(spark, pace).schema(schema).parquet(f"{folder}/{pattern}")
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts. Those that the user has set stay as they are."""

@@ -7,8 +7,9 @@ from tillstar.functions.keys import surrogate_key
 from tillstar.functions.measures import total
 from tillstar.functions.times import month_of
 from tillstar.operators.joins import lookup
+from tillstar.operators.skew import NO_HOT_KEYS, hot_keys
 from tillstar.operators.versions import unseen_rows
-from tillstar.session import checkpoint
+from tillstar.session import written
 from tillstar.sources.declared import ORDERS
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema, Table
@@ -27,19 +28,21 @@ def late_order_repair(spark: SparkSession, raw_dir: str, target_dir: str | None
 def fill_in_customers(fact: DataFrame, orders: DataFrame) -> DataFrame:
     """Give lines without a customer that of their order and a new key; drop them if the fact has that key."""
     key, has_customer = FACT_ORDER_ITEMS.key, F.col("customer_id").isNotNull()
-    looked_up = checkpoint(lookup(fact.where(~has_customer).drop("customer_id"), orders, "order_id"))
+    waiting = fact.where(~has_customer).drop("customer_id")
+    hot_orders = hot_keys(waiting, "order_id")
+    looked_up = written(lookup(waiting, orders, "order_id", hot=hot_orders))
     mended = looked_up.where(has_customer).withColumn(key, surrogate_key(*LINE_FACT_COLUMNS))
     return (
         fact.where(has_customer)
         .unionByName(looked_up.where(~has_customer))
-        .unionByName(unseen_rows(mended, key, loaded=fact))
+        .unionByName(unseen_rows(mended, key, fact, hot_keys(mended, key) if hot_orders else NO_HOT_KEYS))
     )
 
 
 def line_table_compaction(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the line fact, rewrite it into one folder per shipping month, and describe each folder."""
     table = materialize(FACT_ORDER_ITEMS, RawTables.open(spark, raw_dir), Schema(spark, target_dir))
-    compact_by_month(table, "shipping_limit_date")
+    compact_by_month(table, "shipping_limit_date", FACT_ORDER_ITEMS.key)
     file_id = F.xxhash64("_metadata.file_path").alias("file_id")
     return (
         table.read()
@@ -54,7 +57,8 @@ def line_table_compaction(spark: SparkSession, raw_dir: str, target_dir: str | N
     )
 
 
-def compact_by_month(table: Table, timestamp: str) -> None:
+def compact_by_month(table: Table, timestamp: str, key: str) -> None:
     """Rewrite a table into monthly folders. Rebalancing merges small months' files and splits large months."""
-    rows = table.read().withColumn("month", month_of(timestamp)).hint("rebalance", "month")
-    table.replace(table.stage(rows, partition_by="month"))
+    rows = table.read()
+    placed = rows.withColumns({"month": month_of(timestamp), "salt": hot_keys(rows, key).salt(table.spark)})
+    table.replace(table.stage(placed.hint("rebalance", "month", "salt").drop("salt"), partition_by="month"))

@@ -1,24 +1,34 @@
 """Writing the models: full rebuilds, and incremental loads that add only rows with unseen keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.versions import unseen_rows
+from tillstar.operators.versions import UNSEEN
 from tillstar.sources.declared import EXPORT_DATE
-from tillstar.sources.raw import RawTables, catch_up_steps
+from tillstar.sources.raw import RawTables, catch_up_steps, export_column, exported_on
 from tillstar.sources.tables import Schema, Table
 from tillstar.warehouse import models
 from tillstar.warehouse.models import Model
 
 
-def materialize(model: Model, raw: RawTables, target: Schema) -> Table:
-    """Bring the model's table in ``target`` up to date with the raw tables."""
+def materialize(model: Model, raw: RawTables, target: Schema, full_refresh: bool = False) -> Table:
+    """Bring the model's table in ``target`` up to date with the raw tables.
+
+    Raw tables without export dates count as one new export. With ``full_refresh``, an incremental table is
+    loaded from scratch in one step, as it must be after a change to its columns.
+    """
     table = target.table(model.name)
+    if full_refresh:
+        table.start_over()
     if not model.incremental:
         table.replace(model.derive(raw))
-    elif EXPORT_DATE in raw[model.source].columns:
-        _load_pending_exports(model, raw, table)
+    elif export_column(raw[model.source]):
+        pending = raw.without(load_record(table))
+        exports = pending.export_dates(model.source)
+        for step in [exports] if full_refresh else catch_up_steps(exports, table):
+            _load_exports(model, pending, step, table)
     else:
-        table.append(unseen_rows(model.derive(raw), model.key, table.read_if_exists()))
+        table.append(model.offered(raw, table.read_if_exists()).where(UNSEEN).drop(UNSEEN))
     return table
 
 
@@ -27,19 +37,22 @@ def load_record(table: Table) -> dict[str, dict[str, int]]:
     return table.note.get("exports", {})
 
 
-def _load_pending_exports(model: Model, raw: RawTables, table: Table) -> None:
-    """Exports in the load record are not read again. Rows and record are published in one step."""
-    offered = _rows_per_export(model.derive(raw.without(load_record(table))))
-    for exports in catch_up_steps(sorted(offered), table):
-        day = EXPORT_DATE if len(exports) > 1 else None
-        batch = table.stage(unseen_rows(model.derive(raw.only(exports)), model.key, table.read_if_exists(), day))
-        added = _rows_per_export(table.read_batch(batch))
-        entries = {export: {"batch_rows": offered[export], "rows_added": added.get(export, 0)} for export in exports}
-        table.append(batch.without(EXPORT_DATE), exports=load_record(table) | entries)
+def _load_exports(model: Model, raw: RawTables, exports: list[str], table: Table) -> None:
+    """Append the exports' unseen rows, and publish them in one step with their entries in the load record.
+
+    The rows are counted in the stage that writes them, where Spark counts a retried task only once.
+    """
+    offered = model.offered(raw.only(exports), table.read_if_exists(), one_export=len(exports) < 2)
+    counts = Observation()
+    counted = offered.observe(counts, F.array(*map(_load_figures, exports)).alias("figures"))
+    batch = table.stage(counted.where(UNSEEN).drop(UNSEEN, EXPORT_DATE))
+    entries = {export: figures.asDict() for export, figures in zip(exports, counts.get["figures"])}
+    table.append(batch, exports=load_record(table) | entries)
 
 
-def _rows_per_export(rows: DataFrame) -> dict[str, int]:
-    return {export.isoformat(): count for export, count in rows.groupBy(EXPORT_DATE).count().collect()}
+def _load_figures(export: str) -> Column:
+    own = exported_on([export])
+    return F.struct(F.count_if(own).alias("batch_rows"), F.count_if(own & F.col(UNSEEN)).alias("rows_added"))
 
 
 def _build(model: Model, spark: SparkSession, raw_dir: str, target_dir: str | None) -> DataFrame:

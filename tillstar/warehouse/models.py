@@ -10,13 +10,17 @@ on ``customer_id = customer_address_id``.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.keys import surrogate_key
 from tillstar.operators.checks import Check, not_null, unique, unique_combination
-from tillstar.operators.versions import unseen_rows
+from tillstar.operators.joins import left_join_with_copies
+from tillstar.operators.skew import NO_HOT_KEYS, hot_keys
+from tillstar.operators.versions import UNSEEN, mark_unseen
 from tillstar.sources.declared import (
     CUSTOMERS,
     EXPORT_DATE,
@@ -29,7 +33,7 @@ from tillstar.sources.declared import (
     TRANSLATIONS,
     Source,
 )
-from tillstar.sources.raw import RawTables
+from tillstar.sources.raw import RawTables, export_column
 
 # English names of the categories that the shop's translation table lacks.
 HAND_TRANSLATIONS = {
@@ -55,7 +59,7 @@ class Model:
     ``derive`` gives its rows, the surrogate ``key`` first and, where the raw rows have one, their export date
     last. ``source_id`` is the column by which a row is traced back to the shop. Every table is tested for a
     unique, non-null key and for a unique combination of its other columns, except those that are ``borrowed``
-    from another table. ``unique`` and ``required`` name further columns to test.
+    from a ``joined`` dated table. ``unique`` and ``required`` name further columns to test.
     """
 
     name: str
@@ -66,6 +70,7 @@ class Model:
     required: tuple[str, ...]
     unique: tuple[str, ...] = ()
     borrowed: tuple[str, ...] = ()
+    joined: tuple[Source, ...] = ()
 
     @property
     def incremental(self) -> bool:
@@ -76,13 +81,21 @@ class Model:
         """``dim`` or ``fact``."""
         return self.name.partition("_")[0]
 
+    def offered(self, raw: RawTables, loaded: DataFrame | None = None, one_export: bool = False) -> DataFrame:
+        """The derived rows of an incremental model, marked ``unseen`` where a load adds them to ``loaded``."""
+        derived = self.derive(raw)
+        day = None if one_export or not export_column(derived) else EXPORT_DATE
+        # Only a hot order can give a hot surrogate key, so as a rule the keys need not be searched.
+        suspects = [hot.contain_row() for hot in map(raw.hot_orders, (self.source, *self.joined)) if hot]
+        hot = hot_keys(derived.where(reduce(or_, suspects)), self.key) if suspects else NO_HOT_KEYS
+        return mark_unseen(derived, self.key, loaded, day, hot)
+
     def rows(self, raw: RawTables) -> DataFrame:
         """What the table holds once all exports are loaded, without writing it."""
-        derived = self.derive(raw)
-        day = EXPORT_DATE if EXPORT_DATE in derived.columns else None
-        return unseen_rows(derived, self.key, day=day).drop(EXPORT_DATE)
+        return self.offered(raw).where(UNSEEN).drop(UNSEEN, EXPORT_DATE) if self.incremental else self.derive(raw)
 
     def checks(self, columns: Iterable[str]) -> list[Check]:
+        """The declared tests of the table, which has the given columns."""
         return [
             *map(unique, (self.key, *self.unique)),
             *map(not_null, (self.key, *self.required)),
@@ -102,7 +115,7 @@ def _keyed(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _with_export(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return rows.select(*columns, *[name for name in rows.columns if name == EXPORT_DATE])
+    return rows.select(*columns, *export_column(rows))
 
 
 def _customers(raw: RawTables) -> DataFrame:
@@ -143,8 +156,9 @@ def _orders(raw: RawTables) -> DataFrame:
 def _lines(raw: RawTables) -> DataFrame:
     """A line sees only the orders of its own export; sent before its order, it has no customer."""
     customers = _with_export(raw[ORDERS], ["order_id", "customer_id"])
-    same_order = [name for name in customers.columns if name != "customer_id"]
-    return _keyed(_with_export(raw[LINES].join(customers, same_order, "left"), LINE_FACT_COLUMNS), "order_item_sk")
+    same_order = ["order_id", *export_column(customers)]
+    lines = left_join_with_copies(raw[LINES], customers, same_order, raw.hot_orders(LINES), raw.hot_orders(ORDERS))
+    return _keyed(_with_export(lines, LINE_FACT_COLUMNS), "order_item_sk")
 
 
 def _payments(raw: RawTables) -> DataFrame:
@@ -207,6 +221,7 @@ FACT_ORDER_ITEMS = Model(
     source_id="order_id",
     required=("order_id",),
     borrowed=("customer_id",),
+    joined=(ORDERS,),
 )
 FACT_ORDER_PAYMENTS = Model(
     "fact_order_payments",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.keys import in_hash_sample
 from tillstar.operators.joins import lookup, union_all
+from tillstar.operators.skew import hot_keys
 from tillstar.session import concurrently
 from tillstar.sources.declared import LINES, ORDERS, PAYMENTS, REVIEWS
 from tillstar.sources.raw import RawTables
@@ -27,8 +28,9 @@ def order_sample_with_children(
 
     def write_sample(count_name: str) -> DataFrame:
         source = _COUNTED[count_name]
-        rows = raw[source].where(chosen)
-        sample = rows if source is ORDERS else lookup(rows, orders, "order_id", "left_semi")
+        sample = raw[source].where(chosen)
+        if source is not ORDERS:
+            sample = lookup(sample, orders, "order_id", "left_semi", hot_keys(sample, "order_id"))
         return target.store(source.raw_name, sample).select("order_id", F.lit(1).alias(count_name))
 
     stored = union_all(concurrently(spark, write_sample, _COUNTED))
