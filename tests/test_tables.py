@@ -71,6 +71,16 @@ def test_only_the_named_partitions_are_replaced(spark, schema):
     assert table.read(["0"]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("rows_per_word, most_strays", [(4, 0.007), (12, 0.14), (1000, 1)])
+def test_a_large_table_offers_all_matching_keys_and_few_others(spark, schema, monkeypatch, rows_per_word, most_strays):
+    monkeypatch.setattr("tillstar.sources.tables.LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr("tillstar.operators.bloom.BROADCAST_WORDS", 12_000 // rows_per_word)
+    schema.store("t", spark.range(106_000))
+    offered = schema.table("t").keys_like(spark.range(-6000, 6000), "id")
+    assert offered.where("id < 6000").count() == 6000
+    assert offered.where("id >= 6000").count() <= most_strays * 100_000
+
+
 def test_registered_views_show_the_current_rows(spark, schema):
     schema.table("t").replace(spark.range(9))
     schema.table("t").replace(spark.range(1))

@@ -78,6 +78,12 @@ def test_a_failed_merge_changes_nothing_and_an_overdue_export_counts(spark, odd_
     assert_same(jobs()[name](spark, odd_shop, target), stated(name, odd_shop))
 
 
+@pytest.mark.parametrize("name", ["dim_orders", "fact_order_items"])
+def test_thinning_out_the_stored_keys_changes_no_result(spark, odd_shop, monkeypatch, name):
+    monkeypatch.setattr("tillstar.sources.tables.LARGE_TABLE_BYTES", 0)
+    assert_same(jobs()[name](spark, odd_shop), stated(name, odd_shop))
+
+
 def test_a_refresh_rewrites_only_affected_months_and_drops_emptied_ones(spark, tmp_path):
     def order(name, purchased, export):
         return {"order_id": name, "order_purchase_timestamp": purchased, "export_date": export}

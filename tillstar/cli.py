@@ -19,6 +19,7 @@ _READERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, show or write its result, and return the exit code."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -8,6 +8,7 @@ WORST_SCORE, HIGHEST_LOW_SCORE, BEST_SCORE = 1, 2, 5
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -22,6 +23,7 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def pass_or_fail(failed: Column) -> Column:
+    """A test's status. One that cannot be decided, such as a share of no rows, passes."""
     return F.when(failed, "fail").otherwise("pass")
 
 

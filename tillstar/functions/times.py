@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def day_of(timestamp: str) -> Column:
+    """The timestamp's calendar day."""
     return F.col(timestamp).cast("date")
 
 

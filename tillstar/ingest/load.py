@@ -49,6 +49,7 @@ def load_raw_tables(landing: Landing, target: Schema, infer_types: bool = False)
 
 
 def table_schemas(landing: Landing, table_names: Collection[str], infer_types: bool = False) -> dict[str, StructType]:
+    """The declared schema of each table that has one, and an inferred schema for the others."""
     declared = {} if infer_types else {name: source.schema for name, source in LANDED_SOURCES.items()}
     return declared | infer_schemas(landing, [name for name in table_names if name not in declared])
 

@@ -17,6 +17,7 @@ PACKAGES = ("plans", "ingest", "warehouse", "history", "quality", "marts", "stre
 
 @cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name, package by package."""
     found = {}
     for package in (importlib.import_module(f"{__package__}.{name}") for name in PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.keys import fingerprint
-from tillstar.operators.joins import lookup
 
 ROWS_PER_WORD = 4
+# The size of a filter that every executor gets a copy of: 32 MB of bits, whatever goes into it.
+BROADCAST_WORDS = 2**22
 _BITS_SET = 6
 
 
@@ -30,7 +31,17 @@ def bloom_filter(rows: DataFrame, columns: Sequence[str], words: int) -> DataFra
 def with_maybe_seen(rows: DataFrame, columns: Sequence[str], bloom: DataFrame, words: int) -> DataFrame:
     """Add ``maybe_seen``, which is false only for rows that are certainly not in the filter."""
     all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-    return lookup(_located(rows, columns, words), bloom, "word").select(*rows.columns, all_set.alias("maybe_seen"))
+    return _located(rows, columns, words).join(bloom, "word", "left").select(*rows.columns, all_set.alias("maybe_seen"))
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Thin out ``rows`` without shuffling them. Every row that equals one of ``others`` in ``columns`` stays.
+
+    Of the rest, about one in 200 stays against 16 million others, and one in 8 against 50 million. Beyond
+    that the filter fills up and merely stops helping.
+    """
+    bloom = F.broadcast(bloom_filter(others, columns, BROADCAST_WORDS))
+    return with_maybe_seen(rows, columns, bloom, BROADCAST_WORDS).where("maybe_seen").drop("maybe_seen")
 
 
 def _located(rows: DataFrame, columns: Sequence[str], words: int) -> DataFrame:

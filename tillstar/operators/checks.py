@@ -16,11 +16,14 @@ NOT_NULL, UNIQUE, UNIQUE_COMBINATION = "not_null", "unique", "unique_combination
 
 @dataclass(frozen=True)
 class Check:
+    """One test of some columns of a table, to be run by :func:`run_checks`."""
+
     kind: str
     columns: tuple[str, ...]
 
     @property
     def column_name(self) -> str:
+        """How reports name the tested columns."""
         return "*" if self.kind == UNIQUE_COMBINATION else self.columns[0]
 
     def counted_value(self) -> Column:

@@ -30,7 +30,7 @@ def publish_audited(model: Model, raw: RawTables, target: Schema) -> Table:
     audits = dict(published.note.get("audits", {}))
     pending = raw.without(audits)
     for export in pending.export_dates(model.source):
-        offered = model.offered(pending.only([export]), published.read_if_exists(), one_export=True)
+        offered = model.offered(pending.only([export]), published, one_export=True)
         batch = published.stage(offered.where(UNSEEN).drop(UNSEEN))
         candidates = published.read_batch(batch)
         verdict = (

@@ -49,6 +49,7 @@ class Source:
 
     @property
     def raw_schema(self) -> StructType:
+        """Its columns in the raw history, where dated rows end with their export's date."""
         dates = [StructField(EXPORT_DATE, DateType())] if self.dated else []
         return StructType([*self.schema.fields, *dates])
 

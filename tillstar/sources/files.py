@@ -20,12 +20,15 @@ class Folder:
         return self._system.makeQualified(self._child("")).toString().rstrip("/")
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         self._system.mkdirs(self._child(""))
 
     def holds(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
         return self._system.exists(self._child(name))
 
     def is_file(self, name: str) -> bool:
+        """Whether there is a file, and not a subfolder, of this name."""
         return self.holds(name) and self._system.getFileStatus(self._child(name)).isFile()
 
     def names(self, subfolder: str = "") -> list[str]:
@@ -34,7 +37,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._child(subfolder)))
 
+    def size_bytes(self, subfolder: str) -> int:
+        """The size of all files in the subfolder, at any depth."""
+        return self._system.getContentSummary(self._child(subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

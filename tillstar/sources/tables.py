@@ -9,14 +9,17 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstar.operators.bloom import possible_matches
 from tillstar.session import fresh_folder, no_rows
 from tillstar.sources.files import Folder
 
 _POINTERS, _DATA = "_versions", "data"
+LARGE_TABLE_BYTES = 2**29
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,7 @@ class Batch:
     schema: StructType
 
     def without(self, column: str) -> "Batch":
+        """The same files, with one column hidden from readers."""
         return Batch(self.folders, StructType([f for f in self.schema.fields if f.name != column]))
 
 
@@ -68,10 +72,19 @@ class Table:
         folders = [f for f in self.content.folders if partitions is None or _partition_of(f) in partitions]
         return self.read_batch(Batch(tuple(folders), self.content.schema))
 
-    def read_if_exists(self) -> DataFrame | None:
-        return self.read() if self.exists else None
+    def keys_like(self, rows: DataFrame, key: str) -> DataFrame | None:
+        """The stored keys to compare ``rows`` with: at least all that occur in them. None if the table is missing.
+
+        A large table is thinned out as it is scanned, so that a load shuffles in proportion to its own size.
+        """
+        if not self.exists:
+            return None
+        keys = self.read().select(key)
+        sizes = accumulate(map(self._folder.size_bytes, self.content.folders))
+        return possible_matches(keys, rows, [key]) if any(size > LARGE_TABLE_BYTES for size in sizes) else keys
 
     def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows of a batch, published or not."""
         if not batch.folders:
             return no_rows(self.spark, batch.schema)
         reader = self.spark.read.format(self.storage.format).options(**self.storage.options)
@@ -139,9 +152,11 @@ class Schema:
         self.path = self._folder.path
 
     def table(self, name: str) -> Table:
+        """Open the named table, which need not exist yet."""
         return Table(self.spark, f"{self.path}/{name}", self.storage)
 
     def table_names(self) -> list[str]:
+        """The tables that have been published, in alphabetical order."""
         return [name for name in self._folder.names() if self.table(name).exists]
 
     def store(self, name: str, rows: DataFrame, **note) -> DataFrame:

@@ -19,7 +19,10 @@ class Ledger:
         self.table, self._schema = table, StructType.fromDDL(columns)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The rows in force; with ``among``, only those that agree with one of its distinct rows."""
+        """The rows in force; with ``among``, only those that agree with one of its distinct rows.
+
+        If ``among`` comes from files, Spark knows when it is small, and then scans the ledger without shuffling it.
+        """
         if not self.table.exists:
             return no_rows(self.table.spark, self._schema)
         entries = self.table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.ingest.validation import typed_records
 from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.versions import unseen_rows
-from tillstar.session import checkpoint, fresh_folder, no_rows
+from tillstar.session import fresh_folder, no_rows, written
 from tillstar.sources.declared import EXPORT_DATE, LINES, ORDERS
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema
@@ -45,7 +45,7 @@ def stream_fact_payments(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         versions = batch.dropDuplicates([model.key])
-        table.append(unseen_rows(versions, model.key, table.read_if_exists()), batch_id=batch_id)
+        table.append(unseen_rows(versions, model.key, table.keys_like(versions, model.key)), batch_id=batch_id)
 
     run_into(table, payments, commit, pace)
     return table.read() if table.exists else no_rows(spark, payments.schema)
@@ -72,7 +72,7 @@ def stream_lines_with_orders(
         is_order = F.col("order_item_id").isNull()
         if not has_batch(orders, batch_id):
             orders.append(batch.where(is_order).select(*_ORDER).distinct(), batch_id=batch_id)
-        mentioned = checkpoint(batch.select("order_id").distinct())
+        mentioned = written(batch.select("order_id").distinct())
         before = matches.read(among=mentioned)
         lines = batch.where(~is_order).select(*_LINE).union(before.select(*_LINE)).distinct()
         after = match_lines(lines, lookup(orders.read(), mentioned, "order_id", "left_semi"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.times import hour_of, month_of
 from tillstar.marts.grains import PURCHASED_AT
 from tillstar.operators.joins import lookup
-from tillstar.session import checkpoint
+from tillstar.session import written
 from tillstar.sources.declared import CUSTOMERS, EXPORT_DATE, ORDERS
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema
@@ -83,7 +83,7 @@ def stream_purchase_sessions(
     purchases = raw_stream(spark, raw_dir, ORDERS, pace).select("customer_id", "order_id", PURCHASED_AT).dropna()
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        bursts = checkpoint(purchase_bursts(batch))
+        bursts = written(purchase_bursts(batch))
         before = sessions.read(among=bursts.select("customer_id").distinct())
         sessions.commit(sessions.changes(before, unite_sessions(bursts.unionByName(before))), batch_id)
 

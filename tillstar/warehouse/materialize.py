@@ -28,7 +28,7 @@ def materialize(model: Model, raw: RawTables, target: Schema, full_refresh: bool
         for step in [exports] if full_refresh else catch_up_steps(exports, table):
             _load_exports(model, pending, step, table)
     else:
-        table.append(model.offered(raw, table.read_if_exists()).where(UNSEEN).drop(UNSEEN))
+        table.append(model.offered(raw, table).where(UNSEEN).drop(UNSEEN))
     return table
 
 
@@ -42,7 +42,7 @@ def _load_exports(model: Model, raw: RawTables, exports: list[str], table: Table
 
     The rows are counted in the stage that writes them, where Spark counts a retried task only once.
     """
-    offered = model.offered(raw.only(exports), table.read_if_exists(), one_export=len(exports) < 2)
+    offered = model.offered(raw.only(exports), table, one_export=len(exports) < 2)
     counts = Observation()
     counted = offered.observe(counts, F.array(*map(_load_figures, exports)).alias("figures"))
     batch = table.stage(counted.where(UNSEEN).drop(UNSEEN, EXPORT_DATE))

@@ -34,6 +34,7 @@ from tillstar.sources.declared import (
     Source,
 )
 from tillstar.sources.raw import RawTables, export_column
+from tillstar.sources.tables import Table
 
 # English names of the categories that the shop's translation table lacks.
 HAND_TRANSLATIONS = {
@@ -74,6 +75,7 @@ class Model:
 
     @property
     def incremental(self) -> bool:
+        """Whether loads append to the table instead of rebuilding it."""
         return self.source.dated
 
     @property
@@ -81,13 +83,14 @@ class Model:
         """``dim`` or ``fact``."""
         return self.name.partition("_")[0]
 
-    def offered(self, raw: RawTables, loaded: DataFrame | None = None, one_export: bool = False) -> DataFrame:
-        """The derived rows of an incremental model, marked ``unseen`` where a load adds them to ``loaded``."""
+    def offered(self, raw: RawTables, table: Table | None = None, one_export: bool = False) -> DataFrame:
+        """The derived rows of an incremental model, marked ``unseen`` where a load adds them to ``table``."""
         derived = self.derive(raw)
         day = None if one_export or not export_column(derived) else EXPORT_DATE
         # Only a hot order can give a hot surrogate key, so as a rule the keys need not be searched.
         suspects = [hot.contain_row() for hot in map(raw.hot_orders, (self.source, *self.joined)) if hot]
         hot = hot_keys(derived.where(reduce(or_, suspects)), self.key) if suspects else NO_HOT_KEYS
+        loaded = table.keys_like(derived, self.key) if table else None
         return mark_unseen(derived, self.key, loaded, day, hot)
 
     def rows(self, raw: RawTables) -> DataFrame:
