@@ -226,3 +226,9 @@ def test_the_command_line_loads_successive_exports_and_reports_failure(spark, tm
     versions = spark.sql("SELECT order_id, count(*) FROM nightly.dim_orders GROUP BY 1")
     assert_same(versions, [("o1", 1), ("o2", 2), ("o3", 2)])
     assert len(Schema(spark, str(tmp_path / "copy")).table_names()) == len(MODELS)
+
+
+@pytest.mark.parametrize("job, complaint", [("raw_load", "no .csv file"), ("order_funnel", "no table at")])
+def test_the_command_line_names_a_missing_input(spark, tmp_path, caplog, job, complaint):
+    assert main([job, str(tmp_path)]) == 2
+    assert complaint in caplog.text

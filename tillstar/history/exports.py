@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.keys import fingerprint
 from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.versions import with_previous_arrival
 from tillstar.sources.declared import DATED_SOURCES, EXPORT_DATE, LINES, ORDERS, REVIEWS, Source
@@ -14,7 +15,8 @@ def export_change_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables.open(spark, raw_dir)
 
     def compared(source: Source) -> DataFrame:
-        rows = with_previous_arrival(raw[source], source.key, EXPORT_DATE)
+        digests = raw[source].withColumn("values", fingerprint(*source.values))
+        rows = with_previous_arrival(digests.select(*source.key, EXPORT_DATE, "values.*"), source.key, EXPORT_DATE)
         return rows.select(F.lit(source.raw_name).alias("source_table"), EXPORT_DATE, "copies", "changed")
 
     return (

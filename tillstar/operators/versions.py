@@ -35,17 +35,17 @@ def with_previous_arrival(rows: DataFrame, key: Sequence[str], arrival: str) ->
     )
 
 
-def mark_unseen(
-    rows: DataFrame, key: str, loaded: DataFrame | None = None, day: str | None = None, hot: HotKeys = NO_HOT_KEYS
-) -> DataFrame:
+def mark_unseen(rows: DataFrame, key: str, loaded: DataFrame | None, day: str | None, hot: HotKeys) -> DataFrame:
     """Add ``unseen``: whether the row's non-null key is neither in ``loaded`` nor came on an earlier ``day``.
 
     This equals loading the days one by one, each with an anti-join against all before it, but takes one
-    pass. Only the keys of ``loaded`` are read. They are shuffled once, after copies have collapsed, and
-    only the keys that really came again are joined back to ``rows``.
+    pass. A first load without ``hot`` keys needs only a window. Otherwise copies collapse before the keys
+    are shuffled, and only the keys that really came again are joined back to ``rows``, salted if hot.
     """
     if loaded is None and day is None:
         return rows.withColumn(UNSEEN, F.lit(True))
+    if loaded is None and not hot:
+        return rows.withColumn(UNSEEN, F.col(day) == F.min(day).over(Window.partitionBy(key)))
     arrival = F.unix_date(day) if day else F.lit(0)
     sightings = rows.select(key, arrival.alias("arrival"))
     if loaded is not None:
@@ -62,7 +62,7 @@ def mark_unseen(
 
 def unseen_rows(rows: DataFrame, key: str, loaded: DataFrame | None, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """The rows, repeats included, whose key is not in ``loaded``: an anti-join that bears copies on both sides."""
-    return mark_unseen(rows, key, loaded, hot=hot).where(UNSEEN).drop(UNSEEN)
+    return mark_unseen(rows, key, loaded, None, hot).where(UNSEEN).drop(UNSEEN)
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str], **merged: Column) -> DataFrame:

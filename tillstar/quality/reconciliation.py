@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.keys import fingerprint
 from tillstar.functions.measures import MONEY_TOTAL, or_zero, total
 from tillstar.operators.joins import union_all
 from tillstar.quality.star_schema import star_tables
@@ -27,16 +28,20 @@ def warehouse_reconciliation(spark: SparkSession, raw_dir: str, star_dir: str |
 def _bridge(model: Model, stored: DataFrame, raw: RawTables) -> DataFrame:
     """Stored and current rows meet in one aggregation, so that nulls equal nulls and copies collapse early."""
     current = raw.current(model.source, *[name for name in model.source.values if name in stored.columns])
+    amount = F.col(_AMOUNTS[model]) if model in _AMOUNTS else F.lit(0)
     versions = (
         union_all([stored, current])
-        .groupBy(*current.columns)
+        .select(model.key, fingerprint(*current.columns).alias("version"), amount.alias("amount"))
+        .groupBy("version.high", "version.low", "amount")
         .agg(
             F.count(model.key).alias("rows"),
             F.count_distinct(model.key).alias("keys"),
             F.bool_or(F.isnull(model.key)).alias("is_current"),
         )
     )
-    rows, keys, is_current = F.col("rows"), F.col("keys"), F.col("is_current")
+    rows, is_current = F.col("rows"), F.col("is_current")
+    # Only a borrowed column can give one version several keys.
+    keys = F.col("keys") if model.borrowed else F.least(rows, F.lit(1))
     parts = {
         "current": (is_current & (rows > 0)).cast("long"),
         "superseded": (~is_current).cast("long"),
@@ -56,4 +61,4 @@ def _bridge(model: Model, stored: DataFrame, raw: RawTables) -> DataFrame:
 
 
 def _amount(model: Model, count: Column) -> Column:
-    return total(count * F.col(_AMOUNTS[model])) if model in _AMOUNTS else F.lit(None).cast(MONEY_TOTAL)
+    return total(count * F.col("amount")) if model in _AMOUNTS else F.lit(None).cast(MONEY_TOTAL)
