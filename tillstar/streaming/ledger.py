@@ -31,9 +31,13 @@ class Ledger:
         settled = len(self.table.content.folders) == 1
         return (entries if settled else net(entries)).drop(WEIGHT)
 
+    def additions(self, rows: DataFrame) -> DataFrame:
+        """The entries that add the distinct ``rows``. A row that is added again is still read once."""
+        return rows.select(*self._schema.names, F.lit(1).cast("long").alias(WEIGHT))
+
     def changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
         """The entries that turn the rows ``before``, as given by :meth:`read`, into the rows ``after``."""
-        added = after.select(*self._schema.names, F.lit(1).cast("long").alias(WEIGHT))
+        added = self.additions(after)
         return net(added.unionByName(before.withColumn(WEIGHT, F.lit(-1)))) if self.table.exists else added
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:

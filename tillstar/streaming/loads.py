@@ -17,6 +17,7 @@ from tillstar.warehouse.models import FACT_ORDER_PAYMENTS
 LONGEST_WAIT_DAYS = 180
 _LINE = (*LINES.key, EXPORT_DATE, "price")
 _ORDER = ("order_id", EXPORT_DATE, "customer_id")
+_SEEN_ORDER = "order_id string, export_date date, customer_id string"
 _MATCHED_LINE = (
     "order_id string, order_item_id long, export_date date, price decimal(18,2), order_export date, customer_id string"
 )
@@ -60,7 +61,8 @@ def stream_lines_with_orders(
     arrives. So each batch matches the lines of the orders that it mentions anew, and records the difference.
     """
     target = Schema(spark, target_dir)
-    orders, matches = target.table("streamed_orders"), Ledger(target.table("lines_with_orders"), _MATCHED_LINE)
+    orders = Ledger(target.table("streamed_orders"), _SEEN_ORDER)
+    matches = Ledger(target.table("lines_with_orders"), _MATCHED_LINE)
     arrivals = union_all(
         [
             raw_stream(spark, raw_dir, LINES, pace).select(*_LINE),
@@ -70,12 +72,12 @@ def stream_lines_with_orders(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         is_order = F.col("order_item_id").isNull()
-        if not has_batch(orders, batch_id):
-            orders.append(batch.where(is_order).select(*_ORDER).distinct(), batch_id=batch_id)
+        if not has_batch(orders.table, batch_id):
+            orders.commit(orders.additions(batch.where(is_order).select(*_ORDER).distinct()), batch_id)
         mentioned = written(batch.select("order_id").distinct())
         before = matches.read(among=mentioned)
         lines = batch.where(~is_order).select(*_LINE).union(before.select(*_LINE)).distinct()
-        after = match_lines(lines, lookup(orders.read(), mentioned, "order_id", "left_semi"))
+        after = match_lines(lines, orders.read(among=mentioned))
         matches.commit(matches.changes(before, after), batch_id)
 
     run_into(matches.table, arrivals, commit, pace)
