@@ -191,3 +191,34 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     ]
     found = review_comment_topics(spark, write_raw(tmp_path, order_reviews=reviews), topics=2).collect()
     assert {row.mean_score: set(row.top_terms) for row in found} == {s: set(t.split()) for s, t in themes.items()}
+
+
+def one_word_reviews(numbers: range, day: str) -> list[dict]:
+    """Made-up reviews, each with a word of its own. Even numbers score low."""
+    shared = {"order_id": day, "review_creation_date": day, "export_date": "2024-01-01"}
+    return [
+        {"review_id": n, "review_score": 1 + n % 2 * 4, "review_comment_message": f"word{n}", **shared} for n in numbers
+    ]
+
+
+def test_the_rarest_of_very_many_words_count(spark, tmp_path):
+    reviews = one_word_reviews(range(30_000), "2023-01-01") + one_word_reviews(range(0, 30_000, 7), "2023-12-01")
+    shop = write_raw(tmp_path, order_reviews=reviews)
+    sizes = [row.review_count for row in review_comment_topics(spark, shop, passes=3).collect()]
+    assert sum(sizes) == len(reviews) and max(sizes) < 1.5 * min(sizes)
+    assert all((row.low_probability > 0.6) == row.is_low for row in review_comment_sentiment(spark, shop).collect())
+
+
+def test_a_slow_second_seller_raises_the_risk(spark, tmp_path):
+    past = [("2023-01", [seller]) for seller in ("quick", "slow") * 30]
+    asked = [("2023-11", sellers) for sellers in (["quick"], ["quick", "slow"], ["slow"])]
+    orders, lines = [], []
+    for number, (month, sellers) in enumerate(past + asked):
+        shared = {"order_id": number, "export_date": "2024-01-01"}
+        days = {"purchase_timestamp": 1, "estimated_delivery_date": 10, "delivered_customer_date": 3}
+        days["delivered_customer_date"] += 20 * ("slow" in sellers)
+        orders.append({f"order_{name}": f"{month}-{day:02d}" for name, day in days.items()} | shared)
+        lines += [{"order_item_id": place, "seller_id": seller, **shared} for place, seller in enumerate(sellers)]
+    result = late_delivery_risk(spark, write_raw(tmp_path, orders=orders, order_items=lines))
+    quick, mixed, slow = (row.risk for row in result.orderBy("order_id").collect())
+    assert quick < 0.1 and mixed == slow > 0.9

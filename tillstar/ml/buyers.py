@@ -7,22 +7,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import or_zero
 from tillstar.marts.customers import buyer_figures
 from tillstar.marts.grains import BUYER, PURCHASED_AT, buyer_purchases
 from tillstar.ml.common import CUTOFF, SEED, before
-from tillstar.operators.joins import lookup, union_all
-from tillstar.operators.ordered import with_predecessor
-from tillstar.session import checkpoint
+from tillstar.ml.mixture import TopicMixture, slot_of
+from tillstar.operators.joins import lookup
+from tillstar.session import written
 from tillstar.sources.declared import LINES
 from tillstar.sources.raw import RawTables
 
-# Chosen by the hits in the last quarter before the cutoff, learning from the time before that quarter:
-# the extra appeal of a product bought before, the weight of companions against general popularity, and the
-# number of observations at which a product's companions are half believed.
+# The extra appeal of a product bought before, and the weight of a taste group against general popularity.
 REPURCHASE_BONUS = 3.0
-COMPANION_WEIGHT = 0.25
-COMPANION_PRIOR = 30
+TASTE_WEIGHT = 0.25
+_TASTE_PASSES = 5
 
 
 def customer_segments(spark: SparkSession, raw_dir: str, segments: int = 5) -> DataFrame:
@@ -38,62 +35,45 @@ def customer_segments(spark: SparkSession, raw_dir: str, segments: int = 5) -> D
     return model.transform(points).drop("features")
 
 
-def product_suggestions(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF, top: int = 10) -> DataFrame:
+def product_suggestions(
+    spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF, top: int = 10, tastes: int = 8
+) -> DataFrame:
     """Suggest to each buyer the products that they are likeliest to buy, from the purchases before the cutoff.
 
-    A product's score is its share of all purchases, raised if the buyer has bought it before or if it is a
-    companion of something that they bought. A product that is neither can only be among the best if it is a
-    bestseller, so no buyer is compared with the whole catalogue.
+    A mixture model sorts the buyers into groups of like taste by all that they bought, without listing any pairs.
+    A product's score is its share of all purchases plus part of its share in the buyer's group, raised if the buyer
+    has bought it before. So a buyer's best are always among their own products and the best of their group.
     """
     raw = RawTables.open(spark, raw_dir)
-    orders = buyer_purchases(raw).where(before(PURCHASED_AT, cutoff)).select("order_id", BUYER, PURCHASED_AT)
-    first_bought = (
-        lookup(raw.current(LINES, "product_id").dropna(), orders, "order_id", "inner")
-        .groupBy(BUYER, "product_id")
-        .agg(F.min(F.struct(PURCHASED_AT, "order_item_id")).alias("since"))
-    )
-    owned = with_predecessor(first_bought, [BUYER], ["since", "product_id"], ["product_id"])
-    popularity = checkpoint(owned.groupBy("product_id").agg((F.count("*") / max(owned.count(), 1)).alias("share")))
-    bestsellers = [row.product_id for row in popularity.orderBy(F.desc("share"), "product_id").take(top)]
+    orders = buyer_purchases(raw).where(before(PURCHASED_AT, cutoff)).select("order_id", BUYER)
+    bought = lookup(raw.current(LINES, "product_id").dropna(), orders, "order_id", "inner")
+    owned = written(bought.select(BUYER, "product_id").distinct())
+    # A buyer's set is bounded by the number of slots, however much they bought.
+    baskets = written(owned.groupBy(BUYER).agg(F.collect_set(slot_of(F.col("product_id"))).alias("slots")))
+    buyers = written(TopicMixture.fit(baskets, tastes, _TASTE_PASSES).assign(baskets))
+    owned = written(lookup(owned, buyers, BUYER))
+    appeal = written(_appeal(owned))
 
-    buyers = owned.groupBy(BUYER).agg(F.count("*").alias("products_owned"))
-    related = lookup(lookup(owned, buyers, BUYER), _companions(owned, top), "product_id", "inner")
-    mean_pull = F.col("pull") / F.col("products_owned")
-    candidates = union_all(
-        [
-            buyers.select(BUYER, F.explode(F.lit(bestsellers).cast("array<string>")).alias("product_id")),
-            owned.select(BUYER, "product_id", F.lit(REPURCHASE_BONUS).alias("bonus")),
-            related.select(BUYER, F.col("companion").alias("product_id"), mean_pull.alias("pull")),
-        ]
-    )
-    evidence = candidates.groupBy(BUYER, "product_id").agg(
-        or_zero(F.sum("bonus")).alias("bonus"), or_zero(F.sum("pull")).alias("pull")
-    )
-    score = F.col("share") * (1 + F.col("bonus")) + COMPANION_WEIGHT * F.col("pull")
-    rank = F.row_number().over(Window.partitionBy(BUYER).orderBy(score.desc(), "product_id"))
-    return (
-        lookup(evidence, popularity, "product_id")
-        .select(BUYER, rank.alias("suggestion_rank"), "product_id")
-        .where(F.col("suggestion_rank") <= top)
-    )
+    score = F.col("score")
+    favourites = _best(appeal, "topic", top).groupBy("topic").agg(F.collect_list(F.struct("product_id", score)))
+    offered = lookup(buyers, favourites.toDF("topic", "favourites"), "topic").select(BUYER, F.inline("favourites"))
+    again = lookup(owned, appeal, ["topic", "product_id"]).select(BUYER, "product_id", score * (1 + REPURCHASE_BONUS))
+    scored = offered.union(again).groupBy(BUYER, "product_id").agg(F.max(score).alias("score"))
+    return _best(scored, BUYER, top).select(BUYER, "suggestion_rank", "product_id")
 
 
-def _companions(owned: DataFrame, top: int) -> DataFrame:
-    """For each product, those most often bought right before or after it, with the ``pull`` towards them.
+def _appeal(owned: DataFrame) -> DataFrame:
+    """The ``score`` of every product in every taste group."""
+    sizes = dict(owned.groupBy("topic").count().collect())
+    overall = F.count("*") / max(sum(sizes.values()), 1)
+    scores = [
+        F.struct(F.lit(topic), overall + TASTE_WEIGHT * F.count_if(F.col("topic") == topic) / size)
+        for topic, size in sizes.items()
+    ]
+    by_group = F.array(*scores).cast("array<struct<topic: int, score: double>>").alias("scores")
+    return owned.groupBy("product_id").agg(by_group).select("product_id", F.inline("scores"))
 
-    Only neighbours in a buyer's history are paired, so pairs grow no faster than purchases. A pair seen
-    once is taken for chance.
-    """
-    steps = owned.select("product_id", F.col("previous.product_id").alias("companion")).dropna()
-    pairs = steps.union(steps.select("companion", "product_id"))
-    observations = pairs.groupBy("product_id").agg(F.count("*").alias("observations"))
-    commonest_first = Window.partitionBy("product_id").orderBy(F.desc("count"), "companion")
-    best = (
-        pairs.groupBy("product_id", "companion")
-        .count()
-        .where(F.col("count") > 1)
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= top)
-    )
-    pull = (F.col("count") - 1) / (F.col("observations") + COMPANION_PRIOR)
-    return best.join(observations, "product_id").select("product_id", "companion", pull.alias("pull"))
+
+def _best(scored: DataFrame, per: str, top: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(per).orderBy(F.desc("score"), "product_id"))
+    return scored.withColumn("suggestion_rank", rank).where(F.col("suggestion_rank") <= top)

@@ -14,7 +14,7 @@ from tillstar.functions.measures import or_zero
 from tillstar.functions.times import days_between
 from tillstar.marts.grains import DELIVERED_AT, PROMISED_FOR, PURCHASED_AT, located_purchases
 from tillstar.ml.common import CUTOFF, HASHED_FEATURES, LANE_FEATURES, before, foregone_probability, with_lane
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, union_all
 from tillstar.session import checkpoint
 from tillstar.sources.declared import LINES, PRODUCTS
 from tillstar.sources.raw import RawTables
@@ -29,19 +29,15 @@ def late_delivery_risk(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF)
     """The ``risk``, as known at purchase, that a delivered order would miss its promised day, and the outcome.
 
     Few orders are late, but all tell how long delivery takes. So the job predicts the logarithm of the days
-    from lane, month, promise and the record of the first line's seller, and learns what the room then left
-    until the promised day means for the risk.
+    for each of an order's sellers, from lane, month, promise and the seller's record. The slowest decides how much
+    room is left until the promised day, and the job learns what that room means for the risk.
     """
     raw = RawTables.open(spark, raw_dir)
-    sellers = (
-        raw.current(LINES, "seller_id")
-        .dropna()
-        .groupBy("order_id")
-        .agg(F.min_by("seller_id", "order_item_id").alias("seller_id"))
-    )
+    sellers = raw.current(LINES, "seller_id").select("order_id", "seller_id").dropna().distinct()
     orders = located_purchases(raw, PROMISED_FOR, DELIVERED_AT).dropna(subset=[PROMISED_FOR, DELIVERED_AT])
     taken, promised = (F.greatest(days_between(PURCHASED_AT, end), F.lit(0)) for end in (DELIVERED_AT, PROMISED_FOR))
-    examples = with_lane(orders.join(sellers, "order_id", "left"), raw).select(
+    unsold = orders.join(sellers.select("order_id").distinct(), "order_id", "left_anti")
+    examples = with_lane(union_all([lookup(sellers, orders, "order_id", "inner"), unsold]), raw).select(
         "order_id",
         "seller_id",
         *LANE_FEATURES,
@@ -57,7 +53,9 @@ def late_delivery_risk(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF)
     lag = (F.col("excess") - or_zero(excess)) / (F.col("orders") - past.cast("int") + SELLER_PRIOR_ORDERS)
     room = F.col("deadline") - F.col("prediction") - or_zero(lag)
     judged = checkpoint(
-        lookup(expected, records, "seller_id").select("order_id", "is_late", past.alias("past"), room.alias("room"))
+        lookup(expected, records, "seller_id")
+        .groupBy("order_id", "is_late", past.alias("past"))
+        .agg(F.min(room).alias("room"))
     )
     risk = _risk_by_room(judged.where("past"))
     return judged.where(~F.col("past")).select("order_id", "is_late", risk.alias("risk"))

@@ -1,8 +1,9 @@
-"""Topics of short texts as a mixture of multinomials, fitted by EM (Nigam et al., 2000).
+"""Groups of short texts, or of any sets of terms, as a mixture of multinomials fitted by EM (Nigam et al., 2000).
 
 The model gives each text one topic, which suits comments of a few words better than latent Dirichlet
-allocation does. In each pass, tasks turn their texts into expected counts per word and topic, and Spark adds
-those up. The task functions are nested, so that executors need not import this package.
+allocation does. Every term counts: terms are hashed into slots, which bounds the model however many there are.
+In each pass, tasks turn their texts into expected counts per slot and topic, and Spark adds those up. The task
+functions are nested, so that executors need not import this package.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,53 +11,51 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.ml.common import SEED
 
 SMOOTHING = 0.1
+SLOTS = 2**18
+
+
+def slot_of(term: Column) -> Column:
+    """The slot in which a term is counted."""
+    return F.pmod(F.hash(term), F.lit(SLOTS))
 
 
 @dataclass(frozen=True)
 class TopicMixture:
-    """``counts`` has one row per word of the ``vocabulary`` and one column per topic.
+    """``counts`` has one row for each of the sorted ``slots`` in use, and one column per topic.
 
-    Texts are rows with an array of distinct ``words``.
+    Texts are rows with an array of distinct ``slots``.
     """
 
-    vocabulary: pa.Array
+    slots: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, topics: int, passes: int, vocabulary_size: int) -> "TopicMixture":
-        """Start from random variations of the overall frequencies of the commonest words."""
-        frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-        words, counts = zip(*frequencies.orderBy(F.desc("count"), "word").take(vocabulary_size))
-        shares = np.random.default_rng(SEED).dirichlet([100.0] * topics, len(words))
-        model = cls(pa.array(words), shares * np.array(counts)[:, None] + SMOOTHING)
-        for _ in range(passes):
+    def fit(cls, texts: DataFrame, topics: int, passes: int) -> "TopicMixture":
+        """Start from random variations of the overall frequencies."""
+        frequencies = texts.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+        slots, counts = map(np.array, frequencies.toArrow().sort_by("slot").columns)
+        shares = np.random.default_rng(SEED).dirichlet([100.0] * topics, len(slots))
+        model = cls(slots, shares * counts[:, None] + SMOOTHING)
+        for _ in range(passes if len(slots) else 0):
             model = model._improved(texts)
         return model
 
     def assign(self, texts: DataFrame) -> DataFrame:
-        """Replace each text's ``words`` by its likeliest ``topic``."""
+        """Replace the ``slots`` of each text that the model was fitted to by its likeliest ``topic``."""
         weigh = self._weigher()
 
         def with_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                *_, weights = weigh(batch["words"])
-                yield batch.append_column("topic", pa.array(weights.argmax(axis=0), pa.int32())).drop_columns("words")
-
-        return texts.mapInArrow(with_topic, texts.drop("words").withColumn("topic", F.lit(0)).schema)
+                *_, weights = weigh(batch["slots"])
+                yield batch.append_column("topic", pa.array(weights.argmax(axis=0), pa.int32())).drop_columns("slots")
 
-    def telling_words(self, count: int) -> list[list[str]]:
-        """For each topic, the words that are frequent in it, and more so than overall."""
-        in_topic = self.counts / self.counts.sum(axis=0)
-        overall = self.counts.sum(axis=1, keepdims=True) / self.counts.sum()
-        best = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:count]
-        return [self.vocabulary.take(words).to_pylist() for words in best.T]
+        return texts.mapInArrow(with_topic, texts.drop("slots").withColumn("topic", F.lit(0)).schema)
 
     def _improved(self, texts: DataFrame) -> "TopicMixture":
         weigh, (size, topics) = self._weigher(), self.counts.shape
@@ -65,24 +64,23 @@ class TopicMixture:
         def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros((topics, size))
             for batch in batches:
-                text, word, weights = weigh(batch["words"])
-                counts += [np.bincount(word, weight[text], size) for weight in weights]
-            yield pa.record_batch([np.arange(size), *counts], ["word", *columns])
+                text, term, weights = weigh(batch["slots"])
+                counts += [np.bincount(term, weight[text], size) for weight in weights]
+            seen = np.flatnonzero(counts.any(axis=0))
+            yield pa.record_batch([seen, *counts[:, seen]], ["term", *columns])
 
-        schema = ", ".join(["word long", *[f"{name} double" for name in columns]])
-        totals = texts.select("words").mapInArrow(expected_counts, schema).groupBy("word").sum(*columns).toArrow()
-        return TopicMixture(self.vocabulary, np.column_stack(totals.sort_by("word").columns[1:]) + SMOOTHING)
+        schema = ", ".join(["term long", *[f"{name} double" for name in columns]])
+        totals = texts.select("slots").mapInArrow(expected_counts, schema).groupBy("term").sum(*columns).toArrow()
+        return TopicMixture(self.slots, np.column_stack(totals.sort_by("term").columns[1:]) + SMOOTHING)
 
     def _weigher(self) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        vocabulary, log_chances = self.vocabulary, np.log(self.counts / self.counts.sum(axis=0)).T
+        slots, log_chances = self.slots, np.log(self.counts / self.counts.sum(axis=0)).T
 
         def weigh(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """The text and the number of each known word, and the probabilities of topics by texts."""
-            numbers = pc.index_in(texts.flatten(), vocabulary)
-            text, word = texts.value_parent_indices().filter(numbers.is_valid()), numbers.drop_null()
-            text, word = text.to_numpy(), word.to_numpy()
-            evidence = np.array([np.bincount(text, chances[word], len(texts)) for chances in log_chances])
+            """The text and the model's row of each term, and the probabilities of topics by texts."""
+            text, term = texts.value_parent_indices().to_numpy(), np.searchsorted(slots, texts.flatten())
+            evidence = np.array([np.bincount(text, chances[term], len(texts)) for chances in log_chances])
             odds = np.exp(evidence - evidence.max(axis=0))
-            return text, word, odds / odds.sum(axis=0)
+            return text, term, odds / odds.sum(axis=0)
 
         return weigh

@@ -2,22 +2,18 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import score_is_low, score_on_scale
+from tillstar.functions.measures import or_zero, score_is_low, score_on_scale
 from tillstar.functions.text import words
 from tillstar.ml.common import CUTOFF, before, foregone_probability
-from tillstar.ml.mixture import TopicMixture
-from tillstar.session import checkpoint, literal_rows, no_rows, written
+from tillstar.ml.mixture import TopicMixture, slot_of
+from tillstar.operators.joins import lookup
+from tillstar.session import checkpoint, no_rows, written
 from tillstar.sources.declared import REVIEWS
 from tillstar.sources.raw import RawTables
 
-TOPIC_VOCABULARY = 20_000
 TERMS_PER_TOPIC = 8
 _TOPIC_COLUMNS = "topic int, top_terms array<string>, review_count long, mean_score double, low_share double"
 
@@ -25,14 +21,14 @@ _TOPIC_COLUMNS = "topic int, top_terms array<string>, review_count long, mean_sc
 def review_comment_sentiment(spark: SparkSession, raw_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The probability, from its title and message alone, that a review from the cutoff on scores 1 or 2.
 
-    Naive Bayes learns from the earlier reviews in one pass. A word counts once per review, so that a long,
-    repetitive comment does not outweigh many others.
+    Naive Bayes learns from every word of the earlier reviews, and its weights stay a table that is joined. A word
+    counts once per review, so that a long, repetitive comment does not outweigh many others.
     """
     reviews = checkpoint(
         _comments(spark, raw_dir)
         .where(score_on_scale() & F.col("review_creation_date").isNotNull() & (F.col("review_comment_message") != ""))
         .withColumns({"is_low": score_is_low(), "past": before("review_creation_date", cutoff)})
-        .select(*REVIEWS.key, "words", "is_low", "past")
+        .select(*REVIEWS.key, F.array_distinct("words").alias("words"), "is_low", "past")
     )
     asked = reviews.where(~F.col("past"))
     training = reviews.where(F.col("past") & (F.array_size("words") > 0))
@@ -40,16 +36,21 @@ def review_comment_sentiment(spark: SparkSession, raw_dir: str, cutoff: date = C
     foregone = foregone_probability(training)
     if foregone is not None:
         return asked.select(*REVIEWS.key, "is_low", F.lit(foregone).alias("low_probability"))
-    classifier = Pipeline(stages=[CountVectorizer(inputCol="words", outputCol="features", binary=True), NaiveBayes()])
-    probability = vector_to_array(F.col("probability"))[1]
-    scored = classifier.fit(training).transform(asked)
-    return scored.select(*REVIEWS.key, "is_low", probability.alias("low_probability"))
+    low = F.col("is_low")
+    used = training.select(F.explode("words").alias("word"), low)
+    counts = written(used.groupBy("word").agg(F.count_if(low) + 1, F.count_if(~low) + 1).toDF("word", "low", "other"))
+    low_total, other_total = counts.agg(F.sum("low"), F.sum("other")).first()
+    weights = counts.select("word", F.log(F.col("low") / F.col("other") * (other_total / low_total)).alias("weight"))
+    prior = training.agg(F.log(F.count_if(low) / F.count_if(~low))).first()[0]
+    probability = 1 / (1 + F.exp(-prior - or_zero(F.sum("weight"))))
+    weighed = lookup(asked.withColumn("word", F.explode_outer("words")), weights, "word")
+    return weighed.groupBy(*REVIEWS.key, "is_low").agg(probability.alias("low_probability"))
 
 
 def review_comment_topics(spark: SparkSession, raw_dir: str, topics: int = 8, passes: int = 12) -> DataFrame:
     """Find the recurring topics of review comments, and show which of them go with low scores.
 
-    One row per topic: its most telling words, the reviews about it, and their ratings on the scale.
+    One row per topic found: its most telling words, the reviews about it, and their ratings on the scale.
     """
     reviews = written(
         _comments(spark, raw_dir)
@@ -59,18 +60,30 @@ def review_comment_topics(spark: SparkSession, raw_dir: str, topics: int = 8, pa
     )
     if reviews.isEmpty():
         return no_rows(spark, _TOPIC_COLUMNS)
-    model = TopicMixture.fit(reviews, topics, passes, TOPIC_VOCABULARY)
-    figures = (
-        model.assign(reviews)
+    texts = reviews.withColumn("slots", F.array_distinct(F.transform("words", slot_of)))
+    assigned = written(TopicMixture.fit(texts, topics, passes).assign(texts))
+    figures = assigned.groupBy("topic").agg(
+        F.count("*").alias("review_count"),
+        F.avg("review_score").alias("mean_score"),
+        F.avg(score_is_low().cast("int")).alias("low_share"),
+    )
+    return _telling_words(assigned).join(figures, "topic")
+
+
+def _telling_words(assigned: DataFrame) -> DataFrame:
+    """For each topic, the words that are frequent in it, and more so than overall."""
+    sizes = dict(assigned.groupBy("topic").agg(F.sum(F.array_size("words"))).collect())
+    size = F.lit([sizes.get(topic, 0) for topic in range(max(sizes) + 1)])[F.col("topic")]
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    in_topic, overall = F.col("count") / size, F.sum("count").over(Window.partitionBy("word")) / sum(sizes.values())
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("telling"), "word"))
+    return (
+        counts.withColumn("telling", in_topic * F.log(in_topic / overall))
+        .withColumn("place", place)
+        .where(F.col("place") <= TERMS_PER_TOPIC)
         .groupBy("topic")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.avg("review_score").alias("mean_score"),
-            F.avg(score_is_low().cast("int")).alias("low_share"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_terms"))
     )
-    named = literal_rows(spark, enumerate(model.telling_words(TERMS_PER_TOPIC)), "topic int, top_terms array<string>")
-    return named.join(figures, "topic", "left").fillna({"review_count": 0})
 
 
 def _comments(spark: SparkSession, raw_dir: str) -> DataFrame:
