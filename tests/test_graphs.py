@@ -89,6 +89,8 @@ def test_setting_wide_baskets_aside_changes_no_result(spark, wide):
     weights = Counter((f"i{a}", f"i{b}") for items in contents for a, b in permutations(items, 2))
     baskets = Baskets(literal_rows(spark, members, "basket string, item string"), wide)
     assert_same(baskets.repeated_pairs(), [(a, b, count) for (a, b), count in weights.items() if a < b and count > 1])
+    items, repeated = {item for _, item in members}, [pair for pair, count in weights.items() if count > 1]
+    assert sorted(flood_fill(items, baskets.repeated_links().collect())) == sorted(flood_fill(items, repeated))
     assert_same(baskets.neighbour_counts(), Counter(item for item, _ in weights).items())
     assert_same(baskets.page_rank(2, 0.85), plain_page_rank(weights, 2).items())
 
@@ -101,6 +103,16 @@ def test_a_huge_basket_costs_no_pairs(spark):
     assert_same(baskets.neighbour_counts().groupBy("neighbour_count").count(), [(size - 1, size)])
 
 
+def test_two_huge_baskets_of_the_same_items_cost_no_pairs(spark):
+    size = 100_000
+    members = spark.range(size).selectExpr("explode(array(-1, -2, id DIV 2)) basket", "id item")
+    baskets = Baskets(members.union(spark.range(size, size + 5).selectExpr("-1", "id")))
+    assert_same(baskets.neighbour_counts().groupBy("neighbour_count").count(), [(size + 4, size + 5)])
+    links = baskets.repeated_links()
+    assert links.count() <= 2 * size
+    assert_same(connected_components(spark.range(size + 5), links).groupBy("size").count(), [(size, size), (1, 5)])
+
+
 def test_components_join_long_chains_and_hubs_across_partitions(spark):
     chance = random.Random(5)
     nodes = [f"n{number:04d}" for number in range(1500)]

@@ -31,7 +31,7 @@ def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
 def product_families(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Group the sold products into families, connected by chains of pairs that share at least two orders."""
     members = _basket_members(spark, raw_dir)
-    links = Baskets(members).repeated_pairs().select("item", "partner")
+    links = Baskets(members).repeated_links()
     return connected_components(members.select("item").distinct(), links).toDF("product_id", "family_id", "family_size")
 
 

@@ -4,13 +4,19 @@ Every item whose widest basket is wide sets that basket aside. Partners are list
 baskets; what the set-aside basket contributes is then looked up or counted. This is the prefix filter of
 set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). The widest basket of all thus yields no pairs,
 and any other wide basket is cut into tiles of bounded size, which spread over tasks.
+
+Where the result has one row per item, even those tiles are mostly avoided. Items in the same wide baskets are
+twins there, so one of them stands for all.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.keys import fingerprint
 from tillstar.functions.measures import or_zero
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, union_all
 from tillstar.session import checkpoint, written
 
 WIDE_BASKET = 64
@@ -56,18 +62,21 @@ class Baskets:
             .where(F.col("baskets") > 1)
         )
 
+    def repeated_links(self) -> DataFrame:
+        """Some of the :meth:`repeated_pairs`, as ``item`` and ``partner``, that connect the same items as all do."""
+        narrow = self._narrow_pairs().where((F.col("count") > 1) | F.col("share_wide"))
+        twins = self._twins.where(F.col("wide_baskets") > 1).withColumnRenamed("twin", "partner")
+        standing = Baskets(self._standing.select("basket", "item"), self._wide).repeated_pairs()
+        return union_all(links.select("item", "partner") for links in (narrow, twins, standing))
+
     def neighbour_counts(self) -> DataFrame:
         """For each ``item`` that shares a basket, the ``neighbour_count`` of distinct items it shares one with."""
-        partners = (
-            self._tiled_pairs(self._listed, self._shared)
-            .where(F.col("item") != F.col("partner"))
-            .select("item", "partner", F.col("aside.basket").alias("basket"))
-            .distinct()
-        )
-        holdings = self._in_wide.select("basket", F.col("item").alias("partner"))
-        outside = lookup(partners, holdings, ["basket", "partner"], "left_anti").select("item", F.lit(1).alias("count"))
-        inside = self._asides.select("item", F.col("aside.size") - 1)
-        return outside.union(inside).groupBy("item").agg(F.sum("count").alias("neighbour_count"))
+        weights = self._twins.where(F.col("item") == F.col("twin")).select("item", F.col("twins").alias("weight"))
+        met = Baskets(self._standing.select("basket", "item"), self._wide)._neighbour_weights(weights)
+        wide = lookup(self._twins, met.withColumnRenamed("item", "twin"), "twin")
+        counts = wide.select("item", (F.col("twins") - 1 + or_zero("weight")).alias("count"))
+        narrow = self._narrow_pairs().where(~F.col("share_wide")).select("item", F.lit(1))
+        return counts.union(narrow).groupBy("item").agg(F.sum("count").alias("neighbour_count"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """The ``score`` of each ``item`` that shares a basket, where links weigh as many baskets as they share.
@@ -99,6 +108,54 @@ class Baskets:
                 scores = written(scores)
         return items.join(scores, "node").select("item", "score")
 
+    @cached_property
+    def _twins(self) -> DataFrame:
+        """Each ``item`` in ``wide_baskets`` of them, with the number of its ``twins`` and the first, its ``twin``."""
+        digest = [F.bit_xor(fingerprint("basket")[half]).alias(half) for half in ("high", "low")]
+        items = self._in_wide.groupBy("item").agg(F.count("*").alias("wide_baskets"), *digest)
+        kinds = items.groupBy("high", "low").agg(F.min("item").alias("twin"), F.count("*").alias("twins"))
+        return written(lookup(items, kinds, ["high", "low"]).drop("high", "low"))
+
+    @cached_property
+    def _standing(self) -> DataFrame:
+        """The wide baskets with only the first of each set of twins."""
+        return written(lookup(self._in_wide, self._twins.where(F.col("item") == F.col("twin")), "item", "left_semi"))
+
+    def _narrow_pairs(self) -> DataFrame:
+        """Each ``item`` and ``partner`` with their ``count`` of narrow baskets, and whether they ``share_wide`` ones."""
+        members = lookup(self._shared.where(F.col("size") <= self._wide), self._twins, "item")
+        kind = F.when(F.col("twin").isNotNull(), F.struct("wide_baskets", "twin"))
+        items = members.select("basket", "item", kind.alias("kind"))
+        # The twin in fewer wide baskets has them looked up for the other.
+        kinds = F.sort_array(F.array("kind", "partner_kind"))
+        pairs = written(
+            items.join(items.toDF("basket", "partner", "partner_kind"), "basket")
+            .where(F.col("item") != F.col("partner"))
+            .groupBy("item", "partner", kinds[0]["twin"].alias("rarer"), kinds[1]["twin"].alias("commoner"))
+            .count()
+        )
+        asked, holdings = pairs.select("rarer", "commoner").dropna().distinct(), self._standing.select("basket", "item")
+        baskets = lookup(asked, holdings.toDF("basket", "rarer"), "rarer", "inner")
+        both = lookup(baskets, holdings.toDF("basket", "commoner"), ["basket", "commoner"], "left_semi")
+        sharing = both.select("rarer", "commoner", F.lit(True).alias("share_wide")).distinct()
+        return lookup(pairs, sharing, ["rarer", "commoner"]).fillna({"share_wide": False})
+
+    def _neighbour_weights(self, weights: DataFrame) -> DataFrame:
+        """For each ``item`` that shares a basket, the total ``weight`` of the distinct items it shares one with."""
+        partners = (
+            self._tiled_pairs(self._listed, self._shared)
+            .where(F.col("item") != F.col("partner"))
+            .select("item", "partner", F.col("aside.basket").alias("basket"))
+            .distinct()
+        )
+        holdings = self._in_wide.select("basket", F.col("item").alias("partner"))
+        partner_weights = weights.withColumnRenamed("item", "partner")
+        outside = lookup(lookup(partners, holdings, ["basket", "partner"], "left_anti"), partner_weights, "partner")
+        totals = lookup(holdings, partner_weights, "partner").groupBy("basket").agg(F.sum("weight").alias("total"))
+        inside = lookup(self._asides.select("item", "aside.basket"), totals, "basket").join(weights, "item")
+        parts = outside.select("item", "weight").union(inside.select("item", F.col("total") - F.col("weight")))
+        return parts.groupBy("item").agg(F.sum("weight").alias("weight"))
+
     def _tiled_pairs(self, items: DataFrame, partners: DataFrame) -> DataFrame:
         """Join on basket and tile. A tile holds about ``wide`` items and as many partners.
 
