@@ -88,3 +88,8 @@ def test_salting_changes_no_result(spark, odd_shop, monkeypatch, name):
     monkeypatch.setattr(skew, "HOT_ROWS", 2)
     with settings(spark, NO_BROADCAST):
         assert_same(jobs()[name](spark, odd_shop), stated(name, odd_shop))
+
+
+def test_a_key_with_a_thousandth_of_the_rows_is_found_in_each_of_forty_exports(spark):
+    rows = spark.range(30_000_000).selectExpr("if(id % 25 = 0, -1, id) AS k", "id DIV 750000 AS export")
+    assert set(hot_keys(rows, "k", within=["export"]).values) == {(-1, export) for export in range(40)}

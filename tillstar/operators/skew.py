@@ -7,36 +7,36 @@ therefore look for hot keys first. The search steers only how work is divided, n
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on. With 1,000 tracked values, every key above 0.4% of the rows is noticed.
+# A key is hot from this many rows on, whatever its share. The sample expects to see such a key fifty times.
 HOT_ROWS = 20_000
-TRACKED_VALUES = 1000
-MOST_HOT_KEYS = 32
+_EXPECTED_SIGHTINGS, _NEEDED_SHARE = 50, 0.6
+# Bounds what is collected. A key beyond the hottest of this many has less than 0.025% of the rows.
+MOST_HOT_KEYS = 4096
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A few combinations of values of ``columns``. False if there is none."""
+    """Some combinations of values of ``columns``, and the hash of each. False if there is none."""
 
     columns: tuple[str, ...] = ()
     values: tuple[tuple, ...] = ()
+    hashes: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.values)
 
     def without_nulls(self) -> "HotKeys":
         """The keys that can match in a join."""
-        return HotKeys(self.columns, tuple(key for key in self.values if None not in key))
+        complete = [(key, hashed) for key, hashed in zip(self.values, self.hashes) if None not in key]
+        return HotKeys(self.columns, *zip(*complete))
 
     def contain_row(self) -> Column:
         """Whether a row has one of the keys, nulls equalling nulls. Never null."""
-        matches = [reduce(and_, map(Column.eqNullSafe, map(F.col, self.columns), key)) for key in self.values]
-        return reduce(or_, matches, F.lit(False))
+        return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
 
     def salt(self, spark: SparkSession) -> Column:
         """Keeps hot rows as spread out as they were read. Unlike a random salt, it is the same in a retried task."""
@@ -51,20 +51,15 @@ NO_HOT_KEYS = HotKeys()
 
 
 def hot_keys(rows: DataFrame, column: str, within: Sequence[str] = ()) -> HotKeys:
-    """The commonest values of ``column``, in one scan that shuffles only a small sketch per task and group.
+    """The commonest values of ``column``, counted in a sample of one row in 400.
 
-    ``within`` names columns with few values, such as the export date, which become part of the key.
+    ``within`` names further columns, such as the export date, which become part of the key.
     """
-    commonest = F.call_function("approx_top_k", F.col(column), F.lit(MOST_HOT_KEYS), F.lit(TRACKED_VALUES))
-    found = (
-        rows.groupBy(*within)
-        .agg(commonest.alias("commonest"))
-        .select(*within, F.inline("commonest"))
-        .where(F.col("count") >= HOT_ROWS)
-        .orderBy(F.desc("count"))
-        .select("item", *within)
-    )
-    return HotKeys((column, *within), tuple(map(tuple, found.take(MOST_HOT_KEYS))))
+    columns, fraction = (column, *within), min(_EXPECTED_SIGHTINGS / HOT_ROWS, 1.0)
+    counted = rows.select(*columns).sample(fraction, seed=0).groupBy(*columns).count()
+    hot = counted.where(F.col("count") >= HOT_ROWS * fraction * _NEEDED_SHARE).orderBy(F.desc("count"))
+    found = hot.select(*columns, F.xxhash64(*columns)).take(MOST_HOT_KEYS)
+    return HotKeys(columns, tuple(row[:-1] for row in found), tuple(row[-1] for row in found))
 
 
 def _salt_count(spark: SparkSession) -> int:

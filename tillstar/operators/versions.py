@@ -39,14 +39,15 @@ def mark_unseen(rows: DataFrame, key: str, loaded: DataFrame | None, day: str |
     """Add ``unseen``: whether the row's non-null key is neither in ``loaded`` nor came on an earlier ``day``.
 
     This equals loading the days one by one, each with an anti-join against all before it, but takes one
-    pass. A first load without ``hot`` keys needs only a window. Otherwise copies collapse before the keys
-    are shuffled, and only the keys that really came again are joined back to ``rows``, salted if hot.
+    pass. Copies collapse before the keys are shuffled, and only the keys that really came before are joined back
+    to ``rows``. That join is salted if keys are known to be ``hot``, and adaptive execution can split any other.
     """
     if loaded is None and day is None:
         return rows.withColumn(UNSEEN, F.lit(True))
-    if loaded is None and not hot:
-        return rows.withColumn(UNSEEN, F.col(day) == F.min(day).over(Window.partitionBy(key)))
-    arrival = F.unix_date(day) if day else F.lit(0)
+    if day is None:
+        seen = loaded.select(key).distinct().withColumn(UNSEEN, F.lit(False))
+        return lookup(rows, seen, key, hot=hot).withColumn(UNSEEN, F.isnull(UNSEEN))
+    arrival = F.unix_date(day)
     sightings = rows.select(key, arrival.alias("arrival"))
     if loaded is not None:
         sightings = sightings.union(loaded.select(key, F.lit(_BEFORE_ANY_DAY)))
