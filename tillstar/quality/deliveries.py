@@ -44,7 +44,8 @@ def dq_export_volume(spark: SparkSession, raw_dir: str, factor: float = 4.0) ->
     """Spot truncated, missing and bloated exports by the new keys that each table brings per day covered.
 
     Exports come at uneven intervals and resend old rows, so their plain sizes say little. A table fails in an
-    export that gives it no new key, or ``factor`` times more or fewer per day than the export before did.
+    export that gives it no new key, or ``factor`` times more or fewer per day than the median of the other
+    exports. Where there is nothing to compare, as in the first export, it is ``unchecked``.
     """
     raw = RawTables.open(spark, raw_dir)
     debuts = checkpoint(
@@ -62,11 +63,17 @@ def dq_export_volume(spark: SparkSession, raw_dir: str, factor: float = 4.0) ->
     expected = exports.withColumn("source_table", F.explode(F.lit([source.raw_name for source in DATED_SOURCES])))
     by_export = Window.partitionBy("source_table").orderBy(EXPORT_DATE)
     new_keys, per_day, change = F.col("new_keys"), F.col("new_keys_per_day"), F.col("change")
+    rates = F.collect_list(F.when(per_day > 0, F.struct(per_day.alias("rate"), EXPORT_DATE)))
+    others = F.filter(F.sort_array("rates"), lambda other: other[EXPORT_DATE] != F.col(EXPORT_DATE))["rate"]
+    median = sum(F.get(others, F.shiftright(F.array_size(others) - step, 1)) for step in (0, 1)) / 2
+    failed = (new_keys == 0) | ~change.between(1 / factor, factor)
     return (
         expected.join(debuts, ["source_table", EXPORT_DATE], "left")
         .select("source_table", EXPORT_DATE, or_zero("count").alias("new_keys"))
         .withColumn("days_covered", F.datediff(EXPORT_DATE, F.lag(EXPORT_DATE).over(by_export)))
         .withColumn("new_keys_per_day", ratio(new_keys, F.col("days_covered")))
-        .withColumn("change", ratio(per_day, F.lag(per_day).over(by_export)))
-        .withColumn("status", pass_or_fail((new_keys == 0) | ~change.between(1 / factor, factor)))
+        .withColumn("rates", rates.over(Window.partitionBy("source_table")))
+        .withColumn("change", ratio(per_day, median))
+        .withColumn("status", F.when(failed.isNull(), "unchecked").otherwise(pass_or_fail(failed)))
+        .drop("rates")
     )

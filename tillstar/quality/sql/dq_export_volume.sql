@@ -16,9 +16,15 @@ WITH sightings (source_table, export_date, first_export) AS (
                AS days_covered
     FROM expected LEFT JOIN sightings USING (source_table, export_date)
     GROUP BY source_table, export_date
+), rates AS (
+    SELECT *, new_keys / days_covered AS new_keys_per_day FROM volumes
 ), changes AS (
-    SELECT *, new_keys_per_day / nullif(lag(new_keys_per_day) OVER (PARTITION BY source_table ORDER BY export_date), 0)
-                  AS change
-    FROM (SELECT *, new_keys / days_covered AS new_keys_per_day FROM volumes)
+    SELECT *, new_keys_per_day / (
+        SELECT median(other.new_keys_per_day) FROM rates other
+        WHERE other.source_table = own.source_table AND other.export_date <> own.export_date AND other.new_keys > 0
+    ) AS change
+    FROM rates own
 )
-SELECT *, if(new_keys = 0 OR change NOT BETWEEN 0.25 AND 4, 'fail', 'pass') AS status FROM changes
+SELECT *, CASE WHEN new_keys = 0 OR change NOT BETWEEN 0.25 AND 4 THEN 'fail'
+               WHEN change IS NULL THEN 'unchecked' ELSE 'pass' END AS status
+FROM changes

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.times import month_of
 from tillstar.marts.grains import BUYER, PURCHASED_AT, buyer_purchases
 from tillstar.operators.bloom import bloom_filter, with_maybe_seen, words_for
+from tillstar.operators.joins import lookup
 from tillstar.sources.declared import EXPORT_DATE, LINES, ORDERS
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema
@@ -45,20 +46,20 @@ def trailing_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each seller's exact price range, and its median, 90th and 99th percentile to within 0.1% of its lines."""
-    quantiles = F.percentile_approx("price", list(PRICE_QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        RawTables.open(spark, raw_dir)
-        .current(LINES, "seller_id", "price")
-        .dropna()
-        .groupBy("seller_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            *[quantiles[number].alias(name) for number, name in enumerate(PRICE_QUANTILES)],
-        )
-    )
+    """Each seller's exact price range, and its median, 90th and 99th percentile to within 0.1% of its lines.
+
+    The sketch holds doubles, so each estimate is taken back to the seller's own price that it stands for.
+    """
+    lines = RawTables.open(spark, raw_dir).current(LINES, "seller_id", "price").select("seller_id", "price").dropna()
+    rounded = F.col("price").cast("double")
+    estimates = F.percentile_approx(rounded, list(PRICE_QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates")
+    quantiles = [
+        F.min(F.when(rounded == F.col("estimates")[number], F.col("price"))).alias(name)
+        for number, name in enumerate(PRICE_QUANTILES)
+    ]
+    figures = [F.count("*").alias("line_count"), F.min("price").alias("min_price"), F.max("price").alias("max_price")]
+    estimated = lookup(lines, lines.groupBy("seller_id").agg(estimates), "seller_id")
+    return estimated.groupBy("seller_id").agg(*figures, *quantiles)
 
 
 def approx_heavy_hitters(spark: SparkSession, raw_dir: str) -> DataFrame:
