@@ -10,6 +10,8 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
+from tillstar.sources.declared import SOURCES
+
 _LINE_HEADER = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value"
 _REVIEW_HEADER = "review_id,order_id,review_score,review_comment_title,review_comment_message"
 
@@ -65,19 +67,25 @@ ODD_FILES = {
     "raw/orders.CSV": "order_id\nignored\n",
     "raw/orders.csv.tmp": "order_id\nignored\n",
     "archive/raw/orders.csv": "order_id\nignored\n",
-}
-# Cases that only a packed landing area can tell apart.
-PACKED_ONLY_FILES = {
     "raw/aborted/orders.csv": "",
     "raw/blank/orders.csv": "﻿\r\n\n",
     "raw/nothing.csv": "",
     "raw/.csv": 'a\n1\n""\n \n',
     "raw/crlf/order_reviews.csv": f'{_REVIEW_HEADER}\r\nr5,o3,1,,"a\r\nb"\r\nr6,o3,1,,mixed ends\n',
+    "raw/crlf header/order_reviews.csv": "review_id,review_score\r\nr7,1\nr8,2\nr9,3\n",
+    "raw/crlf records/order_reviews.csv": "review_id,review_score\nr10,1\r\nreview_id,review_score\nr11,2\r\n",
+    "raw/[spaces]/order_reviews.csv": 'review_id,review_score\n   \n"r\r12",1\n5" nail,2\nreview_id,review_score\n',
+    "raw/_late/order_reviews.csv": "review_id\nr13\n",
+    "raw/day=1/.retry/orders.csv": "order_id\no9\n",
+    "raw/_notes.csv": '\n"two\nlines",B\n1,2\n',
+}
+CLEAN_FILES = {f"raw/{source.name}.csv": f"{source.key[0]}\nid\n" for source in SOURCES} | {
+    "raw/customers.csv": "customer_id,customer_unique_id\nc1,u1\n"
 }
 
 
-def landed_files(folder: str) -> dict[str, str]:
-    table = pq.read_table(f"{folder}/landing_files.parquet")
+def landed_files(folder: str, name: str = "landing_files") -> dict[str, str]:
+    table = pq.read_table(f"{folder}/{name}.parquet")
     return dict(zip(table["path"].to_pylist(), table["content"].to_pylist()))
 
 

@@ -1,10 +1,11 @@
+import random
 from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
-from tests.plain_csv import ODD_FILES, PACKED_ONLY_FILES, landed_files, parse, source_files, typed, typed_table
-from tests.support import assert_same, data_set, rows_of, stated, write_loose, write_packed
+from tests.plain_csv import CLEAN_FILES, ODD_FILES, landed_files, parse, source_files, typed, typed_table
+from tests.support import assert_same, data_set, rows_of, settings, stated, write_loose, write_packed
 from tillstar.ingest.audits import csv_duplicate_files, csv_header_drift
 from tillstar.ingest.exports import raw_export_archive, replay_exports
 from tillstar.ingest.inference import csv_inferred_types
@@ -16,19 +17,17 @@ from tillstar.sources.declared import LANDED_SOURCES, LINES, ORDERS, REVIEWS
 from tillstar.sources.landing import NoSourceFiles, open_landing
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema, Storage
+from tillstar.warehouse.materialize import dim_orders
 
 TYPE_NAMES = ("int", "bigint", "double", "date", "timestamp", "boolean", "string")
 
 
-@pytest.fixture(scope="module", params=["sample", "odd packed", "odd folder"])
+@pytest.fixture(scope="module", params=["sample packed", "sample folder", "odd packed", "odd folder"])
 def landing(request, tmp_path_factory) -> tuple[str, dict[str, str]]:
     """A landing area's location and its files."""
-    if request.param == "sample":
-        return data_set("sf0.01"), landed_files(data_set("sf0.01"))
-    if request.param == "odd packed":
-        files = ODD_FILES | PACKED_ONLY_FILES
-        return write_packed(tmp_path_factory.mktemp("packed"), files), files
-    return write_loose(tmp_path_factory.mktemp("loose") / "landing area", ODD_FILES), ODD_FILES
+    files = landed_files(data_set("sf0.01")) if request.param.startswith("sample") else ODD_FILES
+    write = write_packed if request.param.endswith("packed") else write_loose
+    return write(tmp_path_factory.mktemp("landing") / "landing area", files), files
 
 
 def test_raw_load_writes_every_record_with_declared_types(spark, landing, tmp_path):
@@ -175,23 +174,47 @@ def test_undeclared_tables_get_types_that_fit_all_their_files(spark, tmp_path):
     assert_same(target.table("raw_customers").read().select("customer_zip_code_prefix"), [(1310,), (None,)])
 
 
-def test_copies_need_the_same_table_and_the_same_bytes(spark, tmp_path):
-    files = {f"raw/{folder}/orders.csv": "order_id\n" for folder in "cab"}
-    files |= {"raw/d/orders.csv": "order_id\r\n", "raw/sellers.csv": "order_id\n", "raw/e/x.csv": "", "raw/f/x.csv": ""}
-    copies = csv_duplicate_files(spark, write_packed(tmp_path, files))
-    assert_same(copies, [(f"raw/{folder}/orders.csv", "ORDERS", "raw/a/orders.csv", 9, 3) for folder in "bc"])
+@pytest.mark.parametrize("write", [write_packed, write_loose])
+def test_copies_need_the_same_table_and_the_same_bytes(spark, tmp_path, write):
+    lines = [f"{number}\n" for number in range(1000, 4000)]
+    content, swapped = "".join(lines), "".join([*lines[:-2], lines[-1], lines[-2]])
+    files = {f"raw/{folder}/orders.csv": content for folder in "abc"}
+    files |= {"raw/d/orders.csv": swapped, "raw/sellers.csv": content, "raw/e/x.csv": "", "raw/f/x.csv": ""}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        copies = csv_duplicate_files(spark, write(tmp_path, files | {"raw/g/orders.csv": content[:-1]}))
+    assert_same(copies, [(f"raw/{folder}/orders.csv", "ORDERS", "raw/a/orders.csv", 15_000, 3) for folder in "bc"])
+
+
+def test_a_file_is_read_alike_wherever_it_is_split(spark, tmp_path):
+    # Made-up records, full of what could be mistaken for the end of a value or of a record.
+    chance = random.Random(4)
+    values = ["", "plain", '5" nail', '"a,b"', '"\n"', '"a\r\n\n""b"",\n""c"', '""', '"\n,"', '"' + "x\n" * 300 + '"']
+    ends = chance.choices(["\n", "\r\n\n"], k=400)
+    records = [",".join(chance.choices(values, [9] * 8 + [1], k=3)) + end for end in ends]
+    files = {"raw/order_reviews.csv": "\n" * 600 + "a,b,c\n" + "".join(records)}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "250"}):
+        found = open_landing(spark, write_loose(tmp_path, files)).records().select("fields")
+        assert_same(found, zip(next(source_files(files))[3]))
 
 
 def test_archived_exports_form_the_history_that_reports_read(spark, tmp_path):
     history = str(tmp_path / "history")
 
-    def archive(export: str, orders: str):
-        files = ODD_FILES | {"raw/orders.csv": f"order_id,order_status\n{orders}"}
-        return raw_export_archive(spark, write_packed(tmp_path / f"{export}-{len(orders)}", files), history, export)
+    def archive(export: str, orders: str, replace: bool = False):
+        files = CLEAN_FILES | {"raw/orders.csv": f"order_id,order_status\n{orders}"}
+        return raw_export_archive(spark, write_packed(tmp_path / orders.strip()[-7:], files), history, export, replace)
+
+    def stored_orders() -> list[tuple]:
+        return rows_of(dim_orders(spark, history, str(tmp_path / "star")).select("order_id", "order_status"))
 
     archive("2023-01-01", "o1,created\no2,created\n")
-    archive("2023-02-01", "o1,wrong\n")
-    report = archive("2023-02-01", "o1,shipped\n")
+    for _ in range(2):
+        archive("2023-02-01", "o1,wrong\n")
+    with pytest.raises(FileExistsError, match="2023-02-01"):
+        archive("2023-02-01", "o1,shipped\n")
+    assert stored_orders() == [("o1", "created"), ("o1", "wrong"), ("o2", "created")]
+    report = archive("2023-02-01", "o1,shipped\n", replace=True)
+    assert ("o1", "shipped") in stored_orders()
     assert ("raw_orders", date(2023, 2, 1), 1) in rows_of(report)
     raw = RawTables.open(spark, history)
     assert raw[ORDERS].count() == 3

@@ -10,10 +10,12 @@ from tests.support import assert_same, data_set, settings, write_loose
 from tillstar.jobs import jobs
 from tillstar.operators.joins import lookup
 from tillstar.operators.versions import unseen_rows
+from tillstar.session import written
 from tillstar.sources.declared import LINES, ORDERS
 from tillstar.sources.landing import open_landing
 from tillstar.sources.raw import RawTables
-from tillstar.warehouse.models import DIM_PRODUCTS
+from tillstar.sources.tables import Schema
+from tillstar.warehouse.models import DIM_PRODUCTS, FACT_ORDER_ITEMS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -64,14 +66,28 @@ def test_loading_one_table_does_not_scan_the_files_of_others(spark, plan_of):
     assert re.search(r"PartitionFilters: .*ORDERS", plan)
 
 
-@pytest.mark.parametrize("comment, tasks", [('"a, ""b"""', range(8, 30)), ('"a\nb"', [1])])
-def test_a_large_file_is_split_unless_records_span_lines(spark, tmp_path, comment, tasks):
+@pytest.mark.parametrize("comment", ['"a, ""b"""', '5" nail', '"a\nb"'])
+def test_a_large_file_is_split_whatever_its_quotes(spark, tmp_path, plan_of, comment):
     content = "review_id,review_comment_message\n" + "".join(f"{number},{comment}\n" for number in range(9000))
     location = write_loose(tmp_path, {"raw/order_reviews.csv": content, "raw/other.csv": content * 5})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, small_tasks):
         records = open_landing(spark, location).records(["ORDER_REVIEWS"])
         assert_same(records.select(F.col("fields")[0].cast("int")), zip(range(9000)))
-        assert records.rdd.getNumPartitions() in tasks
+        assert records.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
+        assert ("Exchange" in plan_of(records)) == (comment != '"a, ""b"""')
+
+
+def test_a_load_into_a_large_table_joins_and_hashes_its_lines_once(spark, raw, plan_of, monkeypatch, tmp_path):
+    table = Schema(spark, str(tmp_path)).table("fact")
+    table.replace(FACT_ORDER_ITEMS.derive(raw).limit(5))
+    plans = []
+    monkeypatch.setattr("tillstar.sources.tables.LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr("tillstar.warehouse.models.written", lambda rows: plans.append(plan_of(rows)) or written(rows))
+    with settings(spark, NO_BROADCAST):
+        plans.append(plan_of(FACT_ORDER_ITEMS.offered(raw, table, one_export=True)))
+    for once in ("md5(", "raw_orders.parquet]", "raw_order_items.parquet]"):
+        assert [plan.count(once) for plan in plans] == [1, 0]
 
 
 @pytest.mark.parametrize(

@@ -10,14 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.plain_csv import ODD_FILES, PACKED_ONLY_FILES, landed_files, typed_table
-from tests.support import assert_same, data_set, packed_files, raw_rows, stated, write_loose
+from tests.plain_csv import CLEAN_FILES, ODD_FILES, landed_files, typed_table
+from tests.support import assert_same, data_set, packed_files, raw_rows, stated, write_loose, write_packed
+from tillstar.ingest.exports import raw_export_archive
 from tillstar.jobs import jobs
 from tillstar.sources.declared import DATED_SOURCES, ORDERS
 from tillstar.sources.tables import Schema
 from tillstar.streaming import ledger
-from tillstar.streaming.loads import stream_csv_ingest
-from tillstar.streaming.orders import stream_purchase_sessions
+from tillstar.streaming.loads import stream_csv_ingest, stream_fact_payments
+from tillstar.streaming.orders import stream_order_state, stream_purchase_sessions
 from tillstar.streaming.runner import STATE_SETTINGS, Pace
 
 # Each job with the table that it publishes last.
@@ -68,7 +69,7 @@ def test_any_order_with_crashes_before_and_after_publishing(spark, odd_shop, tmp
 
 
 def test_csv_files_are_ingested_once_across_restarts(spark, tmp_path):
-    files = landed_files(data_set("sf0.01")) | ODD_FILES | PACKED_ONLY_FILES
+    files = landed_files(data_set("sf0.01")) | ODD_FILES
     for number in (0, 1, 2, 2):
         deliver(tmp_path / "inbox", "landing_files", number, shuffled_third(packed_files(files), number))
         orders = stream_csv_ingest(spark, str(tmp_path / "inbox"), str(tmp_path / "raw"))
@@ -93,3 +94,21 @@ def test_a_late_purchase_unites_sessions_and_compaction_drops_the_withdrawn(spar
         counts.append([row.purchase_count for row in sessions.collect()])
     assert counts == [[1], [1, 1], [3]]
     assert Schema(spark, str(tmp_path / "target")).table("purchase_sessions").read().count() == 1
+
+
+def test_a_stream_follows_the_archived_history(spark, tmp_path):
+    history, target = str(tmp_path / "history"), str(tmp_path / "target")
+    for export, orders in {"2023-01-01": "a\nb", "2023-02-01": "b\nc"}.items():
+        files = CLEAN_FILES | {"raw/order_payments.csv": f"order_id\n{orders}"}
+        raw_export_archive(spark, write_packed(tmp_path / export, files), history, export)
+        payments = stream_fact_payments(spark, history, target)
+    assert_same(payments.select("order_id"), zip("abc"))
+
+
+def test_a_resent_row_is_remembered_once(spark, tmp_path):
+    order = {"order_id": "o", "order_status": "created", "export_date": "2023-01-01"}
+    for number in range(3):
+        deliver(tmp_path / "inbox", ORDERS.raw_name, number, raw_rows(ORDERS, [order] * 2))
+    counts = stream_order_state(spark, str(tmp_path / "inbox"), str(tmp_path / "target"), FILE_BY_FILE)
+    assert_same(counts, [(None, "created", 1)])
+    assert Schema(spark, str(tmp_path / "target")).table("order_states").read().count() == 1

@@ -27,6 +27,17 @@ def test_replace_and_append_last_beyond_the_object(spark, schema):
     assert len(table.unused_folders()) == 1
 
 
+def test_many_appends_keep_few_folders_and_leave_the_large_one(spark, schema, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.tables.MOST_APPENDED_FOLDERS", 4)
+    table = schema.table("t")
+    table.append(spark.range(10, 10_000))
+    large = table.content.folders[0]
+    for number in range(10):
+        table.append(spark.range(number, number + 1))
+        assert len(table.content.folders) <= 4 and large in table.content.folders
+    assert_same(table.read(), spark.range(10_000))
+
+
 def test_staged_rows_are_invisible_until_published(spark, schema):
     table = schema.table("t")
     batch = table.stage(spark.range(3))

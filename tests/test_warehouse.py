@@ -1,18 +1,22 @@
 import hashlib
+import zlib
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.odd_shop import EXPORTS, odd_tables
-from tests.plain_csv import ODD_FILES, landed_files, typed_table
+from tests.plain_csv import CLEAN_FILES, ODD_FILES, landed_files, typed_table
 from tests.support import assert_same, data_set, rows_of, stated, write_loose, write_packed, write_raw
 from tillstar.cli import main
 from tillstar.functions.keys import NULL_MARKER, surrogate_key
 from tillstar.history.daily_sales import daily_sales_refresh
+from tillstar.history.orders import orders_upsert
 from tillstar.jobs import jobs
+from tillstar.operators.checks import NOT_NULL, UNIQUE, Check
 from tillstar.plans.build import RunFailed, load_history, verify_output_tables, warehouse_build
-from tillstar.plans.end_to_end import warehouse_end_to_end
+from tillstar.plans.end_to_end import warehouse_end_to_end, warehouse_publish
 from tillstar.quality.gate import dq_audit_before_publish
 from tillstar.quality.reconciliation import warehouse_reconciliation
 from tillstar.sources.declared import SOURCES
@@ -21,10 +25,7 @@ from tillstar.sources.tables import Schema
 from tillstar.warehouse.maintenance import late_order_repair, line_table_compaction
 from tillstar.warehouse.materialize import fact_order_items
 from tillstar.warehouse.models import MODELS, select_models
-
-CLEAN_FILES = {f"raw/{source.name}.csv": f"{source.key[0]}\nid\n" for source in SOURCES} | {
-    "raw/customers.csv": "customer_id,customer_unique_id\nc1,u1\n"
-}
+from tillstar.warehouse.rollback import export_rollback
 
 
 def shop_with_exports(folder: Path, exports: list[str]) -> str:
@@ -45,6 +46,14 @@ def as_one_export(folder: Path, files: dict[str, str]) -> str:
     return write_raw(folder, **tables)
 
 
+def fails(check: Check, columns: dict[str, tuple]) -> bool:
+    values = list(zip(*[columns[name] for name in check.columns]))
+    if check.kind == NOT_NULL:
+        return (None,) in values
+    counted = [value for value in values if check.kind != UNIQUE or value != (None,)]
+    return len(set(counted)) < len(counted)
+
+
 def test_the_surrogate_key_hashes_a_fixed_text_form(spark):
     row = spark.sql(
         "SELECT 'é' a, '' b, CAST(NULL AS INT) c, CAST(12345678.9 AS DECIMAL(18,2)) d, CAST(0 AS DECIMAL(18,2)) e, "
@@ -84,6 +93,72 @@ def test_thinning_out_the_stored_keys_changes_no_result(spark, odd_shop, monkeyp
     assert_same(jobs()[name](spark, odd_shop), stated(name, odd_shop))
 
 
+@pytest.mark.parametrize("name", ["warehouse_build", "fact_order_items", "orders_upsert", "daily_sales_refresh"])
+def test_rows_added_under_a_loaded_date_are_taken_by_a_plain_rerun(spark, odd_shop, tmp_path, name):
+    def is_late(row: dict) -> bool:
+        return row.get("export_date") == EXPORTS[-1] and zlib.crc32(str(row["order_id"]).encode()) % 2
+
+    target = str(tmp_path / "target")
+    partly = {table: [row for row in rows if not is_late(row)] for table, rows in odd_tables().items()}
+    before = rows_of(jobs()[name](spark, write_raw(tmp_path / "partly", **partly), target))
+    assert before != rows_of(stated(name, odd_shop))
+    assert_same(jobs()[name](spark, odd_shop, target), stated(name, odd_shop))
+
+
+def test_a_grown_or_mended_export_is_audited_again(spark, tmp_path):
+    def audit(**exports: str):
+        days = {"first": "2023-01-01", "second": "2023-02-01"}
+        rows = [{"order_id": order, "export_date": days[name]} for name in exports for order in exports[name]]
+        shop = write_raw(tmp_path / "-".join(exports.values()), order_payments=rows)
+        return dq_audit_before_publish(spark, shop, str(tmp_path / "target")).drop("export_date")
+
+    assert_same(audit(first="a", second="cc"), [(1, 0, True, 1), (2, 1, False, 1)])
+    assert_same(audit(first="ab", second="c"), [(2, 0, True, 2), (1, 0, True, 3)])
+    assert Schema(spark, str(tmp_path / "target")).table("rejected_fact_order_payments").read().isEmpty()
+
+
+def test_a_merge_leaves_the_files_of_untouched_months(spark, tmp_path):
+    exports = {"2023-01-05": "a", "2023-02-05": "bc", "2023-03-05": "bd"}
+    rows = [{"order_id": order, "export_date": day} for day in exports for order in exports[day]]
+    before = orders_upsert(spark, write_raw(tmp_path / "1", orders=rows[:3]), str(tmp_path / "target"))
+    after = orders_upsert(spark, write_raw(tmp_path / "2", orders=rows), str(tmp_path / "target"))
+    assert_same(after, stated("orders_upsert", str(tmp_path / "2")))
+    assert ["month=2023-01-01" in name for name in set(before.inputFiles()) & set(after.inputFiles())] == [True]
+
+
+def test_views_follow_later_builds_and_a_build_can_test_shares_of_nulls(spark, odd_shop, tmp_path):
+    target, shorter = (tmp_path / "target").as_uri(), shop_with_exports(tmp_path / "shorter", EXPORTS[:2])
+    warehouse_build(spark, shorter, target, select="dim_orders", database="live")
+    with pytest.raises(RunFailed, match=r"not_mostly_null\(order_approved_at\)"):
+        warehouse_build(spark, odd_shop, target, select="dim_orders", strict=True, null_threshold=0.0)
+    assert_same(spark.table("live.dim_orders"), stated("dim_orders", odd_shop))
+    assert spark.table("live.test_results").where("test_name = 'not_mostly_null'").count() == 9
+
+
+def test_a_withdrawn_export_leaves_what_the_others_would_give_and_stays_out(spark, odd_shop, tmp_path, crash):
+    target, bad = str(tmp_path / "target"), EXPORTS[-2]
+    others = shop_with_exports(tmp_path / "others", [export for export in EXPORTS if export != bad])
+    until, through = (shop_with_exports(tmp_path / str(end), EXPORTS[:end]) for end in (-2, -1))
+    names, expected = [model.name for model in MODELS if model.incremental], []
+    for name in names:
+        before, after, earlier, with_bad = (stated(name, shop) for shop in (odd_shop, others, until, through))
+        removed = len(with_bad) - len(earlier)
+        figures = len(before), removed, len(after) - len(before) + removed, len(after), len(after[0].unique())
+        expected.append((name, date.fromisoformat(bad), *figures))
+    assert all(row[3] for row in expected) and any(row[4] for row in expected)
+
+    assert_same(export_rollback(spark, odd_shop, target), expected)
+    versions = [Schema(spark, target).table(name).version for name in names]
+    export_rollback(spark, odd_shop, target, bad)
+    assert [Schema(spark, target).table(name).version for name in names] == versions
+    for name in names:
+        assert_same(Schema(spark, target).table(name).read(), stated(name, others))
+    crash("dim_orders")
+    with pytest.raises(OSError):
+        export_rollback(spark, odd_shop, target, EXPORTS[0])
+    assert_same(Schema(spark, target).table("dim_orders").read(), stated("dim_orders", others))
+
+
 def test_a_refresh_rewrites_only_affected_months_and_drops_emptied_ones(spark, tmp_path):
     def order(name, purchased, export):
         return {"order_id": name, "order_purchase_timestamp": purchased, "export_date": export}
@@ -197,8 +272,8 @@ def test_only_batches_without_repeated_keys_are_published(spark, tmp_path, shop)
 @pytest.mark.parametrize("area", ["sample", "odd folder"])
 def test_the_whole_run_builds_the_star_schema_and_a_second_changes_nothing(spark, tmp_path, area):
     files = landed_files(data_set("sf0.01")) if area == "sample" else ODD_FILES
-    location = data_set("sf0.01") if area == "sample" else write_loose(tmp_path / "landing", files)
-    export, warehouse = as_one_export(tmp_path / "export", files), str(tmp_path / "warehouse")
+    location = data_set("sf0.01") if area == "sample" else f"file://{write_loose(tmp_path / 'landing', files)}"
+    export, warehouse = as_one_export(tmp_path / "export", files), (tmp_path / "warehouse").as_uri()
     expected = stated("warehouse_build", export).drop_columns(["materialization", "test_count"])
     for _ in range(2):
         assert_same(warehouse_end_to_end(spark, location, warehouse), expected)
@@ -207,6 +282,24 @@ def test_the_whole_run_builds_the_star_schema_and_a_second_changes_nothing(spark
     assert "ingest_manifest" in Schema(spark, f"{warehouse}/raw").table_names()
 
 
+def test_two_published_exports_are_described_as_sql_users_read_them(spark, tmp_path):
+    names = ("landing_files", "landing_files_later")
+    exports = [as_one_export(tmp_path / name, landed_files(data_set("sf0.01"), name)) for name in names]
+    expected = []
+    for model in MODELS:
+        rows = []
+        for run_no, export in enumerate(exports, 1):
+            known, derived = {row[0] for row in rows}, stated(model.name, export)
+            kept, seen = (rows, known) if model.incremental else ([], ())
+            rows = kept + [row for row in rows_of(derived) if row[0] not in seen]
+            columns = dict(zip(derived.column_names, zip(*rows)))
+            failed = sum(fails(check, columns) for check in model.checks(columns))
+            keys, share = set(columns[model.key]), max(values.count(None) for values in columns.values()) / len(rows)
+            status = "fail" if failed or share > 0.5 else "pass"
+            expected.append((run_no, model.name, len(rows), len(keys), len(keys - known), failed, share, status))
+    assert_same(warehouse_publish(spark, data_set("sf0.01")), expected)
+
+
 def test_a_declared_table_without_files_stops_the_run_before_any_write(spark, tmp_path):
     files = {path: content for path, content in CLEAN_FILES.items() if "sellers" not in path}
     with pytest.raises(NoSourceFiles, match="SELLERS"):

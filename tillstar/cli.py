@@ -1,6 +1,7 @@
 """Run one job: ``python -m tillstar JOB SOURCE [options]``.
 
-Exits with 1 if data tests fail or output tables are missing, and with 2 if an input is missing.
+Exits with 1 if data tests fail or output tables are missing, and with 2 if an input is missing or its
+place is taken.
 """
 
 import argparse
@@ -37,8 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result, exit_code = job(spark, args.source, **{option.name: given[option.name] for option in _options(job)}), 0
     except RunFailed as failure:
         result, exit_code = failure.report, 1
-    except FileNotFoundError as missing:
-        logging.getLogger(__package__).error("%s", missing)
+    except (FileNotFoundError, FileExistsError) as obstacle:
+        logging.getLogger(__package__).error("%s", obstacle)
         return 2
     if args.output:
         result.write.parquet(args.output)

@@ -12,6 +12,8 @@ from pyspark.sql.types import DataType, StringType
 # All repetition is possessive: matching takes linear time and no stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_PLAIN_FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
 
 # How a value of each type must be written. Spark's casts alone would trim, round and complete values.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -42,6 +44,17 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record that begins with ``line`` goes on in the next line."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
+def is_plain_line(line: Column) -> Column:
+    """Whether a line is empty, or a whole record that is not blank and has no stray quote or carriage return."""
+    unremarkable = line.contains(",") & ~line.contains('"') & ~line.contains("\r")
+    return unremarkable | line.rlike(rf"\A(?:|(?![\x00- ]*+\z){_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+)\r?\z")
+
+
 def header_names(content: Column) -> Column:
     """The lower-cased fields of a file's first record; null if there is none."""
     return split_fields(F.lower(first_record(content)))

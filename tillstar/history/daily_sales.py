@@ -11,7 +11,7 @@ from tillstar.marts.grains import PURCHASED_AT, purchased_lines
 from tillstar.operators.joins import lookup, union_all
 from tillstar.session import checkpoint, written
 from tillstar.sources.declared import EXPORT_DATE, LINES, ORDERS, Source
-from tillstar.sources.raw import RawTables, catch_up_steps
+from tillstar.sources.raw import RawTables, catch_up_steps, pending_exports, taken_exports, with_taken
 from tillstar.sources.tables import Batch, Schema, Table
 
 _INPUTS = {ORDERS: (PURCHASED_AT,), LINES: ("seller_id", "price", "freight_value")}
@@ -23,20 +23,25 @@ def daily_sales_refresh(spark: SparkSession, raw_dir: str, target_dir: str | Non
     """Apply the exports not applied yet to ``daily_seller_sales``, and return the table.
 
     Only the orders that an export mentions are summarised again, and only the monthly folders in which a
-    figure changes are rewritten. The result equals a summary of all current orders and lines.
+    figure changes are rewritten. The result equals a summary of all current orders and lines. If an applied
+    export has changed, its earlier rows are unknown, so that summary is compared with the stored one instead.
     """
     raw, table = RawTables.open(spark, raw_dir), Schema(spark, target_dir).table("daily_seller_sales")
-    applied = table.note.get("exports", [])
-    for exports in catch_up_steps(raw.without(applied).export_dates(ORDERS, LINES), table):
-        through = sorted([*applied, *exports])
-        if table.exists:
-            changes = checkpoint(sales_changes(raw, applied, exports))
-            months = [month.isoformat() for (month,) in changes.select(month_of("purchase_date")).distinct().collect()]
-            updated = _summed(table.read(months), changes).where(F.col("line_count") > 0)
-            table.replace_partitions(_staged(table, updated), months, exports=through)
+    offered = raw.signatures(ORDERS, LINES)
+    pending = pending_exports(offered, table)
+    redelivered = not taken_exports(table).keys().isdisjoint(pending)
+    for exports in [pending] if redelivered else catch_up_steps(pending, table):
+        applied, signatures = list(taken_exports(table)), with_taken(table, offered, exports)
+        if not applied:
+            table.replace(_staged(table, daily_seller_sales(raw.only(exports))), signatures=signatures)
+            continue
+        if redelivered:
+            changes = checkpoint(_difference(daily_seller_sales(raw), table.read()))
         else:
-            table.replace(_staged(table, daily_seller_sales(raw.only(exports))), exports=through)
-        applied = through
+            changes = checkpoint(sales_changes(raw, applied, exports))
+        months = [month.isoformat() for (month,) in changes.select(month_of("purchase_date")).distinct().collect()]
+        updated = _summed(table.read(months), changes).where(F.col("line_count") > 0)
+        table.replace_partitions(_staged(table, updated), months, signatures=signatures)
     return table.read()
 
 
@@ -67,8 +72,11 @@ def sales_changes(raw: RawTables, applied: Sequence[str], new: Sequence[str]) ->
         return written(lookup(rows, mentioned, "order_id", "left_semi"))
 
     affected = RawTables(affected_rows)
-    before = daily_seller_sales(affected.only(applied)).withColumns({name: -F.col(name) for name in _MEASURES})
-    changes = _summed(daily_seller_sales(affected.only([*applied, *new])), before)
+    return _difference(daily_seller_sales(affected.only([*applied, *new])), daily_seller_sales(affected.only(applied)))
+
+
+def _difference(after: DataFrame, before: DataFrame) -> DataFrame:
+    changes = _summed(after, before.withColumns({name: -F.col(name) for name in _MEASURES}))
     return changes.where(F.greatest(*[F.col(name) != 0 for name in _MEASURES]))
 
 

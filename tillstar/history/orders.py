@@ -3,27 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.times import day_of
+from tillstar.functions.times import day_of, month_of
+from tillstar.operators.bloom import possible_matches
 from tillstar.operators.intervals import count_in_force
 from tillstar.operators.versions import upsert, with_previous_arrival
+from tillstar.session import written
 from tillstar.sources.declared import EXPORT_DATE, ORDERS
-from tillstar.sources.raw import RawTables, catch_up_steps
-from tillstar.sources.tables import Schema
+from tillstar.sources.raw import RawTables, catch_up_steps, pending_exports, with_taken
+from tillstar.sources.tables import Schema, Table
 
 
 def orders_upsert(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge the exports not merged yet into ``current_orders``, which holds one row per order.
 
     An order takes all values of its latest export, nulls too. An older export that turns up afterwards
-    only moves ``first_export`` back.
+    only moves ``first_export`` back, and an export that has changed is merged again. The table has one folder per
+    month of ``first_export``, and a merge rewrites only those that hold or get one of its orders.
     """
     raw, table = RawTables.open(spark, raw_dir), Schema(spark, target_dir).table("current_orders")
     newer = F.when(F.col("new.last_export") >= F.col("old.last_export"), F.col("new")).otherwise(F.col("old"))
     when_matched = {name: newer[name] for name in (*ORDERS.values, "last_export")}
     when_matched["first_export"] = F.least("old.first_export", "new.first_export")
 
-    merged = table.note.get("exports", [])
-    for exports in catch_up_steps(raw.without(merged).export_dates(ORDERS), table):
+    offered = raw.signatures(ORDERS)
+    for exports in catch_up_steps(pending_exports(offered, table), table):
         updates = (
             raw.only(exports)[ORDERS]
             .groupBy("order_id")
@@ -33,12 +36,25 @@ def orders_upsert(spark: SparkSession, raw_dir: str, target_dir: str | None = No
                 F.max(EXPORT_DATE).alias("last_export"),
             )
         )
-        merged = sorted([*merged, *exports])
-        orders = upsert(table.read(), updates, ORDERS.key, **when_matched) if table.exists else updates
-        table.replace(orders, exports=merged)
+        months, orders = [], updates
+        if table.exists:
+            updates = written(updates)
+            months = _touched_months(table, updates)
+            orders = upsert(table.read(months), updates, ORDERS.key, **when_matched)
+        by_month = orders.withColumn("month", month_of("first_export"))
+        table.replace_partitions(table.stage(by_month, "month"), months, signatures=with_taken(table, offered, exports))
     return table.read()
 
 
+def _touched_months(table: Table, updates: DataFrame) -> list[str]:
+    stored = table.read().select("order_id", F.col("first_export").alias("stored_export"))
+    nearby = possible_matches(stored, updates, ORDERS.key) if table.is_large else stored
+    matched = updates.join(nearby, "order_id", "left")
+    homes = F.array(F.least("first_export", "stored_export"), F.coalesce("stored_export", "first_export"))
+    months = matched.select(F.explode(homes).alias("day")).select(month_of("day")).distinct()
+    return [month.isoformat() for (month,) in months.collect()]
+
+
 def order_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Give each version of each order the export dates from which and until which it was the known state.
 

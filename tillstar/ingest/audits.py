@@ -42,12 +42,8 @@ def csv_duplicate_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     Contents are hashed where they are read; only their digests are shuffled.
     """
-    files = checkpoint(
-        open_landing(spark, landing_dir)
-        .files.where(F.col("size_bytes") > 0)
-        .select("path", "table_name", "modified_at", "size_bytes", F.sha2("content", 256).alias("digest"))
-    )
-    same_upload = ["table_name", "digest"]
+    files = checkpoint(open_landing(spark, landing_dir).digests)
+    same_upload = ["table_name", "size_bytes", "digest"]
     originals = (
         files.groupBy(*same_upload)
         .agg(F.min(F.struct("modified_at", "path")).path.alias("original_path"), F.count("*").alias("copy_count"))

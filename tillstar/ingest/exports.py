@@ -4,40 +4,64 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tillstar.session import concurrently, count_while, literal_rows
+from tillstar.functions.keys import fingerprint
+from tillstar.functions.measures import or_zero
+from tillstar.ingest.load import load_into_sink
+from tillstar.operators.joins import union_all
+from tillstar.session import concurrently, count_while, literal_rows, no_rows
 from tillstar.sources.connector import Sink
-from tillstar.sources.declared import EXPORT_DATE, REVIEWS, SOURCES, Source
+from tillstar.sources.declared import DATED_SOURCES, EXPORT_DATE, LANDED_SOURCES, REVIEWS, SOURCES, Source
 from tillstar.sources.landing import open_landing, typed_fields
-from tillstar.sources.raw import RawTables
-from tillstar.sources.tables import Schema
+from tillstar.sources.raw import RawTables, Signatures, taken_exports
+from tillstar.sources.tables import Batch, Schema
 
 log = logging.getLogger(__name__)
 
+_CHECK_COLUMNS = "table_name string, column_name string, row_count long, null_count long, checksum decimal(38,0)"
+
 
 def raw_export_archive(
-    spark: SparkSession, landing_dir: str, raw_dir: str | None = None, export_date: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    raw_dir: str | None = None,
+    export_date: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Add a landed export to the raw history that the reports read, and count its stored rows per table.
 
-    Orders, lines, payments and reviews are kept under ``export_date``, by default the day of the last
-    upload; archiving a date again replaces it. The other four tables keep only their newest copy.
+    Orders, lines, payments and reviews are kept under ``export_date``, by default the day of the last upload.
+    Other rows under a date that is taken raise ``FileExistsError`` before any table changes, unless ``replace``
+    is set. The other four tables keep only their newest copy.
     """
     landing, history = open_landing(spark, landing_dir).shelved(), Schema(spark, raw_dir)
     landing.require(source.landed_name for source in SOURCES)
     day = date.fromisoformat(export_date) if export_date else landing.files.agg(F.max("modified_at")).first()[0].date()
-    export = day.isoformat()
+    export, tables = day.isoformat(), {source: history.table(source.raw_name) for source in SOURCES}
+
+    def rows_of(source: Source) -> DataFrame:
+        return landing.records([source.landed_name]).select(*typed_fields(source.schema))
+
+    def stage(source: Source) -> tuple[Batch, Signatures]:
+        dated = rows_of(source).withColumns({EXPORT_DATE: F.lit(day), "export": F.lit(export)})
+        batch = tables[source].stage(dated, partition_by="export")
+        signatures = taken_exports(tables[source]) | {export: _signature(tables[source].read_batch(batch))}
+        return batch, {name: signature for name, signature in signatures.items() if signature}
+
+    staged = dict(zip(DATED_SOURCES, concurrently(spark, stage, DATED_SOURCES)))
+    changed = [source for source, (_, signatures) in staged.items() if signatures != taken_exports(tables[source])]
+    if not replace and any(export in taken_exports(tables[source]) for source in changed):
+        raise FileExistsError(f"Another export is archived under {export}. Choose another date, or ask to replace it.")
 
     def archive(source: Source) -> tuple:
-        table = history.table(source.raw_name)
-        rows = landing.records([source.landed_name]).select(*typed_fields(source.schema))
-        if source.dated:
-            dated = rows.withColumns({EXPORT_DATE: F.lit(day), "export": F.lit(export)})
-            table.replace_partitions(table.stage(dated, partition_by="export"), [export])
-        elif export >= table.note.get("export", ""):
-            table.replace(rows, export=export)
+        table = tables[source]
+        if source.dated and (source in changed or not table.exists):
+            table.replace_partitions(staged[source][0], [export], signatures=staged[source][1])
+        elif not source.dated and export >= table.note.get("export", ""):
+            table.replace(rows_of(source), export=export)
         return source.raw_name, day, table.read([export] if source.dated else None).count()
 
     return literal_rows(
@@ -45,6 +69,32 @@ def raw_export_archive(
     )
 
 
+def external_warehouse_load(spark: SparkSession, landing_dir: str, sink: Sink | None = None) -> DataFrame:
+    """Overwrite one table of ``sink`` per landed table, and report on each declared column as read back from it.
+
+    ``checksum`` adds up the first 32 bits of the MD5 of each value's text, so any warehouse can confirm it.
+    """
+    stored = load_into_sink(spark, open_landing(spark, landing_dir).shelved(), sink or Schema(spark))
+    reports = [_column_checks(stored[name][0], source) for name, source in LANDED_SOURCES.items() if name in stored]
+    return union_all([no_rows(spark, _CHECK_COLUMNS), *reports])
+
+
+def _column_checks(rows: DataFrame, source: Source) -> DataFrame:
+    def figures(field: StructField) -> Column:
+        value = F.col(field.name).cast(field.dataType)
+        hashed = F.conv(F.substring(F.md5(value.cast("string")), 1, 8), 16, 10).cast("decimal(28,0)")
+        return F.struct(F.lit(field.name), F.count("*"), F.count_if(value.isNull()), or_zero(F.sum(hashed)))
+
+    report = rows.agg(F.array(*map(figures, source.schema)).alias("columns"))
+    return report.select(F.lit(source.landed_name), F.inline("columns")).toDF(*StructType.fromDDL(_CHECK_COLUMNS).names)
+
+
+def _signature(rows: DataFrame) -> str:
+    """A text that depends on the rows but not on their order; empty if there are none."""
+    count, digest = rows.agg(F.count("*"), F.sum(fingerprint(*rows.columns).high.cast("decimal(20,0)"))).first()
+    return f"{count}:{digest}" if count else ""
+
+
 def raw_table_overwrite(spark: SparkSession, raw_dir: str, sink: Sink | None = None) -> DataFrame:
     """Write each export of the reviews over the same table of ``sink``; return what the table then holds."""
     return replay_exports(RawTables.open(spark, raw_dir), REVIEWS, sink or Schema(spark))[0]

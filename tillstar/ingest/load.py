@@ -2,17 +2,19 @@
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.ingest.inference import infer_schemas
-from tillstar.session import concurrently, count_while, literal_rows
+from tillstar.session import Result, concurrently, count_while, literal_rows
+from tillstar.sources.connector import Sink
 from tillstar.sources.declared import LANDED_SOURCES
 from tillstar.sources.landing import Landing, open_landing, typed_fields
-from tillstar.sources.tables import Batch, Schema
+from tillstar.sources.tables import Schema
 
 log = logging.getLogger(__name__)
 
@@ -20,32 +22,57 @@ SOURCE_PATH = "_source_path"
 
 
 def raw_load(
-    spark: SparkSession, landing_dir: str, raw_dir: str | None = None, infer_types: bool = False
+    spark: SparkSession,
+    landing_dir: str,
+    raw_dir: str | None = None,
+    infer_types: bool = False,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Replace one raw table per table name with all records of its files, and report the rows written.
 
     The eight known tables take their declared types unless ``infer_types`` is set. The types of any other
-    table are inferred.
+    table are inferred. The tables go to ``raw_dir``, or to ``sink`` if one is given.
     """
-    return load_raw_tables(open_landing(spark, landing_dir).shelved(), Schema(spark, raw_dir), infer_types)
+    landing = open_landing(spark, landing_dir).shelved()
+    if sink is None:
+        return load_raw_tables(landing, Schema(spark, raw_dir), infer_types)
+    stored = load_into_sink(spark, landing, sink, infer_types)
+    return _report(spark, landing, {name: row_count for name, (_, row_count) in stored.items()})
 
 
 def load_raw_tables(landing: Landing, target: Schema, infer_types: bool = False) -> DataFrame:
     """No table is replaced until all are written, so a failed load leaves the previous export in place."""
-    file_counts = landing.file_counts
-    schemas = table_schemas(landing, file_counts, infer_types)
-    tables = {name: target.table(raw_table_name(name)) for name in file_counts}
+    tables = {name: target.table(raw_table_name(name)) for name in landing.file_counts}
+    staged = _write_tables(target.spark, landing, lambda name, rows: tables[name].stage(rows), infer_types)
+    for name, (batch, _) in staged.items():
+        tables[name].replace(batch)
+    return _report(target.spark, landing, {name: row_count for name, (_, row_count) in staged.items()})
+
+
+def load_into_sink(
+    spark: SparkSession, landing: Landing, sink: Sink, infer_types: bool = False
+) -> dict[str, tuple[DataFrame, int]]:
+    """Overwrite the tables in ``sink``, each by itself. Returns each as stored there, and the rows written to it."""
+    return _write_tables(spark, landing, lambda name, rows: sink.store(raw_table_name(name), rows), infer_types)
+
 
-    def stage(name: str) -> tuple[Batch, int]:
+def _write_tables(
+    spark: SparkSession, landing: Landing, write: Callable[[str, DataFrame], Result], infer_types: bool
+) -> dict[str, tuple[Result, int]]:
+    schemas = table_schemas(landing, landing.file_counts, infer_types)
+
+    def write_table(name: str) -> tuple[Result, int]:
         rows = traced_rows(landing.records([name]), schemas[name])
-        return count_while(tables[name].stage, rows.drop(SOURCE_PATH) if schemas[name].fields else rows)
+        result, row_count = count_while(partial(write, name), rows.drop(SOURCE_PATH) if schemas[name].fields else rows)
+        log.info("Wrote %d rows of %s", row_count, name)
+        return result, row_count
 
-    report = []
-    for name, (batch, row_count) in zip(tables, concurrently(target.spark, stage, tables)):
-        tables[name].replace(batch)
-        log.info("Loaded %d rows into %s", row_count, name)
-        report.append((name, name in LANDED_SOURCES, file_counts[name], row_count))
-    return literal_rows(target.spark, report, "table_name string, declared boolean, file_count long, row_count long")
+    return dict(zip(landing.file_counts, concurrently(spark, write_table, landing.file_counts)))
+
+
+def _report(spark: SparkSession, landing: Landing, row_counts: dict[str, int]) -> DataFrame:
+    report = [(name, name in LANDED_SOURCES, landing.file_counts[name], count) for name, count in row_counts.items()]
+    return literal_rows(spark, report, "table_name string, declared boolean, file_count long, row_count long")
 
 
 def table_schemas(landing: Landing, table_names: Collection[str], infer_types: bool = False) -> dict[str, StructType]:

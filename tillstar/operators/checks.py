@@ -12,6 +12,7 @@ from tillstar.operators.joins import union_all
 from tillstar.session import literal_rows
 
 NOT_NULL, UNIQUE, UNIQUE_COMBINATION = "not_null", "unique", "unique_combination"
+NOT_MOSTLY_NULL = "not_mostly_null"
 
 
 @dataclass(frozen=True)

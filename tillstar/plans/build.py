@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.checks import UNIQUE
+from tillstar.operators.checks import NOT_MOSTLY_NULL, UNIQUE, not_mostly_null
+from tillstar.operators.joins import union_all
 from tillstar.quality.star_schema import TEST_COLUMNS, run_declared_tests
 from tillstar.session import concurrently, literal_rows
+from tillstar.sources.connector import Sink
 from tillstar.sources.declared import DATED_SOURCES
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema, Table
@@ -18,6 +21,8 @@ from tillstar.warehouse.models import MODELS, Model, select_models
 
 log = logging.getLogger(__name__)
 
+# No column has a greater share of nulls, so with this threshold the test is left out.
+NO_NULL_TEST = 1.0
 _BUILD_COLUMNS = (
     "model string, materialization string, row_count long, distinct_keys long, "
     "test_count long, failed_tests long, status string"
@@ -59,13 +64,20 @@ def warehouse_build(
     select: str = "dim,fact",
     full_refresh: bool = False,
     strict: bool = False,
+    null_threshold: float = NO_NULL_TEST,
+    database: str | None = None,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Build the selected models from the raw tables, test them, and report each table's size and verdict.
 
     With ``full_refresh`` the incremental tables are loaded from scratch; with ``strict`` a failed test raises.
+    A ``null_threshold`` below 1 adds a test of every column's share of nulls. The tables can also be registered
+    as views in a catalog ``database``, which then follow every later change, and copied to a ``sink``.
     """
-    raw, target = RawTables.open(spark, raw_dir), Schema(spark, target_dir)
-    return build_and_test(raw, target, select_models(select), full_refresh).conclude(strict)
+    raw, target, models = RawTables.open(spark, raw_dir), Schema(spark, target_dir), select_models(select)
+    outcome = build_and_test(raw, target, models, full_refresh, null_threshold)
+    hand_out(target, models, database, sink)
+    return outcome.conclude(strict)
 
 
 def verify_output_tables(
@@ -94,11 +106,18 @@ def build(raw: RawTables, target: Schema, models: Sequence[Model] = MODELS, full
 
 
 def build_and_test(
-    raw: RawTables, target: Schema, models: Sequence[Model] = MODELS, full_refresh: bool = False
+    raw: RawTables,
+    target: Schema,
+    models: Sequence[Model] = MODELS,
+    full_refresh: bool = False,
+    null_threshold: float = NO_NULL_TEST,
 ) -> Outcome:
     """Build the models and test the written tables. The table ``test_results`` keeps the result of each test."""
-    tables = build(raw, target, models, full_refresh)
-    results = sorted(run_declared_tests({model: table.read() for model, table in zip(models, tables)}).collect())
+    tables = {model: table.read() for model, table in zip(models, build(raw, target, models, full_refresh))}
+    tests = [run_declared_tests(tables)]
+    if null_threshold < NO_NULL_TEST:
+        tests += [_null_tests(model, rows, null_threshold) for model, rows in tables.items()]
+    results = sorted(union_all(tests).collect())
     problems = [
         f"{result.model} has {result.failures} failures of {result.test_name}({result.column_name})"
         for result in results
@@ -109,6 +128,14 @@ def build_and_test(
     return Outcome(literal_rows(target.spark, summaries, _BUILD_COLUMNS), problems)
 
 
+def hand_out(target: Schema, models: Sequence[Model], database: str | None, sink: Sink | None) -> None:
+    """Register the tables in a catalog ``database`` and copy the models to a ``sink``, where either is given."""
+    if database:
+        target.register(database)
+    if sink:
+        concurrently(target.spark, lambda model: sink.store(model.name, target.table(model.name).read()), models)
+
+
 def verify(target: Schema) -> Outcome:
     """Compare the tables that ``target`` holds with the eight expected ones, ignoring case and other tables."""
     found = {name.upper(): name for name in target.table_names()}
@@ -133,6 +160,12 @@ def load_history(target: Schema) -> DataFrame:
     return literal_rows(target.spark, history, _LOAD_COLUMNS)
 
 
+def _null_tests(model: Model, rows: DataFrame, threshold: float) -> DataFrame:
+    failures = F.when(F.col("status") == "fail", F.col("null_count")).otherwise(0)
+    results = not_mostly_null(rows, threshold).select("column_name", failures.alias("failures"), "status")
+    return results.withColumns({"model": F.lit(model.name), "test_name": F.lit(NOT_MOSTLY_NULL)})
+
+
 def _summary(model: Model, results: Sequence[Row]) -> tuple:
     """Keys are never null, so the test of their uniqueness has already counted the table's rows and keys."""
     keys = next(result for result in results if (result.test_name, result.column_name) == (UNIQUE, model.key))

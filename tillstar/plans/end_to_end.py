@@ -1,17 +1,25 @@
 """The whole run, from landed CSV files to the tested star schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.ingest.comparison import later_export
 from tillstar.ingest.load import load_raw_tables
 from tillstar.ingest.manifest import record_manifest
-from tillstar.plans.build import Outcome, build_and_test, verify
-from tillstar.session import concurrently, fresh_folder
+from tillstar.operators.checks import NOT_MOSTLY_NULL
+from tillstar.plans.build import NO_NULL_TEST, Outcome, build_and_test, hand_out, verify
+from tillstar.session import concurrently, fresh_folder, literal_rows
 from tillstar.sources.connector import Sink
 from tillstar.sources.declared import LANDED_SOURCES
 from tillstar.sources.landing import open_landing
 from tillstar.sources.raw import RawTables
-from tillstar.sources.tables import Schema
-from tillstar.warehouse.models import MODELS
+from tillstar.sources.tables import Schema, view_name
+from tillstar.warehouse.models import MODELS, Model
+
+_PUBLISH_COLUMNS = (
+    "run_no int, model string, row_count long, distinct_keys long, new_keys long, failed_tests long, "
+    "max_null_share double, status string"
+)
 
 
 def warehouse_end_to_end(
@@ -21,6 +29,7 @@ def warehouse_end_to_end(
     database: str | None = None,
     sink: Sink | None = None,
     strict: bool = False,
+    null_threshold: float = NO_NULL_TEST,
 ) -> DataFrame:
     """Load one landed export into the raw tables, build and test the star schema, and verify its tables.
 
@@ -34,12 +43,49 @@ def warehouse_end_to_end(
     raw, star = Schema(spark, f"{warehouse_dir}/raw"), Schema(spark, f"{warehouse_dir}/star")
 
     concurrently(spark, lambda step: step(landing, raw), [record_manifest, load_raw_tables])
-    built = build_and_test(RawTables.open(spark, raw.path), star)
+    built = build_and_test(RawTables.open(spark, raw.path), star, null_threshold=null_threshold)
     verified = verify(star)
-    if database:
-        star.register(database)
-    if sink:
-        concurrently(spark, lambda model: sink.store(model.name, star.table(model.name).read()), MODELS)
+    hand_out(star, MODELS, database, sink)
 
     report = built.report.drop("materialization", "test_count")
     return Outcome(report, [*built.problems, *verified.problems]).conclude(strict)
+
+
+def warehouse_publish(
+    spark: SparkSession,
+    landing_dir: str,
+    later_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    database: str = "star",
+    null_threshold: float = 0.5,
+) -> DataFrame:
+    """Run two successive exports into one warehouse, and describe after each what SQL users read in ``database``.
+
+    ``failed_tests`` counts the declared tests only, while ``status`` also fails above the ``null_threshold``.
+    Failing tables stay readable. The later export is in ``later_dir``, by default ``landing_files_later.parquet``
+    beside the first.
+    """
+    warehouse_dir = warehouse_dir or fresh_folder(spark)
+    report = []
+    for run_no, location in enumerate([landing_dir, later_export(landing_dir, later_dir)], 1):
+        report += [(run_no, *row) for row in _published(spark, location, warehouse_dir, database, null_threshold)]
+    return literal_rows(spark, report, _PUBLISH_COLUMNS)
+
+
+def _published(spark: SparkSession, location: str, warehouse_dir: str, database: str, threshold: float) -> list[tuple]:
+    star = Schema(spark, f"{warehouse_dir}/star")
+    earlier = {model: star.table(model.name) for model in MODELS}
+    run = warehouse_end_to_end(spark, location, warehouse_dir, database, null_threshold=threshold)
+    statuses = dict(run.select("model", "status").collect())
+    declared = star.table("test_results").read().where(F.col("test_name") != NOT_MOSTLY_NULL)
+    failed = dict(declared.groupBy("model").agg(F.count_if(F.col("failures") > 0)).collect())
+
+    def describe(model: Model) -> tuple:
+        rows = spark.table(view_name(database, model.name))
+        shares = [F.avg(F.isnull(name).cast("int")) for name in rows.columns]
+        row_count, keys, null_share = rows.agg(F.count("*"), F.count_distinct(model.key), F.greatest(*shares)).first()
+        known = earlier[model]
+        new_keys = rows.select(model.key).subtract(known.read().select(model.key)).count() if known.exists else keys
+        return model.name, row_count, keys, new_keys, failed[model.name], null_share, statuses[model.name]
+
+    return concurrently(spark, describe, MODELS)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import or_zero, total
+from tillstar.ingest.load import load_raw_tables
 from tillstar.marts.grains import line_totals, payment_totals
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.ordered import exact_quantiles
-from tillstar.session import checkpoint
-from tillstar.sources.declared import LINES, PRODUCTS, REVIEWS, TRANSLATIONS
+from tillstar.session import checkpoint, no_rows
+from tillstar.sources.declared import LINES, PAYMENTS, PRODUCTS, REVIEWS, TRANSLATIONS, Source
+from tillstar.sources.landing import open_landing
 from tillstar.sources.raw import RawTables
+from tillstar.sources.tables import Schema
 from tillstar.warehouse.models import HAND_TRANSLATIONS
 
 
@@ -52,6 +55,36 @@ def anomaly_payment_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def landed_export_anomalies(spark: SparkSession, landing_dir: str, raw_dir: str | None = None) -> DataFrame:
+    """Load a landed export, and report its orders with several reviews or with payments unlike their prices.
+
+    A single export has no history to tell which of a key's rows is current, so all distinct rows count.
+    """
+    landing, target = open_landing(spark, landing_dir).shelved(), Schema(spark, raw_dir)
+    load_raw_tables(landing, target)
+    figures = {
+        REVIEWS: {"review_count": F.count("*"), "min_score": F.min("review_score"), "max_score": F.max("review_score")},
+        LINES: {"price_total": total("price"), "freight_total": total("freight_value")},
+        PAYMENTS: {"paid_total": total("payment_value")},
+    }
+
+    def per_order(source: Source) -> DataFrame:
+        landed = source.landed_name in landing.file_counts
+        rows = target.table(source.raw_name).read() if landed else no_rows(spark, source.schema)
+        own = [figure.alias(name) for name, figure in figures[source].items()]
+        return rows.dropna(subset="order_id").distinct().groupBy("order_id").agg(*own)
+
+    parts = union_all(map(per_order, figures))
+    mismatch = (F.col("paid_total") != F.col("price_total")).eqNullSafe(True)
+    return (
+        parts.groupBy("order_id")
+        .agg(*[F.max(name).alias(name) for name in parts.columns[1:]])
+        .fillna({"review_count": 0})
+        .withColumns({"multi_review": F.col("review_count") > 1, "payment_mismatch": mismatch})
+        .where(F.col("multi_review") | F.col("payment_mismatch"))
+    )
+
+
 def untranslated_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
     """List the categories that still lack an English name, with the products and revenue that it affects."""
     raw = RawTables.open(spark, raw_dir)

@@ -9,7 +9,7 @@ from tillstar.functions.measures import or_zero
 from tillstar.operators.versions import UNSEEN
 from tillstar.session import literal_rows
 from tillstar.sources.declared import EXPORT_DATE
-from tillstar.sources.raw import RawTables
+from tillstar.sources.raw import RawTables, pending_exports, with_taken
 from tillstar.sources.tables import Batch, Schema, Table
 from tillstar.warehouse.models import FACT_ORDER_PAYMENTS, Model
 
@@ -24,12 +24,15 @@ def dq_audit_before_publish(spark: SparkSession, raw_dir: str, target_dir: str |
 def publish_audited(model: Model, raw: RawTables, target: Schema) -> Table:
     """Offer the exports not audited yet to ``published_<model>``; those that fail go to ``rejected_<model>``.
 
-    Exports go one by one, since a rejection changes which rows of the next export are new.
+    Exports go one by one, since a rejection changes which rows of the next export are new. An export that has
+    changed since its audit is audited again, with those of its rows that are still new.
     """
     published, rejected = target.table(f"published_{model.name}"), target.table(f"rejected_{model.name}")
     audits = dict(published.note.get("audits", {}))
-    pending = raw.without(audits)
-    for export in pending.export_dates(model.source):
+    signatures = raw.signatures(model.source, *model.joined)
+    exports = pending_exports(signatures, published)
+    pending = raw.without(signatures.keys() - exports)
+    for export in exports:
         offered = model.offered(pending.only([export]), published, one_export=True)
         batch = published.stage(offered.where(UNSEEN).drop(UNSEEN))
         candidates = published.read_batch(batch)
@@ -43,8 +46,16 @@ def publish_audited(model: Model, raw: RawTables, target: Schema) -> Table:
             filed = rejected.stage(candidates.withColumn("export", F.lit(export)), partition_by="export")
             rejected.replace_partitions(filed, [export])
             batch = Batch((), batch.schema)
-        audits[export] = verdict.asDict()
-        published.append(batch.without(EXPORT_DATE), audits=audits)
+        elif audits.get(export, {}).get("failing_keys"):
+            rejected.replace_partitions(Batch((), batch.schema), [export])
+        earlier = audits.get(export, {}).get("published_rows", 0)
+        audits[export] = {
+            "candidate_rows": earlier + verdict.candidate_rows,
+            "failing_keys": verdict.failing_keys,
+            "published_rows": earlier + (0 if verdict.failing_keys else verdict.candidate_rows),
+        }
+        taken = with_taken(published, signatures, [export])
+        published.append(batch.without(EXPORT_DATE), audits=audits, signatures=taken)
     return published
 
 
@@ -53,6 +64,6 @@ def audit_log(published: Table) -> DataFrame:
     entries, table_rows = [], 0
     for export, audit in sorted(published.note.get("audits", {}).items()):
         passed = audit["failing_keys"] == 0
-        table_rows += audit["candidate_rows"] if passed else 0
+        table_rows += audit["published_rows"]
         entries.append((date.fromisoformat(export), audit["candidate_rows"], audit["failing_keys"], passed, table_rows))
     return literal_rows(published.spark, entries, _AUDIT_COLUMNS)

@@ -1,16 +1,24 @@
 """Small metadata files and folder listings on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern by which Spark's readers find exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder named by a path or URI, reached with the session's own Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._hadoop_path(self.path).getFileSystem(settings)
 
@@ -37,6 +45,23 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._child(subfolder)))
 
+    def walk(self, subfolder: str) -> Iterator[tuple[str, int, int]]:
+        """The path, size and modification time in milliseconds of every file in the subfolder, at any depth.
+
+        Unlike Spark's own listing, this includes empty files, and names that start with ``_`` or ``.``.
+        """
+        for entry in self._system.listStatus(self._child(subfolder)):
+            path = f"{subfolder.rstrip('/')}/{entry.getPath().getName()}"
+            if entry.isDirectory():
+                yield from self.walk(path)
+            else:
+                yield path, entry.getLen(), entry.getModificationTime()
+
+    def copy(self, name: str, target: "Folder", new_name: str) -> None:
+        """Copy one file into another folder."""
+        source, copy = self._child(name), target._child(new_name)
+        self._file_tools.copy(self._system, source, target._system, copy, False, False, self._system.getConf())
+
     def size_bytes(self, subfolder: str) -> int:
         """The size of all files in the subfolder, at any depth."""
         return self._system.getContentSummary(self._child(subfolder)).getLength()

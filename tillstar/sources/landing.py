@@ -5,25 +5,27 @@ It is either a folder of files or, where exports arrive as very many small objec
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass, field, replace
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import datetime, timedelta
 from functools import cache, cached_property
-from threading import Lock
+from typing import NamedTuple
+from zlib import crc32
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
-from tillstar.functions.csv_text import first_record, header_names, parse_value, split_fields, split_records
-from tillstar.operators.joins import lookup, union_all
-from tillstar.session import written
-from tillstar.sources.files import Folder
+from tillstar.functions.csv_text import ends_in_quotes, header_names, parse_value, split_fields, split_records
+from tillstar.operators.joins import union_all
+from tillstar.session import fresh_folder, literal_rows, no_rows, written
+from tillstar.sources.csv_files import content_digests, joined_fields, outlines, plain_fields, read_lines
+from tillstar.sources.files import Folder, literal_pattern
 
 PACKED_NAME = "landing_files"
 PACKED_SCHEMA = "path string, modified_at timestamp_ntz, content string"
 SOURCE_PREFIX, SOURCE_SUFFIX = "raw/", ".csv"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_HEADER_COLUMNS = "path string, table_name string, header array<string>"
 
 
 class NoSourceFiles(FileNotFoundError):
@@ -40,7 +42,12 @@ class Landing(ABC):
     @property
     @abstractmethod
     def files(self) -> DataFrame:
-        """``path``, ``file_name``, ``table_name``, ``modified_at``, ``size_bytes`` and ``content`` per file."""
+        """``path``, ``file_name``, ``table_name``, ``modified_at`` and ``size_bytes`` per file."""
+
+    @property
+    @abstractmethod
+    def digests(self) -> DataFrame:
+        """The non-empty :attr:`files`, at least those with another of their table and size, each with a ``digest``."""
 
     @property
     @abstractmethod
@@ -78,7 +85,7 @@ class Landing(ABC):
 
 
 class PackedLanding(Landing):
-    """Files held as the rows of a table or a stream."""
+    """Files held as the rows of a table."""
 
     def __init__(self, files: DataFrame):
         self._files = files
@@ -94,6 +101,10 @@ class PackedLanding(Landing):
     def files(self) -> DataFrame:
         return self._files
 
+    @property
+    def digests(self) -> DataFrame:
+        return self.files.where(F.col("size_bytes") > 0).withColumn("digest", F.sha2("content", 256)).drop("content")
+
     @property
     def headers(self) -> DataFrame:
         return self.files.select("path", "table_name", header_names(F.col("content")).alias("header"))
@@ -117,112 +128,129 @@ class PackedLanding(Landing):
         return PackedLanding(self.files.where(F.col("portion") == number))
 
 
-@dataclass(frozen=True)
+class LandedFile(NamedTuple):
+    """A source file in a folder."""
+
+    path: str
+    file_name: str
+    table_name: str
+    modified_at: datetime
+    size_bytes: int
+    portion: int = 0
+
+
 class FolderLanding(Landing):
-    """Files of any size on a file system or object store, read by Spark's CSV reader.
+    """Files of any size on a file system or object store. Large ones are split among tasks.
 
-    Large files are split among tasks, except in a table that has line breaks inside quotes: there only the
-    start of a file is a safe place to begin. Spark lists neither zero-byte files nor names that start with
-    ``_`` or ``.``, and in a file with CRLF line ends it reads a quoted line break as LF.
+    The folder is listed once. A first scan of the files asked for finds each one's header and whether it is plain
+    CSV. Files that agree in both are then read together, so that no record has to be joined to its header.
     """
 
-    spark: SparkSession
-    folder: Folder
-    portions: int = 1
-    only_portion: int | None = None
-    _scanning: Lock = field(default_factory=Lock, init=False)
+    def __init__(self, spark: SparkSession, folder: Folder, listed: Sequence[LandedFile]):
+        self._spark, self.folder, self.listed = spark, folder, listed
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: Folder, entries: Iterable[tuple[str, int, int]]) -> "FolderLanding":
+        """The source files among entries like those of :meth:`Folder.walk`."""
+        listed = []
+        for path, size, milliseconds in entries:
+            if path.endswith(SOURCE_SUFFIX):
+                name, modified_at = path.rpartition("/")[2], datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+                listed.append(LandedFile(path, name, name.replace(SOURCE_SUFFIX, "").upper(), modified_at, size))
+        return cls(spark, folder, listed)
 
     @cached_property
     def files(self) -> DataFrame:
-        return self._whole_files(self.spark.read)
+        columns = "path string, file_name string, table_name string, modified_at timestamp_ntz, size_bytes long"
+        return literal_rows(self._spark, self.listed, f"{columns}, portion int")
 
-    def arriving_files(self, reader: DataStreamReader) -> DataFrame:
-        """:attr:`files` as a stream. Each file is one row, so it must fit into a task's memory."""
-        return self._whole_files(reader)
+    @property
+    def digests(self) -> DataFrame:
+        sizes = Counter((file.table_name, file.size_bytes) for file in self.listed)
+        alike = [file for file in self.listed if file.size_bytes and sizes[file.table_name, file.size_bytes] > 1]
+        if not alike:
+            return self.files.limit(0).withColumn("digest", F.lit(""))
+        return self.files.join(self._read(alike, lambda patterns: content_digests(self._lines(patterns))), "path")
 
     @property
     def headers(self) -> DataFrame:
-        return self._outlines.select("path", "table_name", "header")
+        header_of = {file: header for (header, _), files in self._layouts(self.listed).items() for file in files}
+        rows = [(file.path, file.table_name, header_of.get(file)) for file in self.listed]
+        return literal_rows(self._spark, rows, _HEADER_COLUMNS)
 
     def records(self, table_names: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
-        fields = union_all(map(self._fields, self.file_counts if table_names is None else table_names))
-        headed = lookup(fields, _selected(self._outlines, table_names, among), "address", "inner")
-        return headed.select("path", "table_name", "header", "fields")
+        chosen = [file for file in self.listed if table_names is None or file.table_name in table_names]
+        if among is not None:
+            paths = {path for (path,) in among.select("path").collect()}
+            chosen = [file for file in chosen if file.path in paths]
+        groups = [self._records(files, *layout) for layout, files in self._layouts(chosen).items()]
+        return union_all(groups or [no_rows(self._spark, f"{_HEADER_COLUMNS}, fields array<string>")])
 
     def shelved(self, portions: int = 1) -> Landing:
-        return replace(self, portions=portions)
+        dealt = [file._replace(portion=crc32(file.path.encode()) % portions) for file in self.listed]
+        return FolderLanding(self._spark, self.folder, dealt)
 
     def portion(self, number: int) -> Landing:
-        return replace(self, only_portion=number)
-
-    @property
-    def _outlines(self) -> DataFrame:
-        """Tables load in threads of their own, which share this one scan."""
-        with self._scanning:
-            return self._scanned_outlines
-
-    @cached_property
-    def _scanned_outlines(self) -> DataFrame:
-        """Each file's ``header``, and whether it is ``multi_line``: whether any line leaves a quote open."""
-        line = F.col("value")
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        # With a set among its figures Spark aggregates by hashing; otherwise it would sort all lines.
-        quote_parities = F.collect_set(F.when(line.contains('"'), F.regexp_count(line, F.lit('"')) % 2))
-        outlines = (
-            self._scan(self.spark.read.format("text"))
-            .withColumn("position", F.when(~line.isin("", "\ufeff"), position))
-            .groupBy("address")
-            .agg(F.min_by(line, "position").alias("line"), F.array_contains(quote_parities, 1).alias("multi_line"))
-        )
-        header = header_names(F.col("line")).alias("header")
-        return written(self._named(outlines).select("address", "path", "table_name", header, "multi_line"))
-
-    def _fields(self, table_name: str) -> DataFrame:
-        """The reader cuts records of the table's usual width, and hands over the text of all others."""
-        layout = _selected(self._outlines, [table_name]).agg(F.mode(F.array_size("header")), F.bool_or("multi_line"))
-        width, multi_line = layout.first()
-        slots = [f"field_{number}" for number in range(width or 1)]
-        reader = (
-            self.spark.read.format("csv")
-            .schema(", ".join(f"{name} string" for name in [*slots, "uneven"]))
-            .options(header=True, multiLine=bool(multi_line), escape='"', columnNameOfCorruptRecord="uneven")
-        )
-        even = F.array(*[F.coalesce(slot, F.lit("")) for slot in slots])
-        fields = F.when(F.col("uneven").isNull(), even).otherwise(split_fields(first_record(F.col("uneven"))))
-        return _selected(self._scan(reader), [table_name]).select("address", fields.alias("fields"))
-
-    def _whole_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return self._scan(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)).select(
-            "path",
-            "file_name",
-            "table_name",
-            "portion",
-            F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            F.col("content").cast("string").alias("content"),
-        )
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        listed = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{SOURCE_SUFFIX}")
-        rows = listed.load(f"{self.folder.path}/{SOURCE_PREFIX}").withColumn("address", F.col("_metadata.file_path"))
-        named = self._named(rows)
-        return named if self.only_portion is None else named.where(F.col("portion") == self.only_portion)
-
-    def _named(self, rows: DataFrame) -> DataFrame:
-        """These columns derive from the file's ``address`` alone, so a filter on them skips whole files."""
-        decoded = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
-        path = F.substr(decoded, F.lit(len(self.folder.address) + 2))
-        return rows.withColumns({"path": path, **_names(path), "portion": _portion_of(path, self.portions)})
+        return FolderLanding(self._spark, self.folder, [file for file in self.listed if file.portion == number])
+
+    def _layouts(self, files: Sequence[LandedFile]) -> dict[tuple[tuple[str, ...], bool], list[LandedFile]]:
+        """The files that have a header, by that header and by whether they are plain."""
+        filled, layouts, wrapped = {file.path: file for file in files if file.size_bytes}, defaultdict(list), []
+        if filled:
+            first = F.col("first")
+            found = self._read(filled.values(), lambda patterns: outlines(self._lines(patterns))).dropna()
+            facts = found.select("path", header_names(F.concat(first, F.lit("\n"))), "plain", ends_in_quotes(first))
+            for path, header, plain, header_goes_on in sorted(facts.collect()):
+                (wrapped if header_goes_on else layouts[tuple(header), plain]).append(filled[path])
+        if wrapped:
+            records = self._read(wrapped, lambda patterns: joined_fields(self._lines(patterns)))
+            lowered = F.transform("fields", lambda name: F.lower(name))
+            for path, header in records.where("is_header").select("path", lowered).collect():
+                layouts[tuple(header), False].append(filled[path])
+        return layouts
+
+    def _records(self, files: Sequence[LandedFile], header: tuple[str, ...], plain: bool) -> DataFrame:
+        def fields(patterns: list[str]) -> DataFrame:
+            if plain:
+                return plain_fields(self._spark.read, patterns, len(header))
+            return joined_fields(self._lines(patterns)).where(~F.col("is_header"))
+
+        table_name = _names(F.col("path"))["table_name"].alias("table_name")
+        return self._read(files, fields).select("path", table_name, F.lit(list(header)).alias("header"), "fields")
+
+    def _lines(self, patterns: list[str]) -> DataFrame:
+        return read_lines(self._spark.read, patterns)
+
+    def _read(self, files: Iterable[LandedFile], read: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """Apply ``read`` to the files, and turn the ``address`` in its rows into their ``path``.
+
+        Spark reads no file whose own name starts with ``_`` or ``.``, so such a file is read from a copy.
+        """
+        root, locations, copies = self.folder.address, [], None
+        for file in files:
+            if file.file_name.startswith(("_", ".")):
+                copies = copies or Folder(self._spark, fresh_folder(self._spark))
+                self.folder.copy(file.path, copies, f"{file.path}/copy")
+                locations.append(f"{copies.address}/{file.path}/copy")
+            else:
+                locations.append(f"{root}/{file.path}")
+        address = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
+        path = F.substr(address, F.lit(len(root) + 2))
+        if copies:
+            original = F.regexp_replace(F.substr(address, F.lit(len(copies.address) + 2)), r"/copy\z", "")
+            path = F.when(address.startswith(copies.address), original).otherwise(path)
+        return read(list(map(literal_pattern, locations))).withColumn("path", path).drop("address")
 
 
 def open_landing(spark: SparkSession, location: str) -> Landing:
-    """The packed landing area in ``location`` if there is one, else the files under ``raw/`` in it."""
+    """The packed landing area that ``location`` is or holds, else the files under ``raw/`` in it."""
     folder = Folder(spark, location)
-    if folder.holds(f"{PACKED_NAME}.parquet"):
-        return PackedLanding.of(spark.read.schema(PACKED_SCHEMA).parquet(f"{folder.path}/{PACKED_NAME}.parquet"))
+    packed = f"{folder.path}/{PACKED_NAME}.parquet" if folder.holds(f"{PACKED_NAME}.parquet") else folder.path
+    if packed.endswith(".parquet"):
+        return PackedLanding.of(spark.read.schema(PACKED_SCHEMA).parquet(packed))
     if not folder.holds(SOURCE_PREFIX):
         raise NoSourceFiles()
-    return FolderLanding(spark, folder)
+    return FolderLanding.of(spark, folder, folder.walk(SOURCE_PREFIX))
 
 
 def field_text(name: str) -> Column:

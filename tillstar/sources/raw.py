@@ -1,6 +1,6 @@
 """The raw tables, and the current state of the shop that follows from them."""
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,16 @@ from tillstar.sources.tables import Table
 
 EXPORTS_PER_STEP = 64
 
+Signatures = dict[str, str]
+
 
 class RawTables:
     """The raw tables as DataFrames. Exports are named by their date in ISO form."""
 
-    def __init__(self, read: Callable[[Source], DataFrame]):
+    def __init__(self, read: Callable[[Source], DataFrame], signed: Callable[[Source], Signatures | None] | None = None):
+        """``signed`` gives the signatures of a table's exports where they are known without a scan."""
         self._read, self._hot_orders = cache(read), cache(self._find_hot_orders)
+        self._signatures = cache(lambda source: (signed and signed(source)) or self._count_rows(source))
 
     @classmethod
     def open(cls, spark: SparkSession, raw_dir: str) -> "RawTables":
@@ -32,16 +36,27 @@ class RawTables:
                 return spark.read.schema(source.raw_schema).parquet(f"{folder.path}/{source.raw_name}.parquet")
             return Table(spark, f"{folder.path}/{source.raw_name}").read()
 
-        return cls(read)
+        def signed(source: Source) -> Signatures | None:
+            if folder.holds(f"{source.raw_name}.parquet"):
+                return None
+            return Table(spark, f"{folder.path}/{source.raw_name}").note.get("signatures")
+
+        return cls(read, signed)
 
     def __getitem__(self, source: Source) -> DataFrame:
         """All rows as delivered: every export, repeats included."""
         return self._read(source)
 
     def current(self, source: Source, *columns: str) -> DataFrame:
-        """The key and ``columns`` without repeats; in a dated table, as of each key's latest export."""
+        """The key and ``columns`` without repeats; in a dated table, as of each key's latest export.
+
+        In a single, freshly loaded export a key may have rows that differ. The greatest of them counts.
+        """
         if not source.dated:
             return self[source].select(*source.key, *columns).distinct()
+        if not export_column(self[source]):
+            greatest = self[source].groupBy(*source.key).agg(F.max(F.struct(*source.values)).alias("row"))
+            return greatest.select(*source.key, *[f"row.{name}" for name in columns])
         rows = self[source].select(*source.key, *columns, EXPORT_DATE)
         return latest(rows, source.key, EXPORT_DATE).drop(EXPORT_DATE)
 
@@ -50,6 +65,14 @@ class RawTables:
         dates = union_all(self[source].select(EXPORT_DATE) for source in sources).distinct()
         return sorted(row[EXPORT_DATE].isoformat() for row in dates.collect())
 
+    def signatures(self, *sources: Source) -> Signatures:
+        """For each export of the given tables, oldest first, a text that changes when it is delivered anew.
+
+        Archived exports have a digest of their rows. For plain data sets it is their number.
+        """
+        tables = [self._signatures(source) for source in sources]
+        return {export: "/".join(table.get(export, "") for table in tables) for export in sorted(set().union(*tables))}
+
     def hot_orders(self, source: Source) -> HotKeys:
         """The orders that have very many rows in one export of a dated table."""
         return self._hot_orders(source)
@@ -64,6 +87,9 @@ class RawTables:
         """The same tables with all other exports."""
         return self._where(~exported_on(exports))
 
+    def _count_rows(self, source: Source) -> Signatures:
+        return {day.isoformat(): str(count) for day, count in self[source].groupBy(EXPORT_DATE).count().collect()}
+
     def _find_hot_orders(self, source: Source) -> HotKeys:
         return hot_keys(self[source], "order_id", within=export_column(self[source]))
 
@@ -71,6 +97,22 @@ class RawTables:
         return RawTables(lambda source: self[source].where(kept) if source.dated else self[source])
 
 
+def taken_exports(table: Table) -> Signatures:
+    """The exports that a table has taken in, with their signatures at that time."""
+    return table.note.get("signatures", {})
+
+
+def pending_exports(offered: Mapping[str, str], table: Table) -> list[str]:
+    """The offered exports that ``table`` has not taken in, or that have changed since."""
+    taken = taken_exports(table)
+    return [export for export, signature in offered.items() if taken.get(export) != signature]
+
+
+def with_taken(table: Table, offered: Mapping[str, str], exports: Iterable[str]) -> Signatures:
+    """The ``signatures`` for a table to note along with the rows of ``exports``."""
+    return taken_exports(table) | {export: offered[export] for export in exports}
+
+
 def catch_up_steps(pending: Sequence[str], table: Table) -> list[list[str]]:
     """Group pending exports, oldest first, into the commits that bring ``table`` up to date.
 

@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from tillstar.operators.bloom import possible_matches
 from tillstar.session import fresh_folder, no_rows
 from tillstar.sources.files import Folder
 
-_POINTERS, _DATA = "_versions", "data"
+_POINTERS, _DATA, _VIEWS = "_versions", "data", "_views"
 LARGE_TABLE_BYTES = 2**29
+MOST_APPENDED_FOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, storage: Storage = PARQUET):
         self.spark, self.storage = spark, storage
         self._folder = Folder(spark, path)
+        self._size_of = cache(self._folder.size_bytes)
         self.path = self._folder.path
         self.version = 0
         self.start_over()
@@ -80,8 +83,17 @@ class Table:
         if not self.exists:
             return None
         keys = self.read().select(key)
-        sizes = accumulate(map(self._folder.size_bytes, self.content.folders))
-        return possible_matches(keys, rows, [key]) if any(size > LARGE_TABLE_BYTES for size in sizes) else keys
+        return possible_matches(keys, rows, [key]) if self.is_large else keys
+
+    @property
+    def is_large(self) -> bool:
+        """Whether :meth:`keys_like` thins the table out, for which it reads the given rows once more."""
+        return any(size > LARGE_TABLE_BYTES for size in accumulate(map(self._size_of, self.content.folders)))
+
+    @property
+    def files_pattern(self) -> str:
+        """One pattern for all folders in force."""
+        return f"{self.path}/{{{','.join(self.content.folders)}}}"
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows of a batch, published or not."""
@@ -105,14 +117,26 @@ class Table:
         self._publish(self._staged(rows), (), note)
 
     def append(self, rows: DataFrame | Batch, **note) -> None:
-        """Add ``rows``, creating the table if it is missing."""
-        self._publish(self._staged(rows), self.content.folders, note)
+        """Add ``rows``, creating the table if it is missing. If folders abound, the smaller half are merged."""
+        kept = self.content.folders
+        appended = [folder for folder in kept if "=" not in folder]
+        if len(appended) >= MOST_APPENDED_FOLDERS:
+            smaller = tuple(sorted(appended, key=self._size_of)[: len(appended) // 2 + 1])
+            merged = self.stage(self.read_batch(Batch(smaller, self.content.schema)))
+            kept = (*[folder for folder in kept if folder not in smaller], *merged.folders)
+        self._publish(self._staged(rows), kept, note)
 
     def replace_partitions(self, batch: Batch, partitions: Collection[str], **note) -> None:
         """Exchange the given partitions for ``batch``. Those for which it has no rows disappear."""
         kept = tuple(folder for folder in self.content.folders if _partition_of(folder) not in partitions)
         self._publish(batch, kept, note)
 
+    def register(self, database: str) -> None:
+        """Show the table as a catalog view in ``database``. Every later change, by any job, renews the view."""
+        if database not in self._folder.names(_VIEWS):
+            Folder(self.spark, f"{self.path}/{_VIEWS}/{database}").create()
+        self._renew_view(database)
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed writes, for a retention job to remove while no job runs."""
         used = {folder.split("/")[1] for folder in self.content.folders}
@@ -135,6 +159,16 @@ class Table:
         )
         self._folder.add_text(f"{_POINTERS}/{self.version + 1:010d}.json", pointer)
         self._adopt(pointer)
+        for database in self._folder.names(_VIEWS):
+            self._renew_view(database)
+
+    def _renew_view(self, database: str) -> None:
+        name, columns = self.path.rpartition("/")[2], ", ".join(map(_quoted, self.content.schema.names))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view_name(database, name)} "
+            f"AS SELECT {columns} FROM {self.storage.format}.{_quoted(self.files_pattern)}"
+        )
 
     def _adopt(self, pointer: str) -> None:
         state = json.loads(pointer)
@@ -166,16 +200,14 @@ class Schema:
         return table.read()
 
     def register(self, database: str) -> None:
-        """Point one catalog view per table at its current rows, for SQL and dashboard users."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        """Give every table a catalog view that stays current, for SQL and dashboard users."""
         for name in self.table_names():
-            table = self.table(name)
-            files = _quoted(f"{table.path}/{{{','.join(table.content.folders)}}}")
-            columns = ", ".join(map(_quoted, table.content.schema.names))
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} "
-                f"AS SELECT {columns} FROM {self.storage.format}.{files}"
-            )
+            self.table(name).register(database)
+
+
+def view_name(database: str, table_name: str) -> str:
+    """How SQL names a registered table."""
+    return f"{_quoted(database)}.{_quoted(table_name)}"
 
 
 def _partition_of(folder: str) -> str:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tillstar.ingest.validation import typed_records
 from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.versions import unseen_rows
-from tillstar.session import fresh_folder, no_rows, written
+from tillstar.session import no_rows, written
 from tillstar.sources.declared import EXPORT_DATE, LINES, ORDERS
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema
 from tillstar.streaming.ledger import Ledger
-from tillstar.streaming.runner import CATCH_UP, Pace, has_batch, landing_stream, raw_stream, run, run_into
+from tillstar.streaming.runner import CATCH_UP, Pace, has_batch, landing_stream, raw_stream, run_into
 from tillstar.warehouse.models import FACT_ORDER_PAYMENTS
 
 LONGEST_WAIT_DAYS = 180
@@ -27,10 +27,14 @@ def stream_csv_ingest(
     spark: SparkSession, landing_dir: str, raw_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append the typed rows of newly landed order files to ``landed_orders``, exactly once; return that table."""
-    orders = typed_records(landing_stream(spark, landing_dir, pace), ORDERS)
-    path = f"{raw_dir or fresh_folder(spark)}/landed_orders"
-    run(spark, orders.writeStream.format("parquet").option("path", path), f"{path}/_checkpoint", pace)
-    return spark.read.schema(orders.schema).parquet(path)
+    table = Schema(spark, raw_dir).table("landed_orders")
+    arrivals, open_batch = landing_stream(spark, landing_dir, pace)
+
+    def orders_in(batch: DataFrame) -> DataFrame:
+        return typed_records(open_batch(batch), ORDERS)
+
+    run_into(table, arrivals, lambda batch, batch_id: table.append(orders_in(batch), batch_id=batch_id), pace)
+    return table.read() if table.exists else orders_in(no_rows(spark, arrivals.schema))
 
 
 def stream_fact_payments(

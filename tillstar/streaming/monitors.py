@@ -48,7 +48,7 @@ def stream_review_score_windows(
         .select(*REVIEWS.key, "review_score", _ANSWERED_AT)
     )
 
-    def in_windows(batch: DataFrame) -> DataFrame:
+    def in_windows(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.withColumn("window", F.window(_ANSWERED_AT, "7 days", "1 day")).select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),

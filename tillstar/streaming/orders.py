@@ -33,19 +33,20 @@ def stream_hourly_orders(
         .where(F.col(PURCHASED_AT).isNotNull())
         .select("order_id", hour_of(PURCHASED_AT).alias("hour_start"), "customer_id")
     )
+    target = Schema(spark, target_dir)
 
-    def uncounted_orders(batch: DataFrame) -> DataFrame:
+    def uncounted_orders(batch: DataFrame, batch_id: int) -> DataFrame:
+        addresses = histories(batch, batch_id, ["order_id", "hour_start"], target.table("hourly_order_addresses"))
         return (
-            lookup(batch.select("order_id", "hour_start", F.inline("history")), states, "customer_id")
+            lookup(addresses.select("order_id", "hour_start", F.inline("history")), states, "customer_id")
             .groupBy("order_id", "hour_start", F.upper("customer_state").alias("customer_state"))
             .agg(F.bool_and("is_new").alias("is_new"))
             .where("is_new")
             .select("hour_start", "customer_state", F.lit(1).alias("order_count"))
         )
 
-    table = Schema(spark, target_dir).table("hourly_orders")
-    addresses = histories(orders, ["order_id", "hour_start"])
-    return keep_totals(table, addresses, pace, ["hour_start", "customer_state"], uncounted_orders)
+    table = target.table("hourly_orders")
+    return keep_totals(table, first_arrivals(orders), pace, ["hour_start", "customer_state"], uncounted_orders)
 
 
 def stream_order_state(
@@ -58,17 +59,18 @@ def stream_order_state(
     """
     group = {"purchase_month": month_of(PURCHASED_AT), "order_status": F.lower("order_status")}
     states = raw_stream(spark, raw_dir, ORDERS, pace).withColumns(group).select("order_id", EXPORT_DATE, *group)
+    target = Schema(spark, target_dir)
 
-    def moves(batch: DataFrame) -> DataFrame:
+    def moves(batch: DataFrame, batch_id: int) -> DataFrame:
+        orders = histories(batch, batch_id, ORDERS.key, target.table("order_states"))
         left = F.array_max(F.filter("history", lambda state: ~state.is_new)).withField("order_count", F.lit(-1))
         entered = F.array_max("history").withField("order_count", F.lit(1))
-        return batch.select(F.inline(F.array_compact(F.array(left, entered)))).select(*group, "order_count")
+        return orders.select(F.inline(F.array_compact(F.array(left, entered)))).select(*group, "order_count")
 
     def occupied(counts: DataFrame) -> DataFrame:
         return counts.where(F.col("order_count") > 0)
 
-    table = Schema(spark, target_dir).table("order_state_counts")
-    return keep_totals(table, histories(states, ORDERS.key), pace, list(group), moves, occupied)
+    return keep_totals(target.table("order_state_counts"), first_arrivals(states), pace, list(group), moves, occupied)
 
 
 def stream_purchase_sessions(

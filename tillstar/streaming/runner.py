@@ -16,8 +16,16 @@ from pyspark.sql.types import StructType
 from tillstar.functions.measures import or_zero
 from tillstar.session import no_rows
 from tillstar.sources.declared import Source
-from tillstar.sources.files import Folder
-from tillstar.sources.landing import PACKED_NAME, PACKED_SCHEMA, FolderLanding, Landing, PackedLanding, open_landing
+from tillstar.sources.files import Folder, literal_pattern
+from tillstar.sources.landing import (
+    PACKED_NAME,
+    PACKED_SCHEMA,
+    SOURCE_PREFIX,
+    FolderLanding,
+    Landing,
+    PackedLanding,
+    open_landing,
+)
 from tillstar.sources.tables import Table
 
 STATE_SETTINGS = {
@@ -29,6 +37,8 @@ STATE_SETTINGS = {
 }
 # By default Spark ignores a file that is dated a week before the newest one that it has seen.
 _ANY_AGE = "36500d"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_SPARE_LEVELS = 2
 
 
 @dataclass(frozen=True)
@@ -46,16 +56,36 @@ CATCH_UP = Pace()
 
 
 def raw_stream(spark: SparkSession, raw_dir: str, source: Source, pace: Pace) -> DataFrame:
-    """The Parquet file or growing folder ``raw_<name>.parquet`` as a stream."""
-    return _parquet_stream(spark, raw_dir, source.raw_name, source.raw_schema, pace)
+    """The Parquet file or growing folder ``raw_<name>.parquet`` as a stream, or else the archived table.
 
+    Of an archived table, a stream sees the exports that were published when it started.
+    """
+    if Folder(spark, raw_dir).holds(f"{source.raw_name}.parquet"):
+        return _parquet_stream(spark, raw_dir, source.raw_name, source.raw_schema, pace)
+    table = Table(spark, f"{raw_dir}/{source.raw_name}")
+    return _reader(spark, pace).schema(table.read().schema).parquet(table.files_pattern, recursiveFileLookup=True)
+
+
+def landing_stream(
+    spark: SparkSession, landing_dir: str, pace: Pace
+) -> tuple[DataFrame, Callable[[DataFrame], Landing]]:
+    """The arrivals in a landing area as a stream, and the function that opens one batch of them.
 
-def landing_stream(spark: SparkSession, landing_dir: str, pace: Pace) -> Landing:
-    """A landing area, packed or not, whose files and records are streams."""
+    Of real files only the names are streamed, so that each can be split among tasks when its batch is read.
+    """
     landing = open_landing(spark, landing_dir)
-    if isinstance(landing, FolderLanding):
-        return PackedLanding(landing.arriving_files(_reader(spark, pace)))
-    return PackedLanding.of(_parquet_stream(spark, landing_dir, PACKED_NAME, PACKED_SCHEMA, pace))
+    if not isinstance(landing, FolderLanding):
+        return _parquet_stream(spark, landing_dir, PACKED_NAME, PACKED_SCHEMA, pace), PackedLanding.of
+
+    # Spark enters a folder whose name starts with _ or . only if a pattern names it.
+    depth = max((file.path.count("/") for file in landing.listed), default=0) + _SPARE_LEVELS
+    roots = [SOURCE_PREFIX.rstrip("/"), *[f"{SOURCE_PREFIX}{'*/' * level}[_.]*" for level in range(depth)]]
+    reader = _reader(spark, pace).format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+    root = landing.folder.address
+    entries = reader.load(f"{literal_pattern(root)}/{{{','.join(roots)}}}").select(
+        F.substr("path", F.lit(len(root) + 2)), "length", F.unix_millis("modificationTime")
+    )
+    return entries, lambda batch: FolderLanding.of(spark, landing.folder, batch.collect())
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> None:
@@ -89,7 +119,7 @@ def keep_totals(
     stream: DataFrame,
     pace: Pace,
     group_by: Sequence[str],
-    increments: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    increments: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> DataFrame:
     """Add each batch's ``increments`` to the sums per group in ``table``, and return the table at the end.
@@ -98,14 +128,14 @@ def keep_totals(
     that the calendar bounds.
     """
 
-    def totals_with(batch: DataFrame) -> DataFrame:
-        entries = increments(batch)
+    def totals_with(batch: DataFrame, batch_id: int = -1) -> DataFrame:
+        entries = increments(batch, batch_id)
         if table.exists:
             entries = entries.union(table.read().select(*entries.columns))
         sums = [or_zero(F.sum(name)).alias(name) for name in entries.columns if name not in group_by]
         return finish(entries.groupBy(*group_by).agg(*sums))
 
-    run_into(table, stream, lambda batch, batch_id: table.replace(totals_with(batch), batch_id=batch_id), pace)
+    run_into(table, stream, lambda batch, number: table.replace(totals_with(batch, number), batch_id=number), pace)
     return table.read() if table.exists else totals_with(no_rows(table.spark, stream.schema))
 
 

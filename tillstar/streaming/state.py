@@ -8,16 +8,21 @@ batch. In update mode a batch then yields only the keys that it touched, however
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import written
+from tillstar.sources.tables import Table
+from tillstar.streaming.ledger import Ledger
+from tillstar.streaming.runner import has_batch
+
 _BATCH = "_batch"
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the first batch that brings it."""
     return (
-        _stamped(stream)
+        stream.withColumn(_BATCH, F.current_timestamp())
         .groupBy(*stream.columns)
         .agg((F.min(_BATCH) == F.max(_BATCH)).alias("is_new"))
         .where("is_new")
@@ -25,19 +30,16 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def histories(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each key in a batch, the ``history`` of its other columns, with ``is_new`` on this batch's entries.
+def histories(batch: DataFrame, batch_id: int, key: Sequence[str], memory: Table) -> DataFrame:
+    """For each key in a batch of :func:`first_arrivals`, the ``history`` of its other columns.
 
-    A history has one entry per distinct row and batch that brought it, so choose a key with few versions.
+    ``is_new`` marks this batch's entries. The rows are remembered in ``memory``, each once however often it is
+    sent, so a history has one entry per version of its key.
     """
-    values = [name for name in stream.columns if name not in key]
-
-    def marked(entry: Column) -> Column:
-        return entry.withField("is_new", entry[_BATCH] == F.col(_BATCH)).dropFields(_BATCH)
-
-    remembered = _stamped(stream).groupBy(*key).agg(F.collect_set(F.struct(*values, _BATCH)).alias("history"))
-    return _stamped(remembered).select(*key, F.transform("history", marked).alias("history"))
-
-
-def _stamped(stream: DataFrame) -> DataFrame:
-    return stream.withColumn(_BATCH, F.current_timestamp())
+    entries = written(batch.withColumn(_BATCH, F.lit(batch_id).cast("long")))
+    ledger = Ledger(memory, entries.schema.toDDL())
+    if not has_batch(memory, batch_id):
+        ledger.commit(ledger.additions(entries), batch_id)
+    values = [name for name in batch.columns if name not in key]
+    entry = F.struct(*values, (F.col(_BATCH) == batch_id).alias("is_new"))
+    return ledger.read(among=entries.select(*key).distinct()).groupBy(*key).agg(F.collect_list(entry).alias("history"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.versions import UNSEEN
 from tillstar.sources.declared import EXPORT_DATE
-from tillstar.sources.raw import RawTables, catch_up_steps, export_column, exported_on
+from tillstar.sources.raw import RawTables, catch_up_steps, export_column, exported_on, pending_exports, with_taken
 from tillstar.sources.tables import Schema, Table
 from tillstar.warehouse import models
 from tillstar.warehouse.models import Model
@@ -14,8 +14,9 @@ from tillstar.warehouse.models import Model
 def materialize(model: Model, raw: RawTables, target: Schema, full_refresh: bool = False) -> Table:
     """Bring the model's table in ``target`` up to date with the raw tables.
 
-    Raw tables without export dates count as one new export. With ``full_refresh``, an incremental table is
-    loaded from scratch in one step, as it must be after a change to its columns.
+    An export that has changed since it was loaded is offered again, and raw tables without export dates count as
+    one new export. With ``full_refresh``, an incremental table is loaded from scratch in one step, as it must be
+    after a change to its columns. That also brings withdrawn exports back.
     """
     table = target.table(model.name)
     if full_refresh:
@@ -23,10 +24,12 @@ def materialize(model: Model, raw: RawTables, target: Schema, full_refresh: bool
     if not model.incremental:
         table.replace(model.derive(raw))
     elif export_column(raw[model.source]):
-        pending = raw.without(load_record(table))
-        exports = pending.export_dates(model.source)
+        signatures, own = raw.signatures(model.source, *model.joined), raw.signatures(model.source)
+        offered = {export: signatures[export] for export in own if export not in withdrawn_exports(table)}
+        exports = pending_exports(offered, table)
+        pending = raw.without(signatures.keys() - exports)
         for step in [exports] if full_refresh else catch_up_steps(exports, table):
-            _load_exports(model, pending, step, table)
+            _load_exports(model, pending, step, table, with_taken(table, offered, step))
     else:
         table.append(model.offered(raw, table).where(UNSEEN).drop(UNSEEN))
     return table
@@ -37,7 +40,12 @@ def load_record(table: Table) -> dict[str, dict[str, int]]:
     return table.note.get("exports", {})
 
 
-def _load_exports(model: Model, raw: RawTables, exports: list[str], table: Table) -> None:
+def withdrawn_exports(table: Table) -> list[str]:
+    """The exports that were rolled back, and that loads therefore leave out."""
+    return table.note.get("withdrawn", [])
+
+
+def _load_exports(model: Model, raw: RawTables, exports: list[str], table: Table, signatures: dict[str, str]) -> None:
     """Append the exports' unseen rows, and publish them in one step with their entries in the load record.
 
     The rows are counted in the stage that writes them, where Spark counts a retried task only once.
@@ -46,8 +54,11 @@ def _load_exports(model: Model, raw: RawTables, exports: list[str], table: Table
     counts = Observation()
     counted = offered.observe(counts, F.array(*map(_load_figures, exports)).alias("figures"))
     batch = table.stage(counted.where(UNSEEN).drop(UNSEEN, EXPORT_DATE))
-    entries = {export: figures.asDict() for export, figures in zip(exports, counts.get["figures"])}
-    table.append(batch, exports=load_record(table) | entries)
+    record = dict(load_record(table))
+    for export, (batch_rows, rows_added) in zip(exports, counts.get["figures"]):
+        added_before = record[export]["rows_added"] if export in record else 0
+        record[export] = {"batch_rows": batch_rows, "rows_added": added_before + rows_added}
+    table.append(batch, exports=record, signatures=signatures)
 
 
 def _load_figures(export: str) -> Column:

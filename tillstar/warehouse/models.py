@@ -21,6 +21,7 @@ from tillstar.operators.checks import Check, not_null, unique, unique_combinatio
 from tillstar.operators.joins import left_join_with_copies
 from tillstar.operators.skew import NO_HOT_KEYS, hot_keys
 from tillstar.operators.versions import UNSEEN, mark_unseen
+from tillstar.session import written
 from tillstar.sources.declared import (
     CUSTOMERS,
     EXPORT_DATE,
@@ -87,6 +88,9 @@ class Model:
         """The derived rows of an incremental model, marked ``unseen`` where a load adds them to ``table``."""
         derived = self.derive(raw)
         day = None if one_export or not export_column(derived) else EXPORT_DATE
+        if (table and table.is_large) or (day and self.joined):
+            # These loads read the rows more than once, which must not repeat their join and their hashing.
+            derived = written(derived)
         # Only a hot order can give a hot surrogate key, so as a rule the keys need not be searched.
         suspects = [hot.contain_row() for hot in map(raw.hot_orders, (self.source, *self.joined)) if hot]
         hot = hot_keys(derived.where(reduce(or_, suspects)), self.key) if suspects else NO_HOT_KEYS
