@@ -21,6 +21,7 @@ from tillstar.llm.chosen_path import PASSES, Forest, branch, tokens_of
 from tillstar.llm.frames import map_chunks, map_groups, with_matches
 from tillstar.llm.links import first_reachable, linked_groups
 from tillstar.llm.shingles import ShingleSets
+from tillstar.llm.words import run_starts
 from tillstar.operators.bloom import possible_matches
 from tillstar.operators.joins import lookup, union_all
 from tillstar.session import written
@@ -56,7 +57,7 @@ def near_duplicate_groups(
     placed = written(_placed(sets, meetings, linked_groups(sets.select("doc_id"), first_links)))
 
     leaves = _leaves(members.select("node", "doc_id"), placed, forest)
-    other_links = _confirmed(_candidate_groups(leaves, forest), texts, shingle_words, threshold)
+    other_links = _confirmed(_candidate_groups(leaves, placed, forest), texts, shingle_words, threshold)
     groups = linked_groups(sets.select("doc_id"), other_links.union(placed.select("doc_id", "component")))
 
     by_set = sets.join(groups, F.col("doc_id") == F.col("node")).select("digest", "component")
@@ -106,8 +107,11 @@ def _pivot_groups(meetings: DataFrame) -> DataFrame:
 
 
 def _placed(sets: DataFrame, meetings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Give each set its ``component`` so far, and one ``block`` for all trees, shared with similar sets."""
-    pivots = meetings.groupBy("doc_id").agg(F.max(F.struct("meetings", "pivot"))["pivot"].alias("pivot"))
+    """Give each set its ``component`` so far, and one ``block`` for all trees, shared with similar sets.
+
+    A large component has blocks of its own. Other sets go with the first of their pivots, on which a crowd agrees.
+    """
+    pivots = meetings.groupBy("doc_id").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("pivot"))
     known = sets.join(pivots, "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
     large = F.col("size") * 2 > BLOCK_DOCUMENTS
     family = F.xxhash64(large, F.when(large, F.col("component")).otherwise(F.col("pivot")))
@@ -127,8 +131,11 @@ def _blocks_for(weight: Column) -> Column:
 
 
 def _leaves(members: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
-    """Branch until every node is connected, small or at full depth, and return the members of the last two kinds."""
-    leaves, large = [], F.col("node_weight") > BLOCK_SHINGLES
+    """Branch until every node is connected, small or at full depth, and return the members of the last two kinds.
+
+    A node's core does not count for its size: it needs no comparing with itself, and branching would not thin it.
+    """
+    leaves, large = [], F.col("node_weight") - F.col("core.weight") > BLOCK_SHINGLES
     level = _unconnected_nodes(members, placed)
     while len(leaves) + 1 < PASSES and not level.where(large).isEmpty():
         leaves.append(level.where(~large))
@@ -147,32 +154,35 @@ def _unconnected_nodes(members: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _tiles(leaves: DataFrame) -> DataFrame:
-    """A small leaf is one tile. A large one is cut into strips that all meet, except those within its core."""
-    small = F.col("node_weight") <= BLOCK_SHINGLES
-    core_weight = F.when(small, 0).otherwise(F.col("core.weight"))
-    outer_strips, core_strips = _blocks_for(F.col("node_weight") - core_weight), _blocks_for(core_weight)
-    in_core = ~small & (F.col("component") == F.col("core.component"))
-    strip = F.when(in_core, outer_strips + F.pmod("block", core_strips)).otherwise(F.pmod("block", outer_strips))
-    strips_met = outer_strips + F.when(in_core, 0).otherwise(core_strips)
-    visits = leaves.withColumn("strip", strip).withColumn("met", F.explode(F.sequence(F.lit(0), strips_met - 1)))
-    tile = F.xxhash64("node", F.least("strip", "met"), F.greatest("strip", "met"))
-    return visits.select(tile.alias("tile"), "doc_id", "signature", "component", "block")
+    """A small leaf is one tile. In a large one each two blocks form a tile, unless both lie within its core.
+
+    A crowd fills a leaf in every tree, but its blocks are the same in all, so each tile is made only once.
+    """
+    small, columns = F.col("node_weight") <= BLOCK_SHINGLES, ("signature", "component", "block")
+    in_core = F.every(F.col("component") == F.col("core.component"))
+    present = leaves.where(~small).groupBy("node", "block").agg(in_core.alias("in_core"))
+    outer = present.where(~F.col("in_core")).select("node", F.col("block").alias("met"))
+    sides = F.sort_array(F.array_distinct(F.array("block", "met"))).alias("sides")
+    tiles = lookup(present, outer, "node", "inner").select(sides).distinct()
+    crowded = leaves.where(~small).select("doc_id", *columns).distinct()
+    filled = tiles.select(F.xxhash64("sides").alias("tile"), F.explode("sides").alias("block")).join(crowded, "block")
+    return filled.select("tile", *columns).union(leaves.where(small).select("node", *columns))
 
 
-def _candidate_groups(leaves: DataFrame, forest: Forest) -> DataFrame:
-    """One group per pair of blocks, with the documents of either that have a candidate in the other."""
+def _candidate_groups(leaves: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
+    """One group per pair of blocks, with the components of either that have a candidate in the other."""
 
     def screen(tile: pa.RecordBatch) -> tuple:
+        tile = tile.sort_by([("block", "ascending"), ("component", "ascending")])
         components, blocks = tile["component"].to_numpy(), tile["block"].to_numpy()
-        own, other = np.nonzero(forest.candidates(tokens_of(tile)) & (components[:, None] != components))
-        distinct_blocks, block_numbers = np.unique(blocks, return_inverse=True)
-        wanted = np.zeros((len(tile), len(distinct_blocks)), bool)
-        wanted[own, block_numbers[other]] = True
-        own, met = np.nonzero(wanted)
-        return tile["doc_id"].to_numpy()[own], blocks[own], distinct_blocks[met]
-
-    found = map_groups(_tiles(leaves), ["tile"], screen, "doc_id long, block long, met long")
-    return found.select(F.xxhash64(F.least("block", "met"), F.greatest("block", "met")).alias("group"), "doc_id")
+        candidates = forest.candidates(tokens_of(tile)) & (components[:, None] != components)
+        rows, columns = run_starts(blocks, components), run_starts(blocks)
+        own, met = np.nonzero(np.logical_or.reduceat(np.logical_or.reduceat(candidates, columns, axis=1), rows))
+        return components[rows[own]], blocks[rows[own]], blocks[columns[met]]
+
+    found = map_groups(_tiles(leaves), ["tile"], screen, "component long, block long, met long").distinct()
+    group = F.xxhash64(F.least("block", "met"), F.greatest("block", "met"))
+    return found.join(placed, ["block", "component"]).select(group.alias("group"), "doc_id")
 
 
 def _confirmed(groups: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
