@@ -4,7 +4,8 @@ Added columns replace those of the same name. The caller's other columns pass th
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import TypeVar
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar.llm.words import run_starts
+
 Values = TypeVar("Values", pa.Array, pa.RecordBatch)
 
 CHUNK_BYTES = 2**20
@@ -109,12 +112,11 @@ def _batch(arrays: Sequence, fields: pa.Schema) -> pa.RecordBatch:
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    unfinished = None
-    for arrived in batches:
-        batch = arrived if unfinished is None else pa.concat_batches([unfinished, arrived])
-        changes = np.any([np.diff(batch[key].to_numpy()) != 0 for key in keys], axis=0)
-        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
-        yield from (batch[start:end] for start, end in pairwise(starts))
-        unfinished = batch[starts[-1] :]
-    if unfinished:
-        yield unfinished
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            for start, end in pairwise([*run_starts(*columns).tolist(), len(batch)]):
+                yield [column[start] for column in columns], batch[start:end]
+
+    for _, group in groupby(pieces(), key=itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in group])
