@@ -16,6 +16,7 @@ RENDERED = {
     "spacing": ("<h1>A</h1><p> b \n <b>c</b>d </p><div>e</div><div><div>f</div></div>g", "A\n\nb cd\n\ne\nf\ng"),
     "breaks": ("<br>a<br>b<br><br>c</br>d<br><p>e<hr>f", "a\nb\n\nc\nd\n\ne\n\nf"),
     "open paragraphs": ("<P><b>a<p>b<div>c</div></p>d</b></i>", "a\n\nb\n\nc\n\nd"),
+    "crossed tags": ("<b>a<p>b</b> c</p>d", "a\n\nb c\n\nd"),
     "open head": ("<head><title>a<b></title><meta x><style>p{}</style>shown</body>too", "showntoo"),
     "scripts": ("a<script>x='</p><p>no'</SCRIPT >b<!-- <p>no --><?no?><![no]>c<!-->d<!-- no", "abcd"),
     "references": ("&lt;a&gt; &amp;amp; &copy &#x41;&#00066;&nbsp;&nbsp;c < 3", "<a> &amp; © AB  c < 3"),

@@ -20,6 +20,7 @@ BLOCKS = (HEADINGS | LISTS).union(
 PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _FOREIGN = frozenset("math svg".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "table", "tr"}
 _TABLE_SCOPE = frozenset("table template".split())
@@ -115,16 +116,16 @@ def _start(path: list[Element], tag: str, attributes: str = "") -> None:
 
 def _end(path: list[Element], tag: str) -> None:
     limits = _TABLE_SCOPE if tag in _TABLE_PARTS else _SCOPE | LISTS if tag == "li" else _SCOPE
-    closed = _close(path, HEADINGS if tag in HEADINGS else (tag,), () if tag == "template" else limits)
-    if tag == "p" and not closed:
+    ended, spared = HEADINGS if tag in HEADINGS else (tag,), BLOCKS if tag in _FORMATTING else ()
+    if not _close(path, ended, () if tag == "template" else limits, spared) and tag == "p":
         path[-1].children.append(Element("p", {}, []))
 
 
-def _close(path: list[Element], tags: Collection[str], limits: Collection[str]) -> bool:
-    """End the innermost open element among ``tags`` with all inside it, unless one of ``limits`` comes first."""
+def _close(path: list[Element], tags: Collection[str], limits: Collection[str], spared: Collection[str] = ()) -> bool:
+    """End the innermost open one of ``tags`` and all in it that is not ``spared``, unless a limit comes first."""
     for depth in range(len(path) - 1, 0, -1):
         if path[depth].tag in tags:
-            del path[depth:]
+            path[depth:] = [inner for inner in path[depth + 1 :] if inner.tag in spared]
             return True
         if path[depth].tag in limits:
             break
