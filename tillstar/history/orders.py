@@ -9,7 +9,7 @@ from tillstar.operators.intervals import count_in_force
 from tillstar.operators.versions import upsert, with_previous_arrival
 from tillstar.session import written
 from tillstar.sources.declared import EXPORT_DATE, ORDERS
-from tillstar.sources.raw import RawTables, catch_up_steps, pending_exports, with_taken
+from tillstar.sources.raw import RawTables, catch_up_steps, pending_exports, taken_exports, with_taken
 from tillstar.sources.tables import Schema, Table
 
 
@@ -26,6 +26,8 @@ def orders_upsert(spark: SparkSession, raw_dir: str, target_dir: str | None = No
     when_matched["first_export"] = F.least("old.first_export", "new.first_export")
 
     offered = raw.signatures(ORDERS)
+    if offered and not taken_exports(table):
+        table.start_over()
     for exports in catch_up_steps(pending_exports(offered, table), table):
         updates = (
             raw.only(exports)[ORDERS]

@@ -122,7 +122,7 @@ class Baskets:
         return written(lookup(self._in_wide, self._twins.where(F.col("item") == F.col("twin")), "item", "left_semi"))
 
     def _narrow_pairs(self) -> DataFrame:
-        """Each ``item`` and ``partner`` with their ``count`` of narrow baskets, and whether they ``share_wide`` ones."""
+        """Each ``item`` and ``partner`` with their ``count`` of narrow baskets, and if they ``share_wide`` ones."""
         members = lookup(self._shared.where(F.col("size") <= self._wide), self._twins, "item")
         kind = F.when(F.col("twin").isNotNull(), F.struct("wide_baskets", "twin"))
         items = members.select("basket", "item", kind.alias("kind"))

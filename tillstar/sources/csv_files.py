@@ -48,7 +48,11 @@ def joined_fields(lines: DataFrame) -> DataFrame:
     A task cannot know whether its part begins inside quotes, so it follows both cases. One row per part then
     settles which holds, and where the record began that reaches into the part.
     """
-    inside, place = F.col("inside"), F.struct("part", "number")
+
+    def actual(prefix: str) -> Column:
+        return F.when(F.col("inside"), F.col(f"{prefix}_from_inside")).otherwise(F.col(f"{prefix}_from_outside"))
+
+    place = F.struct("part", "number")
     quoted = {"from_outside": F.col("line"), "from_inside": F.concat(F.lit('"'), "line")}
     traced = _traced(
         lines.withColumns({name: ends_in_quotes(text) for name, text in quoted.items()}),
@@ -60,23 +64,21 @@ def joined_fields(lines: DataFrame) -> DataFrame:
         *[F.max(f"begins_{name}").alias(f"begins_{name}") for name in quoted],
     )
     in_file = Window.partitionBy("address").orderBy("part")
-    begins = F.when(inside, F.col("begins_from_inside")).otherwise(F.col("begins_from_outside"))
     settled = (
         _traced(parts, in_file)
         .withColumnRenamed("before_from_outside", "inside")
-        .withColumn("earlier", F.max(begins).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("earlier", F.max(actual("begins")).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
         .select("address", "part", "inside", "earlier")
     )
 
     in_part = Window.partitionBy("address", "part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     previous = {f"previous_{name}": F.max(f"begins_{name}").over(in_part) for name in quoted}
-    began = F.coalesce(F.when(inside, F.col("previous_from_inside")).otherwise(F.col("previous_from_outside")), "earlier")
-    continues = F.when(inside, F.col("before_from_inside")).otherwise(F.col("before_from_outside"))
+    began, continues = F.coalesce(actual("previous"), "earlier"), actual("before")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("part", "number", "line")))["line"], "\n")
     return (
         lookup(traced.withColumns(previous), settled, ["address", "part"], "inner")
         .where(continues | _holds_text())
-        .groupBy("address", F.coalesce(begins, began))
+        .groupBy("address", F.coalesce(actual("begins"), began))
         .agg(F.bool_or(began.isNull()).alias("is_header"), F.concat(text, F.lit("\n")).alias("record"))
         .select("address", "is_header", split_fields(first_record(F.col("record"))).alias("fields"))
     )
@@ -101,11 +103,11 @@ def _traced(steps: DataFrame, order: WindowSpec) -> DataFrame:
     The two columns then tell that for all steps up to this one, and ``before_*`` for those before it. A step that
     ends alike in both cases settles the state; any other either keeps or flips it.
     """
-    outside, inside = F.col("from_outside"), F.col("from_inside")
+    outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = steps.withColumn("flips", F.count_if(outside & ~inside).over(so_far))
-    settled = F.last(F.when(outside == inside, outside.cast("int") + F.col("flips")), ignorenulls=True).over(so_far)
+    settled = F.last(F.when(outside == inside, outside.cast("int") + flips), ignorenulls=True).over(so_far)
     starts = {"from_outside": False, "from_inside": True}
-    states = {name: (F.coalesce(settled, F.lit(int(start))) + F.col("flips")) % 2 == 1 for name, start in starts.items()}
+    states = {name: (F.coalesce(settled, F.lit(int(start))) + flips) % 2 == 1 for name, start in starts.items()}
     before = {f"before_{name}": F.lag(name, 1, start).over(order) for name, start in starts.items()}
     return counted.withColumns(states).withColumns(before)

@@ -21,10 +21,10 @@ Signatures = dict[str, str]
 class RawTables:
     """The raw tables as DataFrames. Exports are named by their date in ISO form."""
 
-    def __init__(self, read: Callable[[Source], DataFrame], signed: Callable[[Source], Signatures | None] | None = None):
+    def __init__(self, read: Callable[[Source], DataFrame], signed: Callable[[Source], Signatures] = lambda _: {}):
         """``signed`` gives the signatures of a table's exports where they are known without a scan."""
         self._read, self._hot_orders = cache(read), cache(self._find_hot_orders)
-        self._signatures = cache(lambda source: (signed and signed(source)) or self._count_rows(source))
+        self._signatures = cache(lambda source: signed(source) or self._count_rows(source))
 
     @classmethod
     def open(cls, spark: SparkSession, raw_dir: str) -> "RawTables":
@@ -36,10 +36,10 @@ class RawTables:
                 return spark.read.schema(source.raw_schema).parquet(f"{folder.path}/{source.raw_name}.parquet")
             return Table(spark, f"{folder.path}/{source.raw_name}").read()
 
-        def signed(source: Source) -> Signatures | None:
+        def signed(source: Source) -> Signatures:
             if folder.holds(f"{source.raw_name}.parquet"):
-                return None
-            return Table(spark, f"{folder.path}/{source.raw_name}").note.get("signatures")
+                return {}
+            return taken_exports(Table(spark, f"{folder.path}/{source.raw_name}"))
 
         return cls(read, signed)
 

@@ -52,10 +52,12 @@ def withdraw(model: Model, raw: RawTables, table: Table, export: str) -> int:
     record = {day: dict(entry) for day, entry in load_record(table).items() if day != export}
     mentioned = written(raw.only([export])[model.source].select("order_id").distinct())
     loaded = raw.only([*record, export])
-    offered = written(model.derive(RawTables(lambda source: lookup(loaded[source], mentioned, "order_id", "left_semi"))))
+    affected = RawTables(lambda source: lookup(loaded[source], mentioned, "order_id", "left_semi"))
+    offered = written(model.derive(affected))
 
     day, withdrawn = F.col(EXPORT_DATE), F.lit(export).cast("date")
-    arrivals = offered.groupBy(model.key).agg(F.min(day).alias("first"), F.min(F.when(day > withdrawn, day)).alias("next"))
+    later_day = F.when(day > withdrawn, day)
+    arrivals = offered.groupBy(model.key).agg(F.min(day).alias("first"), F.min(later_day).alias("next"))
     removed = written(arrivals.where(F.col("first") == withdrawn).select(model.key, F.col("next").alias(EXPORT_DATE)))
     restored = written(lookup(offered, removed, [model.key, EXPORT_DATE], "left_semi"))
     counts = dict(restored.groupBy(day.cast("string")).count().collect())
