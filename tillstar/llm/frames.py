@@ -8,7 +8,6 @@ from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.additive_model import AdditiveModel, fit_additive_model
 from tillstar.llm.frames import with_computed
 from tillstar.llm.training import labelled_sample
-from tillstar.llm.words import Words, owners, run_starts, sliding, sums
+from tillstar.llm.words import Words, owners, sliding, sums
 from tillstar.operators.bloom import possible_matches
 
 _BYTE_CLASSES = {
