@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from tests.llm.corpus import SAMPLE, components_of, sample_rows, with_clashing
 from tests.support import assert_same, data_set
+from tillstar.llm import embedding_duplicates
 from tillstar.llm.embedding_duplicates import Projections, embedding_duplicate_groups
 from tillstar.llm.queries import near_duplicate_vectors
 from tillstar.session import literal_rows
@@ -49,6 +50,29 @@ def test_pairs_just_above_the_threshold_are_found_as_promised_and_none_below(spa
     assert sum(links.values()) >= 0.9 * 4000
 
 
+def test_only_vectors_with_a_close_partner_travel_and_only_once(spark, monkeypatch):
+    shipped, compared = [], embedding_duplicates._compared
+
+    def counting(tiles, *arguments):
+        shipped.extend(node for (node,) in tiles.select("node").collect())
+        return compared(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "_compared", counting)
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal((2000, 256))
+    vectors[50:100] = vectors[:50] + 0.1 * random.standard_normal((50, 256))
+    rows = list(enumerate(vectors.tolist()))
+    assert_same(embedding_duplicate_groups(vectors_frame(spark, rows), window=8), brute_force(rows))
+    assert sorted(shipped) == list(range(100))
+
+
+def test_sketches_may_differ_in_just_as_many_bits_as_the_recall_needs():
+    projections, differs = Projections.for_recall(50_000, 64, 0.95, 0.999), math.acos(0.95) / math.pi
+    bits = projections.passes * projections.sketched_bits
+    chances = [math.comb(bits, count) * differs**count * (1 - differs) ** (bits - count) for count in range(bits + 1)]
+    assert sum(chances[projections.most_differing + 1 :]) <= 1e-5 < sum(chances[projections.most_differing :])
+
+
 def test_odd_rows(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [*enumerate(useless * 2), (None, [1.0, 0.0]), (30, [1.0, 0.0, 0.0]), (31, [-1.0, 0.0])]

@@ -5,7 +5,9 @@ vectors together, and compares each with a window of its neighbours. Where more
 than a window holds, that whole stretch is compared in bounded tiles, so a crowd loses no links. A pair is
 therefore found whenever it shares the leading bits in some pass, and the number of passes follows from that.
 
-Such a pair is counted in the first of those passes only. This unites the passes without listing pairs.
+Such a pair is confirmed in the first of those passes only. This unites the passes without listing pairs.
+The passes carry just a sketch of each vector, the leading bits of all its keys. The vector itself travels only
+to the tiles that have a pair with close sketches to confirm for it, so most vectors never do.
 """
 
 import math
@@ -19,29 +21,39 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.frames import map_groups, with_computed, with_matches
 from tillstar.llm.links import first_reachable, linked_groups
-from tillstar.llm.words import offsets_of
+from tillstar.llm.words import offsets_of, utf8_bytes
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import running_totals
 from tillstar.session import written
 
 KEY_BITS = 48
 WINDOWS_PER_BLOCK = 8
+_LEAST_SKETCHED_BITS = 16
+# The part of all permitted misses that the comparison of sketches may cause.
+_SCREEN_SHARE = 0.01
 _ORDER = ["pass", "dimensions"]
+_TILE = [*_ORDER, "low", "high"]
 
 
 @dataclass(frozen=True)
 class Projections:
-    """The sort keys of ``passes`` passes. Vectors that share a key's first ``prefix_bits`` are surely compared."""
+    """The sort keys of ``passes`` passes. Vectors that share a key's first ``prefix_bits`` are surely compared.
+
+    A sketch holds the first ``sketched_bits`` of every key. Close ones differ in ``most_differing`` bits at most.
+    """
 
     passes: int
     prefix_bits: int
+    sketched_bits: int
+    most_differing: int
 
     @classmethod
     def for_recall(cls, vectors: int, window: int, threshold: float, recall: float) -> "Projections":
         """A prefix that about one window of unrelated vectors shares, and enough passes for a pair at the threshold."""
         bits = min(max(math.ceil(math.log2(max(vectors, 1) / window)), 1), KEY_BITS)
-        missed = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(1 - recall, missed)), bits)
+        differs, sketched = math.acos(threshold) / math.pi, max(bits, _LEAST_SKETCHED_BITS)
+        passes = math.ceil(math.log((1 - recall) * (1 - _SCREEN_SHARE), 1 - (1 - differs) ** bits))
+        return cls(passes, bits, sketched, _binomial_bound(passes * sketched, differs, (1 - recall) * _SCREEN_SHARE))
 
     def planes(self, dimensions: int) -> np.ndarray:
         """The hyperplanes, by pass and bit."""
@@ -69,8 +81,9 @@ def embedding_duplicate_groups(
         rows.dropna().distinct().groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     projections = Projections.for_recall(distinct.count(), window, threshold, recall)
-    tiles = _tiles(_ranked(distinct, projections), projections, window).join(distinct, "node")
-    found = written(_compared(tiles, projections, threshold))
+    keyed = written(_keyed(distinct, projections))
+    tiles = _tiles(_ranked(keyed), projections, window).join(keyed.select("node", "sketch"), "node")
+    found = written(_compared(_screened(tiles, projections).join(distinct, "node"), projections, threshold))
 
     strays = found.select("node", F.inline("strays")).distinct().select("node", "copies")
     links = found.select("node", "links").union(strays).groupBy("node").agg(F.sum("links").alias("links"))
@@ -90,18 +103,33 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 
 
-def _ranked(distinct: DataFrame, projections: Projections) -> DataFrame:
-    """Each vector's ``key`` in each pass, and its ``rank`` there among the vectors of its length."""
+def _binomial_bound(trials: int, rate: float, risk: float) -> int:
+    """The least number of successes that is exceeded with probability ``risk`` at most."""
+    counts = np.arange(trials + 1)
+    log_ways = np.append(0, np.cumsum(np.log((trials - counts[:-1]) / counts[1:])))
+    chances = np.exp(log_ways + counts * math.log(rate) + (trials - counts) * math.log1p(-rate))
+    return trials - int(np.searchsorted(np.cumsum(chances[::-1]), risk, "right"))
+
+
+def _keyed(distinct: DataFrame, projections: Projections) -> DataFrame:
+    """Each vector's number of ``dimensions``, its ``keys`` by pass, and its ``sketch``."""
 
     def keys(embeddings: pa.ListArray) -> tuple:
         lengths = pc.list_value_length(embeddings).to_numpy()
-        found = np.empty((len(lengths), projections.passes), np.int64)
+        sides = np.empty((len(lengths), projections.passes, KEY_BITS), bool)
         for length in set(lengths.tolist()):
             units = _units(embeddings.filter(lengths == length))
-            found[lengths == length] = _signs(units, projections.planes(length))
-        return lengths, pa.FixedSizeListArray.from_arrays(found.ravel(), projections.passes)
+            sides[lengths == length] = np.tensordot(units, projections.planes(length), (1, 2)) > 0
+        sketches = np.packbits(sides[:, :, : projections.sketched_bits].reshape(len(lengths), -1), axis=1)
+        by_pass = pa.FixedSizeListArray.from_arrays(_numbers(sides).ravel(), projections.passes)
+        return lengths, by_pass, [sketch.tobytes() for sketch in sketches]
+
+    columns = "dimensions int, keys array<long>, sketch binary"
+    return with_computed(distinct, F.col("embedding"), keys, columns).drop("embedding", "copies")
 
-    keyed = with_computed(distinct, F.col("embedding"), keys, "dimensions int, keys array<long>")
+
+def _ranked(keyed: DataFrame) -> DataFrame:
+    """Each vector's ``key`` in each pass, and its ``rank`` there among the vectors of its length."""
     entries = keyed.select("node", "dimensions", F.posexplode("keys").alias("pass", "key"))
     return running_totals(entries, _ORDER, ["key", "node"], {"rank": F.lit(1)})
 
@@ -122,36 +150,50 @@ def _tiles(ranked: DataFrame, projections: Projections, window: int) -> DataFram
     return visits.withColumns({"low": F.least("home", "met"), "high": F.greatest("home", "met")}).drop("met")
 
 
-def _compared(tiles: DataFrame, projections: Projections, threshold: float) -> DataFrame:
-    """Per tile and linked vector: the ``root`` of its group there, and the ``links`` that this pass has to count.
+def _candidates(tile: pa.RecordBatch, projections: Projections) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The rows of a tile that have a pair with close sketches to confirm, and two matrices of those pairs.
 
-    ``strays`` are the rare partners that a window found although they share no prefix in any pass.
+    The first holds the pairs that share a prefix in this pass and in no earlier one. The second holds the strays,
+    the rare pairs that a window found although they share a prefix in no pass.
     """
-    prefix_planes = {}
+    own_pass, low, high = (tile[name][0].as_py() for name in ("pass", "low", "high"))
+    width, homes = projections.passes * projections.sketched_bits, tile["home"].to_numpy()
+    bits = np.unpackbits(utf8_bytes(tile["sketch"])[0].reshape(len(tile), -1), axis=1, count=width)
+    signs = bits.astype(np.float32) * 2 - 1
+    close = signs @ signs.T >= width - 2 * projections.most_differing
+    close &= ~np.eye(len(tile), dtype=bool) if low == high else homes[:, None] != homes
+
+    busy = np.flatnonzero(close.any(axis=1))
+    sides = bits[busy].reshape(len(busy), projections.passes, projections.sketched_bits)
+    own, strays = None, close[np.ix_(busy, busy)]
+    for number, prefixes in enumerate(_numbers(sides[:, :, : projections.prefix_bits]).T):
+        together = prefixes[:, None] == prefixes
+        if number == own_pass:
+            own = strays & together
+        strays &= ~together
+    needed = np.flatnonzero((own | strays).any(axis=1))
+    return tile.take(busy[needed]), own[np.ix_(needed, needed)], strays[np.ix_(needed, needed)]
+
+
+def _screened(tiles: DataFrame, projections: Projections) -> DataFrame:
+    """The rows of the tiles that need their vector."""
+    return map_groups(tiles, _TILE, lambda tile: _candidates(tile, projections)[0].columns, tiles.schema.toDDL())
+
+
+def _compared(tiles: DataFrame, projections: Projections, threshold: float) -> DataFrame:
+    """Per tile and vector: the ``root`` of its group there, the ``links`` that this pass counts, and its ``strays``."""
 
     def compare(tile: pa.RecordBatch) -> tuple:
-        own_pass, length, low, high = (tile[name][0].as_py() for name in (*_ORDER, "low", "high"))
-        units, homes = _units(tile["embedding"]), tile["home"].to_numpy()
-        linked = units @ units.T >= threshold
-        linked &= ~np.eye(len(tile), dtype=bool) if low == high else homes[:, None] != homes
-        busy = np.flatnonzero(linked.any(axis=1))
-        linked, nodes, copies = linked[np.ix_(busy, busy)], tile["node"].take(busy), tile["copies"].to_numpy()[busy]
-
-        if length not in prefix_planes:
-            prefix_planes[length] = projections.planes(length)[:, : projections.prefix_bits].copy()
-        unclaimed, links = linked.copy(), None
-        for number, prefixes in enumerate(_signs(units[busy], prefix_planes[length]).T):
-            together = prefixes[:, None] == prefixes
-            if number == own_pass:
-                links = (unclaimed & together) @ copies
-            unclaimed &= ~together
-        partners = np.nonzero(unclaimed)[1]
+        tile, own, stray = _candidates(tile, projections)
+        units, nodes, copies = _units(tile["embedding"]), tile["node"], tile["copies"].to_numpy()
+        linked = (units @ units.T >= threshold) & (own | stray)
+        partners = np.nonzero(linked & stray)[1]
         strays = pa.StructArray.from_arrays([nodes.take(partners), copies[partners]], ["partner", "copies"])
-        by_node = pa.LargeListArray.from_arrays(offsets_of(unclaimed.sum(axis=1)), strays)
-        return nodes, nodes.take(first_reachable(linked)), links, by_node
+        by_node = pa.LargeListArray.from_arrays(offsets_of((linked & stray).sum(axis=1)), strays)
+        return nodes, nodes.take(first_reachable(linked)), (linked & own) @ copies, by_node
 
     columns = "node long, root long, links long, strays array<struct<partner: long, copies: long>>"
-    return map_groups(tiles, [*_ORDER, "low", "high"], compare, columns)
+    return map_groups(tiles, _TILE, compare, columns)
 
 
 def _units(embeddings: pa.ListArray) -> np.ndarray:
@@ -161,6 +203,6 @@ def _units(embeddings: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _signs(units: np.ndarray, planes: np.ndarray) -> np.ndarray:
+def _numbers(sides: np.ndarray) -> np.ndarray:
     """For each vector and pass, its sides of the pass's planes as one number, the first plane's bit highest."""
-    return (np.tensordot(units, planes, (1, 2)) > 0) @ (1 << np.arange(planes.shape[1])[::-1])
+    return sides @ (1 << np.arange(sides.shape[-1])[::-1])
