@@ -230,6 +230,46 @@ def test_repairing_again_changes_nothing(spark, odd_shop, tmp_path):
         assert_same(late_order_repair(spark, odd_shop, str(tmp_path)), stated("late_order_repair", odd_shop))
 
 
+def shop_with_a_late_order(folder: Path) -> str:
+    """Order b comes one export after its line, and orders x and y never do."""
+    lines = {"2023-01-05": "abx", "2023-02-05": "cy"}
+    orders = {"2023-01-05": "a", "2023-02-05": "bc"}
+    return write_raw(
+        folder,
+        order_items=[{"order_id": name, "order_item_id": 1, "export_date": day} for day in lines for name in lines[day]],
+        orders=[{"order_id": name, "customer_id": name, "export_date": day} for day in orders for name in orders[day]],
+    )
+
+
+@pytest.mark.parametrize("large_from", [0, 2**29])
+def test_a_repair_rewrites_only_the_folders_with_lines_to_mend(spark, tmp_path, crash, monkeypatch, large_from):
+    monkeypatch.setattr("tillstar.sources.tables.LARGE_TABLE_BYTES", large_from)
+    shop, target = shop_with_a_late_order(tmp_path / "shop"), Schema(spark, str(tmp_path / "target"))
+    loaded = fact_order_items(spark, shop, target.path)
+    older, newer = target.table("fact_order_items").content.folders
+    crash("fact_order_items")
+    with pytest.raises(OSError):
+        late_order_repair(spark, shop, target.path)
+    assert_same(target.table("fact_order_items").read(), loaded)
+    for _ in range(2):
+        repaired = late_order_repair(spark, shop, target.path).select("order_id", "customer_id")
+        assert_same(repaired, [("a", "a"), ("b", "b"), ("c", "c"), ("x", None), ("y", None)])
+        table = target.table("fact_order_items")
+        assert table.version == 3 and newer in table.content.folders and older not in table.content.folders
+
+
+@pytest.mark.parametrize("large_from", [0, 2**29])
+def test_a_rollback_leaves_the_folders_of_other_exports(spark, tmp_path, monkeypatch, large_from):
+    monkeypatch.setattr("tillstar.sources.tables.LARGE_TABLE_BYTES", large_from)
+    shop, target = shop_with_a_late_order(tmp_path / "shop"), Schema(spark, str(tmp_path / "target"))
+    fact_order_items(spark, shop, target.path)
+    older, newer = target.table("fact_order_items").content.folders
+    export_rollback(spark, shop, target.path, "2023-02-05")
+    table = target.table("fact_order_items")
+    assert_same(table.read().select("order_id"), zip("abx"))
+    assert older in table.content.folders and newer not in table.content.folders
+
+
 def test_compaction_keeps_the_rows_and_the_old_table_until_it_is_done(spark, odd_shop, tmp_path, crash):
     expected = stated("fact_order_items", odd_shop)
     fact_order_items(spark, odd_shop, str(tmp_path))

@@ -13,13 +13,16 @@ from functools import cache
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.bloom import possible_matches
+from tillstar.operators.joins import union_all
 from tillstar.session import fresh_folder, no_rows
 from tillstar.sources.files import Folder
 
 _POINTERS, _DATA, _VIEWS = "_versions", "data", "_views"
+FOLDER = "_folder"
 LARGE_TABLE_BYTES = 2**29
 MOST_APPENDED_FOLDERS = 64
 
@@ -75,6 +78,17 @@ class Table:
         folders = [f for f in self.content.folders if partitions is None or _partition_of(f) in partitions]
         return self.read_batch(Batch(tuple(folders), self.content.schema))
 
+    def read_by_folder(self) -> DataFrame:
+        """The table's rows, each with the name of its folder in the column ``FOLDER``."""
+        return union_all(
+            self.read_batch(Batch((folder,), self.content.schema)).withColumn(FOLDER, F.lit(folder))
+            for folder in self.content.folders
+        )
+
+    def folders_of(self, rows: DataFrame) -> Batch:
+        """The whole folders that some rows of :meth:`read_by_folder` came from."""
+        return Batch(tuple(folder for (folder,) in rows.select(FOLDER).distinct().collect()), self.content.schema)
+
     def keys_like(self, rows: DataFrame, key: str) -> DataFrame | None:
         """The stored keys to compare ``rows`` with: at least all that occur in them. None if the table is missing.
 
@@ -131,6 +145,11 @@ class Table:
         kept = tuple(folder for folder in self.content.folders if _partition_of(folder) not in partitions)
         self._publish(batch, kept, note)
 
+    def replace_folders(self, old: Batch, rows: DataFrame, **note) -> None:
+        """Exchange some folders for ``rows``. All others keep their files."""
+        kept = tuple(folder for folder in self.content.folders if folder not in old.folders)
+        self._publish(self.stage(rows), kept, note)
+
     def register(self, database: str) -> None:
         """Show the table as a catalog view in ``database``. Every later change, by any job, renews the view."""
         if database not in self._folder.names(_VIEWS):

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tillstar.functions.keys import surrogate_key
 from tillstar.functions.measures import total
 from tillstar.functions.times import month_of
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, union_all
 from tillstar.operators.skew import NO_HOT_KEYS, hot_keys
 from tillstar.operators.versions import unseen_rows
 from tillstar.session import written
 from tillstar.sources.declared import ORDERS
 from tillstar.sources.raw import RawTables
-from tillstar.sources.tables import Schema, Table
+from tillstar.sources.tables import FOLDER, Schema, Table
 from tillstar.warehouse.materialize import materialize
 from tillstar.warehouse.models import FACT_ORDER_ITEMS, LINE_FACT_COLUMNS
 
@@ -21,22 +21,26 @@ def late_order_repair(spark: SparkSession, raw_dir: str, target_dir: str | None
     """Load the line fact, then mend the rows that were loaded before their order. Returns the whole table."""
     raw = RawTables.open(spark, raw_dir)
     table = materialize(FACT_ORDER_ITEMS, raw, Schema(spark, target_dir))
-    table.replace(fill_in_customers(table.read(), raw.current(ORDERS, "customer_id")))
+    fill_in_customers(table, raw.current(ORDERS, "customer_id"))
     return table.read()
 
 
-def fill_in_customers(fact: DataFrame, orders: DataFrame) -> DataFrame:
-    """Give lines without a customer that of their order and a new key; drop them if the fact has that key."""
+def fill_in_customers(fact: Table, orders: DataFrame) -> None:
+    """Give lines without a customer that of their order and a new key; drop them if the fact has that key.
+
+    Only the folders that hold such lines are rewritten, and nothing is published if there are none.
+    """
     key, has_customer = FACT_ORDER_ITEMS.key, F.col("customer_id").isNotNull()
-    waiting = fact.where(~has_customer).drop("customer_id")
+    waiting = fact.read_by_folder().where(~has_customer).drop("customer_id")
     hot_orders = hot_keys(waiting, "order_id")
     looked_up = written(lookup(waiting, orders, "order_id", hot=hot_orders))
-    mended = looked_up.where(has_customer).withColumn(key, surrogate_key(*LINE_FACT_COLUMNS))
-    return (
-        fact.where(has_customer)
-        .unionByName(looked_up.where(~has_customer))
-        .unionByName(unseen_rows(mended, key, fact, hot_keys(mended, key) if hot_orders else NO_HOT_KEYS))
-    )
+    touched = fact.folders_of(looked_up.where(has_customer))
+    if not touched.folders:
+        return
+    mended = looked_up.where(has_customer).drop(FOLDER).withColumn(key, surrogate_key(*LINE_FACT_COLUMNS))
+    added = unseen_rows(mended, key, fact.keys_like(mended, key), hot_keys(mended, key) if hot_orders else NO_HOT_KEYS)
+    still_waiting = looked_up.where(~has_customer & F.col(FOLDER).isin(*touched.folders)).drop(FOLDER)
+    fact.replace_folders(touched, union_all([fact.read_batch(touched).where(has_customer), still_waiting, added]))
 
 
 def line_table_compaction(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:

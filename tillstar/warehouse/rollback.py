@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.bloom import possible_matches
 from tillstar.operators.joins import lookup
 from tillstar.session import concurrently, literal_rows, written
 from tillstar.sources.declared import DATED_SOURCES, EXPORT_DATE
 from tillstar.sources.raw import RawTables
-from tillstar.sources.tables import Schema, Table
+from tillstar.sources.tables import FOLDER, Schema, Table
 from tillstar.warehouse.materialize import load_record, materialize, withdrawn_exports
 from tillstar.warehouse.models import MODELS, Model
 
@@ -45,7 +46,8 @@ def export_rollback(
 def withdraw(model: Model, raw: RawTables, table: Table, export: str) -> int:
     """Remove the keys that ``export`` brought first, and restore each from the next export that has it.
 
-    Only the orders that the export mentions are derived again. Returns the number of rows restored.
+    Only the orders that the export mentions are derived again, and only the folders with a removed key are
+    rewritten. Returns the number of rows restored.
     """
     if export in withdrawn_exports(table):
         return 0
@@ -64,7 +66,9 @@ def withdraw(model: Model, raw: RawTables, table: Table, export: str) -> int:
     for later, count in counts.items():
         record[later]["rows_added"] += count
 
-    kept = lookup(table.read(), removed.select(model.key), model.key, "left_anti")
-    rows = kept.unionByName(restored.drop(EXPORT_DATE))
-    table.replace(rows, exports=record, withdrawn=sorted([*withdrawn_exports(table), export]))
+    gone, stored = removed.select(model.key), table.read_by_folder().select(model.key, FOLDER)
+    suspects = possible_matches(stored, gone, [model.key]) if table.is_large else stored
+    touched = table.folders_of(lookup(suspects, gone, model.key, "left_semi"))
+    rows = lookup(table.read_batch(touched), gone, model.key, "left_anti").unionByName(restored.drop(EXPORT_DATE))
+    table.replace_folders(touched, rows, exports=record, withdrawn=sorted([*withdrawn_exports(table), export]))
     return sum(counts.values())
