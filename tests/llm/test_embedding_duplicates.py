@@ -82,6 +82,12 @@ def test_odd_rows(spark):
     assert_same(embedding_duplicate_groups(frame), expected)
 
 
+def test_rows_with_one_id_are_one_vector(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.01]), (1, None), (2, [1.0, 0.02]), (3, [0.0, 1.0]), (4, [1.0, None, 0.02])]
+    expected = [*[(1, 1, 1, True)] * 3, (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+    assert_same(embedding_duplicate_groups(vectors_frame(spark, rows)), expected)
+
+
 def test_no_rows(spark):
     assert embedding_duplicate_groups(vectors_frame(spark, [])).collect() == []
 

@@ -19,9 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.keys import fingerprint
 from tillstar.llm.frames import map_groups, with_computed, with_matches
 from tillstar.llm.links import first_reachable, linked_groups
 from tillstar.llm.words import offsets_of, utf8_bytes
+from tillstar.operators.bloom import possible_matches
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import running_totals
 from tillstar.session import written
@@ -70,27 +72,30 @@ def embedding_duplicate_groups(
     directly, ``component_id`` is the smallest id reachable by links, and that vector is ``kept``.
 
     A row links with nothing if it has no id, or if its vector is null, empty, zero or holds a null or non-finite
-    number. Vectors of different lengths never link. Equal vectors are searched once and all link. Repeated rows are
-    one vector, and each gets its result. Other columns are ignored, and no rows give no rows.
+    number. Vectors of different lengths never link. Equal vectors, told by 128-bit hashes, are searched once and all
+    link. Rows with one id are one vector, and each gets its result; should they differ, that hash picks the usable
+    one that counts. Other columns are ignored, and no rows give no rows.
     """
     if not (0 < threshold < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("The threshold and the recall must lie in (0, 1), and the window must be positive.")
-    usable = F.col("vec_id").isNotNull() & _has_direction(F.col("embedding"))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.when(usable, F.col("embedding")).alias("embedding"))
-    distinct = written(
-        rows.dropna().distinct().groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    )
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", fingerprint("embedding").alias("content"))
+    usable = rows.where(F.col("vec_id").isNotNull() & _has_direction(F.col("embedding")))
+    members = written(usable.groupBy("vec_id").agg(F.max("content").alias("content")))
+    distinct = written(members.groupBy("content").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+
     projections = Projections.for_recall(distinct.count(), window, threshold, recall)
-    keyed = written(_keyed(distinct, projections))
+    keyed = written(_keyed(usable, projections).dropDuplicates(["content"]).join(distinct, "content"))
     tiles = _tiles(_ranked(keyed), projections, window).join(keyed.select("node", "sketch"), "node")
-    found = written(_compared(_screened(tiles, projections).join(distinct, "node"), projections, threshold))
+    wanted = written(_screened(tiles, projections).join(distinct, "node"))
+    needed = possible_matches(usable.drop("vec_id"), wanted, ["content"]).dropDuplicates(["content"])
+    found = written(_compared(wanted.join(needed, "content"), projections, threshold))
 
     strays = found.select("node", F.inline("strays")).distinct().select("node", "copies")
     links = found.select("node", "links").union(strays).groupBy("node").agg(F.sum("links").alias("links"))
     groups = linked_groups(distinct.select("node"), found.select("node", "root").distinct())
     results = distinct.join(groups, "node").join(links, "node", "left")
     component = F.coalesce("component", "vec_id")
-    return with_matches(rows, results, ["embedding"]).select(
+    return with_matches(rows.select("vec_id"), lookup(members, results, "content"), ["vec_id"]).select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         component.alias("component_id"),
@@ -111,8 +116,8 @@ def _binomial_bound(trials: int, rate: float, risk: float) -> int:
     return trials - int(np.searchsorted(np.cumsum(chances[::-1]), risk, "right"))
 
 
-def _keyed(distinct: DataFrame, projections: Projections) -> DataFrame:
-    """Each vector's number of ``dimensions``, its ``keys`` by pass, and its ``sketch``."""
+def _keyed(rows: DataFrame, projections: Projections) -> DataFrame:
+    """Each vector's ``content`` hash, its number of ``dimensions``, its ``keys`` by pass, and its ``sketch``."""
 
     def keys(embeddings: pa.ListArray) -> tuple:
         lengths = pc.list_value_length(embeddings).to_numpy()
@@ -125,7 +130,7 @@ def _keyed(distinct: DataFrame, projections: Projections) -> DataFrame:
         return lengths, by_pass, [sketch.tobytes() for sketch in sketches]
 
     columns = "dimensions int, keys array<long>, sketch binary"
-    return with_computed(distinct, F.col("embedding"), keys, columns).drop("embedding", "copies")
+    return with_computed(rows, F.col("embedding"), keys, columns).drop("vec_id", "embedding")
 
 
 def _ranked(keyed: DataFrame) -> DataFrame:
