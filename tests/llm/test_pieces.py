@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import SAMPLE, sample_rows, texts_frame, with_clashing
 from tests.support import data_set
+from tillstar.llm import piece_search
 from tillstar.llm.piece_search import PieceAutomaton
 from tillstar.llm.pieces import count_tokens, decode_tokens, encode_texts
 from tillstar.llm.queries import PIECE_MODEL, corpus_vocabulary, document_tokens
@@ -46,8 +47,10 @@ def brute_force(text: bytes, pieces: dict[bytes, tuple[int, float]]) -> list[int
     return best[-1][1]
 
 
+@pytest.mark.parametrize("few", [0, piece_search.FEW_STRINGS, 200])
 @pytest.mark.parametrize("seed", range(8))
-def test_the_automaton_finds_the_best_split_among_overlapping_and_tied_pieces(seed):
+def test_the_automaton_finds_the_best_split_among_overlapping_and_tied_pieces(monkeypatch, seed, few):
+    monkeypatch.setattr(piece_search, "FEW_STRINGS", few)
     chance = random.Random(seed)
     names = [bytes([byte]) for byte in range(256)] + [bytes(chance.choices(b"ab\0", k=n % 5 + 2)) for n in range(40)]
     pieces = {name: (number, -chance.randrange(1, 5)) for number, name in enumerate(names)}
@@ -70,7 +73,7 @@ def test_the_sample_corpus_decodes_to_itself_here_and_in_the_library(spark, unig
 
 def test_odd_texts_survive_the_round_trip(spark, vocabulary):
     short = [" ", "  two  spaces ", "\r\n\t\0", "a▁b", "<s></s><0x41>", "🦩 é́ 漢字 \U0010ffff", "same", "same"]
-    texts = [*short, None, "", "long text, " * 200_000, "a" * 20_000]
+    texts = [*short, None, "", "long text, " * 200_000, "a" * 1_000_000]
     rows = with_clashing(texts_frame(spark, [(None, text) for text in texts]), "token_ids", "decoded")
     result = decode_tokens(encode_texts(count_tokens(rows, vocabulary), vocabulary), vocabulary).collect()
     assert [row.decoded for row in result] == texts and result[0]["_added"] == "theirs"

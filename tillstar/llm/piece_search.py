@@ -2,7 +2,7 @@
 
 After each byte, the automaton's state and its output links name exactly the pieces that end there. Each one
 offers its score plus the best score at its own start, so one pass over the bytes finds the best split. Many
-strings advance together, one byte per step.
+strings advance together, one byte per step, and the few longest finish one by one.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,9 @@ import numpy as np
 
 from tillstar.llm.words import run_starts
 
+# For so few strings, a step in arrays costs more than plain loops do.
+FEW_STRINGS = 32
+
 
 class PieceAutomaton:
     """An automaton over ``pieces``, which maps bytes to an id and a score and includes every single byte.
@@ -69,6 +72,11 @@ class PieceAutomaton:
         best, origins = np.zeros(len(data) + len(lanes)), starts + lanes
         winners = np.zeros(len(data) + 1, np.int32)
         for step, active in enumerate(len(lanes) - np.cumsum(np.bincount(sizes))[:-1], 1):
+            if active <= FEW_STRINGS:
+                for lane, state in zip(lanes[:active], states.tolist()):
+                    start, end = bounds[lane : lane + 2]
+                    self._finish(data[start:end], step, state, best[start + lane :], winners[start:])
+                break
             ends, slots = starts[:active] + step, origins[:active] + step
             states = self.moves[states[:active], data[ends - 1]]
             winner = self.longest[states]
@@ -82,3 +90,17 @@ class PieceAutomaton:
                 piece = self.output_links[piece]
             best[slots], winners[ends] = score, winner
         return winners
+
+    def _finish(self, string: np.ndarray, step: int, state: int, best: np.ndarray, winners: np.ndarray) -> None:
+        """Take one string's remaining steps, filling in ``best`` and ``winners`` by offset in that string."""
+        moves, longest, links, lengths, scores, best, winners = map(
+            memoryview, (self.moves, self.longest, self.output_links, self.lengths, self.scores, best, winners)
+        )
+        for end, byte in enumerate(string[step - 1 :].tobytes(), step):
+            state = moves[state, byte]
+            winner = piece = longest[state]
+            score = best[end - lengths[piece]] + scores[piece]
+            while piece := links[piece]:
+                if (offer := best[end - lengths[piece]] + scores[piece]) > score:
+                    score, winner = offer, piece
+            best[end], winners[end] = score, winner
