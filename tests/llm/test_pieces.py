@@ -11,7 +11,7 @@ from tests.llm.corpus import SAMPLE, sample_rows, texts_frame, with_clashing
 from tests.support import data_set
 from tillstar.llm import piece_search
 from tillstar.llm.piece_search import PieceAutomaton
-from tillstar.llm.pieces import count_tokens, decode_tokens, encode_texts
+from tillstar.llm.pieces import count_tokens, decode_tokens, encode_and_verify, encode_texts
 from tillstar.llm.queries import PIECE_MODEL, corpus_vocabulary, document_tokens
 from tillstar.llm.words import utf8_bytes
 from tillstar.session import literal_rows
@@ -85,6 +85,15 @@ def test_odd_texts_survive_the_round_trip(spark, vocabulary):
     assert all(row.n_tokens == len(row.token_ids or []) for row in result)
 
 
+def test_verifying_tells_the_texts_that_a_vocabulary_cannot_give_back(spark, vocabulary):
+    without_tab = vocabulary._replace(pieces=vocabulary.pieces | {b"\t": (vocabulary.unknown_id, -1.0)})
+    rows = with_clashing(texts_frame(spark, enumerate(["a b", "a b", "a\tb", "", None])), "token_ids", "round_trip")
+    verified = encode_and_verify(rows, without_tab).collect()
+    assert [row.round_trip for row in verified] == [True, True, False, True, True]
+    assert [row.token_ids for row in verified] == [row.token_ids for row in encode_texts(rows, without_tab).collect()]
+    assert encode_and_verify(rows.limit(0), vocabulary).collect() == []
+
+
 def test_odd_ids_decode_to_defined_signs(spark, vocabulary, unigram):
     word, lone_byte = unigram.piece_to_id("▁word"), unigram.piece_to_id("<0xFF>")
     lists = [[unigram.bos_id(), word, unigram.eos_id()], [word, None], [word, -1], [word, 10**6], [lone_byte]]

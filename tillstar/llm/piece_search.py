@@ -48,6 +48,17 @@ class PieceAutomaton:
         self.adjacent = np.zeros((256, 256), bool)
         self.adjacent[last_bytes[parents][self.lengths > 1], last_bytes[self.lengths > 1]] = True
 
+    def tables(self) -> dict[str, np.ndarray]:
+        """The automaton as plain arrays, which an executor can unpickle without this package."""
+        return vars(self)
+
+    @classmethod
+    def from_tables(cls, tables: Mapping[str, np.ndarray]) -> "PieceAutomaton":
+        """The automaton that gave these :meth:`tables`."""
+        automaton = cls.__new__(cls)
+        vars(automaton).update(tables)
+        return automaton
+
     def best_splits(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the best split of each non-empty string in ``data``, and the offsets between the strings' ids.
 

@@ -5,12 +5,14 @@ work too, but their ids then differ from those that merging would give. Texts ar
 vocabulary that has byte pieces, decoding returns every text exactly.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -66,19 +68,28 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     the one with the longer last piece wins. Each row is encoded by itself, so repeated rows agree and no rows give
     no rows. The added column replaces one of the same name.
     """
-    automaton, leading_space = PieceAutomaton(vocabulary.pieces), vocabulary.leading_space
+    encode, text = _encoder(documents.sparkSession, vocabulary), F.col("text").cast("string")
+    return with_computed(documents, text, lambda texts: (encode(texts),), "token_ids array<int>", _CHUNK_BYTES)
 
-    def encode(texts: pa.Array) -> tuple:
-        ids, starts, counts, text_offsets = _split(automaton, texts, leading_space)
-        offsets = offsets_of(counts)[text_offsets].astype(np.int32)
-        return (pa.ListArray.from_arrays(offsets, ids[ranges(starts, counts)], mask=texts.is_null()),)
 
-    return with_computed(documents, F.col("text").cast("string"), encode, "token_ids array<int>", _CHUNK_BYTES)
+def encode_and_verify(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like :func:`encode_texts`, and add ``round_trip``: whether decoding gives the text back; true for null.
+
+    Both directions run in one Python worker, which takes less memory than :func:`decode_tokens` as a second step.
+    """
+    encode, decode = _encoder(documents.sparkSession, vocabulary), _decoder(vocabulary)
+
+    def verify(texts: pa.Array) -> tuple:
+        lists = encode(texts)
+        return lists, pc.equal(decode(lists), texts).fill_null(True)
+
+    columns = "token_ids array<int>, round_trip boolean"
+    return with_computed(documents, F.col("text").cast("string"), verify, columns, _CHUNK_BYTES)
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens``, the number of ids that :func:`encode_texts` gives; 0 for a null text."""
-    automaton, leading_space = PieceAutomaton(vocabulary.pieces), vocabulary.leading_space
+    automaton, leading_space = _shared_automaton(documents.sparkSession, vocabulary), vocabulary.leading_space
 
     def count(texts: pa.Array) -> tuple:
         _, _, counts, text_offsets = _split(automaton, texts, leading_space)
@@ -93,36 +104,58 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Control ids give nothing, null and unknown ids the sign for the unknown, and bytes that form no character
     U+FFFD. The added column replaces one of the same name.
     """
+    decode = _decoder(vocabulary)
+    return with_computed(rows, F.col("token_ids").cast("array<int>"), lambda lists: (decode(lists),), "decoded string")
+
+
+def _shared_automaton(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    """Its size depends on the vocabulary alone. As part of a function, it would be copied anew for every task."""
+    return spark.sparkContext.broadcast(PieceAutomaton(vocabulary.pieces).tables())
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
+    automaton, leading_space = _shared_automaton(spark, vocabulary), vocabulary.leading_space
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        ids, starts, counts, text_offsets = _split(automaton, texts, leading_space)
+        offsets = offsets_of(counts)[text_offsets].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, ids[ranges(starts, counts)], mask=texts.is_null())
+
+    return encode
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
     surfaces, unknown = pa.array(vocabulary.surfaces, pa.large_binary()), vocabulary.unknown_id
     lead = b" " * vocabulary.leading_space
 
-    def decode(lists: pa.ListArray) -> tuple:
+    def decode(lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         data, bounds = utf8_bytes(surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown)))
         cuts = bounds[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())[1:-1]]
         texts = [part.tobytes().removeprefix(lead).decode(errors="replace") for part in np.split(data, cuts)]
-        return (pc.if_else(lists.is_valid(), texts, None),)
+        return pc.if_else(lists.is_valid(), texts, None)
 
-    return with_computed(rows, F.col("token_ids").cast("array<int>"), decode, "decoded string")
+    return decode
 
 
-def _split(automaton: PieceAutomaton, texts: pa.Array, leading_space: bool) -> tuple[np.ndarray, ...]:
+def _split(automaton: Broadcast, texts: pa.Array, leading_space: bool) -> tuple[np.ndarray, ...]:
     """Cut the texts where no piece can span, which is at least between words, and split each distinct segment once.
 
     Returns ids, where each segment's ids start in them and how many it has, and the offsets of the texts' segments.
     """
+    search = PieceAutomaton.from_tables(automaton.value)
     data, bounds = utf8_bytes(texts)
     if leading_space:
         filled = np.diff(bounds) > 0
         data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + offsets_of(filled)
     is_border = np.ones(len(data) + 1, bool)
-    is_border[1:-1] = ~automaton.adjacent[data[:-1], data[1:]]
+    is_border[1:-1] = ~search.adjacent[data[:-1], data[1:]]
     is_border[bounds] = True
     borders = np.flatnonzero(is_border)
     buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
     segments = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers).dictionary_encode()
 
-    ids, offsets = automaton.best_splits(*utf8_bytes(segments.dictionary))
+    ids, offsets = search.best_splits(*utf8_bytes(segments.dictionary))
     offsets, distinct = offsets_of(ids != _NO_ID)[offsets], segments.indices.to_numpy()
     kept = ids[ids != _NO_ID].astype(np.int32)
     return kept, offsets[distinct], np.diff(offsets)[distinct], np.searchsorted(borders, bounds)

@@ -15,7 +15,7 @@ from tillstar.llm.language import fit_language_model, identify_languages
 from tillstar.llm.near_duplicates import near_duplicate_groups
 from tillstar.llm.packing import pack_sequences
 from tillstar.llm.passages import remove_repeated_passages
-from tillstar.llm.pieces import Vocabulary, count_tokens, decode_tokens, encode_texts, read_vocabulary
+from tillstar.llm.pieces import Vocabulary, count_tokens, encode_and_verify, read_vocabulary
 from tillstar.llm.quality import fit_quality_model, score_quality
 from tillstar.llm.training import held_out
 from tillstar.llm.urls import ALLOW, BLOCK, judge_urls
@@ -81,13 +81,12 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, corpus_dir: str, model_file: str | None = None) -> DataFrame:
     """Encode every document, and tell whether decoding gives its text back."""
-    vocabulary = corpus_vocabulary(model_file)
-    coded = decode_tokens(encode_texts(corpus_table(spark, corpus_dir, "documents"), vocabulary), vocabulary)
+    coded = encode_and_verify(corpus_table(spark, corpus_dir, "documents"), corpus_vocabulary(model_file))
     return coded.select(
         "doc_id",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
         "token_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        "round_trip",
     )
 
 
