@@ -49,6 +49,13 @@ def test_odd_rows_ties_and_chains(spark):
     assert_same(near_duplicate_groups(frame), expected)
 
 
+def test_different_texts_under_one_id_each_get_one_row(spark):
+    first, second = (" ".join([start, *prose(seed, 104)]) for seed, start in enumerate("ab"))
+    rows = [(2, first), (2, second), (1, f"{second} more"), (3, "other")]
+    expected = [(1, 102, 1, True), (2, 101, 1, False), (2, 101, 1, False), (3, 1, 3, True)]
+    assert_same(near_duplicate_groups(texts_frame(spark, rows)), expected)
+
+
 def test_crowds_around_the_threshold_lose_no_link_to_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 20)
     base = prose(5, 200)

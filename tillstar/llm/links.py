@@ -21,4 +21,4 @@ def first_reachable(linked: np.ndarray) -> np.ndarray:
 def linked_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node``, ``component`` and ``size``. Edges are dealt out in full portions, which saves most passes."""
     stored = written(edges)
-    return connected_components(nodes, stored.repartition(stored.count() // EDGES_PER_CONTRACTION + 1))
+    return connected_components(nodes.distinct(), stored.repartition(stored.count() // EDGES_PER_CONTRACTION + 1))

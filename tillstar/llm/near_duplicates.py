@@ -42,7 +42,8 @@ def near_duplicate_groups(
     threshold is found with probability ``recall`` at worst; closer pairs and emptier nodes do much better.
 
     A row without id, text or words links with nothing and is kept. Repeated rows are one document, and each gets
-    its result. Texts of any length count whole, other columns are ignored, and no rows give no rows.
+    its result. Different texts under one id each get a row too, but only the greatest is compared for near copies.
+    Texts of any length count whole, other columns are ignored, and no rows give no rows.
     """
     forest = Forest.for_recall(threshold, recall)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -197,5 +198,5 @@ def _confirmed(groups: DataFrame, texts: DataFrame, shingle_words: int, threshol
         return ids[ids != roots], roots[ids != roots]
 
     wanted = written(groups.distinct())
-    needed = possible_matches(texts, wanted, ["doc_id"]).dropDuplicates(["doc_id"])
+    needed = possible_matches(texts, wanted, ["doc_id"]).groupBy("doc_id").agg(F.max("text").alias("text"))
     return map_groups(lookup(wanted, needed, "doc_id", "inner"), ["group"], confirm, "doc_id long, root long")
