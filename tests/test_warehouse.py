@@ -4,11 +4,12 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_shop import EXPORTS, odd_tables
 from tests.plain_csv import CLEAN_FILES, ODD_FILES, landed_files, typed_table
-from tests.support import assert_same, data_set, rows_of, stated, write_loose, write_packed, write_raw
+from tests.support import assert_same, data_set, raw_rows, rows_of, stated, write_loose, write_packed, write_raw
 from tillstar.cli import main
 from tillstar.functions.keys import NULL_MARKER, surrogate_key
 from tillstar.history.daily_sales import daily_sales_refresh
@@ -19,8 +20,9 @@ from tillstar.plans.build import RunFailed, load_history, verify_output_tables,
 from tillstar.plans.end_to_end import warehouse_end_to_end, warehouse_publish
 from tillstar.quality.gate import dq_audit_before_publish
 from tillstar.quality.reconciliation import warehouse_reconciliation
-from tillstar.sources.declared import SOURCES
+from tillstar.sources.declared import ORDERS, SOURCES
 from tillstar.sources.landing import NoSourceFiles
+from tillstar.sources.raw import RawTables, pending_exports
 from tillstar.sources.tables import Schema
 from tillstar.warehouse.maintenance import late_order_repair, line_table_compaction
 from tillstar.warehouse.materialize import fact_order_items
@@ -105,6 +107,31 @@ def test_rows_added_under_a_loaded_date_are_taken_by_a_plain_rerun(spark, odd_sh
     assert_same(jobs()[name](spark, odd_shop, target), stated(name, odd_shop))
 
 
+@pytest.mark.parametrize("layout", ["one file", "one file per export"])
+def test_a_correction_that_keeps_the_number_of_rows_is_taken_and_no_other_export(spark, tmp_path, layout):
+    shop, target, delivered = tmp_path / "shop", Schema(spark, str(tmp_path / "target")), {}
+
+    def deliver(day: str, order: str, status: str) -> None:
+        delivered[day] = {"order_id": order, "order_status": status, "export_date": day}
+        name, rows = ("", delivered.values()) if layout == "one file" else (f"{day}.parquet", [delivered[day]])
+        file = shop / "raw_orders.parquet" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(raw_rows(ORDERS, rows), file)
+
+    def statuses(name: str):
+        return jobs()[name](spark, str(shop), target.path).select("order_id", "order_status")
+
+    deliver("2023-01-05", "a", "created")
+    deliver("2023-02-05", "b", "created")
+    for name in ("dim_orders", "orders_upsert"):
+        assert_same(statuses(name), [("a", "created"), ("b", "created")])
+    deliver("2023-01-05", "a", "shipped")
+    offered = RawTables.open(spark, str(shop)).signatures(ORDERS)
+    assert pending_exports(offered, target.table("dim_orders")) == ["2023-01-05"]
+    assert_same(statuses("dim_orders"), [("a", "created"), ("a", "shipped"), ("b", "created")])
+    assert_same(statuses("orders_upsert"), [("a", "shipped"), ("b", "created")])
+
+
 def test_a_grown_or_mended_export_is_audited_again(spark, tmp_path):
     def audit(**exports: str):
         days = {"first": "2023-01-01", "second": "2023-02-01"}
@@ -232,11 +259,11 @@ def test_repairing_again_changes_nothing(spark, odd_shop, tmp_path):
 
 def shop_with_a_late_order(folder: Path) -> str:
     """Order b comes one export after its line, and orders x and y never do."""
-    lines = {"2023-01-05": "abx", "2023-02-05": "cy"}
+    sold = {"2023-01-05": "abx", "2023-02-05": "cy"}
     orders = {"2023-01-05": "a", "2023-02-05": "bc"}
     return write_raw(
         folder,
-        order_items=[{"order_id": name, "order_item_id": 1, "export_date": day} for day in lines for name in lines[day]],
+        order_items=[{"order_id": name, "order_item_id": 1, "export_date": day} for day in sold for name in sold[day]],
         orders=[{"order_id": name, "customer_id": name, "export_date": day} for day in orders for name in orders[day]],
     )
 

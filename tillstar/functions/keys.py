@@ -29,6 +29,12 @@ def fingerprint(*columns: str) -> Column:
     return F.struct(*[F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])
 
 
+def signature(*columns: str) -> Column:
+    """Aggregate rows to a text that depends on their values in ``columns`` but not on their order; null for none."""
+    digest = F.sum(fingerprint(*columns).high.cast("decimal(20,0)"))
+    return F.concat(F.count("*").cast("string"), F.lit(":"), digest.cast("string"))
+
+
 def in_hash_sample(column: str, sixteenths: int) -> Column:
     """True for a fixed share of all ids, chosen by the first digit of their MD5, in every run alike."""
     return F.conv(F.substring(F.md5(column), 1, 1), 16, 10).cast("int") < sixteenths

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillstar.functions.keys import fingerprint
+from tillstar.functions.keys import signature
 from tillstar.functions.measures import or_zero
 from tillstar.ingest.load import load_into_sink
 from tillstar.operators.joins import union_all
@@ -48,8 +48,9 @@ def raw_export_archive(
     def stage(source: Source) -> tuple[Batch, Signatures]:
         dated = rows_of(source).withColumns({EXPORT_DATE: F.lit(day), "export": F.lit(export)})
         batch = tables[source].stage(dated, partition_by="export")
-        signatures = taken_exports(tables[source]) | {export: _signature(tables[source].read_batch(batch))}
-        return batch, {name: signature for name, signature in signatures.items() if signature}
+        rows = tables[source].read_batch(batch)
+        signatures = taken_exports(tables[source]) | {export: rows.agg(signature(*rows.columns)).first()[0]}
+        return batch, {name: text for name, text in signatures.items() if text}
 
     staged = dict(zip(DATED_SOURCES, concurrently(spark, stage, DATED_SOURCES)))
     changed = [source for source, (_, signatures) in staged.items() if signatures != taken_exports(tables[source])]
@@ -89,12 +90,6 @@ def _column_checks(rows: DataFrame, source: Source) -> DataFrame:
     return report.select(F.lit(source.landed_name), F.inline("columns")).toDF(*StructType.fromDDL(_CHECK_COLUMNS).names)
 
 
-def _signature(rows: DataFrame) -> str:
-    """A text that depends on the rows but not on their order; empty if there are none."""
-    count, digest = rows.agg(F.count("*"), F.sum(fingerprint(*rows.columns).high.cast("decimal(20,0)"))).first()
-    return f"{count}:{digest}" if count else ""
-
-
 def raw_table_overwrite(spark: SparkSession, raw_dir: str, sink: Sink | None = None) -> DataFrame:
     """Write each export of the reviews over the same table of ``sink``; return what the table then holds."""
     return replay_exports(RawTables.open(spark, raw_dir), REVIEWS, sink or Schema(spark))[0]

@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.keys import signature
 from tillstar.operators.joins import union_all
 from tillstar.operators.skew import HotKeys, hot_keys
 from tillstar.operators.versions import latest
@@ -14,6 +15,7 @@ from tillstar.sources.files import Folder
 from tillstar.sources.tables import Table
 
 EXPORTS_PER_STEP = 64
+_FILE_FACTS = ("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
 
 Signatures = dict[str, str]
 
@@ -22,9 +24,9 @@ class RawTables:
     """The raw tables as DataFrames. Exports are named by their date in ISO form."""
 
     def __init__(self, read: Callable[[Source], DataFrame], signed: Callable[[Source], Signatures] = lambda _: {}):
-        """``signed`` gives the signatures of a table's exports where they are known without a scan."""
+        """``signed`` gives the signatures of a table's exports where that is cheaper than hashing all rows."""
         self._read, self._hot_orders = cache(read), cache(self._find_hot_orders)
-        self._signatures = cache(lambda source: signed(source) or self._count_rows(source))
+        self._signatures = cache(lambda source: signed(source) or _sign_exports(self[source]))
 
     @classmethod
     def open(cls, spark: SparkSession, raw_dir: str) -> "RawTables":
@@ -38,7 +40,7 @@ class RawTables:
 
         def signed(source: Source) -> Signatures:
             if folder.holds(f"{source.raw_name}.parquet"):
-                return {}
+                return {} if folder.is_file(f"{source.raw_name}.parquet") else _sign_exports(read(source), _FILE_FACTS)
             return taken_exports(Table(spark, f"{folder.path}/{source.raw_name}"))
 
         return cls(read, signed)
@@ -68,7 +70,9 @@ class RawTables:
     def signatures(self, *sources: Source) -> Signatures:
         """For each export of the given tables, oldest first, a text that changes when it is delivered anew.
 
-        Archived exports have a digest of their rows. For plain data sets it is their number.
+        Archived exports have a stored digest of their rows. In a plain data set, the names, sizes and times of an
+        export's files stand in for its rows, so that only the dates are read. A single file holds all exports and
+        changes with each, so there the rows themselves are hashed.
         """
         tables = [self._signatures(source) for source in sources]
         return {export: "/".join(table.get(export, "") for table in tables) for export in sorted(set().union(*tables))}
@@ -87,9 +91,6 @@ class RawTables:
         """The same tables with all other exports."""
         return self._where(~exported_on(exports))
 
-    def _count_rows(self, source: Source) -> Signatures:
-        return {day.isoformat(): str(count) for day, count in self[source].groupBy(EXPORT_DATE).count().collect()}
-
     def _find_hot_orders(self, source: Source) -> HotKeys:
         return hot_keys(self[source], "order_id", within=export_column(self[source]))
 
@@ -105,7 +106,7 @@ def taken_exports(table: Table) -> Signatures:
 def pending_exports(offered: Mapping[str, str], table: Table) -> list[str]:
     """The offered exports that ``table`` has not taken in, or that have changed since."""
     taken = taken_exports(table)
-    return [export for export, signature in offered.items() if taken.get(export) != signature]
+    return [export for export in offered if taken.get(export) != offered[export]]
 
 
 def with_taken(table: Table, offered: Mapping[str, str], exports: Iterable[str]) -> Signatures:
@@ -134,3 +135,8 @@ def exported_on(exports: Iterable[str]) -> Column:
 def export_column(rows: DataFrame) -> list[str]:
     """``export_date`` if the rows have it. Those of a single, freshly loaded export do not."""
     return [EXPORT_DATE] if EXPORT_DATE in rows.columns else []
+
+
+def _sign_exports(rows: DataFrame, columns: Sequence[str] = ()) -> Signatures:
+    signed = rows.groupBy(EXPORT_DATE).agg(signature(*columns or rows.columns))
+    return {day.isoformat(): text for day, text in signed.collect()}
