@@ -11,7 +11,7 @@ from tests.llm.corpus import SAMPLE, sample_rows, texts_frame, with_clashing
 from tests.support import data_set
 from tillstar.llm import piece_search
 from tillstar.llm.piece_search import PieceAutomaton
-from tillstar.llm.pieces import count_tokens, decode_tokens, encode_and_verify, encode_texts
+from tillstar.llm.pieces import Vocabulary, count_tokens, decode_tokens, encode_and_verify, encode_texts
 from tillstar.llm.queries import PIECE_MODEL, corpus_vocabulary, document_tokens
 from tillstar.llm.words import utf8_bytes
 from tillstar.session import literal_rows
@@ -38,6 +38,27 @@ def unigram(unigram_file) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=unigram_file)
 
 
+@pytest.fixture(scope="module")
+def byte_pair() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def merged(text: str, scores: dict[str, float]) -> list[str]:
+    symbols = list(text)
+    while places := [place for place in range(len(symbols) - 1) if "".join(symbols[place : place + 2]) in scores]:
+        place = max(places, key=lambda place: scores["".join(symbols[place : place + 2])])
+        symbols[place : place + 2] = ["".join(symbols[place : place + 2])]
+    return symbols
+
+
+def plain_ids(text: str, vocabulary: Vocabulary) -> list[int]:
+    if not vocabulary.merge_scores:
+        return brute_force(text.encode(), vocabulary.pieces)
+    symbols = [symbol.encode() for symbol in merged(text, vocabulary.merge_scores)]
+    parts = [[symbol] if symbol in vocabulary.pieces else [bytes([byte]) for byte in symbol] for symbol in symbols]
+    return [vocabulary.pieces[piece][0] for part in parts for piece in part]
+
+
 def brute_force(text: bytes, pieces: dict[bytes, tuple[int, float]]) -> list[int]:
     best = [(0.0, [])]
     for end in range(1, len(text) + 1):
@@ -59,26 +80,53 @@ def test_the_automaton_finds_the_best_split_among_overlapping_and_tied_pieces(mo
     assert pa.LargeListArray.from_arrays(offsets, ids).to_pylist() == [brute_force(text, pieces) for text in texts]
 
 
+@pytest.mark.parametrize("few", [0, piece_search.FEW_STRINGS, 200])
+@pytest.mark.parametrize("seed", range(8))
+def test_the_automaton_splits_as_merging_does_even_with_tied_and_unordered_merges(monkeypatch, seed, few):
+    monkeypatch.setattr(piece_search, "FEW_STRINGS", few)
+    chance = random.Random(seed)
+    names = [*"abc", *("".join(chance.choices("aabc", k=n % 4 + 2)) for n in range(120))]
+    scores = {name: -chance.randrange(2 + 3 * seed) for name in names}
+    pieces = {bytes([byte]): (-1, -1.0) for byte in range(256)}
+    pieces |= {name.encode(): (names.index(name), 0.0) for name in names}
+    texts = ["".join(chance.choices("aaaabbcc?", k=chance.randrange(1, 60))) for _ in range(200)]
+    ids, offsets = PieceAutomaton(pieces, scores).best_splits(*utf8_bytes(pa.array(texts)))
+    expected = [[pieces[symbol.encode()][0] for symbol in merged(text, scores)] for text in texts]
+    assert pa.LargeListArray.from_arrays(offsets, ids).to_pylist() == expected
+
+
+def test_runs_and_jumbled_pieces_get_the_ids_of_the_library_in_a_byte_pair_model(spark, vocabulary, byte_pair):
+    chance, names = random.Random(0), [*vocabulary.merge_scores, *"🦩\n\t" * 300]
+    texts = [f"{sign * length}x" for sign in " -=.aé\n" for length in range(70)] + list(vocabulary.merge_scores)
+    texts += ["".join(chance.choices(names, k=30)) for _ in range(2000)]
+    texts += [" " * 5000, "".join(chance.choices("aeinrst", k=50_000))]
+    encoded = encode_texts(texts_frame(spark, enumerate(texts)), vocabulary).collect()
+    assert [row.token_ids for row in encoded] == byte_pair.encode(texts)
+
+
 def test_lines_are_split_as_the_library_splits_them_in_a_unigram_model(spark, unigram_file, unigram):
     lines = [line for (text,) in sample_rows("documents", "text") for line in text.split("\n")] + ["漢字 🦩  x"]
     encoded = encode_texts(texts_frame(spark, enumerate(lines)), corpus_vocabulary(unigram_file)).collect()
     assert [row.token_ids for row in encoded] == unigram.encode(lines)
 
 
-def test_the_sample_corpus_decodes_to_itself_here_and_in_the_library(spark, unigram):
+def test_the_sample_corpus_gets_the_ids_of_the_library_and_decodes_to_itself(spark, unigram, byte_pair):
     texts, result = dict(sample_rows("documents", "doc_id", "text")), document_tokens(spark, data_set(SAMPLE)).collect()
     assert {row.doc_id: unigram.decode(row.token_ids) for row in result} == texts
+    assert {row.doc_id: row.token_ids for row in result} == {key: byte_pair.encode(texts[key]) for key in texts}
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in result)
 
 
-def test_odd_texts_survive_the_round_trip(spark, vocabulary):
+@pytest.mark.parametrize("as_unigram", [False, True])
+def test_odd_texts_survive_the_round_trip(spark, unigram_file, as_unigram):
+    vocabulary = corpus_vocabulary(unigram_file if as_unigram else None)
     short = [" ", "  two  spaces ", "\r\n\t\0", "a▁b", "<s></s><0x41>", "🦩 é́ 漢字 \U0010ffff", "same", "same"]
     texts = [*short, None, "", "long text, " * 200_000, "a" * 1_000_000]
     rows = with_clashing(texts_frame(spark, [(None, text) for text in texts]), "token_ids", "decoded")
     result = decode_tokens(encode_texts(count_tokens(rows, vocabulary), vocabulary), vocabulary).collect()
     assert [row.decoded for row in result] == texts and result[0]["_added"] == "theirs"
     assert [row.token_ids for row in result[:10]] == [
-        *(brute_force(f" {text}".encode(), vocabulary.pieces) for text in short),
+        *(plain_ids(f" {text}", vocabulary) for text in short),
         None,
         [],
     ]

@@ -3,27 +3,34 @@
 After each byte, the automaton's state and its output links name exactly the pieces that end there. Each one
 offers its score plus the best score at its own start, so one pass over the bytes finds the best split. Many
 strings advance together, one byte per step, and the few longest finish one by one.
+
+With a byte-pair vocabulary an offer counts only if the piece can follow the winner at its start, as
+:mod:`tillstar.llm.merge_order` tells. The split is then the very one that merging gives.
 """
 
 from collections.abc import Mapping
+from functools import lru_cache
 from itertools import pairwise
+from math import inf
 
 import numpy as np
 
+from tillstar.llm.merge_order import MergeOrder
 from tillstar.llm.words import run_starts
 
 # For so few strings, a step in arrays costs more than plain loops do.
 FEW_STRINGS = 32
+_REMEMBERED_BORDERS = 2**16
 
 
 class PieceAutomaton:
     """An automaton over ``pieces``, which maps bytes to an id and a score and includes every single byte.
 
     A state is a prefix of some piece, and state 0 the empty one. ``moves`` has the failure links folded in, which
-    takes 256 entries per state: some 30 MB for 32,000 pieces.
+    takes 256 entries per state: some 30 MB for 32,000 pieces. ``merge_scores`` are those of a byte-pair model.
     """
 
-    def __init__(self, pieces: Mapping[bytes, tuple[int, float]]):
+    def __init__(self, pieces: Mapping[bytes, tuple[int, float]], merge_scores: Mapping[str, float] | None = None):
         prefixes = {piece[:length] for piece in pieces for length in range(len(piece) + 1)}
         states = {prefix: state for state, prefix in enumerate(sorted(sorted(prefixes), key=len))}
         self.lengths = np.array([len(prefix) for prefix in states])
@@ -48,12 +55,17 @@ class PieceAutomaton:
         self.adjacent = np.zeros((256, 256), bool)
         self.adjacent[last_bytes[parents][self.lengths > 1], last_bytes[self.lengths > 1]] = True
 
-    def tables(self) -> dict[str, np.ndarray]:
+        self.merge_tables = ()
+        if merge_scores:
+            order = MergeOrder.of(merge_scores, states)
+            self.merge_tables, self.scores = tuple(order), np.where(order.unfinished, -inf, self.scores)
+
+    def tables(self) -> dict[str, np.ndarray | tuple]:
         """The automaton as plain arrays, which an executor can unpickle without this package."""
         return vars(self)
 
     @classmethod
-    def from_tables(cls, tables: Mapping[str, np.ndarray]) -> "PieceAutomaton":
+    def from_tables(cls, tables: Mapping[str, np.ndarray | tuple]) -> "PieceAutomaton":
         """The automaton that gave these :meth:`tables`."""
         automaton = cls.__new__(cls)
         vars(automaton).update(tables)
@@ -82,6 +94,7 @@ class PieceAutomaton:
         # Each string has one score more than it has bytes: the 0 at its start.
         best, origins = np.zeros(len(data) + len(lanes)), starts + lanes
         winners = np.zeros(len(data) + 1, np.int32)
+        order = self.merge_tables and MergeOrder(*self.merge_tables)
         for step, active in enumerate(len(lanes) - np.cumsum(np.bincount(sizes))[:-1], 1):
             if active <= FEW_STRINGS:
                 for lane, state in zip(lanes[:active], states.tolist()):
@@ -90,13 +103,16 @@ class PieceAutomaton:
                 break
             ends, slots = starts[:active] + step, origins[:active] + step
             states = self.moves[states[:active], data[ends - 1]]
-            winner = self.longest[states]
-            score = best[slots - self.lengths[winner]] + self.scores[winner]
-            lane, piece = np.arange(active), self.output_links[winner]
+            winner, score = np.zeros(active, np.intp), np.full(active, -inf)
+            lane, piece = np.arange(active), self.longest[states]
             while len(linked := np.flatnonzero(piece)):
                 lane, piece = lane[linked], piece[linked]
                 offer = best[slots[lane] - self.lengths[piece]] + self.scores[piece]
                 better = np.flatnonzero(offer > score[lane])
+                if order:
+                    lengths = self.lengths[piece[better]]
+                    before = np.where(lengths < step, winners[ends[lane[better]] - lengths], 0)
+                    better = better[order.keeps_borders(before, piece[better])]
                 score[lane[better]], winner[lane[better]] = offer[better], piece[better]
                 piece = self.output_links[piece]
             best[slots], winners[ends] = score, winner
@@ -107,11 +123,15 @@ class PieceAutomaton:
         moves, longest, links, lengths, scores, best, winners = map(
             memoryview, (self.moves, self.longest, self.output_links, self.lengths, self.scores, best, winners)
         )
+        order = self.merge_tables and MergeOrder(*map(memoryview, self.merge_tables))
+        keeps_border = order and lru_cache(_REMEMBERED_BORDERS)(order.keeps_border)
         for end, byte in enumerate(string[step - 1 :].tobytes(), step):
             state = moves[state, byte]
-            winner = piece = longest[state]
-            score = best[end - lengths[piece]] + scores[piece]
-            while piece := links[piece]:
-                if (offer := best[end - lengths[piece]] + scores[piece]) > score:
+            winner, score, piece = 0, -inf, longest[state]
+            while piece:
+                start = end - lengths[piece]
+                offer = best[start] + scores[piece]
+                if offer > score and (not order or not start or keeps_border(winners[start], piece)):
                     score, winner = offer, piece
+                piece = links[piece]
             best[end], winners[end] = score, winner

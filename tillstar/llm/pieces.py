@@ -1,8 +1,8 @@
 """Encoding texts as the ids of a SentencePiece vocabulary, and decoding them.
 
-A text gets the split with the highest sum of piece scores, as in a unigram model. The pieces of a byte-pair model
-work too, but their ids then differ from those that merging would give. Texts are not normalised, so with a
-vocabulary that has byte pieces, decoding returns every text exactly.
+With a unigram model a text gets the split with the highest sum of piece scores, and with a byte-pair model the
+split that merging gives. Texts are not normalised, the sign for a space in a text is no space, and user-defined
+symbols get no precedence. So with a vocabulary that has byte pieces, decoding returns every text exactly.
 """
 
 from collections.abc import Callable
@@ -29,12 +29,17 @@ _CHUNK_BYTES = 4 * 2**20
 
 
 class Vocabulary(NamedTuple):
-    """``pieces`` gives the id and score of each matchable byte string, and ``surfaces`` the bytes of each id."""
+    """``pieces`` gives the id and score of each matchable byte string, and ``surfaces`` the bytes of each id.
+
+    The scores of a byte-pair model rank merges and do not add up. They are its ``merge_scores``, and in ``pieces``
+    only unknown characters cost anything.
+    """
 
     pieces: dict[bytes, tuple[int, float]]
     surfaces: list[bytes]
     unknown_id: int
     leading_space: bool
+    merge_scores: dict[str, float] | None = None
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
@@ -53,20 +58,25 @@ def read_vocabulary(model_file: str) -> Vocabulary:
             if not model.is_unused(number):
                 pieces[surfaces[-1]] = number, model.get_score(number)
 
+    merge_scores = None
+    if not _is_unigram(model):
+        merge_scores = {piece.decode(): score for piece, (_, score) in pieces.items()}
+        pieces = {piece: (number, 0.0) for piece, (number, _) in pieces.items()}
+
     # An unknown character pays its penalty once, on its first byte.
     penalty = min(score for _, score in pieces.values()) - _UNKNOWN_PENALTY
     for byte in range(256):
         fallback, score = (_NO_ID, 0.0) if byte in _CONTINUATION_BYTES else (model.unk_id(), penalty)
         pieces.setdefault(bytes([byte]), (byte_ids.get(byte, fallback), score))
-    return Vocabulary(pieces, surfaces, model.unk_id(), model.normalize("a").startswith(_SPACE_SIGN))
+    return Vocabulary(pieces, surfaces, model.unk_id(), model.normalize("a").startswith(_SPACE_SIGN), merge_scores)
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``: null for a null text, and empty for an empty one.
 
     A character without a piece becomes byte pieces, or one unknown id if there are none. Of equally good splits,
-    the one with the longer last piece wins. Each row is encoded by itself, so repeated rows agree and no rows give
-    no rows. The added column replaces one of the same name.
+    the one with the longer last piece wins, and of equally good merges the leftmost. Each row is encoded by itself,
+    so repeated rows agree and no rows give no rows. The added column replaces one of the same name.
     """
     encode, text = _encoder(documents.sparkSession, vocabulary), F.col("text").cast("string")
     return with_computed(documents, text, lambda texts: (encode(texts),), "token_ids array<int>", _CHUNK_BYTES)
@@ -108,9 +118,17 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, F.col("token_ids").cast("array<int>"), lambda lists: (decode(lists),), "decoded string")
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but it ranks alternative splits only for unigram models."""
+    try:
+        return bool(model.nbest_encode_as_ids("a", 2))
+    except RuntimeError:
+        return False
+
+
 def _shared_automaton(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
     """Its size depends on the vocabulary alone. As part of a function, it would be copied anew for every task."""
-    return spark.sparkContext.broadcast(PieceAutomaton(vocabulary.pieces).tables())
+    return spark.sparkContext.broadcast(PieceAutomaton(vocabulary.pieces, vocabulary.merge_scores).tables())
 
 
 def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
