@@ -25,6 +25,19 @@ RENDERED = {
     "visibility": ("<div style=visibility:hidden>no<b style='visibility:visible'>a</b><i>no</i></div>", "a"),
     "folded": ("<details><summary>a</summary>no<p>no</details><details open>b</details><dialog>no</dialog>", "a\nb"),
     "display": ("a<span style='display:block'>b</span>c<div style='display:inline'>d</div>", "a\nb\ncd"),
+    "sheet": ("<p class='x y'>no<p id=z>no<p class=X>a<i>no</i><style>/*}*/ .y.x, #z, I {display: none}</style>", "a"),
+    "precedence": ("<style>#a{display:block} .b{display:none} p{display:block} .c{display:block}</style>"
+                   "<p id=a class=b>a<p class=b>no<p class='c b'>b<p class=b style=display:block>c", "a\n\nb\n\nc"),
+    "important": ("<style>.a{display:none !important} #b{display:block}</style><p id=b class=a style=display:block>no"
+                  "<p class=a style='display:block!important;display:none'>a", "a"),
+    "media": ("<style>@import 'x'; @media print{.a{display:none}} @media screen{.b{display:none}}</style>"
+              "<style media=print>p{display:none}</style><p class=a>a<p class=b>no", "a"),
+    "doubtful rules": ("<style>.a{display:none} nav>.on{display:block} nav p,p:empty,p[x='1,p,2']{display:none}</style>"
+                       "<nav><div class='a on'>a</div><div class=a>no</div></nav><p>b", "a\n\nb"),
+    "bare attribute": ("<style>p{display:none} [open]{display:block}</style><p open>a", "a"),
+    "generated boxes": ("<style>p{display:none} p:after,::marker{display:block}</style>a<p>no", "a"),
+    "hidden until loaded": ("<style>body{display:none}</style><body>a<template><style>*{display:none}</style>", "a"),
+    "sheet layout": ("<style>}b{display:block} i{white-space:pre</style>a<b>b</b><i>c  d</i>", "a\nb\nc  d"),
     "drawings": ("<svg><title/><g hidden/><desc>no</desc><text>a</text></svg>b", "ab"),
     "preformatted": ("a<pre>\n  b  c\r\n\n\td</pre>e", "a\n\n  b  c\n\n\td\n\ne"),
     "lists": ("x<ul><li>a<ol start=9><li>b<li>c<br>d<li value=3>e</ol><li>f</ul>y",
@@ -51,6 +64,11 @@ def test_very_deep_pages_keep_all_text(nesting):
     assert visible_text(f"{nesting}x " * 3000).count("x") == 3000
 
 
+@pytest.mark.parametrize("part", ["{", "}", "/*", "(", "[", " ", "a", ".a", "a,", "a{display:none}", "@media x{"])
+def test_a_huge_broken_style_sheet_hides_nothing_else(part):
+    assert visible_text(f"<style>{part * 50_000}{{display:block;{part * 50_000}</style><p>x") == "x"
+
+
 def test_tag_soup_loses_no_text():
     chance = random.Random(0)
     tags = "p div b ul ol li table tr td th tbody caption pre br h1 dl dd a select option form svg".split()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.frames import with_computed
 from tillstar.llm.html_layout import Canvas, Cell, table_lines
+from tillstar.llm.html_style import HIDING, Style, apply_style_sheets, declared_style
 from tillstar.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, PREFORMATTED, ROW_GROUPS, Element, build_tree
 
 # How browsers show elements by default.
@@ -21,12 +22,9 @@ _INDENTED = frozenset("blockquote dd".split())
 _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
 # The inherited properties that matter for text. ``in-list`` is not CSS, but is handed down in the same way.
 _INHERITED = ("in-list", "visibility", "white-space")
-_DECLARATION = re.compile(r"(?:^|;)\s*([\w-]+)\s*:\s*([\w-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _WIDEST_SPAN = 1000
 
-Style = dict[str, str]
-
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``: all that a reader sees of ``html``, menus and footers included.
@@ -34,7 +32,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks start new lines, and paragraphs, headings, lists and tables have an empty line around them. List items
     get bullets or numbers and are indented, table cells are aligned in columns, and preformatted text keeps its
     spaces. Left out are the head, scripts, comments, closed dialogs and details, and whatever the ``hidden``
-    attribute or an inline style hides. Style sheets are not applied.
+    attribute, an inline style or a plain rule of the page's own style sheets hides. Linked sheets are not fetched.
 
     Null gives null, and a page without visible text the empty string. Broken, very long and very deep pages are
     read whole. Each row is rendered by itself, so repeated rows agree and no rows give no rows. The added column
@@ -50,7 +48,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def visible_text(html: str) -> str:
     """The text of one page."""
-    return "\n".join(_lines(build_tree(html), {}))
+    tree = build_tree(html)
+    apply_style_sheets(tree)
+    return "\n".join(_lines(tree, {}))
 
 
 def _lines(element: Element, style: Style) -> list[str]:
@@ -62,7 +62,7 @@ def _lines(element: Element, style: Style) -> list[str]:
 def _shown_children(element: Element, style: Style) -> list[tuple[Element | str, Style]]:
     """The children that take part in the layout, each with its style."""
     folded = element.tag == "details" and "open" not in element.attributes
-    shows_text = not folded and style.get("visibility") not in ("hidden", "collapse")
+    shows_text = not folded and style.get("visibility") not in HIDING["visibility"]
     inherited = {name: style[name] for name in _INHERITED if name in style}
     if element.tag in LISTS:
         inherited["in-list"] = element.tag
@@ -85,7 +85,7 @@ def _own_style(element: Element) -> Style:
         style["display"] = "none"
     if "align" in attributes:
         style["text-align"] = attributes["align"].lower()
-    return style | dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else style
+    return style | declared_style(attributes["style"]) if "style" in attributes else style
 
 
 def _draw_content(element: Element, style: Style, canvas: Canvas) -> None:
