@@ -79,10 +79,15 @@ def test_a_large_group_of_near_copies_ships_each_text_only_a_few_times(spark, mo
     assert sum(shipped) < 3 * len({text for _, text in rows}) and max(shipped) < 2 * near_duplicates.BLOCK_DOCUMENTS
 
 
-def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, "c"), (None, "a b"), (None, "d"), (4, None)]
-    kept = drop_near_duplicates(with_clashing(texts_frame(spark, rows), "kept"))
-    assert_same(kept, [(*row, *["theirs"] * 4) for row in [rows[0], *rows[3:]]])
+@pytest.mark.parametrize("filter_words", [near_duplicates.BROADCAST_WORDS, 1])
+def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_WORDS", filter_words)
+    staying = [(1, "a b"), (3, "c"), (None, "a b"), (None, "d"), (None, "d"), (4, None), (5, "f")]
+    going = [(1, "a b"), (2, "A B"), (4, None), (5, "e"), (5, None), *((key, "c") for key in range(10, 200))]
+    frame = with_clashing(texts_frame(spark, going + staying), "kept", "row", "maybe_seen")
+    kept = drop_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert_same(kept, [(*row, *["theirs"] * 6) for row in staying])
 
 
 def test_no_rows(spark):

@@ -22,7 +22,7 @@ from tillstar.llm.frames import map_chunks, map_groups, with_matches
 from tillstar.llm.links import first_reachable, linked_groups
 from tillstar.llm.shingles import ShingleSets
 from tillstar.llm.words import run_starts
-from tillstar.operators.bloom import possible_matches
+from tillstar.operators.bloom import BROADCAST_WORDS, bloom_filter, possible_matches, with_maybe_seen
 from tillstar.operators.joins import lookup, union_all
 from tillstar.session import written
 
@@ -69,11 +69,22 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The documents that :func:`near_duplicate_groups` keeps, unchanged. Of repeated rows with an id, one stays."""
-    dropped = near_duplicate_groups(documents, shingle_words, threshold).where(~F.col("kept"))
-    named = documents.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).alias("named")
-    kept = named.join(dropped.select("doc_id").alias("dropped"), F.expr("named.doc_id = dropped.doc_id"), "left_anti")
-    return kept.union(documents.where(F.col("doc_id").isNull()))
+    """The documents that :func:`near_duplicate_groups` keeps, unchanged.
+
+    Of the rows with one id, the one with the greatest text stays, and rows without id all do. A filter of fixed
+    size keeps most documents that lose no row out of the shuffles.
+    """
+    groups = near_duplicate_groups(documents, shingle_words, threshold).dropna(subset="doc_id")
+    fates = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = written(fates.where(~F.col("kept") | (F.col("rows") > 1)))
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct(documents["*"]).alias("row"))
+    bloom = F.broadcast(bloom_filter(losing, ["doc_id"], BROADCAST_WORDS))
+    screened = with_maybe_seen(rows, ["doc_id"], bloom, BROADCAST_WORDS)
+
+    doubtful = F.col("maybe_seen") & F.col("doc_id").isNotNull()
+    single = screened.where(doubtful).groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    spared = single.join(losing.where(~F.col("kept")), "doc_id", "left_anti")
+    return screened.where(~doubtful).select("row.*").union(spared.select("row.*"))
 
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
