@@ -149,6 +149,30 @@ def test_product_suggestions(spark, shop):
         assert len({product for ranks in suggested.values() for product in ranks}) >= 100
 
 
+def test_suggestions_are_ranked_exactly_without_grouping_a_row_for_each(spark, tmp_path, capsys):
+    baskets = {"many": "abcdef", "few": "ab", "one": "a", "rare": "g", "mixed": "ah", "tied": "bcd", "same": "a"}
+    day = {"export_date": "2024-01-01"}
+    shop = write_raw(
+        tmp_path,
+        customers=[{"customer_id": buyer, "customer_unique_id": buyer} for buyer in baskets],
+        orders=[{"order_id": b, "customer_id": b, "order_purchase_timestamp": "2023-01-01", **day} for b in baskets],
+        order_items=[
+            {"order_id": buyer, "order_item_id": place, "product_id": product, **day}
+            for buyer, basket in baskets.items()
+            for place, product in enumerate(basket)
+        ],
+    )
+    sold, expected = Counter("".join(baskets.values())), []
+    for buyer, basket in baskets.items():
+        ranked = sorted(sold, key=lambda product: (-sold[product] * (4 if product in basket else 1), product))
+        expected += [(buyer, rank, product) for rank, product in enumerate(ranked[:3], 1)]
+    suggestions = product_suggestions(spark, shop, top=3, tastes=1)
+    suggestions.explain()
+    after_expanding = capsys.readouterr().out.partition("Generate")[0]
+    assert not any(step in after_expanding for step in ("Exchange", "Aggregate", "Sort"))
+    assert_same(suggestions, expected)
+
+
 def test_demand_forecast(spark, shop):
     sales = """
         SELECT product_category_name AS category, date_trunc('week', order_purchase_timestamp)::DATE

@@ -54,12 +54,14 @@ def product_suggestions(
     owned = written(lookup(owned, buyers, BUYER))
     appeal = written(_appeal(owned))
 
-    score = F.col("score")
-    favourites = _best(appeal, "topic", top).groupBy("topic").agg(F.collect_list(F.struct("product_id", score)))
-    offered = lookup(buyers, favourites.toDF("topic", "favourites"), "topic").select(BUYER, F.inline("favourites"))
-    again = lookup(owned, appeal, ["topic", "product_id"]).select(BUYER, "product_id", score * (1 + REPURCHASE_BONUS))
-    scored = offered.union(again).groupBy(BUYER, "product_id").agg(F.max(score).alias("score"))
-    return _best(scored, BUYER, top).select(BUYER, "suggestion_rank", "product_id")
+    again = lookup(owned, appeal, ["topic", "product_id"]).withColumn("score", F.col("score") * (1 + REPURCHASE_BONUS))
+    own = _shortlists(again, [BUYER, "topic"], top, "own")
+    favourites = _shortlists(appeal, ["topic"], top, "favourites")
+    # The two lists meet within the buyer's row, so the favourites are never grouped or shuffled once per buyer.
+    new = F.filter("favourites", lambda offer: ~F.array_contains("own.product_id", offer.product_id))
+    best = F.slice(F.sort_array(F.concat("own", new)), 1, top)
+    ranked = own.join(F.broadcast(favourites), "topic").select(BUYER, F.posexplode(best).alias("place", "offer"))
+    return ranked.select(BUYER, (F.col("place") + 1).alias("suggestion_rank"), "offer.product_id")
 
 
 def _appeal(owned: DataFrame) -> DataFrame:
@@ -74,6 +76,9 @@ def _appeal(owned: DataFrame) -> DataFrame:
     return owned.groupBy("product_id").agg(by_group).select("product_id", F.inline("scores"))
 
 
-def _best(scored: DataFrame, per: str, top: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(per).orderBy(F.desc("score"), "product_id"))
-    return scored.withColumn("suggestion_rank", rank).where(F.col("suggestion_rank") <= top)
+def _shortlists(scored: DataFrame, per: list[str], top: int, name: str) -> DataFrame:
+    """One row per group, with its ``top`` products in the array ``name``. Sorting puts the best entry first."""
+    rank = F.row_number().over(Window.partitionBy(*per).orderBy(F.desc("score"), "product_id"))
+    offer = F.struct((-F.col("score")).alias("minus_score"), "product_id")
+    best = scored.withColumn("rank", rank).where(F.col("rank") <= top)
+    return best.groupBy(*per).agg(F.collect_list(offer).alias(name))
