@@ -6,16 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, data_set, settings, write_loose
+from tests.support import assert_same, data_set, settings, write_loose, write_raw
 from tillstar.jobs import jobs
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, sparse_lookup
 from tillstar.operators.versions import unseen_rows
 from tillstar.session import written
 from tillstar.sources.declared import LINES, ORDERS
 from tillstar.sources.landing import open_landing
 from tillstar.sources.raw import RawTables
 from tillstar.sources.tables import Schema
-from tillstar.warehouse.models import DIM_PRODUCTS, FACT_ORDER_ITEMS
+from tillstar.warehouse.models import DIM_ORDERS, DIM_PRODUCTS, FACT_ORDER_ITEMS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -57,6 +57,25 @@ def test_an_incremental_load_reads_one_export_and_only_the_keys_of_its_table(spa
     assert re.findall(r"raw_order_items.parquet]\n(?:.*\n)?ReadSchema: (.*)", plan) == ["struct<order_id:string>"]
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("words", [1, 2**22])
+def test_a_sparse_lookup_is_exact_however_full_its_filter(spark, monkeypatch, how, words):
+    monkeypatch.setattr("tillstar.operators.joins.BROADCAST_WORDS", words)
+    rows = spark.range(3000).selectExpr("nullif(id % 1500, 7) AS k")
+    dimension = spark.range(120).selectExpr("nullif(id % 100 * 20, 40) AS k", "id AS v")
+    assert_same(sparse_lookup(rows, dimension, "k", how), rows.join(dimension, "k", how))
+
+
+def test_a_backlog_load_does_not_shuffle_the_rows_that_came_once(spark, tmp_path):
+    exports = {"2023-01-01": range(500), "2023-02-01": range(490, 1000)}
+    shop = write_raw(tmp_path, orders=[{"order_id": n, "export_date": day} for day in exports for n in exports[day]])
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        offered = DIM_ORDERS.offered(RawTables.open(spark, shop), Schema(spark).table("orders"))
+        tasks = offered.groupBy(F.spark_partition_id()).agg(F.count_if("unseen")).collect()
+    added = [count for _, count in tasks]
+    assert sum(added) == 1000 and max(added) > 950
+
+
 def test_uncategorised_products_are_dropped_in_the_scan(raw, plan_of):
     assert "raw_products.parquet]\nPushedFilters: [IsNotNull(product_category_name)]" in plan_of(DIM_PRODUCTS.rows(raw))
 

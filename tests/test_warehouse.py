@@ -16,7 +16,7 @@ from tillstar.history.daily_sales import daily_sales_refresh
 from tillstar.history.orders import orders_upsert
 from tillstar.jobs import jobs
 from tillstar.operators.checks import NOT_NULL, UNIQUE, Check
-from tillstar.plans.build import RunFailed, load_history, verify_output_tables, warehouse_build
+from tillstar.plans.build import RunFailed, load_history, verify_output_tables, warehouse_build, warehouse_build_restart
 from tillstar.plans.end_to_end import warehouse_end_to_end, warehouse_publish
 from tillstar.quality.gate import dq_audit_before_publish
 from tillstar.quality.reconciliation import warehouse_reconciliation
@@ -209,6 +209,15 @@ def test_a_build_that_crashed_between_tables_is_completed_by_the_retry(spark, od
     assert_same(load_history(Schema(spark, str(tmp_path))), stated("warehouse_build_restart", odd_shop))
 
 
+def test_a_restart_on_folders_of_files_loads_no_export_twice(spark, odd_shop, tmp_path):
+    shop, target = tmp_path / "shop", Schema(spark, str(tmp_path / "target"))
+    for file in Path(odd_shop).glob("*.parquet"):
+        (shop / file.name).mkdir(parents=True)
+        (shop / file.name / "part.parquet").write_bytes(file.read_bytes())
+    assert_same(warehouse_build_restart(spark, str(shop), target.path), stated("warehouse_build_restart", odd_shop))
+    assert [target.table(name).version for name in target.table_names()] == [3] * 4
+
+
 def test_failing_tests_fail_a_strict_run_but_the_tables_stay(spark, odd_shop, tmp_path):
     with pytest.raises(RunFailed, match="dim_seller"):
         warehouse_build(spark, odd_shop, str(tmp_path), select="dim_seller", strict=True)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.bloom import BROADCAST_WORDS, bloom_filter, with_maybe_seen, words_for
 from tillstar.operators.skew import NO_HOT_KEYS, HotKeys
 
 _SPREAD, _SHARE, _FOUND = "_spread", "_share", "_found"
@@ -32,6 +33,21 @@ def lookup(
     return joined.select(*own, *[name for name in joined.columns if name not in (*own, _SPREAD)])
 
 
+def sparse_lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """A ``left``, ``left_semi`` or ``left_anti`` :func:`lookup` in which few of the ``rows`` find a match.
+
+    Only the rows that pass a Bloom filter of the dimension's keys are joined; the others are never shuffled.
+    Both sides are read more than once, so they should be cheap to read, and ``key`` must have one type in both.
+    """
+    words = min(words_for(dimension.count()), BROADCAST_WORDS)
+    screened = with_maybe_seen(rows, [key], F.broadcast(bloom_filter(dimension, [key], words)), words)
+    suspects, others = (screened.where(F.col("maybe_seen") == passed).drop("maybe_seen") for passed in (True, False))
+    joined = lookup(suspects, dimension, key, how, hot)
+    return joined if how == "left_semi" else union_all([joined, others])
+
+
 def left_join_with_copies(
     left: DataFrame, right: DataFrame, key: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
 ) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, sparse_lookup
 from tillstar.operators.skew import NO_HOT_KEYS, HotKeys
+from tillstar.session import written
 
 UNSEEN = "unseen"
 _BEFORE_ANY_DAY = -(2**31)
@@ -35,12 +36,15 @@ def with_previous_arrival(rows: DataFrame, key: Sequence[str], arrival: str) ->
     )
 
 
-def mark_unseen(rows: DataFrame, key: str, loaded: DataFrame | None, day: str | None, hot: HotKeys) -> DataFrame:
+def mark_unseen(
+    rows: DataFrame, key: str, loaded: DataFrame | None, day: str | None, hot: HotKeys, screen: bool = False
+) -> DataFrame:
     """Add ``unseen``: whether the row's non-null key is neither in ``loaded`` nor came on an earlier ``day``.
 
     This equals loading the days one by one, each with an anti-join against all before it, but takes one
     pass. Copies collapse before the keys are shuffled, and only the keys that really came before are joined back
     to ``rows``. That join is salted if keys are known to be ``hot``, and adaptive execution can split any other.
+    With ``screen``, the keys that came on several days are found at once, and rows with other keys bypass the join.
     """
     if loaded is None and day is None:
         return rows.withColumn(UNSEEN, F.lit(True))
@@ -58,7 +62,8 @@ def mark_unseen(rows: DataFrame, key: str, loaded: DataFrame | None, day: str |
         .drop("_last")
     )
     unseen = arrival == F.coalesce("_first", arrival)
-    return lookup(rows, resent, key, hot=hot).withColumn(UNSEEN, unseen).drop("_first")
+    marked = sparse_lookup(rows, written(resent), key, hot=hot) if screen else lookup(rows, resent, key, hot=hot)
+    return marked.withColumn(UNSEEN, unseen).drop("_first")
 
 
 def unseen_rows(rows: DataFrame, key: str, loaded: DataFrame | None, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:

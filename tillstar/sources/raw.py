@@ -83,19 +83,24 @@ class RawTables:
 
     def only(self, exports: Collection[str]) -> "RawTables":
         """The same tables with only these exports. The filter reaches the file scans."""
-        narrowed = self._where(exported_on(exports))
+        narrowed = self._where(exported_on(exports), lambda export: export in exports)
         narrowed._hot_orders = self._hot_orders
         return narrowed
 
     def without(self, exports: Collection[str]) -> "RawTables":
         """The same tables with all other exports."""
-        return self._where(~exported_on(exports))
+        return self._where(~exported_on(exports), lambda export: export not in exports)
 
     def _find_hot_orders(self, source: Source) -> HotKeys:
         return hot_keys(self[source], "order_id", within=export_column(self[source]))
 
-    def _where(self, kept: Column) -> "RawTables":
-        return RawTables(lambda source: self[source].where(kept) if source.dated else self[source])
+    def _where(self, kept: Column, is_kept: Callable[[str], bool]) -> "RawTables":
+        """The remaining exports keep their signatures, or a later load of all exports would take them again."""
+
+        def signed(source: Source) -> Signatures:
+            return {export: text for export, text in self._signatures(source).items() if is_kept(export)}
+
+        return RawTables(lambda source: self[source].where(kept) if source.dated else self[source], signed)
 
 
 def taken_exports(table: Table) -> Signatures:

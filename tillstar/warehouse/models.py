@@ -95,7 +95,7 @@ class Model:
         suspects = [hot.contain_row() for hot in map(raw.hot_orders, (self.source, *self.joined)) if hot]
         hot = hot_keys(derived.where(reduce(or_, suspects)), self.key) if suspects else NO_HOT_KEYS
         loaded = table.keys_like(derived, self.key) if table else None
-        return mark_unseen(derived, self.key, loaded, day, hot)
+        return mark_unseen(derived, self.key, loaded, day, hot, screen=table is not None)
 
     def rows(self, raw: RawTables) -> DataFrame:
         """What the table holds once all exports are loaded, without writing it."""
