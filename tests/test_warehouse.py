@@ -306,6 +306,21 @@ def test_a_rollback_leaves_the_folders_of_other_exports(spark, tmp_path, monkeyp
     assert older in table.content.folders and newer not in table.content.folders
 
 
+@pytest.mark.parametrize("most_folders, untouched", [(64, "abce"), (3, "e")])
+def test_a_rollback_leaves_the_rest_of_a_backlog_that_had_room(spark, tmp_path, monkeypatch, most_folders, untouched):
+    monkeypatch.setattr("tillstar.sources.tables.MOST_APPENDED_FOLDERS", most_folders)
+    exports = {"2023-01-05": "ab", "2023-02-05": "bc", "2023-03-05": "adx", "2023-04-05": "de"}
+    orders = [{"order_id": name, "export_date": day} for day in exports for name in exports[day]]
+    shop, target = write_raw(tmp_path / "shop", orders=orders), Schema(spark, str(tmp_path / "target"))
+    loaded = set(jobs()["dim_orders"](spark, shop, target.path).inputFiles())
+    folders = set(target.table("dim_orders").content.folders)
+    export_rollback(spark, shop, target.path)
+    table = target.table("dim_orders")
+    assert_same(table.read().select("order_id"), zip("abcde"))
+    assert_same(spark.read.parquet(*loaded & set(table.read().inputFiles())).select("order_id"), zip(untouched))
+    assert table.unused_folders() == [f"{table.path}/{folder}" for folder in folders - set(table.content.folders)]
+
+
 def test_compaction_keeps_the_rows_and_the_old_table_until_it_is_done(spark, odd_shop, tmp_path, crash):
     expected = stated("fact_order_items", odd_shop)
     fact_order_items(spark, odd_shop, str(tmp_path))

@@ -104,6 +104,10 @@ class Table:
         """Whether :meth:`keys_like` thins the table out, for which it reads the given rows once more."""
         return any(size > LARGE_TABLE_BYTES for size in accumulate(map(self._size_of, self.content.folders)))
 
+    def has_room_for(self, folders: int) -> bool:
+        """Whether so many more folders leave the table below the number from which :meth:`append` merges."""
+        return len(self.content.folders) + folders < MOST_APPENDED_FOLDERS
+
     @property
     def files_pattern(self) -> str:
         """One pattern for all folders in force."""
@@ -159,7 +163,10 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed writes, for a retention job to remove while no job runs."""
         used = {folder.split("/")[1] for folder in self.content.folders}
-        return [f"{self.path}/{_DATA}/{name}" for name in self._folder.names(_DATA) if name not in used]
+        batches = [f"{_DATA}/{name}" for name in self._folder.names(_DATA) if name not in used]
+        divided = {folder.rpartition("/")[0] for folder in self.content.folders if "=" in folder}
+        parts = {f"{batch}/{name}" for batch in divided for name in self._folder.names(batch) if "=" in name}
+        return [f"{self.path}/{folder}" for folder in [*batches, *sorted(parts - set(self.content.folders))]]
 
     def _staged(self, rows: DataFrame | Batch) -> Batch:
         return rows if isinstance(rows, Batch) else self.stage(rows)

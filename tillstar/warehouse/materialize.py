@@ -48,12 +48,15 @@ def withdrawn_exports(table: Table) -> list[str]:
 def _load_exports(model: Model, raw: RawTables, exports: list[str], table: Table, signatures: dict[str, str]) -> None:
     """Append the exports' unseen rows, and publish them in one step with their entries in the load record.
 
-    The rows are counted in the stage that writes them, where Spark counts a retried task only once.
+    The rows are counted in the stage that writes them, where Spark counts a retried task only once. While the
+    table has room for them, each export gets a folder of its own, so that withdrawing one rewrites no other.
     """
     offered = model.offered(raw.only(exports), table, one_export=len(exports) < 2)
     counts = Observation()
     counted = offered.observe(counts, F.array(*map(_load_figures, exports)).alias("figures"))
-    batch = table.stage(counted.where(UNSEEN).drop(UNSEEN, EXPORT_DATE))
+    added = counted.where(UNSEEN).drop(UNSEEN)
+    apart = len(exports) > 1 and table.has_room_for(len(exports))
+    batch = table.stage(added, partition_by=EXPORT_DATE) if apart else table.stage(added.drop(EXPORT_DATE))
     record = dict(load_record(table))
     for export, (batch_rows, rows_added) in zip(exports, counts.get["figures"]):
         added_before = record[export]["rows_added"] if export in record else 0

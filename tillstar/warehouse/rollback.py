@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.bloom import possible_matches
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, sparse_lookup
 from tillstar.session import concurrently, literal_rows, written
 from tillstar.sources.declared import DATED_SOURCES, EXPORT_DATE
 from tillstar.sources.raw import RawTables
@@ -36,7 +35,8 @@ def export_rollback(
         table = materialize(model, raw, target)
         before = table.read().count()
         restored = withdraw(model, raw, table, day.isoformat()) if day else 0
-        after, keys = table.read().agg(F.count("*"), F.count_distinct(model.key)).first()
+        # As bytes, the hex keys are half as long in the shuffle.
+        after, keys = table.read().agg(F.count("*"), F.count_distinct(F.unhex(model.key))).first()
         return model.name, day, before, before + restored - after, restored, after, keys
 
     incremental = [model for model in MODELS if model.incremental]
@@ -47,14 +47,14 @@ def withdraw(model: Model, raw: RawTables, table: Table, export: str) -> int:
     """Remove the keys that ``export`` brought first, and restore each from the next export that has it.
 
     Only the orders that the export mentions are derived again, and only the folders with a removed key are
-    rewritten. Returns the number of rows restored.
+    rewritten. All other rows are set aside before any shuffle. Returns the number of rows restored.
     """
     if export in withdrawn_exports(table):
         return 0
     record = {day: dict(entry) for day, entry in load_record(table).items() if day != export}
     mentioned = written(raw.only([export])[model.source].select("order_id").distinct())
     loaded = raw.only([*record, export])
-    affected = RawTables(lambda source: lookup(loaded[source], mentioned, "order_id", "left_semi"))
+    affected = RawTables(lambda source: sparse_lookup(loaded[source], mentioned, "order_id", "left_semi"))
     offered = written(model.derive(affected))
 
     day, withdrawn = F.col(EXPORT_DATE), F.lit(export).cast("date")
@@ -67,8 +67,8 @@ def withdraw(model: Model, raw: RawTables, table: Table, export: str) -> int:
         record[later]["rows_added"] += count
 
     gone, stored = removed.select(model.key), table.read_by_folder().select(model.key, FOLDER)
-    suspects = possible_matches(stored, gone, [model.key]) if table.is_large else stored
-    touched = table.folders_of(lookup(suspects, gone, model.key, "left_semi"))
-    rows = lookup(table.read_batch(touched), gone, model.key, "left_anti").unionByName(restored.drop(EXPORT_DATE))
+    touched = table.folders_of(sparse_lookup(stored, gone, model.key, "left_semi"))
+    kept = sparse_lookup(table.read_batch(touched), gone, model.key, "left_anti")
+    rows = kept.unionByName(restored.drop(EXPORT_DATE))
     table.replace_folders(touched, rows, exports=record, withdrawn=sorted([*withdrawn_exports(table), export]))
     return sum(counts.values())
